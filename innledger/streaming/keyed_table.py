@@ -1,0 +1,47 @@
+"""A result table that a stream updates by key."""
+
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from innledger.operators.merge import latest_per_key
+from innledger.schema.spec import Field, TableSpec
+from innledger.sources.tables import Table
+
+_REVISION = (Field("revision", "bigint"), Field("is_deleted", "boolean"))
+
+
+class KeyedTable:
+    """A table with one row per key, whose updates cost as much as the rows they change.
+
+    Changes are appended, and readers take each key's latest. Once ``max_batches`` have piled up,
+    they are folded into one.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, max_batches: int = 16
+    ) -> None:
+        self.spec = spec
+        self._log = Table(spark, path, replace(spec, lineage=_REVISION))
+        self._max_batches = max_batches
+
+    def read(self) -> DataFrame:
+        return self._current().select(*self.spec.columns)
+
+    def upsert(self, rows: DataFrame, delete_if: Column | None = None) -> None:
+        """Replace or add rows, at most one per key, and remove the keys that meet ``delete_if``."""
+        stamps = {
+            "revision": F.lit(self._log.version().number).cast("bigint"),
+            "is_deleted": F.lit(False) if delete_if is None else delete_if,
+        }
+        self._log.append(rows.withColumns(stamps).select(*self.spec.columns, *stamps))
+        if len(self._log.version().rows) > self._max_batches:
+            self.compact()
+
+    def compact(self) -> None:
+        self._log.replace(self._current())
+
+    def _current(self) -> DataFrame:
+        changes = self._log.read(lineage=True)
+        return latest_per_key(changes, self.spec.primary_key, "revision").where("NOT is_deleted")
