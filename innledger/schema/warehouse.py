@@ -1,5 +1,7 @@
 """The dimensional model: seven dimensions, a bridge and two facts."""
 
+from dataclasses import replace
+
 from innledger.schema.operational import (
     BOOKING_STATUSES,
     BOOKINGS,
@@ -17,8 +19,12 @@ _FROM_RUN = (Field("loaded_on", "date"),)
 
 
 def _as_in(source: TableSpec, *names: str) -> tuple[Field, ...]:
-    """Columns that keep the declaration of their operational table."""
-    return tuple(source.fields[source.columns.index(name)] for name in names)
+    """The named columns of an operational table, or all of them.
+
+    Length limits are enforced on the way into that table; the warehouse takes what it finds.
+    """
+    fields = (source.fields[source.columns.index(name)] for name in names or source.columns)
+    return tuple(replace(field, max_length=None) for field in fields)
 
 
 def _typed(kind: str, *names: str) -> tuple[Field, ...]:
@@ -31,9 +37,9 @@ DIM_DATE = TableSpec(
         Field("date_key", "int"),
         Field("full_date", "date"),
         Field("day_of_week", "smallint"),
-        text("day_name", 10),
+        text("day_name"),
         *_typed("smallint", "day_of_month", "day_of_year", "week_of_year", "month_num"),
-        text("month_name", 10),
+        text("month_name"),
         *_typed("smallint", "quarter", "year"),
         Field("is_weekend", "boolean"),
         Field("is_holiday", "boolean", default="false"),
@@ -43,7 +49,7 @@ DIM_DATE = TableSpec(
 
 DIM_LOCATION = TableSpec(
     "dim_location",
-    (Field("location_key", "bigint"), *CITIES.fields, *_as_in(COUNTRIES, "country_name")),
+    (Field("location_key", "bigint"), *_as_in(CITIES), *_as_in(COUNTRIES, "country_name")),
     alternate_key=("city_code",),
     lineage=_FROM_RUN,
 )
@@ -53,7 +59,7 @@ DIM_HOTEL = TableSpec(
     (
         Field("hotel_key", "bigint"),
         *_as_in(HOTELS, "hotel_code", "hotel_name"),
-        *HOTEL_CATEGORIES.fields,
+        *_as_in(HOTEL_CATEGORIES),
         Field("location_key", "bigint"),
     ),
     alternate_key=("hotel_code",),
@@ -76,8 +82,8 @@ DIM_GUEST = TableSpec(
     (
         Field("guest_key", "bigint"),
         *_as_in(GUESTS, "guest_code", "first_name", "last_name", "email", "country_code"),
-        text("country_name", 100, required=False),
-        text("loyalty_tier", 20),
+        text("country_name", required=False),
+        text("loyalty_tier"),
         Field("loyalty_points", "int"),
         Field("eff_start_date", "date"),
         Field("eff_end_date", "date", required=False),
@@ -88,14 +94,14 @@ DIM_GUEST = TableSpec(
 
 DIM_PAYMENT_METHOD = TableSpec(
     "dim_payment_method",
-    (Field("payment_method_key", "bigint"), text("method_code", 30), text("method_name", 60)),
+    (Field("payment_method_key", "bigint"), text("method_code"), text("method_name")),
     alternate_key=("method_code",),
     lineage=_FROM_RUN,
 )
 
 DIM_BOOKING_STATUS = TableSpec(
     "dim_booking_status",
-    (Field("status_key", "bigint"), *BOOKING_STATUSES.fields),
+    (Field("status_key", "bigint"), *_as_in(BOOKING_STATUSES)),
     alternate_key=("status_code",),
     lineage=_FROM_RUN,
 )
