@@ -13,16 +13,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange
-from innledger.functions.stays import each_night, has_nights, is_live, nights
+from innledger.functions.stays import has_nights, is_live
 from innledger.operators.joins import lookup
-from innledger.operators.nights import free_runs
+from innledger.operators.nights import free_runs, split_by_month
 from innledger.operators.packing import fill_runs
 from innledger.operators.star import with_room
+from innledger.session import task_count
 from innledger.sources.scratch import Scratch
 
 POOL = ["hotel_code", "room_type_code"]
+STAY = ["booking_code", "room_id", "check_in_date", "check_out_date"]
 ALL_TIME = DateRange(date.min, date.max)
 
+_CALLS_PER_TASK = 8
+
 
 def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_000) -> DataFrame:
     """Each displaced booking with its ``old_room_id`` and ``new_room_id``.
@@ -31,12 +35,12 @@ def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_00
     is null only if no active room of its pool is left free for the whole stay.
     """
     scratch = Scratch(bookings.sparkSession, "reassignment")
-    stays = scratch.save(_contested_stays(bookings, rooms))
-    staying = stays.where("NOT is_displaced").drop("is_displaced")
-    displaced = stays.where("is_displaced").drop("is_displaced")
+    stays = bookings.where(is_live() & has_nights())
+    displaced = scratch.save(with_room(_displaced(stays, scratch), rooms, *POOL))
+    staying = stays.join(displaced, "booking_code", "left_anti").select(*STAY)
     active_rooms = rooms.where("is_active").select("room_id", *POOL)
 
-    waiting, moved, passes = displaced, displaced.where("false"), 0
+    waiting, moved, passes = displaced, staying.where("false"), 0
     while not waiting.isEmpty():
         wanted_rooms = active_rooms.join(waiting.select(*POOL).distinct(), POOL, "left_semi")
         runs = free_runs(wanted_rooms, staying.union(moved), ALL_TIME)
@@ -44,7 +48,7 @@ def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_00
         if passes:
             spans = scratch.save(_with_counterpart(spans))
         tried = scratch.save(_fill_lots(spans, lot_size, seed=passes))
-        moved = moved.union(tried.where("room_id IS NOT NULL").select(*moved.columns))
+        moved = moved.union(tried.where("room_id IS NOT NULL").select(*STAY))
         waiting = tried.where("room_id IS NULL AND lots > 1")
         passes += 1
 
@@ -53,22 +57,28 @@ def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_00
     )
 
 
-def _contested_stays(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
-    """Live stays with their pool. One ``is_displaced`` unless it came first on all its nights."""
-    stays = bookings.where(is_live() & has_nights())
-    nights_won = (
-        stays.select("room_id", each_night().alias("night"), "booked_at", "booking_code")
-        .groupBy("room_id", "night")
-        .agg(F.expr("min(struct(booked_at, booking_code)).booking_code AS booking_code"))
-        .groupBy("booking_code")
-        .agg(F.count("*").alias("nights_won"))
+def _displaced(stays: DataFrame, scratch: Scratch) -> DataFrame:
+    """The stays that are not the first to have booked each of their nights.
+
+    Only the months in which a room sold more nights than it filled are looked at night by night.
+    """
+    month = ["room_id", "month_start"]
+    parts = split_by_month(stays.select(*STAY, "booked_at"))
+    oversold = scratch.save(
+        parts.groupBy(*month)
+        .agg(F.expr("sum(bit_count(night_bits)) > bit_count(bit_or(night_bits)) AS is_oversold"))
+        .where("is_oversold")
     )
-    return (
-        with_room(stays, rooms, *POOL)
-        .join(nights_won, "booking_code", "left")
-        .withColumn("is_displaced", F.zeroifnull("nights_won") < nights())
-        .select("booking_code", "room_id", *POOL, "check_in_date", "check_out_date", "is_displaced")
+    claims = scratch.save(
+        lookup(parts, oversold, month, "booking_code", "inner")
+        .selectExpr("*", "explode(sequence(0, 30)) AS bit")
+        .where("getbit(night_bits, bit) = 1")
     )
+    winners = claims.groupBy(*month, "bit").agg(
+        F.expr("min(struct(booked_at, booking_code)).booking_code AS winner")
+    )
+    judged = lookup(claims, winners, [*month, "bit"], "booking_code")
+    return judged.where("booking_code != winner").select(*STAY).distinct()
 
 
 def _as_spans(runs: DataFrame, waiting: DataFrame) -> DataFrame:
@@ -103,9 +113,9 @@ def _fill_lots(spans: DataFrame, lot_size: int, seed: int) -> DataFrame:
     """Each waiting stay with the ``room_id`` it got, if any, and its pool's number of ``lots``."""
     sizes = spans.groupBy(*POOL).agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     identity = ["room_id", "booking_code", "begins"]
-    dealt = lookup(spans, sizes, POOL, identity).withColumn(
-        "lot", F.pmod(F.xxhash64(*identity, F.lit(seed)), "lots")
-    )
-    return fill_runs(dealt, [*POOL, "lot"], "room_id").withColumnsRenamed(
+    number = F.pmod(F.xxhash64(*identity, F.lit(seed)), "lots").cast("string")
+    dealt = lookup(spans, sizes, POOL, identity).withColumn("lot", F.to_json(F.array(*POOL, number)))
+    calls = max(task_count(spans.sparkSession), spans.count() // lot_size) * _CALLS_PER_TASK
+    return fill_runs(dealt, "room_id", calls).withColumnsRenamed(
         {"begins": "check_in_date", "ends": "check_out_date"}
     )

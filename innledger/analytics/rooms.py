@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import DateRange, date_literal
+from innledger.functions.dates import DateRange
 from innledger.functions.stays import each_night, has_nights, is_live, is_stayed, nights
 from innledger.operators.joins import lookup
 from innledger.operators.nights import clipped_to, free_runs, split_by_month
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
-from innledger.session import task_count
 
 PLANNING_YEAR = DateRange.years(2024, 2024)
 
@@ -71,32 +70,41 @@ def over_capacity_bookings(
 def availability_calendar(
     rooms: DataFrame, bookings: DataFrame, period: DateRange = PLANNING_YEAR
 ) -> DataFrame:
-    """Free active rooms and the lowest free price, per hotel, room type and night of the period."""
-    pool = ["hotel_code", "room_type_code"]
+    """Free active rooms and the lowest free price, per hotel, room type and night of the period.
+
+    The 31 days of a month are aggregated side by side and only then become rows, so no step but
+    the last has a row per night.
+    """
     taken = (
         split_by_month(clipped_to(bookings.where(is_live()), period))
         .groupBy("room_id", "month_start")
         .agg(F.bit_or("night_bits").alias("taken_bits"))
     )
-    # Rooms are few next to their nights: spread them out before they are multiplied.
-    on_sale = (
-        rooms.where("is_active")
-        .repartitionByRange(task_count(rooms.sparkSession), *pool, "room_id")
-        .withColumn("check_in_date", date_literal(period.first))
-        .withColumn("check_out_date", date_literal(period.day_after))
+    on_sale = rooms.where("is_active").withColumns(
+        {"check_in_date": period.start(), "check_out_date": period.end()}
     )
-    room_nights = (
+    days = ", ".join(
+        f"""struct({bit} AS bit, sum(getbit(taken_bits, {bit})) AS blocked_rooms,
+        min(if(getbit(taken_bits, {bit}) = 0, price_per_night, NULL)) AS lowest_free_price)"""
+        for bit in range(31)
+    )
+    return (
         split_by_month(on_sale)
         .join(taken, ["room_id", "month_start"], "left")
-        .selectExpr("*", "explode(sequence(0, 30)) AS bit")
+        .fillna({"taken_bits": 0})
+        .groupBy("hotel_code", "room_type_code", "month_start", "night_bits")
+        .agg(F.count("*").alias("active_rooms"), F.expr(f"array({days}) AS days"))
+        .select("*", F.inline("days"))
         .where("getbit(night_bits, bit) = 1")
-        .withColumn("is_free", F.expr("NOT getbit(taken_bits, bit) <=> 1"))
-    )
-    return room_nights.groupBy(*pool, F.date_add("month_start", "bit").alias("stay_date")).agg(
-        F.expr("count(*) AS active_rooms"),
-        F.expr("count_if(NOT is_free) AS blocked_rooms"),
-        F.expr("count_if(is_free) AS free_rooms"),
-        F.expr("min(if(is_free, price_per_night, NULL)) AS lowest_free_price"),
+        .selectExpr(
+            "hotel_code",
+            "room_type_code",
+            "date_add(month_start, bit) AS stay_date",
+            "active_rooms",
+            "blocked_rooms",
+            "active_rooms - blocked_rooms AS free_rooms",
+            "lowest_free_price",
+        )
     )
 
 

@@ -9,7 +9,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innledger.functions import as_column
+from innledger.schema.spec import Field
 
 MISSING = "missing"
 CONVERSION_PROBLEMS = ("too_long", "out_of_range", "unreadable")
@@ -33,24 +33,27 @@ _SPELLINGS = {
     "smallint": (_INTEGER, "out_of_range"),
     "int": (_INTEGER, "out_of_range"),
     "bigint": (_INTEGER, "out_of_range"),
-    "decimal(10,2)": (_DECIMAL, "out_of_range"),
-    "decimal(12,2)": (_DECIMAL, "out_of_range"),
+    "decimal": (_DECIMAL, "out_of_range"),
 }
 
 
-def split_fields(record: Column | str) -> Column:
-    """The unquoted fields of a record, or null if its quoting is bad.
+def split_fields(record: str) -> Column:
+    """The unquoted fields of the record in the named column, or null if its quoting is bad.
 
-    An empty field is null, while a quoted empty field is the empty string.
+    An empty field is null, while a quoted empty field is the empty string. Most records have no
+    quote or line break, and need no pattern matching.
     """
-    record = as_column(record)
-    tokens = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
-    return F.when(record.rlike(_RECORD), F.transform(tokens, _unquote))
-
-
-def _unquote(token: Column) -> Column:
-    inner = F.replace(F.substring(token, 2, F.length(token) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.startswith('"'), inner).when(token != "", token)
+    return F.expr(
+        rf"""CASE
+        WHEN NOT (contains({record}, '"') OR contains({record}, '\n') OR contains({record}, '\r'))
+            THEN transform(split({record}, ','), token -> if(token = '', NULL, token))
+        WHEN {record} RLIKE r'{_RECORD}'
+            THEN transform(regexp_extract_all({record} || ',', r'\G({_FIELD}),'), token -> CASE
+                WHEN startswith(token, '"')
+                    THEN replace(substring(token, 2, length(token) - 2), '""', '"')
+                WHEN token != '' THEN token END)
+        END"""
+    )
 
 
 def record_sql(fields: Iterable[str]) -> str:
@@ -59,31 +62,21 @@ def record_sql(fields: Iterable[str]) -> str:
     return f"concat_ws(',', {', '.join(quoted)})"
 
 
-def field_problems(fields: str, rules: str) -> Column:
-    """For each field, what is wrong with it: missing, too_long, out_of_range, unreadable or null.
-
-    Both arguments name arrays of one length. A rule is a struct of ``kind``, ``max_length`` and
-    ``required``.
-    """
-    by_kind = " ".join(f"WHEN rule.kind = '{kind}' THEN {_problem(kind)}" for kind in _SPELLINGS)
-    return F.expr(
-        f"""zip_with({fields}, {rules}, (field, rule) -> CASE
-            WHEN field IS NULL THEN if(rule.required, '{MISSING}', NULL)
-            WHEN rule.kind = 'string' THEN if(length(field) > rule.max_length, 'too_long', NULL)
-            {by_kind} END)"""
-    )
-
-
-def _problem(kind: str) -> str:
-    spelling, if_cast_fails = _SPELLINGS[kind]
-    tests = rf"WHEN NOT field RLIKE r'\A *+{spelling} *+\z' THEN 'unreadable'"
-    if if_cast_fails:
-        tests += f" WHEN try_cast(field AS {kind}) IS NULL THEN '{if_cast_fails}'"
-    return f"CASE {tests} END"
-
-
-def conversion_sql(field: str, kind: str) -> str:
-    """The SQL expression that gives a field without problems its type."""
-    if kind == "time":
-        return f"rpad(trim({field}), 8, ':00')"
-    return field if kind == "string" else f"try_cast({field} AS {kind})"
+def problem_sql(text: str, field: Field) -> str:
+    """SQL for what is wrong with a field's text: ``MISSING``, a conversion problem or null."""
+    tests = [f"WHEN {text} IS NULL THEN {repr(MISSING) if field.required else 'string(NULL)'}"]
+    if field.max_length:
+        tests.append(f"WHEN length({text}) > {field.max_length} THEN 'too_long'")
+    if field.kind != "string":
+        spelling, if_cast_fails = _SPELLINGS[field.kind.partition("(")[0]]
+        tests.append(rf"WHEN NOT {text} RLIKE r'\A *+{spelling} *+\z' THEN 'unreadable'")
+        if if_cast_fails:
+            tests.append(f"WHEN try_cast({text} AS {field.kind}) IS NULL THEN '{if_cast_fails}'")
+    return f"CASE {' '.join(tests)} END"
+
+
+def conversion_sql(text: str, field: Field) -> str:
+    """SQL that gives a field's text its type, provided that it has no problem."""
+    if field.kind == "time":
+        return f"rpad(trim({text}), 8, ':00')"
+    return text if field.kind == "string" else f"try_cast({text} AS {field.kind})"

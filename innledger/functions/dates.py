@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,10 +48,6 @@ class DateRange:
     def days(self) -> int:
         return (self.last - self.first).days + 1
 
-    @property
-    def day_after(self) -> date:
-        return self.last + timedelta(days=1)
-
     def whole_years(self) -> DateRange:
         return DateRange.years(self.first.year, self.last.year)
 
@@ -59,8 +55,15 @@ class DateRange:
         """The shortest range that covers both."""
         return DateRange(min(self.first, other.first), max(self.last, other.last))
 
+    def start(self) -> Column:
+        return date_literal(self.first)
+
+    def end(self) -> Column:
+        """The day after the last, on which a stay over all the range's nights would end."""
+        return F.date_add(date_literal(self.last), 1)
+
     def contains(self, day: Column | str) -> Column:
-        return as_column(day).between(date_literal(self.first), date_literal(self.last))
+        return as_column(day).between(self.start(), date_literal(self.last))
 
 
 def date_literal(day: date) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import date_literal
-from innledger.functions.money import ratio
+from innledger.schema.spec import MONEY
 
 # The booking statuses to which reports give a meaning.
 CHECKED_IN = "CHECKED_IN"
@@ -38,8 +38,12 @@ def nights() -> Column:
 
 
 def nightly_rate() -> Column:
-    """The price of the stay per night, to the cent; null for a stay of no nights."""
-    return ratio("total_price", nights(), places=2, precision=12)
+    """The price of the stay per night, to the cent; null for a stay of no nights.
+
+    This equals ``ratio``, but one price fits a long, which divides several times faster.
+    """
+    mills = "bigint(total_price * 1000) div nullif(datediff(check_out_date, check_in_date), 0)"
+    return F.expr(f"({mills}) * 0.001").cast(MONEY)
 
 
 def lead_days() -> Column:

@@ -2,14 +2,12 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import before_day
 from innledger.functions.stays import CANCELLED, COMPLETED, NO_SHOW, has_status
-from innledger.models.features import TRAINING_CUTOFF, feature_vector, log_size, with_stay_shape
+from innledger.models.features import TRAINING_CUTOFF, fit_linear, log_size, with_stay_shape
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.scratch import Scratch
 
@@ -31,8 +29,7 @@ def score_cancellations(
     """The ``cancel_probability`` of each booking made from the cutoff on, and ``was_cancelled``.
 
     A logistic regression learns from earlier bookings whose fate is settled. Bookings with the
-    same profile are counted first and enter as one weighted row. That gives the same fit, and
-    its iterations read a table that the calendar bounds instead of every booking.
+    same profile are counted first, so that its iterations read a table that the calendar bounds.
     """
     categorized = with_hotel(rooms, hotels, "category_code")
     profiles = with_stay_shape(with_room(bookings, categorized, "category_code", how="left"))
@@ -43,8 +40,11 @@ def score_cancellations(
     settled = profiles.where(is_past & has_status(COMPLETED, CANCELLED, NO_SHOW))
     scored = profiles.where(~is_past)
 
-    scratch = Scratch(bookings.sparkSession, "training")
-    counts = scratch.save(settled.groupBy(*_PROFILE, "was_cancelled").count())
+    counts = Scratch(bookings.sparkSession, "training").save(
+        settled.groupBy(*_PROFILE).agg(
+            F.count("*").alias("weight"), F.count_if("was_cancelled").alias("cancelled")
+        )
+    )
     return _with_probability(scored, counts).select(
         "booking_code", "cancel_probability", "was_cancelled"
     )
@@ -52,20 +52,16 @@ def score_cancellations(
 
 def _with_probability(scored: DataFrame, counts: DataFrame) -> DataFrame:
     """Without examples of both outcomes there is nothing to learn but the overall rate."""
-    cancelled = F.expr("coalesce(sum(if(was_cancelled, count, 0)), 0)")
-    cancellations, examples = counts.select(cancelled, F.zeroifnull(F.sum("count"))).first()
+    cancelled, settled = F.zeroifnull(F.sum("cancelled")), F.zeroifnull(F.sum("weight"))
+    cancellations, examples = counts.select(cancelled, settled).first()
     overall = (cancellations + 1) / (examples + 2)
     if cancellations in (0, examples):
         return scored.withColumn("cancel_probability", F.lit(overall))
 
-    rate = (cancelled + _PRIOR_BOOKINGS * overall) / (F.sum("count") + _PRIOR_BOOKINGS)
+    rate = (cancelled + _PRIOR_BOOKINGS * overall) / (settled + _PRIOR_BOOKINGS)
     effects = counts.groupBy("category_code").agg(F.log(rate / overall).alias("category_effect"))
-
-    def with_features(rows: DataFrame) -> DataFrame:
-        known = rows.join(effects, "category_code", "left")
-        return known.withColumn("features", feature_vector(_FEATURES))
-
-    training = with_features(counts).withColumn("label", F.expr("double(was_cancelled)"))
-    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5).fit(training)
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(with_features(scored)).withColumn("cancel_probability", probability)
+    training = counts.withColumn("label", F.expr("cancelled / weight"))
+    log_odds = fit_linear(training.join(effects, "category_code", "left"), _FEATURES, "binomial")
+    return scored.join(effects, "category_code", "left").withColumn(
+        "cancel_probability", 1 / (1 + F.exp(-log_odds))
+    )

@@ -1,9 +1,10 @@
-"""Feature engineering shared by the models. A feature is a SQL expression that gives a number."""
+"""What the models share. A feature is a SQL expression that gives a number."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,5 +30,25 @@ def one_hot(value: str, levels: Iterable[int]) -> list[str]:
 
 def feature_vector(features: Iterable[str]) -> Column:
     """The features as one vector, in which true is 1 and null is 0."""
-    numbers = (f"coalesce(double({feature}), 0)" for feature in features)
-    return array_to_vector(F.expr(f"array({', '.join(numbers)})"))
+    return array_to_vector(F.expr(f"array({', '.join(map(_as_number, features))})"))
+
+
+def fit_linear(profiles: DataFrame, features: Sequence[str], family: str) -> Column:
+    """Fit a generalized linear model, and return its linear predictor as a plain expression.
+
+    Each row of ``profiles`` stands for ``weight`` examples with equal features, and has their mean
+    ``label``. That gives the same fit as the examples would, from a far smaller table.
+    """
+    estimator = GeneralizedLinearRegression(
+        family=family, weightCol="weight", regParam=1e-4, tol=1e-4
+    )
+    model = estimator.fit(profiles.withColumn("features", feature_vector(features)))
+    terms = (
+        f"{coefficient!r}D * {_as_number(feature)}"
+        for coefficient, feature in zip(model.coefficients.toArray().tolist(), features)
+    )
+    return F.expr(" + ".join(terms)) + model.intercept
+
+
+def _as_number(feature: str) -> str:
+    return f"coalesce(double({feature}), 0)"

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,16 +9,18 @@ from innledger.functions.dates import before_day
 from innledger.functions.stays import has_nights, nightly_rate
 from innledger.models.features import (
     TRAINING_CUTOFF,
-    feature_vector,
+    fit_linear,
     log_size,
     one_hot,
     with_stay_shape,
 )
 from innledger.operators.star import with_room
+from innledger.sources.scratch import Scratch
 
+_PROFILE = ("month", "weekday", "lead_days", "nights")
 _FEATURES = (
-    *one_hot("month(check_in_date)", range(2, 13)),
-    *one_hot("weekday(check_in_date)", range(1, 7)),
+    *one_hot("month", range(2, 13)),
+    *one_hot("weekday", range(1, 7)),
     log_size("lead_days"),
     "least(greatest(lead_days, 0), 365) / 365",
     log_size("nights"),
@@ -38,24 +39,22 @@ def predict_nightly_rates(
     regression on earlier bookings learns the logarithm of the markup.
     """
     paid = bookings.where(has_nights() & (F.col("total_price") > 0))
-    stays = with_stay_shape(with_room(paid, rooms, "price_per_night")).select(
+    stays = with_stay_shape(with_room(paid, rooms, "price_per_night")).withColumns(
+        {"month": F.month("check_in_date"), "weekday": F.weekday("check_in_date")}
+    )
+    is_past, list_rate = before_day("booked_at", cutoff), F.col("price_per_night")
+    observed = _clamped(F.expr("ln(double(total_price) / nights / double(price_per_night))"))
+    profiles = Scratch(bookings.sparkSession, "training").save(
+        stays.where(is_past & (list_rate > 0))
+        .groupBy(*_PROFILE)
+        .agg(F.count("*").alias("weight"), F.avg(observed).alias("label"))
+    )
+    log_markup = F.lit(0.0) if profiles.isEmpty() else fit_linear(profiles, _FEATURES, "gaussian")
+    return stays.where(~is_past).select(
         "booking_code",
-        before_day("booked_at", cutoff).alias("is_past"),
-        F.col("price_per_night").alias("list_rate"),
+        list_rate.alias("list_rate"),
         nightly_rate().alias("actual_rate"),
-        feature_vector(_FEATURES).alias("features"),
-        F.expr("try_divide(double(total_price), nights * double(price_per_night)) AS markup"),
-    )
-    training, scored = stays.where("is_past AND list_rate > 0"), stays.where("NOT is_past")
-
-    if training.isEmpty():
-        scored = scored.withColumn("prediction", F.lit(0.0))
-    else:
-        labelled = training.withColumn("label", _clamped(F.log("markup")))
-        scored = LinearRegression(solver="normal", regParam=1e-4).fit(labelled).transform(scored)
-    predicted = F.col("list_rate") * F.exp(_clamped(F.col("prediction")))
-    return scored.select(
-        "booking_code", "list_rate", "actual_rate", predicted.alias("predicted_rate")
+        (list_rate * F.exp(_clamped(log_markup))).alias("predicted_rate"),
     )
 
 

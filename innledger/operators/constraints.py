@@ -44,7 +44,7 @@ def require_valid(tables: Tables, specs: Iterable[TableSpec]) -> None:
 
 def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Required values, length limits and checks. These need no shuffle."""
-    breaks = {f"check {check.name}": ~check.holds(*map(F.col, check.columns)) for check in spec.checks}
+    breaks = {f"check {c.name}": ~c.holds(*map(F.col, c.columns)) for c in spec.checks}
     for field in spec.fields:
         if field.required:
             breaks[f"not_null {field.name}"] = F.expr(f"{field.name} IS NULL")
@@ -56,7 +56,7 @@ def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         .selectExpr(
             f"'{spec.name}' AS table_name",
             "explode(split(_broken, ',')) AS rule",
-            f"{_as_text(spec.primary_key)} AS value",
+            f"concat_ws(' ', {_number_and_text(spec, spec.primary_key)}) AS value",
             "1L AS rows",
         )
     )
@@ -73,7 +73,7 @@ def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     mentions: dict[str, list[str]] = {spec.name: [] for spec in specs}
 
     def mention(spec: TableSpec, columns: Sequence[str], vouches: bool = False) -> None:
-        mentions[spec.name].append(f"{len(rules)}, {_as_text(columns)}, {vouches}")
+        mentions[spec.name].append(f"{len(rules)}, {_number_and_text(spec, columns)}, {vouches}")
 
     for spec in specs:
         for kind, columns in (("primary_key", spec.primary_key), ("unique", spec.alternate_key)):
@@ -85,8 +85,9 @@ def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
             mention(link.parent, link.parent.primary_key, vouches=True)
             rules.append((spec.name, f"foreign_key {link.column}", True))
 
+    columns = "(rule_no, number, text, vouches)"
     stacked = union_all(
-        tables[name].selectExpr(f"stack({len(of)}, {', '.join(of)}) AS (rule_no, value, vouches)")
+        tables[name].selectExpr(f"stack({len(of)}, {', '.join(of)}) AS {columns}")
         for name, of in mentions.items()
     )
     declared = ", ".join(
@@ -94,16 +95,22 @@ def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
         for table, rule, is_link in rules
     )
     return (
-        stacked.where("value IS NOT NULL")
-        .groupBy("rule_no", "value")
+        stacked.where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("rule_no", "number", "text")
         .agg(F.count("*").alias("rows"), F.bool_or("vouches").alias("has_parent"))
         .withColumn("declared", F.expr(f"get(array({declared}), rule_no)"))
         .where("if(declared.is_link, NOT has_parent, rows > 1)")
+        .withColumn("value", F.expr("concat_ws(' ', string(number), text)"))
         .select("declared.table_name", "declared.rule", "value", "rows")
     )
 
 
-def _as_text(columns: Sequence[str]) -> str:
-    if len(columns) == 1:
-        return f"CAST({columns[0]} AS string)"
-    return f"to_json(struct({', '.join(columns)}))"
+def _number_and_text(spec: TableSpec, columns: Sequence[str]) -> str:
+    """Any key as a bigint and a string, so that integer keys are never turned into text."""
+    *others, last = columns
+    if spec.field(last).kind in ("int", "bigint"):
+        number, columns = last, others
+    else:
+        number = "NULL"
+    text = f"to_json(struct({', '.join(columns)}))" if len(columns) > 1 else "".join(columns)
+    return f"bigint({number}), string({text or 'NULL'})"

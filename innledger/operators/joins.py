@@ -28,16 +28,13 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether rows are within ``spark.sql.autoBroadcastJoinThreshold``, going by file sizes.
+    """Whether all the files behind ``rows`` fit into ``spark.sql.autoBroadcastJoinThreshold``.
 
-    Spark puts the size of a join at the product of its sides. The tables asked about here never
-    have more rows than their inputs, so the inputs' total size bounds them as well.
+    That bounds any table that has no more rows than its inputs. Spark's own estimate does not
+    serve here, as it puts the size of a join at the product of its sides.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    plan = rows._jdf.queryExecution().optimizedPlan()
-    if plan.stats().sizeInBytes() <= limit:
-        return True
-    inputs = plan.collectLeaves()
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import DateRange, date_literal, month_start, months_apart
+from innledger.functions.dates import DateRange, month_start, months_apart
 from innledger.functions.stays import has_nights
 
 
 def clipped_to(stays: DataFrame, period: DateRange) -> DataFrame:
     """Shorten stays to their nights within the period, and drop those that have none there."""
-    first, end = date_literal(period.first), F.date_add(date_literal(period.last), 1)
+    first, end = period.start(), period.end()
     return stays.where(
         has_nights() & (F.col("check_in_date") < end) & (F.col("check_out_date") > first)
     ).withColumns(
@@ -43,7 +43,7 @@ def free_runs(rooms: DataFrame, stays: DataFrame, period: DateRange) -> DataFram
     A run lasts from the night ``free_from`` to the morning ``free_until``. Stays are first
     merged per room and check-in day, so the calendar bounds each room's window.
     """
-    first, end = date_literal(period.first), F.date_add(date_literal(period.last), 1)
+    first, end = period.start(), period.end()
     taken = clipped_to(stays, period).select("room_id", "check_in_date", "check_out_date")
     # A stay at the period's end closes each room's last run.
     blocks = (

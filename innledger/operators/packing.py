@@ -1,45 +1,49 @@
 """Placing stays into free runs of nights, one bounded lot at a time."""
 
 from bisect import bisect_left, insort
-from collections.abc import Sequence
-from heapq import heapify, heappop, heappush
+from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def fill_runs(spans: DataFrame, lot: Sequence[str], owner: str) -> DataFrame:
-    """Within each lot, give as many stays as still fit the ``owner`` of a run that covers them.
+def fill_runs(spans: DataFrame, owner: str, calls: int) -> DataFrame:
+    """Within each ``lot``, give every stay that still fits the ``owner`` of a run that covers it.
 
     A span lasts from the date ``begins`` to the date ``ends``. It is a free run if it has an
     owner, and a stay otherwise. The stays are returned; those that fit nowhere keep a null owner.
-    Each placement depends on the ones before, so a lot must be small enough for one task.
+
+    Stays are taken in order of arrival, and each gets the run that ends soonest after it. As each
+    placement depends on those before, a lot must be small enough for one task. Most lots are tiny,
+    so they are bundled into ``calls`` calls to Python.
     """
 
     # Nested, so that it is sent by value and executors need not have this package installed.
     def fill(table: pa.Table) -> pa.Table:
-        def days(rows: pa.Table, column: str) -> list[int]:
-            return rows[column].cast(pa.int32()).to_pylist()
+        order = ("lot", "begins", owner, *table.column_names)
+        table = table.sort_by([(name, "ascending") for name in order])
+        days = (table[name].cast(pa.int32()) for name in ("begins", "ends"))
+        columns = (column.to_pylist() for column in (table["lot"], *days, table[owner]))
+
+        chosen, current_lot = [], None
+        for lot, begins, ends, run_owner in zip(*columns):
+            if lot != current_lot:
+                current_lot, free, occupied = lot, [], []
+            if run_owner is not None:
+                insort(free, (ends, run_owner))
+                continue
+            while occupied and occupied[0][0] <= begins:
+                insort(free, heappop(occupied)[1])
+            tightest = bisect_left(free, (ends,))
+            run = free.pop(tightest) if tightest < len(free) else None
+            chosen.append(run and run[1])
+            if run:
+                heappush(occupied, (ends, run))
 
-        runs = table.filter(table[owner].is_valid())
         stays = table.filter(table[owner].is_null())
-        stays = stays.sort_by([(name, "ascending") for name in ("begins", *stays.column_names)])
-
-        upcoming = list(zip(days(runs, "begins"), days(runs, "ends"), runs[owner].to_pylist()))
-        heapify(upcoming)
-        begun: list[tuple[int, int]] = []
-        chosen = []
-        for begins, ends in zip(days(stays, "begins"), days(stays, "ends")):
-            while upcoming and upcoming[0][0] <= begins:
-                insort(begun, heappop(upcoming)[1:])
-            tightest = bisect_left(begun, (ends,))
-            if tightest == len(begun):
-                chosen.append(None)
-                continue
-            run_ends, run_owner = begun.pop(tightest)
-            heappush(upcoming, (ends, run_ends, run_owner))
-            chosen.append(run_owner)
         place = stays.schema.get_field_index(owner)
         return stays.set_column(place, owner, pa.array(chosen, stays[owner].type))
 
-    return spans.groupBy(*lot).applyInArrow(fill, spans.schema)
+    bundled = spans.withColumn("_call", F.pmod(F.xxhash64("lot"), F.lit(calls)))
+    return bundled.groupBy("_call").applyInArrow(fill, bundled.schema).drop("_call")

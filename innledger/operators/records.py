@@ -1,13 +1,12 @@
 """From raw CSV records to typed rows, noting for each record what is wrong with it.
 
-The records of all tables are inspected in one pass: each looks up its table's declaration and is
-matched against it field by field.
+The records of all tables are inspected in one pass, by expressions that branch on the record's
+table and are generated from the tables' declarations.
 """
 
-import json
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import asdict
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +15,16 @@ from innledger.functions.csv import (
     CONVERSION_PROBLEMS,
     MISSING,
     conversion_sql,
-    field_problems,
+    problem_sql,
     split_fields,
 )
 from innledger.functions.text import names_where
 from innledger.schema.operational import OPERATIONAL_TABLES
-from innledger.schema.spec import RUN_TIME, TableSpec
+from innledger.schema.spec import RUN_TIME, Field, TableSpec
 from innledger.sources.scratch import Scratch
 
 UNKNOWN_TABLE = "unknown_table"
 
-_RULES_TYPE = (
-    "map<string, array<struct<"
-    "name: string, kind: string, max_length: int, required: boolean, default: string>>>"
-)
-
 
 def data_records(csv_records: DataFrame) -> DataFrame:
     """The records after each file's header, with their ``fields``: null if the quoting is bad."""
@@ -42,25 +36,22 @@ def records_for(csv_records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame
     return data_records(csv_records.where(F.col("target_table").isin([s.name for s in specs])))
 
 
-def with_rules(records: DataFrame, specs: Iterable[TableSpec] = OPERATIONAL_TABLES) -> DataFrame:
-    """Add ``rules``: the declared fields of the record's table, or null for an unknown table."""
-    declared = json.dumps({spec.name: [asdict(field) for field in spec.fields] for spec in specs})
-    rules = F.try_element_at(F.from_json(F.lit(declared), _RULES_TYPE), "target_table")
-    return _computed_once(records, "fields").withColumn("rules", rules)
-
-
 def with_defaults(records: DataFrame, run_time: datetime) -> DataFrame:
-    """Complete short records: omitted last fields get their column's default, or null.
+    """Complete short records: omitted last fields get their column's default, or else null.
 
     A field that is supplied stays as it is, also if it is null. ``supplied`` counts those.
     """
-    now = run_time.isoformat(sep=" ")
-    omitted = "slice(rules, supplied + 1, greatest(size(rules) - supplied, 0))"
-    defaults = f"transform({omitted}, rule -> if(rule.default = '{RUN_TIME}', '{now}', rule.default))"
+
+    def default_sql(field: Field) -> str:
+        text = run_time.isoformat(sep=" ") if field.default == RUN_TIME else field.default
+        return "string(NULL)" if text is None else f"'{text}'"
+
+    defaults = per_field(OPERATIONAL_TABLES, lambda _, field: default_sql(field))
+    omitted = F.slice(defaults, F.col("supplied") + 1, F.array_size(defaults))
     return (
-        with_rules(records)
+        _computed_once(records, "fields")
         .withColumn("supplied", F.array_size("fields"))
-        .withColumn("fields", F.expr(f"concat(fields, {defaults})"))
+        .withColumn("fields", F.concat("fields", omitted))
     )
 
 
@@ -69,11 +60,12 @@ def inspect_records(
 ) -> DataFrame:
     """Judge each record on its own, leaving keys and parents aside. The added columns are:
 
-    * ``problems``: per field, see :func:`field_problems`; null if the record is malformed.
+    * ``problems``: per field, see :func:`problem_sql`; null if the record is malformed.
     * ``broken_checks``: the names of the checks that the converted values fail.
     * ``fault``: the first of malformed, bad_type, missing_value and failed_check; null if valid.
     """
-    well_formed = F.array_size("fields") == F.array_size("rules")
+    well_formed = F.array_size("fields") == per_table(specs, lambda spec: str(len(spec.fields)))
+    problems = per_field(specs, lambda place, field: problem_sql(f"get(fields, {place})", field))
     broken = {
         check.name: (F.col("target_table") == spec.name)
         & ~check.holds(*(F.expr(converted_sql(spec, column)) for column in check.columns))
@@ -85,11 +77,9 @@ def inspect_records(
         WHEN arrays_overlap(problems, array{CONVERSION_PROBLEMS}) THEN 'bad_type'
         WHEN array_contains(problems, '{MISSING}') THEN 'missing_value'
         WHEN broken_checks != '' THEN 'failed_check' END"""
-    examined = with_rules(records, specs).withColumn(
-        "problems", F.when(well_formed, field_problems("fields", "rules"))
-    )
+    examined = records.withColumn("problems", F.when(well_formed, problems))
     return (
-        _computed_once(examined, "problems")
+        _computed_once(examined, "fields", "problems")
         .withColumn("broken_checks", names_where(broken))
         .withColumn("fault", F.expr(fault))
     )
@@ -98,7 +88,7 @@ def inspect_records(
 def converted_sql(spec: TableSpec, column: str) -> str:
     """SQL for a column of an inspected record, in its type; null if it does not convert."""
     place = spec.columns.index(column)
-    value = conversion_sql(f"get(fields, {place})", spec.fields[place].kind)
+    value = conversion_sql(f"get(fields, {place})", spec.fields[place])
     return f"if(problems IS NOT NULL AND get(problems, {place}) IS NULL, {value}, NULL)"
 
 
@@ -108,6 +98,16 @@ def per_table(specs: Iterable[TableSpec], sql: Callable[[TableSpec], str]) -> Co
     return F.expr(f"CASE target_table {branches} END")
 
 
+def per_field(specs: Iterable[TableSpec], sql: Callable[[int, Field], str]) -> Column:
+    """An array of ``sql(place, field)`` for each field of the record's table."""
+    return per_table(specs, lambda spec: f"array({', '.join(starmap(sql, enumerate(spec.fields)))})")
+
+
+def column_names(specs: Iterable[TableSpec] = OPERATIONAL_TABLES) -> Column:
+    """The array of the column names of the record's table."""
+    return per_field(specs, lambda _, field: f"'{field.name}'")
+
+
 def typed_records(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
     """The inspected data records of one table, with that table's columns added."""
     records = records_for(csv_records, [spec])
@@ -131,12 +131,13 @@ def stage_records(
     """
     origin = [column for column in records.columns if column != "fields"]
     widest = max(len(spec.fields) for spec in specs)
-    detail = """CASE WHEN fault IS NOT NULL THEN nullif(concat_ws(', ',
-        zip_with(rules, problems, (rule, problem) -> rule.name || ': ' || problem),
-        nullif(broken_checks, '')), '') END AS detail"""
+    detail = """CASE WHEN fault = 'failed_check' THEN broken_checks WHEN fault IS NOT NULL THEN
+        array_join(zip_with(names, problems, (name, problem) -> name || ': ' || problem), ',')
+        END AS detail"""
     # One column per position, so that a job which needs only keys reads only keys.
     positions = (f"if(fault IS NULL, get(fields, {i}), NULL) AS field_{i}" for i in range(widest))
-    flat = inspect_records(records, specs).selectExpr(*origin, "fault", detail, *positions)
+    inspected = inspect_records(records, specs).withColumn("names", column_names(specs))
+    flat = inspected.selectExpr(*origin, "fault", detail, *positions)
     known = F.col("target_table").isin([spec.name for spec in specs])
     staged = scratch.split(flat, F.when(known, F.col("target_table")).otherwise(UNKNOWN_TABLE))
 
@@ -147,7 +148,7 @@ def stage_records(
             "fault",
             "detail",
             *(
-                f"{conversion_sql(f'field_{i}', field.kind)} AS {field.name}"
+                f"{conversion_sql(f'field_{i}', field)} AS {field.name}"
                 for i, field in enumerate(fields.get(name, ()))
             ),
         )
@@ -155,9 +156,10 @@ def stage_records(
     }
 
 
-def _computed_once(rows: DataFrame, column: str) -> DataFrame:
-    """Keep the optimizer from copying a costly column into every filter that uses it.
+def _computed_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """Keep the optimizer from copying costly columns into every filter that uses them.
 
     Filters are pushed below projections by substitution, but not below a generator.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    others = (column for column in rows.columns if column not in columns)
+    return rows.select(*others, F.inline(F.array(F.struct(*columns))))

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import (
     DateRange,
     date_key,
-    date_literal,
     day_name,
     iso_weekday,
     month_name,
@@ -37,7 +36,7 @@ def calendar_days(spark: SparkSession, days: DateRange) -> DataFrame:
     }
     return (
         spark.range(0, days.days, numPartitions=1 + days.days // _DAYS_PER_TASK)
-        .select(F.date_add(date_literal(days.first), F.expr("int(id)")).alias(day))
+        .select(F.date_add(days.start(), F.expr("int(id)")).alias(day))
         .withColumns(attributes)
         .selectExpr(*(f"CAST({f.name} AS {f.spark_type}) AS {f.name}" for f in DIM_DATE.fields))
     )

@@ -64,7 +64,7 @@ class Refresh:
     Bookings and payments that cannot be loaded are set aside with their reasons and tried again
     by the next run. A ``strict`` run instead refuses a fact's whole batch if an otherwise sound
     row has a day outside the calendar. If the source is ``partial``, holding only newly arrived
-    bookings or payments, the rows that earlier runs set aside stay listed.
+    bookings or payments, it may repeat a row, and what earlier runs set aside stays listed.
     """
 
     source: Tables
@@ -143,18 +143,28 @@ class Refresh:
         table.append(missing_from(links, table.read(), table.spec.primary_key))
 
     def _load_bookings(self, table: Table) -> RefusedBatch | None:
+        rooms = self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
-            bookings = _pending(self.source["bookings"], table, scratch)
-            rows = facts.booking_facts(bookings, self.source["rooms"], self.warehouse, self.calendar)
+            bookings = self._pending(self.source["bookings"], table, scratch)
+            rows = facts.booking_facts(bookings, rooms, self.warehouse, self.calendar)
             return self._add_facts(table, rows, "check_in_date_key")
 
     def _load_payments(self, table: Table) -> RefusedBatch | None:
         bookings, rooms = self.source["bookings"], self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
-            payments = _pending(self.source["payments"], table, scratch)
+            payments = self._pending(self.source["payments"], table, scratch)
             rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self.calendar)
             return self._add_facts(table, rows, "payment_date_key")
 
+    def _pending(self, rows: DataFrame, fact: Table, scratch: Scratch) -> DataFrame:
+        """The source rows without a fact. Saving them lets the lookups see how few they are."""
+        code = list(fact.spec.alternate_key)
+        if self.partial:
+            rows = rows.dropDuplicates(code)
+        elif fact.is_empty():
+            return rows
+        return scratch.save(missing_from(rows.drop("notes"), fact.read(), code))
+
     def _add_members(self, table: Table, members: DataFrame) -> None:
         new = missing_from(members, table.read(), table.spec.alternate_key)
         table.append(self._keyed(table, new))
@@ -183,7 +193,7 @@ def refresh_warehouse(
     calendar: DateRange = DEFAULT_CALENDAR,
     strict: bool = False,
 ) -> RefreshResult:
-    """Create or update the warehouse from an operational layer or extract; by default, as of today."""
+    """Create or update the warehouse from an operational layer or an extract."""
     source, warehouse = open_source(spark, source_dir), warehouse_layer(spark, warehouse_dir)
     return Refresh(source, warehouse, run_date or date.today(), calendar, strict).run()
 
@@ -194,14 +204,6 @@ def set_aside(fact: Table) -> DataFrame:
     return fact.rejects(f"{code} string, reasons string")
 
 
-def _pending(source_rows: DataFrame, fact: Table, scratch: Scratch) -> DataFrame:
-    """The source rows without a fact. Saving them lets the lookups see how few they are."""
-    if fact.is_empty():
-        return source_rows
-    new = missing_from(source_rows.drop("notes"), fact.read(), fact.spec.alternate_key)
-    return scratch.save(new)
-
-
 def _calendar_refusal(fact: Table, rows: DataFrame) -> RefusedBatch | None:
     offenders = rows.where(F.col("reasons") == facts.OUTSIDE_CALENDAR)
     count, first, last = offenders.selectExpr("count(*)", "min(first_day)", "max(last_day)").first()

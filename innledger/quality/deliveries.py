@@ -14,16 +14,18 @@ from innledger.functions.csv import CONVERSION_PROBLEMS, MISSING
 from innledger.operators.joins import lookup
 from innledger.operators.merge import differing_columns, nested, union_all
 from innledger.operators.records import (
+    column_names,
     converted_sql,
     data_records,
     inspect_records,
+    per_field,
     per_table,
     records_for,
     stage_records,
     with_defaults,
 )
 from innledger.schema.operational import OPERATIONAL_TABLES
-from innledger.schema.spec import TableSpec
+from innledger.schema.spec import Field, TableSpec
 from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Tables
 
@@ -40,15 +42,20 @@ def text_columns(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def defaulted_values(csv_records: DataFrame, run_time: datetime) -> DataFrame:
     """Per record and column that has a default: whether the record omits it, and its text."""
+
+    def name_if_defaulted(_: int, field: Field) -> str:
+        return "string(NULL)" if field.default is None else f"'{field.name}'"
+
     return (
         with_defaults(data_records(csv_records), run_time)
-        .where("supplied <= array_size(rules)")
-        .selectExpr("*", "posexplode(rules) AS (place, rule)")
-        .where("rule.default IS NOT NULL")
+        .withColumn("names", per_field(OPERATIONAL_TABLES, name_if_defaulted))
+        .where("supplied <= array_size(names)")
+        .selectExpr("*", "posexplode(names) AS (place, column_name)")
+        .where("column_name IS NOT NULL")
         .selectExpr(
             "record_id",
             "target_table",
-            "rule.name AS column_name",
+            "column_name",
             "place >= supplied AS defaulted",
             "get(fields, place) AS field_value",
         )
@@ -233,10 +240,11 @@ def _fields_with(csv_records: DataFrame, *problems: str) -> DataFrame:
         .where(F.arrays_overlap("problems", F.lit(list(problems))))
         .selectExpr("*", "posexplode(problems) AS (place, problem)")
         .where(F.col("problem").isin(*problems))
+        .withColumn("column_name", F.get(column_names(), "place"))
         .selectExpr(
             "record_id",
             "target_table",
-            "get(rules, place).name AS column_name",
+            "column_name",
             "get(fields, place) AS raw_value",
             "get(fields, 0) AS row_key",
             "problem",

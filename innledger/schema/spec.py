@@ -79,6 +79,9 @@ class TableSpec:
     def parents(self) -> list[TableSpec]:
         return list(dict.fromkeys(link.parent for link in self.foreign_keys))
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     def stored_fields(self, lineage: bool = False) -> tuple[Field, ...]:
         return self.fields + self.lineage if lineage else self.fields
 

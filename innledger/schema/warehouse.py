@@ -23,8 +23,7 @@ def _as_in(source: TableSpec, *names: str) -> tuple[Field, ...]:
 
     Length limits are enforced on the way into that table; the warehouse takes what it finds.
     """
-    fields = (source.fields[source.columns.index(name)] for name in names or source.columns)
-    return tuple(replace(field, max_length=None) for field in fields)
+    return tuple(replace(source.field(name), max_length=None) for name in names or source.columns)
 
 
 def _typed(kind: str, *names: str) -> tuple[Field, ...]:

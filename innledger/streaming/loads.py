@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from innledger.functions.dates import DateRange
 from innledger.operators.records import data_records
 from innledger.plans.admission import first_loadable_decides
 from innledger.plans.load import load_records
-from innledger.plans.refresh import Refresh
+from innledger.plans.refresh import DEFAULT_CALENDAR, Refresh
 from innledger.schema.operational import BOOKINGS
 from innledger.schema.warehouse import DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS
-from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Layer, Tables
 
 
@@ -30,7 +30,11 @@ def load_bookings(csv_records: DataFrame, operational: Layer) -> DataStreamWrite
 
 
 def load_payment_facts(
-    payments: DataFrame, source: Tables, warehouse: Layer, run_date: date | None = None
+    payments: DataFrame,
+    source: Tables,
+    warehouse: Layer,
+    run_date: date | None = None,
+    calendar: DateRange = DEFAULT_CALENDAR,
 ) -> DataStreamWriter:
     """Append each arriving payment's fact once, after adding its method if that is new.
 
@@ -39,10 +43,8 @@ def load_payment_facts(
     """
 
     def load(batch: DataFrame, _: int) -> None:
-        with Scratch(warehouse.spark, "arrivals") as scratch:
-            arrived = scratch.save(batch.drop("notes").dropDuplicates(["payment_code"]))
-            tables = ChainMap({"payments": arrived}, source)
-            refresh = Refresh(tables, warehouse, run_date or date.today(), partial=True)
-            refresh.load([DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS], with_parents=False)
+        tables = ChainMap({"payments": batch}, source)
+        refresh = Refresh(tables, warehouse, run_date or date.today(), calendar, partial=True)
+        refresh.load([DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS], with_parents=False)
 
-    return payments.writeStream.foreachBatch(load)
+    return payments.drop("notes").writeStream.foreachBatch(load)

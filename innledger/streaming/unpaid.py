@@ -11,9 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from innledger.functions.money import TOTAL, or_zero, total
 from innledger.functions.stays import is_live
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, matching
 from innledger.schema.spec import MONEY, Field, TableSpec, text
-from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Table
 from innledger.streaming.keyed_table import KeyedTable
 
@@ -24,10 +23,14 @@ LEDGER = TableSpec(
         text("payment_code", required=False),
         Field("made_at", "timestamp_ntz"),
         Field("amount", MONEY),
+        Field("batch_id", "bigint"),
     ),
     key_width=2,
 )
-"""What is due on a booking, in the entry without a payment code, and what was paid on it."""
+"""What is due on a booking, in the entry without a payment code, and what was paid on it.
+
+The ledger is the job's state: keep it, or discard it, together with the job's checkpoint.
+"""
 
 UNPAID_BOOKINGS = TableSpec(
     "unpaid_bookings",
@@ -47,29 +50,36 @@ def flag_unpaid_bookings(
 ) -> DataStreamWriter:
     """Keep ``unpaid`` at the live bookings whose payments within ``hours`` fall short."""
 
-    def settle(batch: DataFrame, _: int) -> None:
-        touched = ledger.append(batch).select("booking_code").distinct()
-        entries = lookup(ledger.read(), touched, "booking_code", "payment_code", "inner")
-        with Scratch(ledger.spark, "touched") as scratch:
-            # A batch that is replayed after a stop enters the ledger twice.
-            standings = _standings(scratch.save(entries.distinct()), hours)
-            unpaid.upsert(standings, delete_if=F.col("shortfall") <= 0)
+    def settle(batch: DataFrame, batch_id: int) -> None:
+        is_new = F.col("batch_id") == batch_id
+        arrived = ledger.read().where(is_new)
+        # A batch that is replayed after a stop may be in the ledger already.
+        if arrived.isEmpty():
+            arrived = ledger.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        standings = _standings(ledger.read(), arrived, hours)
+        is_paid = F.col("shortfall") <= 0
+        unpaid.upsert(standings.where(~(is_new & is_paid)), delete_if=is_paid)
 
     due = bookings.where(is_live()).selectExpr("booking_code", "NULL", "booked_at", "total_price")
-    paid = payments.where("NOT is_refund").select(
-        "booking_code", "payment_code", "payment_date", "amount"
+    paid = payments.where("NOT is_refund").selectExpr(
+        "booking_code", "payment_code", "payment_date AS made_at", "amount"
     )
-    return paid.union(due).toDF(*LEDGER.columns).writeStream.foreachBatch(settle)
+    return paid.union(due).writeStream.foreachBatch(settle)
 
 
-def _standings(entries: DataFrame, hours: int) -> DataFrame:
-    due = entries.where("payment_code IS NULL").selectExpr(
-        "booking_code", "made_at AS booked_at", "amount AS total_price"
+def _standings(ledger: DataFrame, arrived: DataFrame, hours: int) -> DataFrame:
+    """Each booking with a new entry against all its payments, and the ``batch_id`` it came in."""
+    touched = arrived.select("booking_code").distinct()
+    entries = matching(ledger, touched, "booking_code")
+    due = (
+        entries.where("payment_code IS NULL")
+        .join(touched, "booking_code", "left_semi")
+        .selectExpr("booking_code", "made_at AS booked_at", "amount AS total_price", "batch_id")
     )
     deadline = f"booked_at + INTERVAL {hours} HOURS"
     in_time = F.expr(f"payment_code IS NOT NULL AND made_at BETWEEN booked_at AND {deadline}")
     return (
-        lookup(entries, due, "booking_code", "payment_code", "inner")
+        lookup(entries.drop("batch_id"), due, "booking_code", "payment_code", "inner")
         .groupBy(*due.columns)
         .agg(F.count_if(in_time).alias("payments"), or_zero(total("amount", in_time)).alias("paid"))
         .withColumn("shortfall", F.expr("total_price - paid").cast(TOTAL))
