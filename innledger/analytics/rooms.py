@@ -7,11 +7,14 @@ from innledger.functions.dates import DateRange
 from innledger.functions.stays import each_night, has_nights, is_live, is_stayed, nights
 from innledger.operators.joins import lookup
 from innledger.operators.nights import clipped_to, free_runs, split_by_month
+from innledger.operators.sizing import spread
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
 
 PLANNING_YEAR = DateRange.years(2024, 2024)
 
+_DAYS_PER_ROW = 8
+
 
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Each pair of live bookings that hold the same room on at least one night.
@@ -72,34 +75,35 @@ def availability_calendar(
 ) -> DataFrame:
     """Free active rooms and the lowest free price, per hotel, room type and night of the period.
 
-    The 31 days of a month are aggregated side by side and only then become rows, so no step but
-    the last has a row per night.
+    Several days are aggregated side by side and only then become rows, so no step but the last
+    has a row per night.
     """
     taken = (
         split_by_month(clipped_to(bookings.where(is_live()), period))
         .groupBy("room_id", "month_start")
         .agg(F.bit_or("night_bits").alias("taken_bits"))
     )
-    on_sale = rooms.where("is_active").withColumns(
+    on_sale = spread(rooms.where("is_active"), "room_id").withColumns(
         {"check_in_date": period.start(), "check_out_date": period.end()}
     )
     days = ", ".join(
         f"""struct({bit} AS bit, sum(getbit(taken_bits, {bit})) AS blocked_rooms,
         min(if(getbit(taken_bits, {bit}) = 0, price_per_night, NULL)) AS lowest_free_price)"""
-        for bit in range(31)
+        for bit in range(_DAYS_PER_ROW)
     )
     return (
         split_by_month(on_sale)
         .join(taken, ["room_id", "month_start"], "left")
-        .fillna({"taken_bits": 0})
-        .groupBy("hotel_code", "room_type_code", "month_start", "night_bits")
+        .withColumn("skipped", F.expr(f"explode(sequence(0, 30, {_DAYS_PER_ROW}))"))
+        .withColumn("taken_bits", F.expr("shiftright(coalesce(taken_bits, 0), skipped)"))
+        .groupBy("hotel_code", "room_type_code", "month_start", "night_bits", "skipped")
         .agg(F.count("*").alias("active_rooms"), F.expr(f"array({days}) AS days"))
         .select("*", F.inline("days"))
-        .where("getbit(night_bits, bit) = 1")
+        .where("getbit(night_bits, skipped + bit) = 1")
         .selectExpr(
             "hotel_code",
             "room_type_code",
-            "date_add(month_start, bit) AS stay_date",
+            "date_add(month_start, skipped + bit) AS stay_date",
             "active_rooms",
             "blocked_rooms",
             "active_rooms - blocked_rooms AS free_rooms",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.frequent import frequent_values
-from innledger.session import task_count
+from innledger.operators.sizing import is_small, task_count
 
 MIN_HOT_ROWS = 10_000
 """A key with fewer rows is not worth spreading, whatever its share."""
@@ -27,17 +27,6 @@ def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files behind ``rows`` fit into ``spark.sql.autoBroadcastJoinThreshold``.
-
-    That bounds any table that has no more rows than its inputs. Spark's own estimate does not
-    serve here, as it puts the size of a join at the product of its sides.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size())) <= limit
-
-
 def matching(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """``table``, ready to be joined to rows whose keys all occur in ``wanted``.
 

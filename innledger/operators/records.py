@@ -19,6 +19,7 @@ from innledger.functions.csv import (
     split_fields,
 )
 from innledger.functions.text import names_where
+from innledger.operators.sizing import spread
 from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import RUN_TIME, Field, TableSpec
 from innledger.sources.scratch import Scratch
@@ -28,7 +29,8 @@ UNKNOWN_TABLE = "unknown_table"
 
 def data_records(csv_records: DataFrame) -> DataFrame:
     """The records after each file's header, with their ``fields``: null if the quoting is bad."""
-    return csv_records.where("line_no > 1").withColumn("fields", split_fields("raw_text"))
+    records = spread(csv_records.where("line_no > 1"), "record_id")
+    return records.withColumn("fields", split_fields("raw_text"))
 
 
 def records_for(csv_records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
@@ -77,7 +79,11 @@ def inspect_records(
         WHEN arrays_overlap(problems, array{CONVERSION_PROBLEMS}) THEN 'bad_type'
         WHEN array_contains(problems, '{MISSING}') THEN 'missing_value'
         WHEN broken_checks != '' THEN 'failed_check' END"""
-    examined = records.withColumn("problems", F.when(well_formed, problems))
+    # A higher-order function keeps this step out of whole-stage code generation, which would put
+    # the checks of all tables into one method, too long for the JVM to compile.
+    examined = records.withColumns(
+        {"problems": F.when(well_formed, problems), "fields": F.expr("transform(fields, f -> f)")}
+    )
     return (
         _computed_once(examined, "fields", "problems")
         .withColumn("broken_checks", names_where(broken))

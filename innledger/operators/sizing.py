@@ -1,0 +1,40 @@
+"""How large a table is, judged by its files and without running a job."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_BYTES_WORTH_A_TASK = 400_000
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """The total size of the files behind ``rows``.
+
+    That bounds any table that has no more rows than its inputs. Spark's own estimate does not
+    serve for this, as it puts the size of a join at the product of its sides.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether the inputs are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return input_bytes(rows) <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    return table.hint("broadcast") if is_small(table) else table
+
+
+def task_count(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large shuffle."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def spread(rows: DataFrame, row_id: str) -> DataFrame:
+    """Before costly work per row, share out an input of a few megabytes, which one task would read.
+
+    Anything larger is read in parallel anyway, and is not shuffled.
+    """
+    tasks = min(task_count(rows.sparkSession), input_bytes(rows) // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, row_id) if tasks > 1 and is_small(rows) else rows

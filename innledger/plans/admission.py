@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from innledger.functions.text import first_that_holds
 from innledger.operators.joins import lookup
 from innledger.operators.merge import first_missing, first_per_key
+from innledger.operators.sizing import broadcast_if_small
 from innledger.schema.spec import TableSpec
 from innledger.sources.csv_files import FILE_ORDER
 from innledger.sources.scratch import Scratch
@@ -134,7 +135,8 @@ def _outcomes(
     if spec.alternate_key:
         claims = new.where("NOT is_orphan")
         owners = first_missing(claims, stored[spec.name], spec.alternate_key, claim_order)
-        new = new.join(owners.selectExpr("record_id", "true AS is_owner"), "record_id", "left")
+        owners = owners.selectExpr("record_id", "true AS is_owner")
+        new = new.join(broadcast_if_small(owners), "record_id", "left")
         refusals[NOT_UNIQUE] = F.col("is_owner").isNull()
     outcome = F.coalesce(first_that_holds(refusals), F.lit(INSERTED))
     return new.select("record_id", outcome.alias("outcome"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.merge import first_missing, missing_from, union_all
 from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records
+from innledger.operators.sizing import broadcast_if_small
 from innledger.plans import admission
 from innledger.plans.admission import FILE_REFUSED, INSERTED, SKIPPED, Policy
 from innledger.plans.audit import log_counts
@@ -101,7 +102,7 @@ def load_records(
                 strays = staged[spec.name].withColumn("outcome", F.col("fault"))
                 return _write_judged(layer.side_table(spec), strays)
             verdicts = policy(staged[spec.name], spec, layer, scratch)
-            judged = staged[spec.name].join(verdicts, "record_id", "left")
+            judged = staged[spec.name].join(broadcast_if_small(verdicts), "record_id", "left")
             outcome = F.coalesce("fault", "outcome", F.lit(SKIPPED))
             return _write_judged(layer.tables[spec.name], judged.withColumn("outcome", outcome))
 

@@ -20,6 +20,7 @@ from innledger.operators.constraints import require_valid
 from innledger.operators.history import merge_history
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import missing_from
+from innledger.operators.sizing import spread
 from innledger.plans import dimensions, facts
 from innledger.plans.audit import log_counts
 from innledger.plans.guest_timeline import TRACKED
@@ -158,11 +159,11 @@ class Refresh:
 
     def _pending(self, rows: DataFrame, fact: Table, scratch: Scratch) -> DataFrame:
         """The source rows without a fact. Saving them lets the lookups see how few they are."""
-        code = list(fact.spec.alternate_key)
+        (code,) = fact.spec.alternate_key
         if self.partial:
-            rows = rows.dropDuplicates(code)
+            rows = rows.dropDuplicates([code])
         elif fact.is_empty():
-            return rows
+            return spread(rows, code)
         return scratch.save(missing_from(rows.drop("notes"), fact.read(), code))
 
     def _add_members(self, table: Table, members: DataFrame) -> None:

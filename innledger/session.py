@@ -32,9 +32,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
-
-
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a large shuffle."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(configured, spark.sparkContext.defaultParallelism)

@@ -72,11 +72,11 @@ def reset_layer(spark: SparkSession, name: str, path: str) -> Layer:
     return layer
 
 
-def register_views(spark: SparkSession, *layers: Tables) -> None:
-    """Make the layers' tables, as they are now, and ``loyalty_tier(points)`` available to SQL."""
-    for layer in layers:
-        for name, rows in layer.items():
-            rows.createOrReplaceTempView(name)
+def register_views(spark: SparkSession, operational: Tables, warehouse: Tables) -> None:
+    """Make both layers' tables, as they are now, and ``loyalty_tier(points)`` available to SQL."""
+    for tables, specs in ((operational, OPERATIONAL_TABLES), (warehouse, WAREHOUSE_TABLES)):
+        for spec in specs:
+            tables[spec.name].createOrReplaceTempView(spec.name)
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION loyalty_tier(points INT) RETURNS STRING "
         f"RETURN {loyalty_tier_sql('points')}"

@@ -119,6 +119,11 @@ class Table:
         _, folders, _ = self._write(rows, None, ())
         self.publish(base, folders, base.rejects)
 
+    def compact(self) -> None:
+        """Rewrite many small batches as one. The rows and their lineage stay as they are."""
+        if len(self.version().rows) > 1:
+            self.replace(self.read(lineage=True))
+
     def publish(self, base: Version, rows: list[str], rejects: list[str]) -> None:
         """Make written folders the successor of ``base``; fails if it already has one."""
         version = Version(base.number + 1, self.spec.ddl(), rows, rejects)

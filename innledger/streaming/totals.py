@@ -1,4 +1,4 @@
-"""Running aggregates. Spark keeps their state, and each batch writes the rows that changed."""
+"""Running figures per guest and per hotel."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,8 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from innledger.functions.loyalty import loyalty_tier
 from innledger.functions.money import TOTAL, or_zero, total
 from innledger.functions.stays import CANCELLED, has_status, is_live, nights
+from innledger.operators.star import with_room
 from innledger.schema.spec import Field, TableSpec, text
-from innledger.streaming.keyed_table import KeyedTable
+from innledger.streaming.results import LatestRows, RunningTotals
 
 GUEST_TIERS = TableSpec(
     "guest_tiers",
@@ -36,6 +37,26 @@ DAILY_HOTEL_REVENUE = TableSpec(
 )
 
 
+def track_guest_tiers(guest_updates: DataFrame, tiers: LatestRows) -> DataStreamWriter:
+    """Keep ``tiers`` current. Spark holds the state, and a batch writes the guests it changed."""
+    changed = guest_tiers(guest_updates).writeStream.outputMode("update")
+    return changed.foreachBatch(lambda rows, _: tiers.upsert(rows))
+
+
+def track_daily_revenue(
+    bookings: DataFrame, rooms: DataFrame, totals: RunningTotals
+) -> DataStreamWriter:
+    """Add each batch of bookings to the totals of their own days, however long ago those are.
+
+    The figures are sums, so the table is all the state there is.
+    """
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        totals.add(daily_hotel_revenue(batch, rooms), batch_id)
+
+    return bookings.drop("guest_code", "notes").writeStream.foreachBatch(add)
+
+
 def guest_tiers(guest_updates: DataFrame) -> DataFrame:
     """The rows of ``GUEST_TIERS``: each guest's latest points and tier, and their best tier.
 
@@ -64,7 +85,7 @@ def guest_tiers(guest_updates: DataFrame) -> DataFrame:
 def daily_hotel_revenue(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """The rows of ``DAILY_HOTEL_REVENUE``. Revenue and nights are those of live bookings."""
     return (
-        bookings.join(rooms.select("room_id", "hotel_code"), "room_id")
+        with_room(bookings, rooms, "hotel_code")
         .groupBy("hotel_code", F.to_date("booked_at").alias("booking_day"))
         .agg(
             F.count("*").alias("total_bookings"),
@@ -73,8 +94,3 @@ def daily_hotel_revenue(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
             F.sum(F.when(is_live(), nights()).otherwise(0)).alias("nights_sold"),
         )
     )
-
-
-def keep_current(totals: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """After each batch, write the rows of a streaming aggregate that it changed."""
-    return totals.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))

@@ -14,7 +14,7 @@ from innledger.functions.stays import is_live
 from innledger.operators.joins import lookup, matching
 from innledger.schema.spec import MONEY, Field, TableSpec, text
 from innledger.sources.tables import Table
-from innledger.streaming.keyed_table import KeyedTable
+from innledger.streaming.results import BATCH_ID, LatestRows, append_once
 
 LEDGER = TableSpec(
     "payment_ledger",
@@ -23,14 +23,11 @@ LEDGER = TableSpec(
         text("payment_code", required=False),
         Field("made_at", "timestamp_ntz"),
         Field("amount", MONEY),
-        Field("batch_id", "bigint"),
+        BATCH_ID,
     ),
     key_width=2,
 )
-"""What is due on a booking, in the entry without a payment code, and what was paid on it.
-
-The ledger is the job's state: keep it, or discard it, together with the job's checkpoint.
-"""
+"""What is due on a booking, in the entry without a payment code, and what was paid on it."""
 
 UNPAID_BOOKINGS = TableSpec(
     "unpaid_bookings",
@@ -46,19 +43,16 @@ UNPAID_BOOKINGS = TableSpec(
 
 
 def flag_unpaid_bookings(
-    bookings: DataFrame, payments: DataFrame, ledger: Table, unpaid: KeyedTable, hours: int = 24
+    bookings: DataFrame, payments: DataFrame, ledger: Table, unpaid: LatestRows, hours: int = 24
 ) -> DataStreamWriter:
     """Keep ``unpaid`` at the live bookings whose payments within ``hours`` fall short."""
 
     def settle(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch_id") == batch_id
-        arrived = ledger.read().where(is_new)
-        # A batch that is replayed after a stop may be in the ledger already.
-        if arrived.isEmpty():
-            arrived = ledger.append(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        arrived = append_once(ledger, batch, batch_id)
         standings = _standings(ledger.read(), arrived, hours)
         is_paid = F.col("shortfall") <= 0
-        unpaid.upsert(standings.where(~(is_new & is_paid)), delete_if=is_paid)
+        never_flagged = is_paid & (F.col("batch_id") == batch_id)
+        unpaid.upsert(standings.where(~never_flagged), delete_if=is_paid)
 
     due = bookings.where(is_live()).selectExpr("booking_code", "NULL", "booked_at", "total_price")
     paid = payments.where("NOT is_refund").selectExpr(
