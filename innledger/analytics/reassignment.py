@@ -114,7 +114,8 @@ def _fill_lots(spans: DataFrame, lot_size: int, seed: int) -> DataFrame:
     sizes = spans.groupBy(*POOL).agg(F.ceil(F.count("*") / lot_size).alias("lots"))
     identity = ["room_id", "booking_code", "begins"]
     number = F.pmod(F.xxhash64(*identity, F.lit(seed)), "lots").cast("string")
-    dealt = lookup(spans, sizes, POOL, identity).withColumn("lot", F.to_json(F.array(*POOL, number)))
+    lot = F.to_json(F.array(*POOL, number))
+    dealt = lookup(spans, sizes, POOL, identity).withColumn("lot", lot)
     calls = max(task_count(spans.sparkSession), spans.count() // lot_size) * _CALLS_PER_TASK
     return fill_runs(dealt, "room_id", calls).withColumnsRenamed(
         {"begins": "check_in_date", "ends": "check_out_date"}

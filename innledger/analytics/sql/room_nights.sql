@@ -5,5 +5,7 @@ SELECT *, NOT EXISTS (
     WHERE b.room_id = r.room_id AND check_in_date <= stay_date AND stay_date < check_out_date
 ) AS is_free
 FROM (
-    SELECT *, DATE '2024-01-01' + unnest(range(366))::INTEGER AS stay_date FROM rooms WHERE is_active
+    SELECT *, DATE '2024-01-01' + unnest(range(366))::INTEGER AS stay_date
+    FROM rooms
+    WHERE is_active
 ) r

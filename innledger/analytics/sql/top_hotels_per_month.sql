@@ -1,7 +1,8 @@
 -- The three leading hotels of each country and month.
 -- uses: live_bookings
 SELECT country_code, booking_month,
-       (row_number() OVER (market ORDER BY gross_revenue DESC, hotel_code))::INTEGER AS revenue_rank,
+       (row_number() OVER (market ORDER BY gross_revenue DESC, hotel_code))::INTEGER
+           AS revenue_rank,
        hotel_code, hotel_name, gross_revenue,
        round((gross_revenue * 1000000)::BIGINT
              // nullif((sum(gross_revenue) OVER market * 100)::BIGINT, 0) * 0.01, 1)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from innledger.operators.constraints import violations
 from innledger.plans import corrections, load
 from innledger.plans.end_to_end import run_all
 from innledger.plans.refresh import DEFAULT_CALENDAR, refresh_warehouse
-from innledger.reports.catalog import REPORTS
+from innledger.reports.catalog import REPORTS, WAREHOUSE_REPORTS
 from innledger.schema.operational import CSV_RECORDS, GUEST_UPDATES
 from innledger.schema.spec import TableSpec
 from innledger.session import build_session
@@ -44,7 +44,8 @@ def _load_deliveries(spark: SparkSession, args: Namespace) -> int:
     """Load a Parquet table of raw CSV records into the operational layer."""
     layer = layers.operational_layer(spark, args.operational)
     job = load.load_whole_files if args.whole_files else load.load_deliveries
-    result = job(layer, _read(spark, args.records, CSV_RECORDS))
+    records = _read(spark, args.records, CSV_RECORDS)
+    result = job(layer, records, defaults_at=datetime.now() if args.defaults else None)
     _show(result.outcomes.groupBy("outcome").count())
     _show(result.row_counts)
     refused = load.summarize_files(result.outcomes).where("NOT accepted")
@@ -86,7 +87,9 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     given = {name: vars(args)[name] for name in _REPORT_OPTIONS.get(args.name, ())}
     options = {name: value for name, value in given.items() if value is not None}
     source = layers.open_source(spark, args.operational)
-    warehouse = layers.warehouse_layer(spark, args.warehouse)
+    if args.name in WAREHOUSE_REPORTS and not args.warehouse:
+        sys.exit(f"{args.name} needs --warehouse")
+    warehouse = args.warehouse and layers.warehouse_layer(spark, args.warehouse)
     _deliver(REPORTS[args.name](source, warehouse, **options), args)
 
 
@@ -155,10 +158,12 @@ def _parser() -> ArgumentParser:
         "path": {"help": "folder of the layer"},
         "--operational": {"required": True, "help": "folder of the operational tables"},
         "--warehouse": {"required": True, "help": "folder of the warehouse"},
+        "[--warehouse]": {"help": "folder of the warehouse, for the reports that read it"},
         "--output": {"help": "write all rows to this new Parquet folder instead of showing 100"},
         "--reset": {**flag, "help": "empty the tables first"},
         "--single-line": {**flag, "help": "no field spans lines, so large files can be split"},
         "--whole-files": {**flag, "help": "refuse a whole file for one bad record"},
+        "--defaults": {**flag, "help": "fill the omitted last fields of short records"},
         "--strict": {**flag, "help": "refuse a fact's batch for one day outside the calendar"},
         "--run-date": {**day, "default": date.today(), "help": "start of new guest versions"},
         "--years": {"type": int, "nargs": 2, "help": "first and last year of the calendar"},
@@ -169,11 +174,11 @@ def _parser() -> ArgumentParser:
     both = "--operational --warehouse"
     commands: dict[str, tuple[Command, str]] = {
         "load-csv": (_load_csv, "csv_dir --operational --reset --single-line"),
-        "load-deliveries": (_load_deliveries, "records --operational --whole-files"),
+        "load-deliveries": (_load_deliveries, "records --operational --whole-files --defaults"),
         "update-guests": (_update_guests, "updates --operational"),
         "refresh": (_refresh, f"{both} --run-date --years --strict"),
         "run-all": (_run_all, f"records reports_dir {both} --run-date --years"),
-        "report": (_report, f"name {both} --output --k --arrival --departure"),
+        "report": (_report, "name --operational [--warehouse] --output --k --arrival --departure"),
         "sql": (_sql, f"query {both} --output"),
         "quarantine": (_quarantine, "--operational --output"),
         "validate": (_validate, "layer path --output"),
@@ -186,5 +191,5 @@ def _parser() -> ArgumentParser:
         choice = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
         choice.set_defaults(command=command)
         for argument in takes.split():
-            choice.add_argument(argument, **arguments[argument])
+            choice.add_argument(argument.strip("[]"), **arguments[argument])
     return parser

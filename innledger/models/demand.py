@@ -1,8 +1,8 @@
-"""Each hotel's arrivals in the coming months, from its own level and the group's season."""
+"""Each hotel's arrivals in the coming months, from its own season and the group's."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import date_literal, months_apart
@@ -11,8 +11,12 @@ from innledger.models.features import TRAINING_CUTOFF
 from innledger.operators.star import with_room
 
 HISTORY_MONTHS = 24
-_LAST_YEAR_WEIGHT = 0.6
-"""How much the last year counts, against the year before, in a hotel's share of arrivals."""
+
+_SEASON_MONTHS = 3
+"""A past month counts less the further it is from the forecast month, and not at all from here."""
+
+_PRIOR_ARRIVALS = 5
+"""A hotel's own season is pulled towards the group's by this many arrivals."""
 
 
 def forecast_arrivals(
@@ -20,42 +24,37 @@ def forecast_arrivals(
 ) -> DataFrame:
     """Forecast, flat baseline and actual arrivals per hotel, for the months from ``start`` on.
 
-    One hotel's monthly counts are too noisy to show a season, so the season is taken from all
-    hotels: a forecast is the group's arrivals in the same month of the last year, times the
-    hotel's share of the group in the two years before ``start``.
+    A hotel is first given its share of the whole group's arrivals in the same month a year ago.
+    That is then scaled by how the hotel did against this share around that time of year, which
+    tells a winter resort from a summer one without chasing the noise of single months.
     """
     first_month = date_literal(start.replace(day=1))
-    monthly = (
+    closeness = f"greatest(1 - abs(pmod(step - target + 6, 12) - 6) / {_SEASON_MONTHS}, 0)"
+    per_hotel = (
         with_room(bookings.where(is_live()), rooms, "hotel_code")
         .withColumn("step", months_apart("check_in_date", first_month))
         .where(F.col("step").between(-HISTORY_MONTHS, months - 1))
         .groupBy("hotel_code", "step")
         .agg(F.count("*").alias("arrivals"))
+        .selectExpr("*", f"explode(sequence(0, {months - 1})) AS target")
+        .groupBy("hotel_code", "target")
+        .agg(
+            F.expr("sum(if(step < 0, arrivals, 0)) AS past"),
+            F.expr(f"sum(if(step < 0, arrivals * {closeness}, 0)) AS in_season"),
+            F.expr("sum(if(step = target % 12 - 12, arrivals, 0)) AS year_ago"),
+            F.expr("sum(if(step = target, arrivals, 0)) AS actual_arrivals"),
+        )
+        .where("past > 0")
     )
-    history = monthly.where("step < 0")
-    recency = F.when(F.col("step") >= -12, _LAST_YEAR_WEIGHT).otherwise(1 - _LAST_YEAR_WEIGHT)
-    weighted_arrivals = F.sum(recency * F.col("arrivals"))
-    per_hotel = history.groupBy("hotel_code").agg(
-        F.expr(f"sum(arrivals) / {HISTORY_MONTHS} AS baseline_arrivals"),
-        weighted_arrivals.alias("level"),
-    )
-    twelve_months = (
-        history.groupBy("step")
-        .agg(F.sum("arrivals").alias("arrivals"))
-        .withColumn("factor", F.col("arrivals") / weighted_arrivals.over(Window.partitionBy()))
-        .where("step >= -12")
-        .selectExpr("step + 12 AS month_of_cycle", "factor")
+    one_row_per_month = per_hotel.groupBy("target").agg(
+        F.expr("sum(year_ago) / sum(past) AS group_year_ago"),
+        F.expr("sum(in_season) / sum(past) AS group_in_season"),
     )
-    return (
-        per_hotel.selectExpr("*", f"explode(sequence(0, {months - 1})) AS step")
-        .withColumn("month_of_cycle", F.pmod("step", F.lit(12)))
-        .join(F.broadcast(twelve_months), "month_of_cycle", "left")
-        .join(monthly.where("step >= 0"), ["hotel_code", "step"], "left")
-        .select(
-            "hotel_code",
-            F.add_months(first_month, "step").alias("month_start"),
-            F.zeroifnull("arrivals").alias("actual_arrivals"),
-            "baseline_arrivals",
-            F.expr("level * coalesce(factor, 0) AS forecast_arrivals"),
-        )
+    own_season = f"(in_season + {_PRIOR_ARRIVALS}) / (past * group_in_season + {_PRIOR_ARRIVALS})"
+    return per_hotel.join(F.broadcast(one_row_per_month), "target").select(
+        "hotel_code",
+        F.add_months(first_month, "target").alias("month_start"),
+        "actual_arrivals",
+        F.expr(f"past / {HISTORY_MONTHS} AS baseline_arrivals"),
+        F.expr(f"past * group_year_ago * {own_season} AS forecast_arrivals"),
     )

@@ -45,7 +45,10 @@ def segment_guests(bookings: DataFrame, as_of: date = SEGMENTED_ON, segments: in
         .agg(F.count("*").alias("guests"), *(F.avg(axis).alias(axis) for axis in axes))
         .select("guests", *axes)
     )
-    k_means = KMeans(k=segments, weightCol="guests", predictionCol="segment", tol=0.01, seed=1)
+    # The default solver fails if there are fewer distinct points than segments.
+    k_means = KMeans(
+        k=segments, weightCol="guests", predictionCol="segment", solver="row", tol=0.01, seed=1
+    )
     model = k_means.fit(cells.withColumn("features", feature_vector(axes)))
     segmented = model.transform(points.withColumn("features", feature_vector(axes)))
     return segmented.select(*guests.columns, "segment")

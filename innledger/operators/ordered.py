@@ -44,7 +44,9 @@ def as_of_join(
     changes = states.selectExpr(
         key, "since AS _time", "false AS _is_row", "sequence AS _tie", f"struct({value}) AS _state"
     )
-    probes = rows.selectExpr("*", f"{at} AS _time", "true AS _is_row", f"xxhash64({row_id}) AS _tie")
+    probes = rows.selectExpr(
+        "*", f"{at} AS _time", "true AS _is_row", f"xxhash64({row_id}) AS _tie"
+    )
     order = ["_time", "_is_row", "_tie"]
     events = _sliced(probes.unionByName(changes, allowMissingColumns=True), [key], order)
 

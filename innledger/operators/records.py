@@ -6,7 +6,6 @@ table and are generated from the tables' declarations.
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -106,7 +105,11 @@ def per_table(specs: Iterable[TableSpec], sql: Callable[[TableSpec], str]) -> Co
 
 def per_field(specs: Iterable[TableSpec], sql: Callable[[int, Field], str]) -> Column:
     """An array of ``sql(place, field)`` for each field of the record's table."""
-    return per_table(specs, lambda spec: f"array({', '.join(starmap(sql, enumerate(spec.fields)))})")
+
+    def array_sql(spec: TableSpec) -> str:
+        return f"array({', '.join(sql(place, field) for place, field in enumerate(spec.fields))})"
+
+    return per_table(specs, array_sql)
 
 
 def column_names(specs: Iterable[TableSpec] = OPERATIONAL_TABLES) -> Column:
@@ -123,7 +126,8 @@ def typed_records(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
 
 def valid_rows(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
     """The valid records of one table as rows of that table, each with its ``record_id``."""
-    return typed_records(csv_records, spec).where("fault IS NULL").select(*spec.columns, "record_id")
+    valid = typed_records(csv_records, spec).where("fault IS NULL")
+    return valid.select(*spec.columns, "record_id")
 
 
 def stage_records(

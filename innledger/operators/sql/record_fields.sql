@@ -13,7 +13,8 @@ FROM (
         CASE WHEN kind LIKE '%int' THEN regexp_full_match(bare, '[-+]?\d+')
              WHEN kind IN ('price', 'money') THEN regexp_full_match(bare, '[-+]?\d+(\.\d+)?')
         END AS is_number,
-        round(try_cast(regexp_extract(bare, '^[-+]?\d+(\.\d{1,3})?') AS DECIMAL(38, 3)), 2) AS number,
+        round(try_cast(regexp_extract(bare, '^[-+]?\d+(\.\d{1,3})?') AS DECIMAL(38, 3)), 2)
+            AS number,
         regexp_matches(bare, '^\d{4}-\d\d-\d\d') AND bare NOT LIKE '0000%'
             AND try_cast(bare[:10] AS DATE) IS NOT NULL AS has_day,
         CASE

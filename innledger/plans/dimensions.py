@@ -42,6 +42,14 @@ def calendar_days(spark: SparkSession, days: DateRange) -> DataFrame:
     )
 
 
+def days_in_use(bookings: DataFrame, payments: DataFrame) -> DateRange | None:
+    """From the first to the last day that a booking or payment names; None without any."""
+    booked = bookings.selectExpr("explode(array(date(booked_at), check_in_date, check_out_date))")
+    days = booked.union(payments.selectExpr("date(payment_date)")).toDF("day")
+    first, last = days.selectExpr("min(day)", "max(day)").first()
+    return DateRange(first, last) if first else None
+
+
 def locations(cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Each city whose country exists, with that country's name."""
     return cities.join(countries, "country_code")

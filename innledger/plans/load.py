@@ -6,12 +6,13 @@ so a load that stopped midway, or one that finished, can simply be run again.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.operators.merge import first_missing, missing_from, union_all
-from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records
+from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records, with_defaults
 from innledger.operators.sizing import broadcast_if_small
 from innledger.plans import admission
 from innledger.plans.admission import FILE_REFUSED, INSERTED, SKIPPED, Policy
@@ -59,15 +60,23 @@ def load_csv_folder(
     return LoadResult(load_records(layer, records, admission.file_order_decides), log_counts(layer))
 
 
-def load_deliveries(layer: Layer, csv_records: DataFrame) -> LoadResult:
-    """Load delivered records one by one: bad ones are quarantined and the rest go in."""
-    outcomes = load_records(layer, data_records(csv_records), admission.first_record_decides)
+def load_deliveries(
+    layer: Layer, csv_records: DataFrame, defaults_at: datetime | None = None
+) -> LoadResult:
+    """Load delivered records one by one: bad ones are quarantined and the rest go in.
+
+    A record with too few fields is malformed, unless ``defaults_at`` is given: then its omitted
+    last fields take their declared defaults, with that as the run's time.
+    """
+    outcomes = load_records(layer, _split(csv_records, defaults_at), admission.first_record_decides)
     return LoadResult(outcomes, log_counts(layer))
 
 
-def load_whole_files(layer: Layer, csv_records: DataFrame) -> LoadResult:
+def load_whole_files(
+    layer: Layer, csv_records: DataFrame, defaults_at: datetime | None = None
+) -> LoadResult:
     """Load each delivered file completely or not at all, and record the refused files."""
-    outcomes = load_records(layer, data_records(csv_records), admission.whole_files_only)
+    outcomes = load_records(layer, _split(csv_records, defaults_at), admission.whole_files_only)
     refused = summarize_files(outcomes).where("NOT accepted").select(*REFUSED_FILES.columns)
     register = layer.side_table(REFUSED_FILES)
     register.append(missing_from(refused, register.read(), REFUSED_FILES.primary_key))
@@ -123,6 +132,11 @@ def insert_ignore(table: Table, batch: DataFrame, order: str = "record_id") -> N
     table.append(first_missing(batch, table.read(), table.spec.primary_key, order))
 
 
+def _split(csv_records: DataFrame, defaults_at: datetime | None) -> DataFrame:
+    records = data_records(csv_records).drop("line_no", "received_at")
+    return records if defaults_at is None else with_defaults(records, defaults_at)
+
+
 def _write_judged(table: Table, judged: DataFrame) -> DataFrame:
     """Write new rows, quarantined records and the outcomes of all others in one pass."""
     held = table.rejects(OUTCOMES.ddl()).withColumn("is_held", F.lit(True))

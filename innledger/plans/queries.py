@@ -13,6 +13,7 @@ from innledger.operators.merge import union_all
 from innledger.operators.records import valid_rows
 from innledger.operators.star import labelled
 from innledger.plans import corrections, load, refresh
+from innledger.plans.dimensions import days_in_use
 from innledger.plans.end_to_end import run_all
 from innledger.plans.guest_timeline import backfill_guest_history
 from innledger.plans.refresh import DEFAULT_CALENDAR, Refresh, RefusedBatch
@@ -104,6 +105,15 @@ def assign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.read().select("payment_code", "batch_no", "payment_key")
 
 
+def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calendar, extended from 2023-2027 to every year that the bookings and payments need."""
+    extract, warehouse = Extract(spark, data_dir), temporary_warehouse(spark)
+    needed = days_in_use(extract["bookings"], extract["payments"]) or DEFAULT_CALENDAR
+    calendar = DEFAULT_CALENDAR.spanning(needed.whole_years())
+    Refresh(extract, warehouse, OPENING_DAY, calendar).load([DIM_DATE])
+    return warehouse["dim_date"]
+
+
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The location dimension: each city with its country."""
     return _loaded_twice(spark, data_dir, DIM_LOCATION)

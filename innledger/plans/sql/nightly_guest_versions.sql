@@ -8,7 +8,8 @@ WITH days AS (
 ),
 openings AS (
     SELECT * FROM days
-    QUALIFY loyalty_tier IS DISTINCT FROM lag(loyalty_tier) OVER (PARTITION BY guest_code ORDER BY day)
+    QUALIFY loyalty_tier
+        IS DISTINCT FROM lag(loyalty_tier) OVER (PARTITION BY guest_code ORDER BY day)
 )
 SELECT guest_code, first_name, last_name, email, country_code, country_name, loyalty_tier,
        loyalty_points, day AS eff_start_date, lead(day) OVER in_order - 1 AS eff_end_date,

@@ -7,7 +7,8 @@ WITH batches AS (
     FROM sound_stays SEMI JOIN guests USING (guest_code)
     WHERE nights <= 32767
     UNION ALL
-    SELECT 'fact_payments', count(*), count(*) FILTER (year(payment_date) NOT BETWEEN 2023 AND 2027),
+    SELECT 'fact_payments', count(*),
+           count(*) FILTER (year(payment_date) NOT BETWEEN 2023 AND 2027),
            min(year(payment_date)), max(year(payment_date))
     FROM sound_payments SEMI JOIN guests USING (guest_code)
 )

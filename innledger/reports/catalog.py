@@ -17,7 +17,7 @@ def _on_warehouse(report: Report, *names: str) -> Report:
     return lambda source, tables: report(tables, *(source[name] for name in names))
 
 
-REPORTS: dict[str, Report] = {
+OPERATIONAL_REPORTS: dict[str, Report] = {
     "monthly_hotel_revenue": _on_operational(
         operational.monthly_hotel_revenue, "bookings", "rooms", "hotels"
     ),
@@ -29,9 +29,14 @@ REPORTS: dict[str, Report] = {
         operational.cancellation_rates, "bookings", "rooms", "hotels", "room_types"
     ),
     "payment_refunds": _on_operational(operational.payment_refunds, "payments"),
+}
+
+WAREHOUSE_REPORTS: dict[str, Report] = {
     "quarterly_revenue": _on_warehouse(warehouse.quarterly_revenue),
     "loyalty_tier_analysis": _on_warehouse(warehouse.loyalty_tier_analysis),
     "monthly_payment_trends": _on_warehouse(warehouse.monthly_payment_trends),
     "hotel_occupancy": _on_warehouse(warehouse.hotel_occupancy, "rooms"),
     "room_type_revenue_mix": _on_warehouse(warehouse.room_type_revenue_mix),
 }
+
+REPORTS = OPERATIONAL_REPORTS | WAREHOUSE_REPORTS

@@ -63,6 +63,9 @@ class Table:
             seen = self._last_seen = Version(**json.loads(self._versions.read_text(newest)))
         return seen
 
+    def exists(self) -> bool:
+        return self.version().number > 0
+
     def is_empty(self) -> bool:
         """Whether no batch of rows is published. This runs no Spark job."""
         return not self.version().rows
@@ -81,7 +84,7 @@ class Table:
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
-        if self.version().number == 0:
+        if not self.exists():
             self.reset()
 
     def reset(self) -> None:
@@ -166,7 +169,10 @@ class Layer(Mapping[str, DataFrame]):
         self.tables = {spec.name: self.side_table(spec) for spec in self.specs}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.tables[name].read()
+        table = self.tables[name]
+        if not table.exists():
+            raise FileNotFoundError(f"there is no table at {table.path}")
+        return table.read()
 
     def __iter__(self) -> Iterator[str]:
         return iter(self.tables)

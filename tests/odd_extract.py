@@ -15,7 +15,7 @@ from tests.support import write_extract
 
 # U+FF21 sorts before U+1F600 by code point, but after it in UTF-16.
 ODD_CODES = ["", " ", "a", "A", "A ", "Ａ", "\U0001f600", "NULL", 'q"', "x,y"]
-NOTES = [None, None, "", " padded ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf\r", "back\\", "NULL"]
+NOTES = [None, None, "", " pad ", 'say "hi"', "a,b", "two\nlines", "cr\r\nlf\r", "back\\", "NULL"]
 STATUSES = ["COMPLETED"] * 7 + ["CANCELLED", "CANCELLED", "NO_SHOW", "CHECKED_IN", "PENDING"]
 POINTS = [0, 499, 500, 1999, 2000, 4999, 5000, 2_147_483_647]
 PRICES = ["0.00", "0.01", "2.01", "99.99", "100.00", "100.00", "333.33", "1250.50"]

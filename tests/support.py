@@ -1,8 +1,10 @@
 """Building small tables, and comparing results with their SQL statement."""
 
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.schema.operational import FEEDS, OPERATIONAL_TABLES
 from innledger.schema.spec import TableSpec
+from innledger.sources.tables import Table
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -39,6 +42,10 @@ def frame(spark: SparkSession, spec: TableSpec, *rows: tuple) -> DataFrame:
     return spark.createDataFrame(arrow_table(spec, rows), spec.ddl())
 
 
+def values(spark: SparkSession, columns: str, rows: str) -> DataFrame:
+    return spark.sql(f"VALUES {rows} AS given({columns})")
+
+
 def write_extract(folder: Path, **tables: Sequence[tuple]) -> str:
     """Write the given rows as an extract; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -53,6 +60,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((result.select(*columns) if columns else result).toArrow())
 
 
+def plan_of(result: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(StringIO()) as plan:
+        result.explain(mode)
+    return plan.getvalue()
+
+
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with views of an extract's tables and of the given results."""
     connection = duckdb.connect()
@@ -92,6 +105,14 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
             spark.conf.set(name, value)
 
 
+@contextmanager
+def stop_before_publishing(table: Table) -> Iterator[None]:
+    """The enclosed job must fail, after writing the table's files but before publishing them."""
+    stop = patch.object(table, "publish", side_effect=OSError("stopped by the test"))
+    with stop, pytest.raises(OSError, match="stopped by the test"):
+        yield
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     rows = zip(*(column.to_pylist() for column in table.columns))
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
