@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import month_start, months_apart
+from innledger.functions.loyalty import loyalty_tier
 from innledger.functions.money import percent, ratio, total
 from innledger.functions.stays import COMPLETED, has_status
 from innledger.functions.text import full_name
@@ -42,6 +43,13 @@ def top_guests_per_hotel(
     )
 
 
+def tier_membership(guests: DataFrame) -> DataFrame:
+    """The guests in each loyalty tier, and the points they hold, per home country."""
+    return guests.groupBy("country_code", loyalty_tier().alias("loyalty_tier")).agg(
+        F.count("*").alias("guests"), F.sum("loyalty_points").alias("points")
+    )
+
+
 def tier_transitions(guests: DataFrame, guest_updates: DataFrame) -> DataFrame:
     """Moves between tiers per month, and the mean days spent in the tier that was left."""
     in_order = Window.partitionBy("guest_code").orderBy("eff_start_date")

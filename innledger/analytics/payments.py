@@ -1,12 +1,15 @@
 """Payments: what each booking still owes, how methods grow, and charges made twice."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import month_start
+from innledger.functions.dates import before_day, date_literal, month_start
 from innledger.functions.money import TOTAL, net_amount, or_zero, percent, total
 from innledger.functions.stays import is_live
 from innledger.operators.ordered import with_previous
+from innledger.operators.star import with_room
 from innledger.schema.spec import MONEY
 
 
@@ -36,6 +39,27 @@ def booking_balances(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def receivables_aging(
+    bookings: DataFrame, payments: DataFrame, rooms: DataFrame, as_of: date
+) -> DataFrame:
+    """What guests who had left before ``as_of`` still owed then, per hotel and age of the debt."""
+    received = (
+        payments.where(before_day("payment_date", as_of))
+        .groupBy("booking_code")
+        .agg(total(net_amount()).alias("received"))
+    )
+    age = F.datediff(date_literal(as_of), "check_out_date")
+    band = F.when(age <= 30, "1-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
+    return (
+        with_room(bookings.where(is_live() & (age > 0)), rooms, "hotel_code")
+        .join(received, "booking_code", "left")
+        .withColumn("owed", F.col("total_price") - or_zero("received"))
+        .where("owed > 0")
+        .groupBy("hotel_code", band.otherwise("91+").alias("days_overdue"))
+        .agg(F.count("*").alias("bookings"), total("owed").alias("owed"))
+    )
+
+
 def payment_method_growth(payments: DataFrame) -> DataFrame:
     """Net revenue per method and month, its share of the month and its change over a year."""
     month = Window.partitionBy("month_start")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from innledger.analytics import estimates, guests, payments, reassignment, revenue, rooms
-from innledger.plans.replay import built_once, temporary_warehouse
+from innledger.plans.replay import CLOSING_DAY, built_once, temporary_warehouse
 from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS
 from innledger.sources.layers import read_tables
 
@@ -13,6 +13,16 @@ def double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     return rooms.double_bookings(*read_tables(spark, data_dir, "bookings"))
 
 
+def oversold_nights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nights for which a room is sold more than once, and how many times."""
+    return rooms.oversold_nights(*read_tables(spark, data_dir, "bookings"))
+
+
+def front_desk_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's daily arrivals, departures and guests in house."""
+    return rooms.front_desk_days(*read_tables(spark, data_dir, "bookings", "rooms"))
+
+
 def over_capacity_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live bookings with more guests than the room holds."""
     tables = read_tables(spark, data_dir, "bookings", "rooms", "room_types")
@@ -71,6 +81,12 @@ def booking_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.booking_balances(*read_tables(spark, data_dir, "bookings", "payments"))
 
 
+def receivables_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What departed guests owed each hotel on 1 July 2025, by the age of the debt."""
+    tables = read_tables(spark, data_dir, "bookings", "payments", "rooms")
+    return payments.receivables_aging(*tables, CLOSING_DAY)
+
+
 def payment_method_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment method's monthly net revenue, share and change on the year before."""
     return payments.payment_method_growth(*read_tables(spark, data_dir, "payments"))
@@ -86,6 +102,11 @@ def top_guests_per_hotel(spark: SparkSession, data_dir: str) -> DataFrame:
     return guests.top_guests_per_hotel(*read_tables(spark, data_dir, "bookings", "rooms", "guests"))
 
 
+def loyalty_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The guests and points in each loyalty tier, per home country."""
+    return guests.tier_membership(*read_tables(spark, data_dir, "guests"))
+
+
 def tier_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly moves between loyalty tiers."""
     return guests.tier_transitions(*read_tables(spark, data_dir, "guests", "guest_updates"))

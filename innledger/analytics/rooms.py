@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import DateRange
 from innledger.functions.stays import each_night, has_nights, is_live, is_stayed, nights
 from innledger.operators.joins import lookup
-from innledger.operators.nights import clipped_to, free_runs, split_by_month
+from innledger.operators.nights import clipped_to, free_runs, running_occupancy, split_by_month
 from innledger.operators.sizing import spread
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
@@ -21,6 +21,7 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
 
     Two stays overlap exactly if one begins on a night of the other. Joining arrivals to nights
     therefore finds each overlap on its first night, and never pairs stays that do not overlap.
+    Where very many stays share a night, :func:`oversold_nights` gives the shorter answer.
     """
     stays = bookings.where(is_live() & has_nights())
     stay = F.struct("check_in_date", "booking_code", "check_out_date", "guest_code")
@@ -41,6 +42,29 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     )
 
 
+def oversold_nights(bookings: DataFrame) -> DataFrame:
+    """Each stretch of nights for which the same several live bookings hold one room.
+
+    This has at most two rows per booking, however many bookings pile up on a night.
+    """
+    return (
+        running_occupancy(bookings.where(is_live()), "room_id")
+        .where("stays_in_house > 1")
+        .selectExpr(
+            "room_id",
+            "day AS first_night",
+            "datediff(next_day, day) AS nights",
+            "stays_in_house AS bookings",
+        )
+    )
+
+
+def front_desk_days(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Per hotel and day with a check-in or check-out: their numbers, and who stays that night."""
+    stays = with_room(bookings.where(is_live()), rooms, "hotel_code")
+    return running_occupancy(stays, "hotel_code").drop("next_day")
+
+
 def over_capacity_bookings(
     bookings: DataFrame, rooms: DataFrame, room_types: DataFrame
 ) -> DataFrame:

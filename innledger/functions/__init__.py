@@ -1,8 +1 @@
 """Column expressions. All are built from Spark's own functions and run in the JVM."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column

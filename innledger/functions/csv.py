@@ -4,8 +4,6 @@
 reads ``""`` as null, and the second accepts ``2024-3`` as a date and ``1e3`` as a price.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,10 +54,10 @@ def split_fields(record: str) -> Column:
     )
 
 
-def record_sql(fields: Iterable[str]) -> str:
-    """The SQL expression that spells text columns as a record; the inverse of splitting it."""
-    quoted = (f"""coalesce('"' || replace({field}, '"', '""') || '"', '')""" for field in fields)
-    return f"concat_ws(',', {', '.join(quoted)})"
+def record_sql(fields: str) -> str:
+    """SQL that spells an array of text as a record; the inverse of :func:`split_fields`."""
+    quoted = """field -> '"' || replace(field, '"', '""') || '"' """
+    return f"array_join(transform({fields}, {quoted}), ',', '')"
 
 
 def problem_sql(text: str, field: Field) -> str:

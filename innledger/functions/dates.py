@@ -8,8 +8,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innledger.functions import as_column
-
 # English names, and the width to which the calendar pads them with blanks.
 DAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 MONTH_NAMES = (
@@ -62,9 +60,6 @@ class DateRange:
         """The day after the last, on which a stay over all the range's nights would end."""
         return F.date_add(date_literal(self.last), 1)
 
-    def contains(self, day: Column | str) -> Column:
-        return as_column(day).between(self.start(), date_literal(self.last))
-
 
 def date_literal(day: date) -> Column:
     """A date constant that is exact for any year from 1 to 9999."""

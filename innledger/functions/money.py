@@ -5,8 +5,6 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from innledger.functions import as_column
-
 TOTAL = "decimal(22,2)"
 """The type of summed money."""
 
@@ -21,18 +19,18 @@ def ratio(
     one digit past ``places``, which keeps all that rounding needs, and is rounded once.
     """
     shift = 10 ** (places + 1)
-    cut = F.call_function("div", as_column(numerator) * Decimal(shift), F.nullifzero(denominator))
+    cut = F.call_function("div", _as_column(numerator) * Decimal(shift), F.nullifzero(denominator))
     return (cut * (Decimal(1) / shift)).cast(f"decimal({precision},{places})")
 
 
 def percent(part: Column | str, whole: Column | str, places: int, precision: int = 18) -> Column:
     """``100 * part / whole``, rounded like :func:`ratio`."""
-    return ratio(as_column(part) * 100, whole, places, precision)
+    return ratio(_as_column(part) * 100, whole, places, precision)
 
 
 def total(amount: Column | str, where: Column | None = None) -> Column:
     """Aggregate: the summed amount of the matching rows; null if there are none."""
-    counted = amount if where is None else F.when(where, as_column(amount))
+    counted = amount if where is None else F.when(where, _as_column(amount))
     return F.sum(counted).cast(TOTAL)
 
 
@@ -44,3 +42,7 @@ def or_zero(amount: Column | str) -> Column:
 def net_amount() -> Column:
     """A payment's ``amount``, negative if it is a refund."""
     return F.expr("if(is_refund, -amount, amount)")
+
+
+def _as_column(column: Column | str) -> Column:
+    return F.col(column) if isinstance(column, str) else column

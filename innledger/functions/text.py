@@ -16,11 +16,11 @@ def readable_label(code: Column | str) -> Column:
     return F.initcap(F.translate(code, "_", " "))
 
 
-def names_where(conditions: Mapping[str, Column]) -> Column:
-    """The names whose condition is true, in order and joined by commas; empty if none is."""
-    return F.concat_ws(",", *(F.when(holds, name) for name, holds in conditions.items()))
+def names_where(conditions: Mapping[str, str]) -> Column:
+    """The names whose SQL condition is true, in order and joined by commas; empty if none is."""
+    return F.expr(names_where_sql(conditions))
 
 
-def first_that_holds(conditions: Mapping[str, Column]) -> Column:
-    """The first name whose condition is true; null if none is."""
-    return F.coalesce(*(F.when(holds, name) for name, holds in conditions.items()))
+def names_where_sql(conditions: Mapping[str, str]) -> str:
+    names = (f"if({holds}, '{name}', NULL)" for name, holds in conditions.items())
+    return f"concat_ws(',', {', '.join(names) or 'NULL'})"

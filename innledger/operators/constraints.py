@@ -44,12 +44,12 @@ def require_valid(tables: Tables, specs: Iterable[TableSpec]) -> None:
 
 def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Required values, length limits and checks. These need no shuffle."""
-    breaks = {f"check {c.name}": ~c.holds(*map(F.col, c.columns)) for c in spec.checks}
+    breaks = {f"check {check.name}": check.broken_sql() for check in spec.checks}
     for field in spec.fields:
         if field.required:
-            breaks[f"not_null {field.name}"] = F.expr(f"{field.name} IS NULL")
+            breaks[f"not_null {field.name}"] = f"{field.name} IS NULL"
         if field.max_length:
-            breaks[f"length {field.name}"] = F.expr(f"length({field.name}) > {field.max_length}")
+            breaks[f"length {field.name}"] = f"length({field.name}) > {field.max_length}"
     return (
         rows.withColumn("_broken", names_where(breaks))
         .where("_broken != ''")

@@ -72,4 +72,4 @@ def nested(rows: DataFrame, key: Keys, name: str) -> DataFrame:
 
 def differing_columns(columns: Iterable[str], other: str) -> Column:
     """The names of the columns that differ from those of the struct ``other``; nulls are equal."""
-    return names_where({name: F.expr(f"NOT {name} <=> {other}.{name}") for name in columns})
+    return names_where({name: f"NOT {name} <=> {other}.{name}" for name in columns})

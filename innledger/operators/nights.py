@@ -55,3 +55,27 @@ def free_runs(rooms: DataFrame, stays: DataFrame, period: DateRange) -> DataFram
     vacated = F.max("check_out_date").over(before.rowsBetween(Window.unboundedPreceding, -1))
     runs = blocks.select("room_id", F.coalesce(vacated, first).alias("free_from"), "free_until")
     return rooms.join(runs.where("free_from < free_until"), "room_id")
+
+
+def running_occupancy(stays: DataFrame, place: str) -> DataFrame:
+    """Per ``place`` and ``day`` on which a stay begins or ends: who comes, goes and is in house.
+
+    ``stays_in_house`` and ``guests_in_house`` hold for every night until ``next_day``. Moves are
+    summed per day first, so the calendar bounds each place's window.
+    """
+    moves = stays.where(has_nights()).selectExpr(
+        place, "guests_count", "stack(2, check_in_date, 1, check_out_date, -1) AS (day, move)"
+    )
+    so_far = Window.partitionBy(place).orderBy("day")
+    return (
+        moves.groupBy(place, "day")
+        .agg(
+            F.expr("count_if(move = 1) AS arrivals"),
+            F.expr("count_if(move = -1) AS departures"),
+            F.expr("sum(move * guests_count) AS guests_gained"),
+        )
+        .withColumn("stays_in_house", F.sum(F.expr("arrivals - departures")).over(so_far))
+        .withColumn("guests_in_house", F.sum("guests_gained").over(so_far))
+        .withColumn("next_day", F.lead("day").over(so_far))
+        .drop("guests_gained")
+    )

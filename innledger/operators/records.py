@@ -6,6 +6,7 @@ table and are generated from the tables' declarations.
 
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,10 @@ from innledger.functions.csv import (
     MISSING,
     conversion_sql,
     problem_sql,
+    record_sql,
     split_fields,
 )
-from innledger.functions.text import names_where
+from innledger.functions.text import names_where_sql
 from innledger.operators.sizing import spread
 from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import RUN_TIME, Field, TableSpec
@@ -67,12 +69,6 @@ def inspect_records(
     """
     well_formed = F.array_size("fields") == per_table(specs, lambda spec: str(len(spec.fields)))
     problems = per_field(specs, lambda place, field: problem_sql(f"get(fields, {place})", field))
-    broken = {
-        check.name: (F.col("target_table") == spec.name)
-        & ~check.holds(*(F.expr(converted_sql(spec, column)) for column in check.columns))
-        for spec in specs
-        for check in spec.checks
-    }
     fault = f"""CASE
         WHEN problems IS NULL THEN 'malformed'
         WHEN arrays_overlap(problems, array{CONVERSION_PROBLEMS}) THEN 'bad_type'
@@ -85,7 +81,7 @@ def inspect_records(
     )
     return (
         _computed_once(examined, "fields", "problems")
-        .withColumn("broken_checks", names_where(broken))
+        .withColumn("broken_checks", per_table(specs, _broken_checks_sql))
         .withColumn("fault", F.expr(fault))
     )
 
@@ -136,34 +132,37 @@ def stage_records(
     """Inspect records once and save them by table, for jobs that need them several times.
 
     Each table that has records maps to them, with ``fault``, a readable ``detail`` and the
-    table's columns, which are null unless the record is valid. Records that name no table are
-    under ``UNKNOWN_TABLE``.
+    table's columns, which are null unless the record is valid. A faulty record always has its
+    ``raw_text``. Records that name no table are under ``UNKNOWN_TABLE``.
     """
-    origin = [column for column in records.columns if column != "fields"]
+    kept = [*(column for column in records.columns if column != "fields"), "fault", "detail"]
     widest = max(len(spec.fields) for spec in specs)
     detail = """CASE WHEN fault = 'failed_check' THEN broken_checks WHEN fault IS NOT NULL THEN
         array_join(zip_with(names, problems, (name, problem) -> name || ': ' || problem), ',')
-        END AS detail"""
+        END"""
+    raw_text = f"coalesce(raw_text, if(fault IS NULL, NULL, {record_sql('fields')}))"
     # One column per position, so that a job which needs only keys reads only keys.
     positions = (f"if(fault IS NULL, get(fields, {i}), NULL) AS field_{i}" for i in range(widest))
-    inspected = inspect_records(records, specs).withColumn("names", column_names(specs))
-    flat = inspected.selectExpr(*origin, "fault", detail, *positions)
+    flat = (
+        inspect_records(records, specs)
+        .withColumn("names", column_names(specs))
+        .withColumns({"detail": F.expr(detail), "raw_text": F.expr(raw_text)})
+        .selectExpr(*kept, *positions)
+    )
     known = F.col("target_table").isin([spec.name for spec in specs])
     staged = scratch.split(flat, F.when(known, F.col("target_table")).otherwise(UNKNOWN_TABLE))
 
-    fields = {spec.name: spec.fields for spec in specs}
-    return {
-        name: rows.selectExpr(
-            *origin,
-            "fault",
-            "detail",
-            *(
-                f"{conversion_sql(f'field_{i}', field)} AS {field.name}"
-                for i, field in enumerate(fields.get(name, ()))
-            ),
-        )
-        for name, rows in staged.items()
-    }
+    typed = {spec.name: _typed_positions(spec) for spec in specs}
+    return {name: rows.selectExpr(*kept, *typed.get(name, ())) for name, rows in staged.items()}
+
+
+def _typed_positions(spec: TableSpec) -> list[str]:
+    return [f"{conversion_sql(f'field_{i}', f)} AS {f.name}" for i, f in enumerate(spec.fields)]
+
+
+def _broken_checks_sql(spec: TableSpec) -> str:
+    converted = partial(converted_sql, spec)
+    return names_where_sql({check.name: check.broken_sql(converted) for check in spec.checks})
 
 
 def _computed_once(rows: DataFrame, *columns: str) -> DataFrame:

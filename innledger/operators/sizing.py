@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 400_000
+_MAX_CODE_LIST_BYTES = 2_000_000
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,6 +26,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return table.hint("broadcast") if is_small(table) else table
 
 
+def code_list(table: DataFrame) -> DataFrame:
+    """A table that does not grow with the data, such as the statuses or the calendar.
+
+    A shuffle on its few keys would be badly skewed, so it is broadcast even where the session has
+    turned automatic broadcasts off, unless it is larger than such a list can be.
+    """
+    return table.hint("broadcast") if input_bytes(table) <= _MAX_CODE_LIST_BYTES else table
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a large shuffle."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

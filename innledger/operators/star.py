@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 
 from innledger.operators.joins import lookup
+from innledger.operators.sizing import code_list
 from innledger.schema.spec import TableSpec
 from innledger.sources.tables import Layer, Tables
 
@@ -21,13 +22,14 @@ def with_hotel(rooms: DataFrame, hotels: DataFrame, *columns: str, how: str = "i
 
 def booking_facts_where(warehouse: Tables, status: Column) -> DataFrame:
     """The booking facts whose row of the status dimension meets a condition."""
-    wanted = warehouse["dim_booking_status"].where(status)
+    wanted = code_list(warehouse["dim_booking_status"].where(status))
     return warehouse["fact_bookings"].join(wanted, "status_key", "left_semi")
 
 
 def dated_by(facts: DataFrame, warehouse: Tables, day_key: str) -> DataFrame:
     """Add the calendar's columns for one of a fact's date keys."""
-    return facts.join(warehouse["dim_date"].withColumnRenamed("date_key", day_key), day_key)
+    days = warehouse["dim_date"].withColumnRenamed("date_key", day_key)
+    return facts.join(code_list(days), day_key)
 
 
 def labelled(warehouse: Layer, spec: TableSpec, *labels: str) -> DataFrame:

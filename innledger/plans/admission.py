@@ -11,7 +11,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.functions.text import first_that_holds
 from innledger.operators.joins import lookup
 from innledger.operators.merge import first_missing, first_per_key
 from innledger.operators.sizing import broadcast_if_small
@@ -71,7 +70,7 @@ def whole_files_only(
     flagged = lookup(valid, known, spec.key, "record_id")
     flagged = _with_orphan_flag(flagged, spec, stored, profile=valid)
     flagged = _with_clash_flag(flagged, spec, stored[spec.name], valid)
-    offence = first_that_holds({ORPHAN: F.col("is_orphan"), NOT_UNIQUE: F.col("clashes")})
+    offence = F.when(F.col("is_orphan"), ORPHAN).when(F.col("clashes"), NOT_UNIQUE)
     new = scratch.save(
         flagged.where("is_stored IS NULL").select(
             "record_id", "file_name", spec.key, offence.alias("outcome")
@@ -131,15 +130,14 @@ def _outcomes(
     new: DataFrame, spec: TableSpec, stored: Tables, claim_order: Sequence[str]
 ) -> DataFrame:
     """The outcomes of records that have distinct new keys and carry ``is_orphan``."""
-    refusals = {ORPHAN: F.col("is_orphan")}
+    outcome = F.when(F.col("is_orphan"), ORPHAN)
     if spec.alternate_key:
         claims = new.where("NOT is_orphan")
         owners = first_missing(claims, stored[spec.name], spec.alternate_key, claim_order)
         owners = owners.selectExpr("record_id", "true AS is_owner")
         new = new.join(broadcast_if_small(owners), "record_id", "left")
-        refusals[NOT_UNIQUE] = F.col("is_owner").isNull()
-    outcome = F.coalesce(first_that_holds(refusals), F.lit(INSERTED))
-    return new.select("record_id", outcome.alias("outcome"))
+        outcome = outcome.when(F.col("is_owner").isNull(), NOT_UNIQUE)
+    return new.select("record_id", outcome.otherwise(INSERTED).alias("outcome"))
 
 
 def _with_clash_flag(

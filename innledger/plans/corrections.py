@@ -30,18 +30,21 @@ def apply_guest_updates(guests: Table, guest_updates: DataFrame) -> DataFrame:
 
     Returns the written table with ``change_kind``: inserted, updated or unchanged.
     """
-    before = guests.read(lineage=True)
-    changes = latest_guest_rows(guest_updates).withColumn("record_id", F.lit(None).cast("bigint"))
-    guests.replace(upsert(before, changes, GUESTS.key))
-
-    old = nested(before.select(*GUESTS.columns), GUESTS.key, "old")
-    change_kind = (
-        F.when(F.col("old").isNull(), "inserted")
-        .when(F.col("old") == F.struct(*GUESTS.columns), "unchanged")
-        .otherwise("updated")
+    old = nested(guests.read(), GUESTS.key, "old")
+    changes = Scratch(guests.spark, "changes").save(
+        latest_guest_rows(guest_updates)
+        .join(old, GUESTS.key, "left")
+        .where(~F.col("old").eqNullSafe(F.struct(*GUESTS.columns)))
+        .selectExpr(
+            *GUESTS.columns,
+            "bigint(NULL) AS record_id",
+            "if(old IS NULL, 'inserted', 'updated') AS change_kind",
+        )
     )
-    compared = guests.read().join(old, GUESTS.key, "left")
-    return compared.select(*GUESTS.columns, change_kind.alias("change_kind"))
+    if not changes.isEmpty():
+        guests.replace(upsert(guests.read(lineage=True), changes, GUESTS.key))
+    kinds = changes.select(GUESTS.key, "change_kind")
+    return guests.read().join(kinds, GUESTS.key, "left").fillna({"change_kind": "unchanged"})
 
 
 def status_requests(csv_records: DataFrame, booking_statuses: DataFrame) -> DataFrame:

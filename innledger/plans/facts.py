@@ -4,21 +4,28 @@ No row is lost in a lookup. Every source row comes out with ``reasons``, the com
 causes for which it cannot be loaded; that is the empty string if it can.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange, date_key
 from innledger.functions.money import net_amount
-from innledger.functions.stays import has_nights, nightly_rate, nights
+from innledger.functions.stays import nightly_rate, nights
 from innledger.functions.text import names_where
 from innledger.operators.history import current_versions
 from innledger.operators.joins import lookup, matching
+from innledger.operators.sizing import code_list
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.tables import Tables
 
 OUTSIDE_CALENDAR = "calendar"
 TOO_MANY_NIGHTS = "too_many_nights"
 
+_NO_HOTEL_OR_GUEST = {
+    "room": "room_type_code IS NULL",
+    "hotel": "room_type_code IS NOT NULL AND hotel_key IS NULL",
+    "guest": "guest_key IS NULL",
+}
+
 
 def booking_facts(
     bookings: DataFrame, rooms: DataFrame, dimensions: Tables, calendar: DateRange
@@ -29,11 +36,11 @@ def booking_facts(
     """
     room_types = dimensions["dim_room_type"].select("room_type_code", "room_type_key")
     statuses = dimensions["dim_booking_status"].select("status_code", "status_key")
-    days = ("to_date(booked_at)", "check_in_date", "check_out_date")
+    days = "date(booked_at), check_in_date, check_out_date"
     facts = (
         _with_hotel_and_guest(bookings, rooms, dimensions)
-        .join(room_types, "room_type_code", "left")
-        .join(statuses, "status_code", "left")
+        .join(code_list(room_types), "room_type_code", "left")
+        .join(code_list(statuses), "status_code", "left")
         .withColumns(
             {
                 "booked_date_key": date_key("booked_at"),
@@ -41,22 +48,27 @@ def booking_facts(
                 "check_out_date_key": date_key("check_out_date"),
                 "nights": nights().try_cast("smallint"),
                 "avg_price_per_night": nightly_rate(),
-                "first_day": F.least(*map(F.expr, days)),
-                "last_day": F.greatest(*map(F.expr, days)),
+                "first_day": F.expr(f"least({days})"),
+                "last_day": F.expr(f"greatest({days})"),
             }
         )
     )
     reasons = {
-        **_missing_hotel_or_guest(),
-        "room_type": F.expr("room_type_code IS NOT NULL AND room_type_key IS NULL"),
-        "status": F.expr("status_key IS NULL"),
-        "date_order": ~has_nights(),
-        TOO_MANY_NIGHTS: has_nights() & F.expr("nights IS NULL"),
-        OUTSIDE_CALENDAR: ~(calendar.contains("first_day") & calendar.contains("last_day")),
+        **_NO_HOTEL_OR_GUEST,
+        "room_type": "room_type_code IS NOT NULL AND room_type_key IS NULL",
+        "status": "status_key IS NULL",
+        "date_order": "check_out_date <= check_in_date",
+        TOO_MANY_NIGHTS: "check_out_date > check_in_date AND nights IS NULL",
+        OUTSIDE_CALENDAR: _outside(calendar),
     }
     return facts.withColumn("reasons", names_where(reasons))
 
 
+def with_method_keys(payments: DataFrame, dim_payment_method: DataFrame) -> DataFrame:
+    methods = dim_payment_method.selectExpr("method_code AS payment_method", "payment_method_key")
+    return payments.join(code_list(methods), "payment_method", "left")
+
+
 def payment_facts(
     payments: DataFrame,
     bookings: DataFrame,
@@ -64,41 +76,28 @@ def payment_facts(
     dimensions: Tables,
     calendar: DateRange,
 ) -> DataFrame:
-    """Each payment with the columns of its fact; hotel and guest are those of its booking.
+    """Each payment, which comes :func:`with_method_keys`, with the other columns of its fact.
 
-    The booking's own status and dates do not matter, so it need not be a fact itself.
+    Hotel and guest are those of its booking. That booking's status and dates do not matter, so it
+    need not be a fact itself.
     """
     stays = bookings.select("booking_code", "guest_code", "room_id")
     stays = _with_hotel_and_guest(matching(stays, payments, "booking_code"), rooms, dimensions)
     stays = stays.select(
-        "booking_code",
-        "hotel_key",
-        "guest_key",
-        names_where(_missing_hotel_or_guest()).alias("booking_reasons"),
+        "booking_code", "hotel_key", "guest_key", names_where(_NO_HOTEL_OR_GUEST).alias("inherited")
     )
-    methods = dimensions["dim_payment_method"].selectExpr(
-        "method_code AS payment_method", "payment_method_key"
-    )
-    day = F.to_date("payment_date")
     own_reasons = {
-        "booking": F.expr("booking_reasons IS NULL"),
-        "method": F.expr("payment_method_key IS NULL"),
-        OUTSIDE_CALENDAR: ~calendar.contains(day),
+        "booking": "inherited IS NULL",
+        "method": "payment_method_key IS NULL",
+        OUTSIDE_CALENDAR: _outside(calendar),
     }
+    day = F.to_date("payment_date")
     return (
         lookup(payments, stays, "booking_code", "payment_code")
-        .join(methods, "payment_method", "left")
-        .withColumns(
-            {
-                "payment_date_key": date_key("payment_date"),
-                "net_amount": net_amount(),
-                "first_day": day,
-                "last_day": day,
-                "reasons": F.btrim(
-                    F.concat_ws(",", "booking_reasons", names_where(own_reasons)), F.lit(",")
-                ),
-            }
-        )
+        .withColumns({"payment_date_key": date_key(day), "net_amount": net_amount()})
+        .withColumns({"first_day": day, "last_day": day})
+        .withColumn("own", names_where(own_reasons))
+        .withColumn("reasons", F.expr("btrim(concat_ws(',', inherited, own), ',')"))
     )
 
 
@@ -120,9 +119,5 @@ def _with_hotel_and_guest(bookings: DataFrame, rooms: DataFrame, dimensions: Tab
     return lookup(roomed, guests, "guest_code", "booking_code", profile=bookings)
 
 
-def _missing_hotel_or_guest() -> dict[str, Column]:
-    return {
-        "room": F.expr("room_type_code IS NULL"),
-        "hotel": F.expr("room_type_code IS NOT NULL AND hotel_key IS NULL"),
-        "guest": F.expr("guest_key IS NULL"),
-    }
+def _outside(calendar: DateRange) -> str:
+    return f"first_day < DATE '{calendar.first}' OR last_day > DATE '{calendar.last}'"

@@ -1,7 +1,7 @@
 """Loading CSV records into the operational tables.
 
-Loads only ever add rows. A table's new rows and its quarantined records are published together,
-so a load that stopped midway, or one that finished, can simply be run again.
+Loads only ever add rows. A table's new rows are published all at once, after those of its
+parents, so a load that stopped midway, or one that finished, can simply be run again.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from innledger.functions.csv import record_sql
 from innledger.operators.merge import first_missing, missing_from, union_all
 from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records, with_defaults
 from innledger.operators.sizing import broadcast_if_small
@@ -22,13 +23,17 @@ from innledger.schema.spec import Field, TableSpec, text
 from innledger.sources.csv_files import read_csv_folder
 from innledger.sources.layers import operational_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table, empty_table
+from innledger.sources.tables import IGNORED, ROWS, Layer, Table, empty_table
 
 OUTCOMES = TableSpec(
     "outcomes",
     (Field("record_id", "bigint"), text("file_name"), text("target_table"), text("outcome")),
 )
 
+QUARANTINE = TableSpec(
+    "quarantine", (*OUTCOMES.fields, text("detail", required=False), text("raw_text")), key_width=4
+)
+
 REFUSED_FILES = TableSpec(
     "refused_files",
     (text("file_name"), text("target_table"), Field("first_offender", "bigint"), text("reason")),
@@ -36,6 +41,7 @@ REFUSED_FILES = TableSpec(
 )
 
 _STRAY_RECORDS = TableSpec(UNKNOWN_TABLE, OUTCOMES.fields)
+_IS_REFUSED = f"outcome NOT IN ('{INSERTED}', '{SKIPPED}')"
 
 
 @dataclass(frozen=True)
@@ -57,7 +63,9 @@ def load_csv_folder(
     records = read_csv_folder(spark, csv_dir, layer.specs, multi_line)
     if reset:
         layer.reset()
-    return LoadResult(load_records(layer, records, admission.file_order_decides), log_counts(layer))
+    # These record ids last for one read only, so a rerun knows a quarantined record by its text.
+    outcomes = load_records(layer, records, admission.file_order_decides, known_by="raw_text")
+    return LoadResult(outcomes, log_counts(layer))
 
 
 def load_deliveries(
@@ -98,9 +106,17 @@ def summarize_files(outcomes: DataFrame) -> DataFrame:
 
 
 def load_records(
-    layer: Layer, records: DataFrame, policy: Policy, specs: Sequence[TableSpec] | None = None
+    layer: Layer,
+    records: DataFrame,
+    policy: Policy,
+    specs: Sequence[TableSpec] | None = None,
+    known_by: str = "record_id",
 ) -> DataFrame:
-    """Validate split records and load them, parents first. Returns every record's outcome."""
+    """Validate split records and load them, parents first. Returns every record's outcome.
+
+    A refused record is not quarantined again if one with the same file, outcome and ``known_by``
+    column already is.
+    """
     specs = specs or layer.specs
     layer.create()
     with Scratch(layer.spark, "staging") as scratch:
@@ -112,19 +128,21 @@ def load_records(
                 return _write_judged(layer.side_table(spec), strays)
             verdicts = policy(staged[spec.name], spec, layer, scratch)
             judged = staged[spec.name].join(broadcast_if_small(verdicts), "record_id", "left")
-            outcome = F.coalesce("fault", "outcome", F.lit(SKIPPED))
-            return _write_judged(layer.tables[spec.name], judged.withColumn("outcome", outcome))
+            judged = judged.withColumn("outcome", F.coalesce("fault", "outcome", F.lit(SKIPPED)))
+            return _write_judged(layer.tables[spec.name], judged)
 
         delivered = [spec for spec in (*specs, _STRAY_RECORDS) if spec.name in staged]
-        outcomes = parents_first(layer.spark, delivered, load_table)
-    return union_all([empty_table(layer.spark, OUTCOMES), *outcomes])
+        written = parents_first(layer.spark, delivered, load_table)
+
+    outcomes = union_all([empty_table(layer.spark, QUARANTINE), *written])
+    held, identity = layer.side_table(QUARANTINE), ["file_name", known_by, "outcome"]
+    held.append(missing_from(outcomes.where(_IS_REFUSED), held.read(), identity))
+    return outcomes.select(*OUTCOMES.columns)
 
 
 def quarantine(layer: Layer) -> DataFrame:
     """Every record that a load has refused, with its ``raw_text``, ``outcome`` and ``detail``."""
-    tables = [*layer.tables.values(), layer.side_table(_STRAY_RECORDS)]
-    schema = f"{OUTCOMES.ddl()}, detail string, raw_text string"
-    return union_all(table.rejects(schema) for table in tables)
+    return layer.side_table(QUARANTINE).read()
 
 
 def insert_ignore(table: Table, batch: DataFrame, order: str = "record_id") -> None:
@@ -138,16 +156,16 @@ def _split(csv_records: DataFrame, defaults_at: datetime | None) -> DataFrame:
 
 
 def _write_judged(table: Table, judged: DataFrame) -> DataFrame:
-    """Write new rows, quarantined records and the outcomes of all others in one pass."""
-    held = table.rejects(OUTCOMES.ddl()).withColumn("is_held", F.lit(True))
+    """In one pass, add the inserted rows to the table and keep every record's outcome with them."""
+    own_columns = [column for column in table.spec.columns if column not in OUTCOMES.columns]
     inserted = f"outcome = '{INSERTED}'"
-    newly_refused = f"outcome NOT IN ('{INSERTED}', '{SKIPPED}') AND is_held IS NULL"
-    own_columns = (column for column in table.spec.columns if column not in OUTCOMES.columns)
-    batch = judged.join(held, OUTCOMES.columns, "left").selectExpr(
+    # A valid record of a CSV file does not carry its text along, so that is spelled out again.
+    respelled = record_sql(f"array({', '.join(f'string({column})' for column in own_columns)})")
+    batch = judged.selectExpr(
         *(f"if({inserted}, {column}, NULL) AS {column}" for column in own_columns),
         *OUTCOMES.columns,
         "detail",
-        f"if({newly_refused}, raw_text, NULL) AS raw_text",
+        f"if({_IS_REFUSED}, coalesce(raw_text, {respelled}), NULL) AS raw_text",
     )
-    route = F.when(F.expr(inserted), ROWS).when(F.expr("raw_text IS NOT NULL"), REJECTS)
-    return table.append(batch, route.otherwise(IGNORED)).select(*OUTCOMES.columns)
+    route = F.when(F.expr(inserted), ROWS).otherwise(IGNORED)
+    return table.append(batch, route).select(*QUARANTINE.columns)

@@ -81,10 +81,16 @@ def insert_ignore_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_guests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The guests after their change feed is applied, each with the kind of its change."""
+    """The guests after their change feed is applied, each with the kind of its change.
+
+    The feed is then applied again, and must change no row.
+    """
     extract = Extract(spark, data_dir)
-    guests = temporary_operational(extract).tables["guests"]
-    return corrections.apply_guest_updates(guests, extract["guest_updates"])
+    layer = temporary_operational(extract)
+    applied = corrections.apply_guest_updates(layer.tables["guests"], extract["guest_updates"])
+    with layer.expecting_no_change():
+        corrections.apply_guest_updates(layer.tables["guests"], extract["guest_updates"])
+    return applied
 
 
 def update_booking_statuses(spark: SparkSession, data_dir: str) -> DataFrame:

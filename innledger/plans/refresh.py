@@ -11,6 +11,7 @@ import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,7 +59,7 @@ class RefreshResult:
     refused: list[RefusedBatch]
 
 
-@dataclass
+@dataclass(frozen=True)
 class Refresh:
     """One run of the load from the operational tables in ``source`` into ``warehouse``.
 
@@ -106,14 +107,17 @@ class Refresh:
         results = parents_first(self.warehouse.spark, wanted, load_table)
         return [refusal for refusal in results if refusal]
 
-    def _load_calendar(self, table: Table) -> None:
+    @cached_property
+    def _all_days(self) -> DateRange:
         """The calendar only grows and has no holes, so facts are checked against its two ends."""
-        if not table.is_empty():
-            stored = DateRange(*table.read().selectExpr("min(full_date)", "max(full_date)").first())
-            self.calendar = self.calendar.spanning(stored)
-            if self.calendar == stored:
-                return
-        days = dimensions.calendar_days(table.spark, self.calendar)
+        stored = self.warehouse.tables["dim_date"]
+        if stored.is_empty():
+            return self.calendar
+        ends = stored.read().selectExpr("min(full_date)", "max(full_date)").first()
+        return self.calendar.spanning(DateRange(*ends))
+
+    def _load_calendar(self, table: Table) -> None:
+        days = dimensions.calendar_days(table.spark, self._all_days)
         table.append(missing_from(days, table.read(), "date_key"))
 
     def _load_locations(self, table: Table) -> None:
@@ -147,14 +151,15 @@ class Refresh:
         rooms = self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
             bookings = self._pending(self.source["bookings"], table, scratch)
-            rows = facts.booking_facts(bookings, rooms, self.warehouse, self.calendar)
+            rows = facts.booking_facts(bookings, rooms, self.warehouse, self._all_days)
             return self._add_facts(table, rows, "check_in_date_key")
 
     def _load_payments(self, table: Table) -> RefusedBatch | None:
         bookings, rooms = self.source["bookings"], self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
             payments = self._pending(self.source["payments"], table, scratch)
-            rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self.calendar)
+            payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
+            rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self._all_days)
             return self._add_facts(table, rows, "payment_date_key")
 
     def _pending(self, rows: DataFrame, fact: Table, scratch: Scratch) -> DataFrame:

@@ -20,7 +20,8 @@ def unloadable_rows(source: Tables, calendar: DateRange = DEFAULT_CALENDAR) -> D
     """A dry run of the fact load: each booking and payment that would be set aside, per reason."""
     bookings, rooms, members = source["bookings"], source["rooms"], _future_dimensions(source)
     booked = booking_facts(bookings, rooms, members, calendar)
-    paid = payment_facts(source["payments"], bookings, rooms, members, calendar)
+    payments = source["payments"].withColumn("payment_method_key", F.lit(0))
+    paid = payment_facts(payments, bookings, rooms, members, calendar)
     return (
         booked.selectExpr("'bookings' AS source_table", "booking_code AS row_code", "reasons")
         .union(paid.selectExpr("'payments'", "payment_code", "reasons"))
@@ -123,12 +124,10 @@ def _future_dimensions(source: Tables) -> Tables:
     hotels = dimensions.located_hotels(
         source["hotels"], source["hotel_categories"], locations.withColumn("location_key", key)
     )
-    methods = dimensions.payment_methods(source["payments"])
     return {
         "dim_hotel": hotels.withColumn("hotel_key", key),
         "dim_room_type": source["room_types"].withColumn("room_type_key", key),
         "dim_booking_status": source["booking_statuses"].withColumn("status_key", key),
-        "dim_payment_method": methods.withColumn("payment_method_key", key),
         "dim_guest": source["guests"].withColumns({"guest_key": key, "is_current": F.lit(True)}),
     }
 

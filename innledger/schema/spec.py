@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-
 RUN_TIME = "run_time"
 """Default that stands for the moment at which the load runs."""
 
@@ -30,11 +28,14 @@ class Field:
 
 @dataclass(frozen=True)
 class Check:
-    """A rule on one row. ``holds`` gets the named columns; a null result passes."""
+    """A rule on one row: a SQL ``condition`` with a ``{}`` for each column. Null passes."""
 
     name: str
     columns: tuple[str, ...]
-    holds: Callable[..., Column]
+    condition: str
+
+    def broken_sql(self, column_sql: Callable[[str], str] = str) -> str:
+        return f"NOT ({self.condition.format(*map(column_sql, self.columns))})"
 
 
 @dataclass(frozen=True)
@@ -94,23 +95,23 @@ def text(name: str, max_length: int | None = None, *, required: bool = True) ->
 
 
 def above(column: str, bound: int) -> Check:
-    return Check(column, (column,), lambda value: value > bound)
+    return Check(column, (column,), f"{{}} > {bound}")
 
 
 def at_least(column: str, bound: int) -> Check:
-    return Check(column, (column,), lambda value: value >= bound)
+    return Check(column, (column,), f"{{}} >= {bound}")
 
 
 def between(column: str, low: int, high: int) -> Check:
-    return Check(column, (column,), lambda value: value.between(low, high))
+    return Check(column, (column,), f"{{}} BETWEEN {low} AND {high}")
 
 
 def one_of(column: str, allowed: tuple[str, ...]) -> Check:
-    return Check(column, (column,), lambda value: value.isin(*allowed))
+    return Check(column, (column,), f"{{}} IN ({', '.join(map(repr, allowed))})")
 
 
 def date_order(start: str, end: str) -> Check:
-    return Check("date_order", (start, end), lambda first, second: second > first)
+    return Check("date_order", (start, end), "{} < {}")
 
 
 def with_ancestors(specs: Iterable[TableSpec]) -> list[TableSpec]:

@@ -14,6 +14,8 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The JVM does not compile longer methods, such as the checks of ten tables fused into one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates a few hundred classes, and the next run or micro-batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state grows with the data, as no row is dropped for lateness: keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

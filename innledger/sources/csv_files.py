@@ -7,7 +7,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.functions.csv import record_sql
 from innledger.schema.spec import TableSpec
 from innledger.sources.files import Folder
 
@@ -32,24 +31,26 @@ def write_csv(rows: DataFrame, folder: str, spec: TableSpec) -> None:
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
     """One row per record, with its ``fields`` as text, bound by position.
 
-    A record with the wrong number of fields has null ``fields`` and keeps its ``raw_text``.
+    A record with the wrong number of fields has its ``raw_text`` instead. A stray quote inside a
+    field is read as part of the text.
+
     Files are read in parallel. Turn ``multi_line`` off if no field holds a line break: then
     each large file is split among tasks too.
     """
-    schema = ", ".join(f"{column} string" for column in [*spec.columns, "unparsed"])
+    schema = ", ".join(f"{column} string" for column in [*spec.columns, "raw_text"])
     # Spark takes "" for null unless some other text, here one that no file holds, means null.
     reader = spark.read.schema(schema).options(
         **_DIALECT,
         multiLine=multi_line,
         nullValue=uuid4().hex,
-        columnNameOfCorruptRecord="unparsed",
+        columnNameOfCorruptRecord="raw_text",
     )
     return reader.csv(path).selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS file_offset",
         f"'{spec.name}' AS target_table",
-        f"coalesce(unparsed, {record_sql(spec.columns)}) AS raw_text",
-        f"if(unparsed IS NULL, array({', '.join(spec.columns)}), NULL) AS fields",
+        "raw_text",
+        f"if(raw_text IS NULL, array({', '.join(spec.columns)}), NULL) AS fields",
     )
 
 

@@ -104,9 +104,9 @@ class Table:
     ) -> DataFrame:
         """Add a batch in one pass, and return it as written.
 
-        ``route`` sends each row to ``ROWS`` (the default), ``REJECTS`` or ``IGNORED``; rows and
-        rejects are published together. Without ``keep_rejects`` the new rejects replace the old.
-        ``sort_by`` orders each file, so that filters on those columns can skip row groups.
+        ``route`` sends each row to ``ROWS`` (the default) or ``REJECTS``, which are published
+        together, or to ``IGNORED``, which is only returned. Without ``keep_rejects`` the new
+        rejects replace the old. ``sort_by`` orders each file, so that filters can skip pages.
         """
         base = self.version()
         name, rows, rejects = self._write(batch, route, sort_by)

@@ -13,14 +13,15 @@ from tests.support import session_settings
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    """The time zone has daylight saving time, so that any dependence on it shows."""
+    """Tasks retry once, and the time zone has summer time, to expose any dependence on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

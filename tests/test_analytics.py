@@ -31,6 +31,10 @@ EXACT = [
     queries.payment_method_growth,
     queries.tier_transitions,
     queries.guest_cohort_retention,
+    queries.loyalty_tier,
+    queries.oversold_nights,
+    queries.front_desk_days,
+    queries.receivables_aging,
 ]
 
 

@@ -4,6 +4,7 @@ from datetime import date, timedelta
 from itertools import groupby
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -13,11 +14,13 @@ from innledger.operators.components import connected_components
 from innledger.operators.constraints import ConstraintError, require_valid, violations
 from innledger.operators.frequent import frequent_values
 from innledger.operators.joins import lookup
-from innledger.operators.keys import number_rows
+from innledger.operators.keys import next_keys, number_rows
 from innledger.operators.nights import free_runs
 from innledger.operators.ordered import as_of_join, with_previous
 from innledger.schema.operational import BOOKINGS, CITIES, COUNTRIES
+from innledger.schema.spec import Field, TableSpec
 from innledger.sources.scratch import Scratch
+from innledger.sources.tables import Table
 from tests.inn import booking
 from tests.support import frame, plan_of, rows_of, session_settings, values
 
@@ -86,6 +89,23 @@ def test_numbering_is_gapless_however_the_input_is_split(spark, partitions):
     assert rows_of(numbered, "n", "code") == list(enumerate(sorted(map(str, range(3_000))), 41))
 
 
+def test_keys_stay_unique_and_rise_when_every_task_fails_once(spark, tmp_path):
+    def fail_midway_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("stopped by the test")
+
+    spec = TableSpec("keyed", (Field("key", "bigint"), Field("id", "bigint")))
+    table = Table(spark, str(tmp_path), spec)
+    for start in (0, 1_000):
+        rows = spark.range(start, start + 1_000, numPartitions=3)
+        flaky = rows.mapInArrow(fail_midway_once, rows.schema)
+        table.append(flaky.withColumn("key", next_keys(table)))
+    keys, ids = zip(*rows_of(table.read()))
+    assert len(set(keys)) == 2_000
+    assert ids == tuple(range(2_000))
+
+
 def test_previous_row_is_found_across_the_slices_of_a_hot_group(spark, skewed, as_if_large):
     rows = skewed.withColumn("instant", F.lit(0))
     plain = F.lag("id").over(Window.partitionBy("k").orderBy("instant", "id"))

@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import count
@@ -176,8 +177,7 @@ def test_facts_never_change_and_rows_set_aside_are_tried_again(refresh, warehous
 def test_a_strict_run_refuses_only_the_offending_fact(refresh, warehouse):
     stays = [booking(), booking("B2", stay=("2027-12-31", "2028-01-01"))]
     run = refresh(JANUARY, bookings=stays, payments=[payment()])
-    run.strict = True
-    (refused,) = run.load([FACT_BOOKINGS, FACT_PAYMENTS])
+    (refused,) = replace(run, strict=True).load([FACT_BOOKINGS, FACT_PAYMENTS])
     assert (refused.table_name, refused.offending_rows) == ("fact_bookings", 1)
     assert "2028-01-01" in str(refused)
     assert (warehouse["fact_bookings"].count(), warehouse["fact_payments"].count()) == (0, 1)
