@@ -17,9 +17,9 @@ from innledger.functions.stays import has_nights, is_live
 from innledger.operators.joins import lookup
 from innledger.operators.nights import free_runs, split_by_month
 from innledger.operators.packing import fill_runs
-from innledger.operators.sizing import task_count
 from innledger.operators.star import with_room
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import task_count
 
 POOL = ["hotel_code", "room_type_code"]
 STAY = ["booking_code", "room_id", "check_in_date", "check_out_date"]

@@ -7,9 +7,9 @@ from innledger.functions.dates import DateRange
 from innledger.functions.stays import each_night, has_nights, is_live, is_stayed, nights
 from innledger.operators.joins import lookup
 from innledger.operators.nights import clipped_to, free_runs, running_occupancy, split_by_month
-from innledger.operators.sizing import spread
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
+from innledger.sources.sizing import spread
 
 PLANNING_YEAR = DateRange.years(2024, 2024)
 

@@ -161,7 +161,7 @@ def _parser() -> ArgumentParser:
         "[--warehouse]": {"help": "folder of the warehouse, for the reports that read it"},
         "--output": {"help": "write all rows to this new Parquet folder instead of showing 100"},
         "--reset": {**flag, "help": "empty the tables first"},
-        "--single-line": {**flag, "help": "no field spans lines, so large files can be split"},
+        "--single-line": {**flag, "help": "no field spans lines; speeds up huge files"},
         "--whole-files": {**flag, "help": "refuse a whole file for one bad record"},
         "--defaults": {**flag, "help": "fill the omitted last fields of short records"},
         "--strict": {**flag, "help": "refuse a fact's batch for one day outside the calendar"},

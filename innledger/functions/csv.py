@@ -13,7 +13,8 @@ MISSING = "missing"
 CONVERSION_PROBLEMS = ("too_long", "out_of_range", "unreadable")
 
 # Possessive quantifiers keep the JVM's matcher from recursing, so a field may have any length.
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\r\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 _INTEGER = r"[+-]?[0-9]++"
@@ -54,6 +55,11 @@ def split_fields(record: str) -> Column:
     )
 
 
+def ends_inside_quotes(line: str) -> Column:
+    """The line is the well-quoted beginning of a record, and ends inside a quoted field."""
+    return F.col(line).rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
 def record_sql(fields: str) -> str:
     """SQL that spells an array of text as a record; the inverse of :func:`split_fields`."""
     quoted = """field -> '"' || replace(field, '"', '""') || '"' """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.frequent import frequent_values
-from innledger.operators.sizing import is_small, task_count
+from innledger.sources.sizing import is_small, task_count
 
 MIN_HOT_ROWS = 10_000
 """A key with fewer rows is not worth spreading, whatever its share."""

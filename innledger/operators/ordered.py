@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from innledger.operators.sizing import is_small, task_count
+from innledger.sources.sizing import is_small, task_count
 
 _CUTS_PER_TASK = 8
 

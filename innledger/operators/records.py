@@ -20,10 +20,10 @@ from innledger.functions.csv import (
     split_fields,
 )
 from innledger.functions.text import names_where_sql
-from innledger.operators.sizing import spread
 from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import RUN_TIME, Field, TableSpec
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import spread
 
 UNKNOWN_TABLE = "unknown_table"
 

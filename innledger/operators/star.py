@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 
 from innledger.operators.joins import lookup
-from innledger.operators.sizing import code_list
 from innledger.schema.spec import TableSpec
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Layer, Tables
 
 

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from innledger.operators.joins import lookup
 from innledger.operators.merge import first_missing, first_per_key
-from innledger.operators.sizing import broadcast_if_small
 from innledger.schema.spec import TableSpec
 from innledger.sources.csv_files import FILE_ORDER
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import broadcast_if_small
 from innledger.sources.tables import Tables
 
 INSERTED = "inserted"
@@ -54,7 +54,7 @@ def first_loadable_decides(
     That is what happens across loads anyway. With this policy it happens within one too, so for
     a table without an alternate key it does not matter where a stream is cut into batches.
     """
-    valid = _valid_keys(records, spec, ["record_id"])
+    valid = _valid_keys(records, spec)
     linked = _with_orphan_flag(valid, spec, stored, profile=valid)
     new = first_missing(linked.where("NOT is_orphan"), stored[spec.name], spec.key, "record_id")
     orphans = linked.where("is_orphan").select("record_id", F.lit(ORPHAN).alias("outcome"))
@@ -65,7 +65,7 @@ def whole_files_only(
     records: DataFrame, spec: TableSpec, stored: Tables, scratch: Scratch
 ) -> DataFrame:
     """One offending record refuses its whole file. A record whose key is stored never offends."""
-    valid = _valid_keys(records, spec, ["record_id", "file_name"])
+    valid = _valid_keys(records, spec, "file_name")
     known = stored[spec.name].select(spec.key, F.lit(True).alias("is_stored"))
     flagged = lookup(valid, known, spec.key, "record_id")
     flagged = _with_orphan_flag(flagged, spec, stored, profile=valid)
@@ -100,14 +100,14 @@ def _judge_first_records(
     key_order: Sequence[str],
     claim_order: Sequence[str],
 ) -> DataFrame:
-    valid = _valid_keys(records, spec, key_order)
+    valid = _valid_keys(records, spec, *key_order)
     new = first_missing(valid, stored[spec.name], spec.key, key_order)
     return _outcomes(_with_orphan_flag(new, spec, stored, profile=valid), spec, stored, claim_order)
 
 
-def _valid_keys(records: DataFrame, spec: TableSpec, origin: Sequence[str]) -> DataFrame:
+def _valid_keys(records: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
     links = (link.column for link in spec.foreign_keys)
-    columns = dict.fromkeys([*origin, spec.key, *spec.alternate_key, *links])
+    columns = dict.fromkeys(["record_id", *more, spec.key, *spec.alternate_key, *links])
     return records.where("fault IS NULL").select(*columns)
 
 

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.functions.dates import (
-    DateRange,
-    date_key,
-    day_name,
-    iso_weekday,
-    month_name,
-)
+from innledger.functions.dates import DateRange, date_key, day_name, iso_weekday, month_name
 from innledger.functions.loyalty import loyalty_tier
 from innledger.functions.text import readable_label
 from innledger.schema.warehouse import DIM_DATE

@@ -13,8 +13,8 @@ from innledger.functions.stays import nightly_rate, nights
 from innledger.functions.text import names_where
 from innledger.operators.history import current_versions
 from innledger.operators.joins import lookup, matching
-from innledger.operators.sizing import code_list
 from innledger.operators.star import with_hotel, with_room
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
 
 OUTSIDE_CALENDAR = "calendar"

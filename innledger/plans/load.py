@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from innledger.functions.csv import record_sql
 from innledger.operators.merge import first_missing, missing_from, union_all
 from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records, with_defaults
-from innledger.operators.sizing import broadcast_if_small
 from innledger.plans import admission
 from innledger.plans.admission import FILE_REFUSED, INSERTED, SKIPPED, Policy
 from innledger.plans.audit import log_counts
@@ -23,7 +22,8 @@ from innledger.schema.spec import Field, TableSpec, text
 from innledger.sources.csv_files import read_csv_folder
 from innledger.sources.layers import operational_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.tables import IGNORED, ROWS, Layer, Table, empty_table
+from innledger.sources.sizing import broadcast_if_small
+from innledger.sources.tables import IGNORED, ROWS, Layer, Table, no_rows
 
 OUTCOMES = TableSpec(
     "outcomes",
@@ -134,7 +134,7 @@ def load_records(
         delivered = [spec for spec in (*specs, _STRAY_RECORDS) if spec.name in staged]
         written = parents_first(layer.spark, delivered, load_table)
 
-    outcomes = union_all([empty_table(layer.spark, QUARANTINE), *written])
+    outcomes = union_all([no_rows(layer.spark, QUARANTINE.ddl()), *written])
     held, identity = layer.side_table(QUARANTINE), ["file_name", known_by, "outcome"]
     held.append(missing_from(outcomes.where(_IS_REFUSED), held.read(), identity))
     return outcomes.select(*OUTCOMES.columns)

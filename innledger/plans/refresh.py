@@ -21,7 +21,6 @@ from innledger.operators.constraints import require_valid
 from innledger.operators.history import merge_history
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import missing_from
-from innledger.operators.sizing import spread
 from innledger.plans import dimensions, facts
 from innledger.plans.audit import log_counts
 from innledger.plans.guest_timeline import TRACKED
@@ -30,6 +29,7 @@ from innledger.schema.spec import TableSpec, with_ancestors
 from innledger.schema.warehouse import WAREHOUSE_TABLES
 from innledger.sources.layers import open_source, warehouse_layer
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import spread
 from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables
 
 DEFAULT_CALENDAR = DateRange.years(2023, 2027)

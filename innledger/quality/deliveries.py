@@ -27,7 +27,7 @@ from innledger.operators.records import (
 from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import Field, TableSpec
 from innledger.sources.scratch import Scratch
-from innledger.sources.tables import Tables
+from innledger.sources.tables import Tables, no_rows
 
 
 def text_columns(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -206,7 +206,8 @@ def missing_parents(csv_records: DataFrame, stored: Tables) -> DataFrame:
 
 def ignored_changes(csv_records: DataFrame, stored: Tables) -> DataFrame:
     """Each valid record that differs from the stored row of its key, which a load would keep."""
-    staged = stage_records(data_records(csv_records), Scratch(csv_records.sparkSession, "staging"))
+    spark = csv_records.sparkSession
+    staged = stage_records(data_records(csv_records), Scratch(spark, "staging"))
 
     def changes(spec: TableSpec) -> DataFrame:
         valid = staged[spec.name].where("fault IS NULL")
@@ -218,11 +219,9 @@ def ignored_changes(csv_records: DataFrame, stored: Tables) -> DataFrame:
             differing_columns(spec.columns, "old").alias("changed_columns"),
         )
 
-    none = csv_records.where("false").selectExpr(
-        "record_id", "target_table", "'' AS key_value", "'' AS changed_columns"
-    )
+    schema = "record_id bigint, target_table string, key_value string, changed_columns string"
     found = (changes(spec) for spec in OPERATIONAL_TABLES if spec.name in staged)
-    return union_all([none, *found]).where("changed_columns != ''")
+    return union_all([no_rows(spark, schema), *found]).where("changed_columns != ''")
 
 
 def _inspected(csv_records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:

@@ -10,7 +10,7 @@ from innledger.operators.joins import lookup
 from innledger.operators.merge import differing_columns, nested
 from innledger.operators.star import dated_by
 from innledger.plans import dimensions
-from innledger.plans.facts import TOO_MANY_NIGHTS, booking_facts, payment_facts
+from innledger.plans.facts import OUTSIDE_CALENDAR, TOO_MANY_NIGHTS, booking_facts, payment_facts
 from innledger.plans.guest_timeline import COPIED
 from innledger.plans.refresh import DEFAULT_CALENDAR
 from innledger.sources.tables import Tables
@@ -26,9 +26,10 @@ def unloadable_rows(source: Tables, calendar: DateRange = DEFAULT_CALENDAR) -> D
         booked.selectExpr("'bookings' AS source_table", "booking_code AS row_code", "reasons")
         .union(paid.selectExpr("'payments'", "payment_code", "reasons"))
         .where("reasons != ''")
-        .selectExpr("source_table", "row_code", "explode(split(reasons, ',')) AS reason")
-        # A stay too long to count its nights lasts 89 years, and is listed under "calendar".
-        .where(F.col("reason") != TOO_MANY_NIGHTS)
+        .selectExpr("*", "explode(split(reasons, ',')) AS reason")
+        # A stay that runs far beyond the calendar is listed for that alone, not for its length.
+        .where((F.col("reason") != TOO_MANY_NIGHTS) | ~F.col("reasons").contains(OUTSIDE_CALENDAR))
+        .drop("reasons")
     )
 
 

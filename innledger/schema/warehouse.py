@@ -3,13 +3,13 @@
 from dataclasses import replace
 
 from innledger.schema.operational import (
-    BOOKING_STATUSES,
     BOOKINGS,
+    BOOKING_STATUSES,
     CITIES,
     COUNTRIES,
     GUESTS,
-    HOTEL_CATEGORIES,
     HOTELS,
+    HOTEL_CATEGORIES,
     PAYMENTS,
     ROOM_TYPES,
 )

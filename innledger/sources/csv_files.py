@@ -8,23 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.schema.spec import TableSpec
+from innledger.sources.csv_lines import read_record_texts
 from innledger.sources.files import Folder
+from innledger.sources.sizing import bytes_per_task, input_bytes, task_count
 
-FILE_ORDER = ("file_name", "file_offset", "record_id")
+FILE_ORDER = ("file_name", "position")
 """The columns that put the records of :func:`read_csv_folder` in the order of their files."""
 
-_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 def write_csv(rows: DataFrame, folder: str, spec: TableSpec) -> None:
     """Export a table so that it reads back unchanged: null is empty, and empty text is ``""``."""
     rows.select(*spec.columns).write.options(
-        **_DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
+        **_DIALECT, header=True, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS"
     ).csv(f"{folder}/{spec.name}.csv")
 
 
@@ -34,20 +31,32 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
     A record with the wrong number of fields has its ``raw_text`` instead. A stray quote inside a
     field is read as part of the text.
 
-    Files are read in parallel. Turn ``multi_line`` off if no field holds a line break: then
-    each large file is split among tasks too.
+    Turning ``multi_line`` off promises that no field holds a line break. A huge file can then be
+    split among tasks without a shuffle.
     """
     schema = ", ".join(f"{column} string" for column in [*spec.columns, "raw_text"])
-    # Spark takes "" for null unless some other text, here one that no file holds, means null.
-    reader = spark.read.schema(schema).options(
+    options = {
         **_DIALECT,
-        multiLine=multi_line,
-        nullValue=uuid4().hex,
-        columnNameOfCorruptRecord="raw_text",
-    )
-    return reader.csv(path).selectExpr(
-        "_metadata.file_path AS file_name",
-        "_metadata.file_block_start AS file_offset",
+        "columnNameOfCorruptRecord": "raw_text",
+        # Spark takes "" for null unless some other text, here one that no file holds, means null.
+        "nullValue": uuid4().hex,
+        # By default this is NUL, which then vanishes from quoted text. U+FFFF is no character.
+        "charToEscapeQuoteEscaping": "\uffff",
+    }
+    if multi_line and _has_outsize_file(spark, path):
+        parsed = F.inline(F.array(F.from_csv("text", schema, options)))
+        rows = read_record_texts(spark, path).select("file_name", "position", parsed)
+    else:
+        reader = spark.read.schema(schema).options(**options, header=True, multiLine=multi_line)
+        rows = reader.csv(path).selectExpr(
+            "_metadata.file_path AS file_name",
+            """struct(_metadata.file_block_start AS file_offset,
+                monotonically_increasing_id() AS line) AS position""",
+            # Spark only notices a record's field count if no column is pruned.
+            "inline(array(struct(*)))",
+        )
+    return rows.selectExpr(
+        *FILE_ORDER,
         f"'{spec.name}' AS target_table",
         "raw_text",
         f"if(raw_text IS NULL, array({', '.join(spec.columns)}), NULL) AS fields",
@@ -67,3 +76,11 @@ def read_csv_folder(
     if not tables:
         raise FileNotFoundError(f"{folder} holds no <table>.csv")
     return reduce(DataFrame.union, tables).withColumn("record_id", F.monotonically_increasing_id())
+
+
+def _has_outsize_file(spark: SparkSession, path: str) -> bool:
+    """Whether one file is more than twice what a task should read, and would hold up the rest."""
+    files = spark.read.format("binaryFile").load(path)
+    size = input_bytes(files)
+    fair_share = max(bytes_per_task(spark), size // task_count(spark))
+    return size > 2 * fair_share and not files.where(F.col("length") > 2 * fair_share).isEmpty()

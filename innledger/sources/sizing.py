@@ -41,6 +41,11 @@ def task_count(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def bytes_per_task(spark: SparkSession) -> int:
+    """The value of ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """Before costly work per row, share out an input of a few megabytes, which one task would read.
 

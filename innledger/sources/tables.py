@@ -71,16 +71,14 @@ class Table:
         return not self.version().rows
 
     def read(self, lineage: bool = False) -> DataFrame:
-        folders = self._locate(self.version().rows)
-        if not folders:
-            return empty_table(self.spark, self.spec, lineage)
-        return self.spark.read.schema(self.spec.ddl(lineage)).parquet(*folders)
+        """The published rows in their published schema, or with the lineage columns too."""
+        version = self.version()
+        declared = lineage or not version.schema
+        return self._read(version.rows, self.spec.ddl(lineage) if declared else version.schema)
 
     def rejects(self, schema: str) -> DataFrame:
         """The given columns of the refused rows."""
-        folders = self._locate(self.version().rejects)
-        refused = self.spark.read.schema(schema).parquet(*folders)
-        return refused if folders else refused.where("false")
+        return self._read(self.version().rejects, schema)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -140,6 +138,11 @@ class Table:
         names = set(Folder(self.spark, self.path).names()) - used - {VERSIONS}
         return self._locate(sorted(names))
 
+    def _read(self, folders: list[str], schema: str) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*self._locate(folders))
+
     def _write(
         self, batch: DataFrame, route: Column | None, sort_by: Iterable[str]
     ) -> tuple[str, list[str], list[str]]:
@@ -204,10 +207,9 @@ class Layer(Mapping[str, DataFrame]):
             raise RuntimeError(f"a rerun changed {', '.join(changed)}")
 
 
-def empty_table(spark: SparkSession, spec: TableSpec, lineage: bool = False) -> DataFrame:
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """A typed table that the optimizer knows to be empty, so that joins with it vanish."""
-    nulls = (f"CAST(NULL AS {f.spark_type}) AS {f.name}" for f in spec.stored_fields(lineage))
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
+    return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) row) WHERE false")
 
 
 def _version_file(number: int) -> str:

@@ -1,4 +1,6 @@
+import random
 import shutil
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from innledger.schema.operational import BOOKINGS, COUNTRIES
+from innledger.schema.operational import COUNTRIES
 from innledger.schema.spec import Field, TableSpec
 from innledger.sources.csv_files import read_csv, read_csv_folder, write_csv
 from innledger.sources.layers import (
@@ -20,7 +22,7 @@ from innledger.sources.layers import (
 from innledger.sources.scratch import Scratch, checkpoint_root
 from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table
 from tests.inn import inn
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of, session_settings
 
 NUMBERS = TableSpec("numbers", (Field("id", "bigint"),))
 
@@ -131,13 +133,13 @@ def test_a_cluster_must_name_a_shared_folder():
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_text_survives_a_csv_export(spark, odd_dir, tmp_path):
-    bookings = Extract(spark, odd_dir)["bookings"]
-    write_csv(bookings, str(tmp_path), BOOKINGS)
-    read_back = read_csv(spark, str(tmp_path / "bookings.csv"), BOOKINGS)
-    assert rows_of(read_back.selectExpr("fields[0]", "fields[9]")) == rows_of(
-        bookings, "booking_code", "notes"
-    )
+def test_any_text_survives_a_csv_export(spark, tmp_path):
+    pieces = ["", "\n", "\r", '"', ",", " ", "\t", "#", "\\", "\0", "\ufeff", "NULL", "😀"]
+    texts = [None, *map("".join, product(pieces, repeat=3))]
+    rows = frame(spark, COUNTRIES, *((text, text) for text in texts))
+    write_csv(rows, str(tmp_path), COUNTRIES)
+    read_back = read_csv(spark, str(tmp_path / "countries.csv"), COUNTRIES)
+    assert rows_of(read_back.selectExpr("fields[0]", "fields[1]")) == rows_of(rows)
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
@@ -154,6 +156,27 @@ def test_csv_fields_bind_by_position(spark, tmp_path, multi_line, line_end):
     assert rows_of(records.where("fields IS NULL"), "raw_text") == [("D",), ("E,1,2",)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_an_outsize_file_is_read_in_blocks_although_fields_span_lines(spark, tmp_path, line_end):
+    draw = random.Random(5)
+    pieces = ["\n", "\n", "\r\n", '"', ",", " ", "#", "\\", "word", "é"]
+    fields = [
+        ["".join(draw.choices(pieces, k=draw.choice([0, 1, 1, 3, 9]))) for _ in range(2)]
+        for _ in range(400)
+    ]
+    fields[200][1] = "longer than a block\n" * 90
+    lines = [",".join('"' + text.replace('"', '""') + '"' for text in pair) for pair in fields]
+    # A stray quote and a short record, both made up, must not spoil their neighbours.
+    lines[100:100], fields[100:100] = ['40" screen,x', "short"], [['40" screen', "x"], None]
+    file = tmp_path / "countries.csv"
+    file.write_bytes(line_end.join(["code,name", *lines, ""]).encode())
+
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
+        records = read_csv(spark, str(file), COUNTRIES)
+        assert "FileScan text" in plan_of(records)
+        assert [row.fields for row in records.orderBy("position").collect()] == fields
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv_folder(spark, str(tmp_path), [COUNTRIES])
