@@ -69,16 +69,21 @@ def _displaced(stays: DataFrame, scratch: Scratch) -> DataFrame:
         .agg(F.expr("sum(bit_count(night_bits)) > bit_count(bit_or(night_bits)) AS is_oversold"))
         .where("is_oversold")
     )
-    claims = scratch.save(
-        lookup(parts, oversold, month, "booking_code", "inner")
-        .selectExpr("*", "explode(sequence(0, 30)) AS bit")
+    claims = scratch.save(lookup(parts, oversold, month, "booking_code", "inner"))
+    won = (
+        claims.selectExpr("*", "explode(sequence(0, 30)) AS bit")
         .where("getbit(night_bits, bit) = 1")
+        .groupBy(*month, "bit")
+        .agg(F.expr("min(struct(booked_at, booking_code)).booking_code AS booking_code"))
+        .groupBy("booking_code", "month_start")
+        .agg(F.count("*").alias("nights_won"))
     )
-    winners = claims.groupBy(*month, "bit").agg(
-        F.expr("min(struct(booked_at, booking_code)).booking_code AS winner")
+    return (
+        claims.join(won, ["booking_code", "month_start"], "left")
+        .where("coalesce(nights_won, 0) < bit_count(night_bits)")
+        .select(*STAY)
+        .distinct()
     )
-    judged = lookup(claims, winners, [*month, "bit"], "booking_code")
-    return judged.where("booking_code != winner").select(*STAY).distinct()
 
 
 def _as_spans(runs: DataFrame, waiting: DataFrame) -> DataFrame:

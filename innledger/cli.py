@@ -32,24 +32,28 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.command(SparkSession.getActiveSession() or build_session(), args) or 0
 
 
-def _load_csv(spark: SparkSession, args: Namespace) -> None:
+def _load_csv(spark: SparkSession, args: Namespace) -> int:
     """Load a folder of <table>.csv files into the operational layer."""
     result = load.load_csv_folder(
-        spark, args.csv_dir, args.operational, args.reset, multi_line=not args.single_line
+        spark,
+        args.csv_dir,
+        args.operational,
+        reset=args.reset,
+        whole_files=args.whole_files,
+        multi_line=not args.single_line,
     )
-    _show(result.row_counts)
+    return _show_load(result, args)
 
 
 def _load_deliveries(spark: SparkSession, args: Namespace) -> int:
     """Load a Parquet table of raw CSV records into the operational layer."""
-    layer = layers.operational_layer(spark, args.operational)
-    job = load.load_whole_files if args.whole_files else load.load_deliveries
-    records = _read(spark, args.records, CSV_RECORDS)
-    result = job(layer, records, defaults_at=datetime.now() if args.defaults else None)
-    _show(result.outcomes.groupBy("outcome").count())
-    _show(result.row_counts)
-    refused = load.summarize_files(result.outcomes).where("NOT accepted")
-    return int(args.whole_files and not refused.isEmpty())
+    result = load.load_deliveries(
+        layers.operational_layer(spark, args.operational),
+        _read(spark, args.records, CSV_RECORDS),
+        whole_files=args.whole_files,
+        defaults_at=datetime.now() if args.defaults else None,
+    )
+    return _show_load(result, args)
 
 
 def _update_guests(spark: SparkSession, args: Namespace) -> None:
@@ -133,6 +137,13 @@ def _calendar(args: Namespace) -> DateRange:
     return DateRange.years(*args.years) if args.years else DEFAULT_CALENDAR
 
 
+def _show_load(result: load.LoadResult, args: Namespace) -> int:
+    _show(result.outcomes.groupBy("outcome").count())
+    _show(result.row_counts)
+    refused = load.summarize_files(result.outcomes).where("NOT accepted")
+    return int(args.whole_files and not refused.isEmpty())
+
+
 def _deliver(result: DataFrame, args: Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
@@ -173,7 +184,7 @@ def _parser() -> ArgumentParser:
     }
     both = "--operational --warehouse"
     commands: dict[str, tuple[Command, str]] = {
-        "load-csv": (_load_csv, "csv_dir --operational --reset --single-line"),
+        "load-csv": (_load_csv, "csv_dir --operational --reset --whole-files --single-line"),
         "load-deliveries": (_load_deliveries, "records --operational --whole-files --defaults"),
         "update-guests": (_update_guests, "updates --operational"),
         "refresh": (_refresh, f"{both} --run-date --years --strict"),

@@ -1,6 +1,7 @@
 """Checking stored tables against their declarations, and counting their rows."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,20 @@ class ConstraintError(ValueError):
     """Stored tables break their declared rules."""
 
 
+@dataclass(frozen=True)
+class _KeyRule:
+    """The columns' values must be keys of ``parent`` or, if there is none, must not repeat."""
+
+    table: TableSpec
+    kind: str
+    columns: tuple[str, ...]
+    parent: TableSpec | None = None
+
+    @property
+    def name(self) -> str:
+        return " ".join([self.kind, *self.columns])
+
+
 def row_counts(tables: Tables) -> DataFrame:
     """``table_name`` and ``row_count`` of each table, also of an empty one."""
     return union_all(
@@ -69,48 +84,46 @@ def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     key under each foreign key that points to it. Counting the mentions per rule and value shows
     repeats and orphans alike, and collapses a hot key before the shuffle.
     """
-    rules: list[tuple[str, str, bool]] = []
-    mentions: dict[str, list[str]] = {spec.name: [] for spec in specs}
-
-    def mention(spec: TableSpec, columns: Sequence[str], vouches: bool = False) -> None:
-        mentions[spec.name].append(f"{len(rules)}, {_number_and_text(spec, columns)}, {vouches}")
-
-    for spec in specs:
-        for kind, columns in (("primary_key", spec.primary_key), ("unique", spec.alternate_key)):
-            if columns:
-                mention(spec, columns)
-                rules.append((spec.name, f"{kind} {' '.join(columns)}", False))
-        for link in spec.foreign_keys:
-            mention(spec, [link.column])
-            mention(link.parent, link.parent.primary_key, vouches=True)
-            rules.append((spec.name, f"foreign_key {link.column}", True))
-
-    columns = "(rule_no, number, text, vouches)"
-    stacked = union_all(
-        tables[name].selectExpr(f"stack({len(of)}, {', '.join(of)}) AS {columns}")
-        for name, of in mentions.items()
-    )
+    rules = [rule for spec in specs for rule in _key_rules(spec)]
+    stacked = union_all(_mentions(tables[spec.name], spec, rules) for spec in specs)
     declared = ", ".join(
-        f"struct('{table}' AS table_name, '{rule}' AS rule, {is_link} AS is_link)"
-        for table, rule, is_link in rules
+        f"struct('{rule.table.name}' AS table_name, '{rule.name}' AS rule, "
+        f"{rule.parent is not None} AS needs_parent)"
+        for rule in rules
     )
     return (
         stacked.where("number IS NOT NULL OR text IS NOT NULL")
         .groupBy("rule_no", "number", "text")
         .agg(F.count("*").alias("rows"), F.bool_or("vouches").alias("has_parent"))
         .withColumn("declared", F.expr(f"get(array({declared}), rule_no)"))
-        .where("if(declared.is_link, NOT has_parent, rows > 1)")
+        .where("if(declared.needs_parent, NOT has_parent, rows > 1)")
         .withColumn("value", F.expr("concat_ws(' ', string(number), text)"))
         .select("declared.table_name", "declared.rule", "value", "rows")
     )
 
 
+def _key_rules(spec: TableSpec) -> Iterator[_KeyRule]:
+    yield _KeyRule(spec, "primary_key", spec.primary_key)
+    if spec.alternate_key:
+        yield _KeyRule(spec, "unique", spec.alternate_key)
+    for link in spec.foreign_keys:
+        yield _KeyRule(spec, "foreign_key", (link.column,), link.parent)
+
+
+def _mentions(rows: DataFrame, spec: TableSpec, rules: Sequence[_KeyRule]) -> DataFrame:
+    mentions = []
+    for rule_no, rule in enumerate(rules):
+        if rule.table is spec:
+            mentions.append(f"{rule_no}, {_number_and_text(spec, rule.columns)}, false")
+        if rule.parent is spec:
+            mentions.append(f"{rule_no}, {_number_and_text(spec, spec.primary_key)}, true")
+    stack = f"stack({len(mentions)}, {', '.join(mentions)})"
+    return rows.selectExpr(f"{stack} AS (rule_no, number, text, vouches)")
+
+
 def _number_and_text(spec: TableSpec, columns: Sequence[str]) -> str:
     """Any key as a bigint and a string, so that integer keys are never turned into text."""
-    *others, last = columns
-    if spec.field(last).kind in ("int", "bigint"):
-        number, columns = last, others
-    else:
-        number = "NULL"
-    text = f"to_json(struct({', '.join(columns)}))" if len(columns) > 1 else "".join(columns)
-    return f"bigint({number}), string({text or 'NULL'})"
+    rest = list(columns)
+    number = rest.pop() if spec.field(rest[-1]).kind in ("int", "bigint") else "NULL"
+    text = f"to_json(struct({', '.join(rest)}))" if len(rest) > 1 else next(iter(rest), "NULL")
+    return f"bigint({number}), string({text})"

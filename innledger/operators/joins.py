@@ -64,7 +64,8 @@ def lookup(
         return rows.join(matching(table, wanted, keys), keys, how)
 
     entries = ", ".join(f"{key}L, {pieces}" for key, pieces in pieces_by_key.items())
-    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+    key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), key_hash), F.lit(1))
     dealt = rows.withColumn("_piece", F.pmod(F.hash(*key_list(row_id)), pieces))
     copied = table.withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")

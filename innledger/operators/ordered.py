@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import is_small, task_count
 
 _CUTS_PER_TASK = 8
@@ -80,9 +81,8 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
     placed = rows.withColumn("_position", F.struct(*order))
     positions = placed.select(*group, "_position")
     most = 0 if is_small(positions) else _CUTS_PER_TASK * task_count(rows.sparkSession)
-    cuts = _cut_points(positions, most).groupBy(*group).agg(
-        F.sort_array(F.collect_list("_position")).alias("_cuts")
-    )
+    in_order = F.sort_array(F.collect_list("_position")).alias("_cuts")
+    cuts = _cut_points(positions, most).groupBy(*group).agg(in_order)
     sliced = placed.join(F.broadcast(cuts), list(group), "left").withColumn("_slice", F.lit(0))
     # A binary search, unrolled so that it is compiled together with the join.
     for bit in reversed(range(most.bit_length())):
@@ -92,8 +92,8 @@ def _sliced(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Data
 
 
 def _cut_points(positions: DataFrame, most: int) -> DataFrame:
-    """Up to ``most`` rows, picked by hash so that every retry of a task sees the same ones."""
-    draw = F.xxhash64(*positions.columns) / 2.0**64 + 0.5
-    row_count = positions.select(F.count("*")).scalar()
-    likely = positions.where(draw * row_count < 2 * most)
-    return likely.orderBy(draw, *positions.columns).limit(most)
+    """Up to ``most`` random rows. They decide how the work is shared out, never the result."""
+    if most == 0:
+        return positions.where("false")
+    picked = positions.sample(most / max(positions.count(), most), seed=0).limit(most)
+    return Scratch(positions.sparkSession, "cuts").save(picked)

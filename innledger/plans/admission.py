@@ -1,12 +1,12 @@
 """Policies that decide which valid records may enter their table.
 
-A policy gets one table's staged records and the stored tables, whose parents are already loaded.
-It returns ``record_id`` and ``outcome``; a valid record that it does not mention is skipped.
-Policies work on keys alone, and ``record_id`` is unique, so the wide records are joined once and
-that join cannot be skewed.
+A policy gets one table's staged records, each with its ``load_order``, and the stored tables, in
+which the parents are already loaded. It returns ``record_id`` and ``outcome``; a valid record that
+it does not mention is skipped. Policies work on keys alone, and ``record_id`` is unique, so the
+wide records are joined once and that join cannot be skewed.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from innledger.operators.joins import lookup
 from innledger.operators.merge import first_missing, first_per_key
 from innledger.schema.spec import TableSpec
-from innledger.sources.csv_files import FILE_ORDER
 from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import broadcast_if_small
 from innledger.sources.tables import Tables
@@ -32,18 +31,17 @@ def first_record_decides(
     records: DataFrame, spec: TableSpec, stored: Tables, scratch: Scratch
 ) -> DataFrame:
     """Only the first valid record of a new key counts, and the first to claim an alternate key."""
-    return _judge_first_records(records, spec, stored, ["record_id"], ["record_id"])
+    return _judge_first_records(records, spec, stored, claim_order="load_order")
 
 
-def file_order_decides(
+def smallest_key_decides(
     records: DataFrame, spec: TableSpec, stored: Tables, scratch: Scratch
 ) -> DataFrame:
-    """For CSV files: a key's first record in file order counts.
+    """Like :func:`first_record_decides`, but an alternate key goes to the smallest key.
 
-    An alternate key goes to the smallest key that claims it, so the result of loading an export
-    does not depend on how its rows were spread over files.
+    The result of loading an export then does not depend on how its rows were spread over files.
     """
-    return _judge_first_records(records, spec, stored, FILE_ORDER, [spec.key])
+    return _judge_first_records(records, spec, stored, claim_order=spec.key)
 
 
 def first_loadable_decides(
@@ -56,9 +54,9 @@ def first_loadable_decides(
     """
     valid = _valid_keys(records, spec)
     linked = _with_orphan_flag(valid, spec, stored, profile=valid)
-    new = first_missing(linked.where("NOT is_orphan"), stored[spec.name], spec.key, "record_id")
+    new = first_missing(linked.where("NOT is_orphan"), stored[spec.name], spec.key, "load_order")
     orphans = linked.where("is_orphan").select("record_id", F.lit(ORPHAN).alias("outcome"))
-    return _outcomes(new, spec, stored, ["record_id"]).unionByName(orphans)
+    return _outcomes(new, spec, stored, "load_order").unionByName(orphans)
 
 
 def whole_files_only(
@@ -73,7 +71,7 @@ def whole_files_only(
     offence = F.when(F.col("is_orphan"), ORPHAN).when(F.col("clashes"), NOT_UNIQUE)
     new = scratch.save(
         flagged.where("is_stored IS NULL").select(
-            "record_id", "file_name", spec.key, offence.alias("outcome")
+            "record_id", "load_order", "file_name", spec.key, offence.alias("outcome")
         )
     )
 
@@ -85,7 +83,7 @@ def whole_files_only(
         .withColumn("is_refused", F.lit(True))
     )
     sound = lookup(new.where("outcome IS NULL"), refused, "file_name", "record_id")
-    inserted = first_per_key(sound.where("is_refused IS NULL"), spec.key, "record_id")
+    inserted = first_per_key(sound.where("is_refused IS NULL"), spec.key, "load_order")
     return (
         offenders.select("record_id", "outcome")
         .union(sound.where("is_refused").select("record_id", F.lit(FILE_REFUSED)))
@@ -94,21 +92,17 @@ def whole_files_only(
 
 
 def _judge_first_records(
-    records: DataFrame,
-    spec: TableSpec,
-    stored: Tables,
-    key_order: Sequence[str],
-    claim_order: Sequence[str],
+    records: DataFrame, spec: TableSpec, stored: Tables, claim_order: str
 ) -> DataFrame:
-    valid = _valid_keys(records, spec, *key_order)
-    new = first_missing(valid, stored[spec.name], spec.key, key_order)
+    valid = _valid_keys(records, spec)
+    new = first_missing(valid, stored[spec.name], spec.key, "load_order")
     return _outcomes(_with_orphan_flag(new, spec, stored, profile=valid), spec, stored, claim_order)
 
 
 def _valid_keys(records: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
     links = (link.column for link in spec.foreign_keys)
-    columns = dict.fromkeys(["record_id", *more, spec.key, *spec.alternate_key, *links])
-    return records.where("fault IS NULL").select(*columns)
+    keys = dict.fromkeys([spec.key, *spec.alternate_key, *links])
+    return records.where("fault IS NULL").select("record_id", "load_order", *more, *keys)
 
 
 def _with_orphan_flag(
@@ -126,9 +120,7 @@ def _with_orphan_flag(
     return rows
 
 
-def _outcomes(
-    new: DataFrame, spec: TableSpec, stored: Tables, claim_order: Sequence[str]
-) -> DataFrame:
+def _outcomes(new: DataFrame, spec: TableSpec, stored: Tables, claim_order: str) -> DataFrame:
     """The outcomes of records that have distinct new keys and carry ``is_orphan``."""
     outcome = F.when(F.col("is_orphan"), ORPHAN)
     if spec.alternate_key:
@@ -153,7 +145,7 @@ def _with_clash_flag(
     in_turn = Window.partitionBy(*alternate).orderBy("claimed_at")
     second_claims = (
         valid.groupBy(*alternate, spec.key)
-        .agg(F.min("record_id").alias("claimed_at"))
+        .agg(F.min("load_order").alias("claimed_at"))
         .withColumn("turn", F.row_number().over(in_turn))
         .where("turn = 2")
     )
@@ -165,6 +157,6 @@ def _with_clash_flag(
     )
     return (
         lookup(rows, contested, alternate, "record_id", profile=valid)
-        .withColumn("clashes", F.expr("is_taken OR record_id >= claimed_at"))
+        .withColumn("clashes", F.expr("is_taken OR load_order >= claimed_at"))
         .drop("claimed_at", "is_taken")
     )

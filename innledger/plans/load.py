@@ -44,6 +44,18 @@ _STRAY_RECORDS = TableSpec(UNKNOWN_TABLE, OUTCOMES.fields)
 _IS_REFUSED = f"outcome NOT IN ('{INSERTED}', '{SKIPPED}')"
 
 
+@dataclass(frozen=True)
+class Origin:
+    """How a source's records are ordered, and by which column a later load recognizes one."""
+
+    load_order: str
+    known_by: str
+
+
+DELIVERIES = Origin(load_order="record_id", known_by="record_id")
+CSV_FILES = Origin(load_order="struct(file_name, position)", known_by="raw_text")
+
+
 @dataclass(frozen=True)
 class LoadResult:
     outcomes: DataFrame
@@ -53,42 +65,45 @@ class LoadResult:
 
 
 def load_csv_folder(
-    spark: SparkSession, csv_dir: str, target_dir: str, reset: bool = False, multi_line: bool = True
+    spark: SparkSession,
+    csv_dir: str,
+    target_dir: str,
+    *,
+    reset: bool = False,
+    whole_files: bool = False,
+    multi_line: bool = True,
 ) -> LoadResult:
     """Load each ``<table>.csv`` of a folder into the operational layer at ``target_dir``.
 
-    With ``reset`` the layer is first replaced by empty tables.
+    With ``reset`` the layer is first replaced by empty tables. With ``whole_files`` each file is
+    loaded completely or not at all.
     """
     layer = operational_layer(spark, target_dir)
     records = read_csv_folder(spark, csv_dir, layer.specs, multi_line)
     if reset:
         layer.reset()
-    # These record ids last for one read only, so a rerun knows a quarantined record by its text.
-    outcomes = load_records(layer, records, admission.file_order_decides, known_by="raw_text")
-    return LoadResult(outcomes, log_counts(layer))
+    policy = admission.whole_files_only if whole_files else admission.smallest_key_decides
+    return _concluded(layer, load_records(layer, records, policy, origin=CSV_FILES), whole_files)
 
 
 def load_deliveries(
-    layer: Layer, csv_records: DataFrame, defaults_at: datetime | None = None
+    layer: Layer,
+    csv_records: DataFrame,
+    *,
+    whole_files: bool = False,
+    defaults_at: datetime | None = None,
 ) -> LoadResult:
-    """Load delivered records one by one: bad ones are quarantined and the rest go in.
+    """Load delivered records: bad ones are quarantined and the rest go in.
 
-    A record with too few fields is malformed, unless ``defaults_at`` is given: then its omitted
-    last fields take their declared defaults, with that as the run's time.
+    With ``whole_files`` each file is loaded completely or not at all. A record with too few fields
+    is malformed, unless ``defaults_at`` is given: then its omitted last fields take their declared
+    defaults, with that as the run's time.
     """
-    outcomes = load_records(layer, _split(csv_records, defaults_at), admission.first_record_decides)
-    return LoadResult(outcomes, log_counts(layer))
-
-
-def load_whole_files(
-    layer: Layer, csv_records: DataFrame, defaults_at: datetime | None = None
-) -> LoadResult:
-    """Load each delivered file completely or not at all, and record the refused files."""
-    outcomes = load_records(layer, _split(csv_records, defaults_at), admission.whole_files_only)
-    refused = summarize_files(outcomes).where("NOT accepted").select(*REFUSED_FILES.columns)
-    register = layer.side_table(REFUSED_FILES)
-    register.append(missing_from(refused, register.read(), REFUSED_FILES.primary_key))
-    return LoadResult(outcomes, log_counts(layer))
+    records = data_records(csv_records).drop("line_no", "received_at")
+    if defaults_at:
+        records = with_defaults(records, defaults_at)
+    policy = admission.whole_files_only if whole_files else admission.first_record_decides
+    return _concluded(layer, load_records(layer, records, policy), whole_files)
 
 
 def summarize_files(outcomes: DataFrame) -> DataFrame:
@@ -110,12 +125,11 @@ def load_records(
     records: DataFrame,
     policy: Policy,
     specs: Sequence[TableSpec] | None = None,
-    known_by: str = "record_id",
+    origin: Origin = DELIVERIES,
 ) -> DataFrame:
     """Validate split records and load them, parents first. Returns every record's outcome.
 
-    A refused record is not quarantined again if one with the same file, outcome and ``known_by``
-    column already is.
+    A record that an earlier load refused for the same reason is not quarantined again.
     """
     specs = specs or layer.specs
     layer.create()
@@ -126,7 +140,8 @@ def load_records(
             if spec is _STRAY_RECORDS:
                 strays = staged[spec.name].withColumn("outcome", F.col("fault"))
                 return _write_judged(layer.side_table(spec), strays)
-            verdicts = policy(staged[spec.name], spec, layer, scratch)
+            ordered = staged[spec.name].withColumn("load_order", F.expr(origin.load_order))
+            verdicts = policy(ordered, spec, layer, scratch)
             judged = staged[spec.name].join(broadcast_if_small(verdicts), "record_id", "left")
             judged = judged.withColumn("outcome", F.coalesce("fault", "outcome", F.lit(SKIPPED)))
             return _write_judged(layer.tables[spec.name], judged)
@@ -135,7 +150,7 @@ def load_records(
         written = parents_first(layer.spark, delivered, load_table)
 
     outcomes = union_all([no_rows(layer.spark, QUARANTINE.ddl()), *written])
-    held, identity = layer.side_table(QUARANTINE), ["file_name", known_by, "outcome"]
+    held, identity = layer.side_table(QUARANTINE), ["file_name", origin.known_by, "outcome"]
     held.append(missing_from(outcomes.where(_IS_REFUSED), held.read(), identity))
     return outcomes.select(*OUTCOMES.columns)
 
@@ -150,9 +165,13 @@ def insert_ignore(table: Table, batch: DataFrame, order: str = "record_id") -> N
     table.append(first_missing(batch, table.read(), table.spec.primary_key, order))
 
 
-def _split(csv_records: DataFrame, defaults_at: datetime | None) -> DataFrame:
-    records = data_records(csv_records).drop("line_no", "received_at")
-    return records if defaults_at is None else with_defaults(records, defaults_at)
+def _concluded(layer: Layer, outcomes: DataFrame, whole_files: bool) -> LoadResult:
+    """Record the refused files, if files were judged whole, and log the row counts."""
+    if whole_files:
+        refused = summarize_files(outcomes).where("NOT accepted").select(*REFUSED_FILES.columns)
+        register = layer.side_table(REFUSED_FILES)
+        register.append(missing_from(refused, register.read(), REFUSED_FILES.primary_key))
+    return LoadResult(outcomes, log_counts(layer))
 
 
 def _write_judged(table: Table, judged: DataFrame) -> DataFrame:

@@ -68,7 +68,8 @@ def load_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files strictly, and say of each whether it was accepted."""
     extract = Extract(spark, data_dir)
-    result = load.load_whole_files(temporary_operational(extract), extract["csv_records"])
+    layer = temporary_operational(extract)
+    result = load.load_deliveries(layer, extract["csv_records"], whole_files=True)
     return load.summarize_files(result.outcomes).drop("first_offender", "reason")
 
 

@@ -12,9 +12,6 @@ from innledger.sources.csv_lines import read_record_texts
 from innledger.sources.files import Folder
 from innledger.sources.sizing import bytes_per_task, input_bytes, task_count
 
-FILE_ORDER = ("file_name", "position")
-"""The columns that put the records of :func:`read_csv_folder` in the order of their files."""
-
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
@@ -26,7 +23,7 @@ def write_csv(rows: DataFrame, folder: str, spec: TableSpec) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
-    """One row per record, with its ``fields`` as text, bound by position.
+    """One row per record: its ``file_name``, its ``position`` there and its ``fields`` as text.
 
     A record with the wrong number of fields has its ``raw_text`` instead. A stray quote inside a
     field is read as part of the text.
@@ -56,7 +53,8 @@ def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool =
             "inline(array(struct(*)))",
         )
     return rows.selectExpr(
-        *FILE_ORDER,
+        "file_name",
+        "position",
         f"'{spec.name}' AS target_table",
         "raw_text",
         f"if(raw_text IS NULL, array({', '.join(spec.columns)}), NULL) AS fields",

@@ -120,7 +120,7 @@ def test_a_taken_email_refuses_its_whole_file(spark, layer):
         ("guests/b", f"G4,Di,Voss,di@mail.example,{SIGN_UP}"),
     )
     for _ in range(2):
-        load.load_whole_files(layer, batch)
+        load.load_deliveries(layer, batch, whole_files=True)
         assert rows_of(layer["guests"], "guest_code", "first_name") == [("G1", "Ana"), ("G4", "Di")]
         refused = layer.side_table(load.REFUSED_FILES).read()
         assert rows_of(refused) == [("guests/a.csv", "guests", 2, "not_unique")]
@@ -165,6 +165,19 @@ def test_csv_files_load_in_order_and_the_smallest_key_keeps_a_name(spark, layer,
     assert layer["guests"].isEmpty()
 
 
+def test_a_csv_file_can_be_refused_whole_and_is_quarantined_once(spark, layer, tmp_path):
+    (tmp_path / "countries.csv").write_text("code,name\nC2,Osk\nC2,Ignored\n")
+    (tmp_path / "cities.csv").write_text("code,name,country\nT2,Brel,C2\nT3,Lost,C9\n")
+    for _ in range(2):
+        load.load_csv_folder(spark, str(tmp_path), layer.path, whole_files=True)
+    assert rows_of(layer["countries"], "country_name") == [("Osk",), ("Vesland",)]
+    assert layer["cities"].count() == 1
+    assert rows_of(load.quarantine(layer), "raw_text", "outcome") == [
+        ('"T2","Brel","C2"', "file_refused"),
+        ('"T3","Lost","C9"', "orphan"),
+    ]
+
+
 def test_the_latest_guest_change_wins_and_applying_it_again_changes_nothing(spark, layer):
     feed = frame(
         spark,

@@ -40,7 +40,7 @@ def largest_task_share(spark, rows) -> float:
 
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_lookup_spreads_a_hot_key_and_equals_a_plain_join(spark, skewed, as_if_large, how):
-    table = spark.range(400).selectExpr("id AS k", "-id AS v")
+    table = spark.range(400).selectExpr("int(id) AS k", "-id AS v")
     joined, plain = lookup(skewed, table, "k", "id", how), skewed.join(table, "k", how)
     assert rows_of(joined) == rows_of(plain)
     assert "Broadcast" not in plan_of(joined)
