@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange
-from innledger.functions.stays import each_night, has_nights, is_live, is_stayed, nights
+from innledger.functions.stays import has_nights, is_live, is_stayed, nights
 from innledger.operators.joins import lookup
 from innledger.operators.nights import clipped_to, free_runs, running_occupancy, split_by_month
 from innledger.operators.star import with_room
@@ -19,24 +19,26 @@ _DAYS_PER_ROW = 8
 def double_bookings(bookings: DataFrame) -> DataFrame:
     """Each pair of live bookings that hold the same room on at least one night.
 
-    Two stays overlap exactly if one begins on a night of the other. Joining arrivals to nights
-    therefore finds each overlap on its first night, and never pairs stays that do not overlap.
+    Two stays overlap exactly if one begins on a night of the other, so each arrival is joined only
+    to the stays that touch its room in its week. A week has room for at most seven stays that do
+    not overlap, so the work grows with the pairs that are found and not with a room's bookings.
     Where very many stays share a night, :func:`oversold_nights` gives the shorter answer.
     """
     stays = bookings.where(is_live() & has_nights())
-    stay = F.struct("check_in_date", "booking_code", "check_out_date", "guest_code")
-    first_night = F.unix_date("check_in_date")
-    arrivals = stays.select("room_id", first_night.alias("night"), stay.alias("late"))
-    in_house = stays.select("room_id", each_night().alias("night"), stay.alias("early"))
+    stay = "struct(check_in_date, booking_code, check_out_date, guest_code)"
+    first, last = "floor(unix_date(check_in_date) / 7)", "floor(unix_date(check_out_date - 1) / 7)"
+    arrivals = stays.selectExpr("room_id", f"{stay} AS late", f"{first} AS week")
+    weeks = f"explode(sequence({first}, {last})) AS week"
     return (
-        arrivals.join(in_house, ["room_id", "night"])
-        .where("early < late")
+        arrivals.join(stays.selectExpr("room_id", f"{stay} AS early", weeks), ["room_id", "week"])
+        .where("early < late AND late.check_in_date < early.check_out_date")
         .selectExpr(
             "room_id",
             "least(early.booking_code, late.booking_code) AS booking_a",
             "greatest(early.booking_code, late.booking_code) AS booking_b",
             "late.check_in_date AS overlap_start",
-            "unix_date(least(early.check_out_date, late.check_out_date)) - night AS overlap_nights",
+            """datediff(least(early.check_out_date, late.check_out_date), late.check_in_date)
+                AS overlap_nights""",
             "early.guest_code = late.guest_code AS same_guest",
         )
     )

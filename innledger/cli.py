@@ -6,6 +6,8 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from importlib import import_module
+from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ from innledger.sources.tables import Layer
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
+_QUERY_PACKAGES = ("plans", "quality", "reports", "analytics", "models")
 _REPORT_OPTIONS = {"top_guests": ("k",), "available_rooms": ("arrival", "departure")}
 
 
@@ -79,7 +82,7 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
         layers.operational_layer(spark, args.operational),
         layers.warehouse_layer(spark, args.warehouse),
         args.reports_dir,
-        args.run_date,
+        args.run_date or date.today(),
         _calendar(args),
     )
     _show(result.load.row_counts)
@@ -97,6 +100,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     _deliver(REPORTS[args.name](source, warehouse, **options), args)
 
 
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a check, analysis, model or trial load on an extract."""
+    _deliver(args.function(spark, args.extract), args)
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a Spark SQL query on the tables of both layers."""
     source = layers.open_source(spark, args.operational)
@@ -123,7 +131,7 @@ def _reset(spark: SparkSession, args: Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge each table's batches into one, and list the folders that are no longer used."""
+    """Merge each table's small batches, and list the folders that are no longer used."""
     for table in Layer(spark, args.path, layers.LAYERS[args.layer]).tables.values():
         table.compact()
         sys.stdout.writelines(f"{folder}\n" for folder in table.unused_batches())
@@ -155,52 +163,75 @@ def _show(result: DataFrame) -> None:
     result.show(100, truncate=False)
 
 
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_FLAG = {"action": "store_true"}
+_ARGUMENTS = {
+    "csv_dir": {"help": "folder of <table>.csv files"},
+    "records": {"help": "Parquet table of raw CSV records"},
+    "updates": {"help": "Parquet table of guest changes"},
+    "reports_dir": {"help": "new folder for the reports"},
+    "extract": {"help": "folder with one <table>.parquet per table and feed"},
+    "name": {"choices": list(REPORTS)},
+    "query": {"help": "SQL text"},
+    "layer": {"choices": list(layers.LAYERS)},
+    "path": {"help": "folder of the layer"},
+    "--operational": {"required": True, "help": "folder of the operational tables"},
+    "--warehouse": {"required": True, "help": "folder of the warehouse"},
+    "[--warehouse]": {"help": "folder of the warehouse, for the reports that read it"},
+    "--output": {"help": "write all rows to this new Parquet folder instead of showing 100"},
+    "--reset": {**_FLAG, "help": "empty the tables first"},
+    "--single-line": {**_FLAG, "help": "no field spans lines; speeds up huge files"},
+    "--whole-files": {**_FLAG, "help": "refuse a whole file for one bad record"},
+    "--defaults": {**_FLAG, "help": "fill the omitted last fields of short records"},
+    "--strict": {**_FLAG, "help": "refuse a fact's batch for one day outside the calendar"},
+    "--run-date": {**_DAY, "help": "start of new guest versions; today by default"},
+    "--years": {"type": int, "nargs": 2, "help": "first and last year of the calendar"},
+    "--k": {"type": int, "help": "top_guests: how many"},
+    "--arrival": {**_DAY, "help": "available_rooms: first night"},
+    "--departure": {**_DAY, "help": "available_rooms: day of leaving"},
+}
+
+_BOTH = "--operational --warehouse"
+_COMMANDS: dict[str, tuple[Command, str]] = {
+    "load-csv": (_load_csv, "csv_dir --operational --reset --whole-files --single-line"),
+    "load-deliveries": (_load_deliveries, "records --operational --whole-files --defaults"),
+    "update-guests": (_update_guests, "updates --operational"),
+    "refresh": (_refresh, f"{_BOTH} --run-date --years --strict"),
+    "run-all": (_run_all, f"records reports_dir {_BOTH} --run-date --years"),
+    "report": (_report, "name --operational [--warehouse] --output --k --arrival --departure"),
+    "query": (_query, ""),
+    "sql": (_sql, f"query {_BOTH} --output"),
+    "quarantine": (_quarantine, "--operational --output"),
+    "validate": (_validate, "layer path --output"),
+    "reset": (_reset, "layer path"),
+    "compact": (_compact, "layer path"),
+}
+
+
 def _parser() -> ArgumentParser:
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    flag = {"action": "store_true"}
-    arguments = {
-        "csv_dir": {"help": "folder of <table>.csv files"},
-        "records": {"help": "Parquet table of raw CSV records"},
-        "updates": {"help": "Parquet table of guest changes"},
-        "reports_dir": {"help": "new folder for the reports"},
-        "name": {"choices": list(REPORTS)},
-        "query": {"help": "SQL text"},
-        "layer": {"choices": list(layers.LAYERS)},
-        "path": {"help": "folder of the layer"},
-        "--operational": {"required": True, "help": "folder of the operational tables"},
-        "--warehouse": {"required": True, "help": "folder of the warehouse"},
-        "[--warehouse]": {"help": "folder of the warehouse, for the reports that read it"},
-        "--output": {"help": "write all rows to this new Parquet folder instead of showing 100"},
-        "--reset": {**flag, "help": "empty the tables first"},
-        "--single-line": {**flag, "help": "no field spans lines; speeds up huge files"},
-        "--whole-files": {**flag, "help": "refuse a whole file for one bad record"},
-        "--defaults": {**flag, "help": "fill the omitted last fields of short records"},
-        "--strict": {**flag, "help": "refuse a fact's batch for one day outside the calendar"},
-        "--run-date": {**day, "default": date.today(), "help": "start of new guest versions"},
-        "--years": {"type": int, "nargs": 2, "help": "first and last year of the calendar"},
-        "--k": {"type": int, "help": "top_guests: how many"},
-        "--arrival": {**day, "help": "available_rooms: first night"},
-        "--departure": {**day, "help": "available_rooms: day of leaving"},
-    }
-    both = "--operational --warehouse"
-    commands: dict[str, tuple[Command, str]] = {
-        "load-csv": (_load_csv, "csv_dir --operational --reset --whole-files --single-line"),
-        "load-deliveries": (_load_deliveries, "records --operational --whole-files --defaults"),
-        "update-guests": (_update_guests, "updates --operational"),
-        "refresh": (_refresh, f"{both} --run-date --years --strict"),
-        "run-all": (_run_all, f"records reports_dir {both} --run-date --years"),
-        "report": (_report, "name --operational [--warehouse] --output --k --arrival --departure"),
-        "sql": (_sql, f"query {both} --output"),
-        "quarantine": (_quarantine, "--operational --output"),
-        "validate": (_validate, "layer path --output"),
-        "reset": (_reset, "layer path"),
-        "compact": (_compact, "layer path"),
-    }
+    def add(choices, name: str, summary: str, takes: str) -> ArgumentParser:
+        choice = choices.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+        for argument in takes.split():
+            choice.add_argument(argument.strip("[]"), **_ARGUMENTS[argument])
+        return choice
+
     parser = ArgumentParser(prog="innledger", description="A hotel booking warehouse on Spark.")
     choices = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, takes) in commands.items():
-        choice = choices.add_parser(name, help=command.__doc__, description=command.__doc__)
-        choice.set_defaults(command=command)
-        for argument in takes.split():
-            choice.add_argument(argument.strip("[]"), **arguments[argument])
+    for name, (command, takes) in _COMMANDS.items():
+        add(choices, name, command.__doc__, takes).set_defaults(command=command)
+    queries = choices.choices["query"].add_subparsers(required=True, metavar="name")
+    for name, function in _extract_queries().items():
+        summary = function.__doc__.splitlines()[0]
+        add(queries, name, summary, "extract --output").set_defaults(function=function)
     return parser
+
+
+def _extract_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every package's ``queries`` module."""
+    modules = (import_module(f"innledger.{package}.queries") for package in _QUERY_PACKAGES)
+    return {
+        name: function
+        for module in modules
+        for name, function in getmembers(module, isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

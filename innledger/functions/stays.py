@@ -55,9 +55,3 @@ def overlaps(arrival: date, departure: date) -> Column:
     """The stay overlaps the given one. Leaving on the day the other begins is no overlap."""
     starts_in_time = F.col("check_in_date") < date_literal(departure)
     return starts_in_time & (F.col("check_out_date") > date_literal(arrival))
-
-
-def each_night() -> Column:
-    """Generator: the day number of each night of a stay that :func:`has_nights`."""
-    first, end = F.unix_date("check_in_date"), F.unix_date("check_out_date")
-    return F.explode(F.sequence(first, end - 1))

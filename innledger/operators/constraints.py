@@ -1,6 +1,6 @@
 """Checking stored tables against their declarations, and counting their rows."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
 from innledger.operators.merge import union_all
-from innledger.schema.spec import TableSpec, with_ancestors
+from innledger.schema.spec import TableSpec
 from innledger.sources.tables import Tables
 
 
@@ -38,18 +38,17 @@ def row_counts(tables: Tables) -> DataFrame:
     )
 
 
-def violations(tables: Tables, specs: Iterable[TableSpec]) -> DataFrame:
-    """Every declared rule that the tables, or the tables they refer to, break.
+def violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
+    """Every declared rule that the given tables break; ``tables`` must hold their parents too.
 
     The columns are ``table_name``, ``rule``, ``value`` and the number of ``rows`` concerned.
     ``value`` is the repeated or dangling key, or else the primary key of the faulty row.
     """
-    specs = with_ancestors(specs)
     by_row = (_row_violations(tables[spec.name], spec) for spec in specs)
     return union_all([*by_row, _key_violations(tables, specs)])
 
 
-def require_valid(tables: Tables, specs: Iterable[TableSpec]) -> None:
+def require_valid(tables: Tables, specs: Sequence[TableSpec]) -> None:
     """Raise :class:`ConstraintError`, naming each broken rule, unless all rules hold."""
     broken = violations(tables, specs).groupBy("table_name", "rule").sum("rows").collect()
     if broken:
@@ -85,7 +84,8 @@ def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     repeats and orphans alike, and collapses a hot key before the shuffle.
     """
     rules = [rule for spec in specs for rule in _key_rules(spec)]
-    stacked = union_all(_mentions(tables[spec.name], spec, rules) for spec in specs)
+    involved = dict.fromkeys(table for spec in specs for table in (spec, *spec.parents))
+    stacked = union_all(_mentions(tables[spec.name], spec, rules) for spec in involved)
     declared = ", ".join(
         f"struct('{rule.table.name}' AS table_name, '{rule.name}' AS rule, "
         f"{rule.parent is not None} AS needs_parent)"

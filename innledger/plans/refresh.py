@@ -8,6 +8,7 @@ published whole and only after its parents, so a refresh that stopped can simply
 from __future__ import annotations
 
 import logging
+from collections import ChainMap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -32,6 +33,7 @@ from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import spread
 from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables
 
+# The years that the calendar dimension covers unless a run asks for more.
 DEFAULT_CALENDAR = DateRange.years(2023, 2027)
 
 _log = logging.getLogger(__name__)
@@ -76,15 +78,20 @@ class Refresh:
     strict: bool = False
     partial: bool = False
 
-    def run(self, validate: bool = True) -> RefreshResult:
-        """Load all ten tables, check their keys and required values, and log their row counts."""
-        refused = self.load(WAREHOUSE_TABLES)
-        if validate:
-            require_valid(self.warehouse, WAREHOUSE_TABLES)
+    def run(self) -> RefreshResult:
+        """Load and validate all ten tables, and log their row counts."""
+        self.warehouse.create()
+        refused = self.load(WAREHOUSE_TABLES, validate=True)
         return RefreshResult(log_counts(self.warehouse), refused)
 
-    def load(self, specs: Iterable[TableSpec], with_parents: bool = True) -> list[RefusedBatch]:
-        """Load only some tables and, by default, the dimensions that they refer to."""
+    def load(
+        self, specs: Iterable[TableSpec], *, with_parents: bool = True, validate: bool = False
+    ) -> list[RefusedBatch]:
+        """Load only some tables and, by default, the dimensions that they refer to.
+
+        With ``validate`` each written batch is read back, and is published only if its keys are
+        unique, its required values present and its foreign keys found.
+        """
         steps: dict[str, Callable[[Table], RefusedBatch | None]] = {
             "dim_date": self._load_calendar,
             "dim_location": self._load_locations,
@@ -101,6 +108,8 @@ class Refresh:
         def load_table(spec: TableSpec) -> RefusedBatch | None:
             table = self.warehouse.tables[spec.name]
             table.create()
+            if validate:
+                table = table.checked_by(lambda rows: self._validate(spec, rows))
             return steps[spec.name](table)
 
         wanted = with_ancestors(specs) if with_parents else list(specs)
@@ -116,6 +125,9 @@ class Refresh:
         ends = stored.read().selectExpr("min(full_date)", "max(full_date)").first()
         return self.calendar.spanning(DateRange(*ends))
 
+    def _validate(self, spec: TableSpec, rows: DataFrame) -> None:
+        require_valid(ChainMap({spec.name: rows}, self.warehouse), [spec])
+
     def _load_calendar(self, table: Table) -> None:
         days = dimensions.calendar_days(table.spark, self._all_days)
         table.append(missing_from(days, table.read(), "date_key"))

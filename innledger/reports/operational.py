@@ -11,6 +11,7 @@ from innledger.functions.stays import CANCELLED, COMPLETED, has_status, is_live,
 from innledger.functions.text import full_name
 from innledger.operators.star import with_hotel, with_room
 
+# The stay that the availability report looks at unless it is given another.
 DEFAULT_ARRIVAL = date(2024, 6, 1)
 DEFAULT_DEPARTURE = date(2024, 6, 7)
 

@@ -13,6 +13,7 @@ from innledger.functions.stays import COMPLETED, has_status, is_stayed
 from innledger.operators.star import booking_facts_where, dated_by
 from innledger.sources.tables import Tables
 
+# The length that the occupancy report assumes for every month.
 NOMINAL_MONTH_DAYS = 30
 
 

@@ -15,8 +15,9 @@ meant to have one writer at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from copy import copy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -54,6 +55,13 @@ class Table:
         self.spec = spec
         self._versions = Folder(spark, f"{path}/{VERSIONS}")
         self._last_seen = Version()
+        self._check: Callable[[DataFrame], None] | None = None
+
+    def checked_by(self, check: Callable[[DataFrame], None]) -> Table:
+        """The same table, except that written rows are published only if ``check`` returns."""
+        checked = copy(self)
+        checked._check = check
+        return checked
 
     def version(self) -> Version:
         """The latest published version; number 0 if the table has not been created."""
@@ -120,10 +128,14 @@ class Table:
         _, folders, _ = self._write(rows, None, ())
         self.publish(base, folders, base.rejects)
 
-    def compact(self) -> None:
-        """Rewrite many small batches as one. The rows and their lineage stay as they are."""
-        if len(self.version().rows) > 1:
-            self.replace(self.read(lineage=True))
+    def compact(self, below_bytes: int = 2**30) -> None:
+        """Rewrite the batches below a size as one. The rows and their lineage stay as they are."""
+        base = self.version()
+        sizes = (Folder(self.spark, path).size() for path in self._locate(base.rows))
+        small = [folder for folder, size in zip(base.rows, sizes) if size < below_bytes]
+        if len(small) > 1:
+            _, merged, _ = self._write(self._read(small, self.spec.ddl(lineage=True)), None, ())
+            self.publish(base, [f for f in base.rows if f not in small] + merged, base.rejects)
 
     def publish(self, base: Version, rows: list[str], rejects: list[str]) -> None:
         """Make written folders the successor of ``base``; fails if it already has one."""
@@ -155,6 +167,8 @@ class Table:
             [f"{name}/part={part}"] if written.has(f"part={part}") else []
             for part in (ROWS, REJECTS)
         )
+        if rows and self._check:
+            self._check(self._read(rows, self.spec.ddl()))
         return name, rows, rejects
 
     def _locate(self, folders: list[str]) -> list[str]:

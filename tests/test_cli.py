@@ -82,6 +82,14 @@ def test_an_operational_report_takes_options_and_needs_no_warehouse(spark, tmp_p
         main(["report", "quarterly_revenue", *source])
 
 
+def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "approx_heavy_guests" in capsys.readouterr().out
+    main(["query", "booking_balances", inn(spark, tmp_path, bookings=[booking()]).path])
+    assert "owed" in capsys.readouterr().out
+
+
 def test_a_failed_load_ends_the_whole_run(spark, tmp_path):
     extract = inn(spark, tmp_path, csv_records=records(("countries", "C2,Osk")))
     operational, warehouse = temporary_operational(extract), temporary_warehouse(spark)

@@ -170,7 +170,7 @@ def test_each_kind_of_violation_is_reported(spark):
         "countries": frame(spark, COUNTRIES, ("C1", "Osk"), ("C1", "Vesland"), ("LONG", "Osk")),
         "cities": frame(spark, CITIES, *cities),
     }
-    assert rows_of(violations(tables, [CITIES])) == [
+    assert rows_of(violations(tables, [COUNTRIES, CITIES])) == [
         ("cities", "foreign_key country_code", "ZZ", 1),
         ("cities", "not_null country_code", "T2", 1),
         ("countries", "length country_code", "LONG", 1),

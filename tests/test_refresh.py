@@ -198,6 +198,8 @@ def test_a_stopped_refresh_is_completed_by_running_it_again(refresh, warehouse):
     assert rows_of(guest_totals(warehouse)) == [("G1", 2, 1, 2, Decimal(400), 1, Decimal(200))]
 
 
-def test_a_run_fails_if_the_warehouse_breaks_its_keys(refresh):
+def test_a_batch_that_breaks_a_key_is_never_published(refresh, warehouse):
+    same_code = [booking(guest_code="G1"), booking(guest_code="G2")]
     with pytest.raises(ConstraintError, match="fact_bookings unique booking_code"):
-        refresh(JANUARY, bookings=[booking(), booking()]).run()
+        refresh(JANUARY, bookings=same_code, guests=[guest("G1"), guest("G2")]).run()
+    assert warehouse["fact_bookings"].isEmpty()

@@ -87,6 +87,15 @@ def test_compaction_keeps_the_rows_and_lists_the_old_batches(spark, table):
     assert (len(table.version().rows), len(table.unused_batches())) == (1, 2)
 
 
+def test_compaction_leaves_large_batches_alone(spark, table):
+    table.append(spark.range(2, 3))
+    table.append(spark.range(3, 100_000))
+    large = table.version().rows[-1]
+    table.compact(below_bytes=10_000)
+    assert ids(table.read()) == list(range(100_000))
+    assert (len(table.version().rows), table.version().rows[0]) == (2, large)
+
+
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
     copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "copy")), NUMBERS).read()
     assert ids(copy) == [0, 1]
