@@ -1,5 +1,7 @@
 """The row counts that every load and refresh leaves in its layer's log."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ ROW_COUNT_LOG = TableSpec(
     key_width=2,
 )
 
+_log = logging.getLogger(__name__)
+
 
 def audit_counts(layer: Layer) -> DataFrame:
     """The rows in each written table; for the warehouse, also the current guest versions."""
@@ -28,7 +32,10 @@ def audit_counts(layer: Layer) -> DataFrame:
 def log_counts(layer: Layer) -> DataFrame:
     """Append the layer's audit counts to its log, and return them."""
     counts = audit_counts(layer).withColumn("counted_at", F.current_timestamp()).coalesce(1)
-    return layer.side_table(ROW_COUNT_LOG).append(counts).drop("counted_at")
+    logged = layer.side_table(ROW_COUNT_LOG).append(counts).drop("counted_at")
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("rows in %s: %s", layer.path, dict(logged.collect()))
+    return logged
 
 
 def origin_counts(operational: Layer) -> DataFrame:

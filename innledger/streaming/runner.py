@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from innledger.schema.spec import TableSpec
+from innledger.session import session_settings
 
 
 def read_landing(
@@ -16,10 +17,15 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def catch_up(job: DataStreamWriter, checkpoint_dir: str) -> None:
+def catch_up(job: DataStreamWriter, checkpoint_dir: str, partitions: int | None = None) -> None:
     """Process all that has arrived since the checkpoint, which must be shared storage, and stop.
 
+    A job's first run fixes the number of its state ``partitions`` for good, and every batch
+    commits each of them, so size it for the state and not for the session's largest shuffle.
+
     To keep a job running instead, give it a checkpoint and a trigger and ``start()`` it.
     """
-    query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    with session_settings(job._spark, settings):
+        query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()

@@ -6,9 +6,8 @@ from pyspark.sql import SparkSession
 
 from innledger.crosscheck import statements
 from innledger.operators import joins
-from innledger.session import build_session
+from innledger.session import build_session, session_settings
 from tests.odd_extract import write_odd_extract
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

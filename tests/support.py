@@ -93,18 +93,6 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str, key: str | No
     assert _sorted_rows(actual) == close_enough
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stop_before_publishing(table: Table) -> Iterator[None]:
     """The enclosed job must fail, after writing the table's files but before publishing them."""

@@ -81,6 +81,12 @@ def test_every_record_is_accounted_for_and_a_rerun_adds_nothing(spark, layer):
     assert layer.side_table(ROW_COUNT_LOG).read().count() == 20
 
 
+def test_a_load_without_records_still_reports_its_counts(spark, layer, caplog):
+    with caplog.at_level("INFO", logger="innledger"):
+        assert load.load_deliveries(layer, delivered(spark)).outcomes.isEmpty()
+    assert "'guests': 1, 'bookings': 0" in caplog.text
+
+
 def test_an_orphan_loads_once_its_parent_has_come(spark, layer):
     child = ("bookings", f"B1,G2,1,{STAY}")
     load.load_deliveries(layer, delivered(spark, child))

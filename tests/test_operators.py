@@ -19,10 +19,11 @@ from innledger.operators.nights import free_runs
 from innledger.operators.ordered import as_of_join, with_previous
 from innledger.schema.operational import BOOKINGS, CITIES, COUNTRIES
 from innledger.schema.spec import Field, TableSpec
+from innledger.session import session_settings
 from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Table
 from tests.inn import booking
-from tests.support import frame, plan_of, rows_of, session_settings, values
+from tests.support import frame, plan_of, rows_of, values
 
 
 @pytest.fixture

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from innledger.schema.operational import COUNTRIES
 from innledger.schema.spec import Field, TableSpec
+from innledger.session import session_settings
 from innledger.sources.csv_files import read_csv, read_csv_folder, write_csv
 from innledger.sources.layers import (
     Extract,
@@ -22,7 +23,7 @@ from innledger.sources.layers import (
 from innledger.sources.scratch import Scratch, checkpoint_root
 from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table
 from tests.inn import inn
-from tests.support import frame, plan_of, rows_of, session_settings
+from tests.support import frame, plan_of, rows_of
 
 NUMBERS = TableSpec("numbers", (Field("id", "bigint"),))
 
