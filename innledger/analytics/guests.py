@@ -138,7 +138,9 @@ def guest_identity_clusters(guests: DataFrame) -> DataFrame:
 
 def _identifying_traits(guests: DataFrame) -> DataFrame:
     """``guest_code`` and ``trait``: a normalized email, or a birth date with real phone digits."""
-    email = F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase)
+    lowered = F.translate("email", ascii_uppercase, ascii_lowercase)
+    # Translating is slow, and few emails need it.
+    email = F.trim(F.when(F.col("email").rlike("[A-Z]"), lowered).otherwise(F.col("email")))
     digits = F.regexp_replace("phone", "[^0-9]", "")
     by_email = "if(email != '', 'email ' || email, NULL)"
     real_phone = f"digits != '' AND NOT endswith(digits, '{DUMMY_PHONE_ENDING}')"

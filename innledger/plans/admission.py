@@ -53,7 +53,7 @@ def first_loadable_decides(
     a table without an alternate key it does not matter where a stream is cut into batches.
     """
     valid = _valid_keys(records, spec)
-    linked = _with_orphan_flag(valid, spec, stored, profile=valid)
+    linked = scratch.save(_with_orphan_flag(valid, spec, stored, profile=valid))
     new = first_missing(linked.where("NOT is_orphan"), stored[spec.name], spec.key, "load_order")
     orphans = linked.where("is_orphan").select("record_id", F.lit(ORPHAN).alias("outcome"))
     return _outcomes(new, spec, stored, "load_order").unionByName(orphans)

@@ -79,15 +79,11 @@ def missing_values(csv_records: DataFrame) -> DataFrame:
 def broken_checks(csv_records: DataFrame) -> DataFrame:
     """Each range, date order or list of allowed values that a record's converted values break."""
     specs = [spec for spec in OPERATIONAL_TABLES if spec.checks]
-    return (
-        _inspected(csv_records, specs)
-        .where("broken_checks != ''")
-        .selectExpr(
-            "record_id",
-            "target_table",
-            "explode(split(broken_checks, ',')) AS rule_name",
-            "get(fields, 0) AS row_key",
-        )
+    return _inspected(csv_records, specs).selectExpr(
+        "record_id",
+        "target_table",
+        "explode(split(nullif(broken_checks, ''), ',')) AS rule_name",
+        "get(fields, 0) AS row_key",
     )
 
 

@@ -13,8 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing rather than sorting where every partition of one side is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # The JVM does not compile longer methods, such as the checks of ten tables fused into one.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sketches are kept per city and month, which is more groups than Spark hashes by default.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # A load generates a few hundred classes, and the next run or micro-batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state grows with the data, as no row is dropped for lateness: keep it off the heap.
