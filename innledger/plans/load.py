@@ -86,6 +86,26 @@ def load_csv_folder(
     return _concluded(layer, load_records(layer, records, policy, origin=CSV_FILES), whole_files)
 
 
+def first_load(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
+    """Fill an emptied layer from CSV files, then load them again to prove that none is left over.
+
+    Returns each table's ``row_count``, its ``rejected_count`` and the rows that the rerun added.
+    """
+    first = load_csv_folder(spark, csv_dir, target_dir, reset=True).row_counts
+    again = load_csv_folder(spark, csv_dir, target_dir).row_counts
+    refused = quarantine(operational_layer(spark, target_dir)).groupBy("target_table").count()
+    return (
+        again.join(first.toDF("table_name", "first_count"), "table_name")
+        .join(refused.toDF("table_name", "refused"), "table_name", "left")
+        .selectExpr(
+            "table_name",
+            "row_count",
+            "coalesce(refused, 0) AS rejected_count",
+            "row_count - first_count AS rerun_added",
+        )
+    )
+
+
 def load_deliveries(
     layer: Layer,
     csv_records: DataFrame,

@@ -171,6 +171,14 @@ def test_csv_files_load_in_order_and_the_smallest_key_keeps_a_name(spark, layer,
     assert layer["guests"].isEmpty()
 
 
+def test_a_first_load_reports_every_table_and_rejections_cascade(spark, layer, tmp_path):
+    (tmp_path / "countries.csv").write_text("code,name\nC2,Osk\nC3,Osk\n")
+    (tmp_path / "cities.csv").write_text("code,name,country\nT2,Brel,C3\n")
+    report = rows_of(load.first_load(spark, str(tmp_path), layer.path))
+    assert len(report) == 10
+    assert [row for row in report if any(row[1:])] == [("cities", 0, 1, 0), ("countries", 1, 1, 0)]
+
+
 def test_a_csv_file_can_be_refused_whole_and_is_quarantined_once(spark, layer, tmp_path):
     (tmp_path / "countries.csv").write_text("code,name\nC2,Osk\nC2,Ignored\n")
     (tmp_path / "cities.csv").write_text("code,name,country\nT2,Brel,C2\nT3,Lost,C9\n")
