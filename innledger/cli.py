@@ -22,6 +22,7 @@ from innledger.schema.spec import TableSpec
 from innledger.session import build_session
 from innledger.sources import layers
 from innledger.sources.tables import Layer
+from innledger.streaming import jobs
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -89,6 +90,13 @@ def _run_all(spark: SparkSession, args: Namespace) -> None:
     _show(result.refresh.row_counts)
 
 
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Bring one table up to date with the files that have arrived since the job's last run."""
+    operational = layers.operational_layer(spark, args.operational)
+    warehouse = layers.warehouse_layer(spark, args.warehouse)
+    jobs.run_job(args.job, args.landing, operational, warehouse, args.files_per_batch)
+
+
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Run one of the ten reports."""
     given = {name: vars(args)[name] for name in _REPORT_OPTIONS.get(args.name, ())}
@@ -106,9 +114,11 @@ def _query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a Spark SQL query on the tables of both layers."""
-    source = layers.open_source(spark, args.operational)
-    layers.register_views(spark, source, layers.warehouse_layer(spark, args.warehouse))
+    """Run a Spark SQL query on the tables of both layers and of the streams."""
+    warehouse = layers.warehouse_layer(spark, args.warehouse)
+    layers.register_views(spark, layers.open_source(spark, args.operational), warehouse)
+    for name, table in jobs.result_tables(warehouse).items():
+        table.read().createOrReplaceTempView(name)
     _deliver(spark.sql(args.query), args)
 
 
@@ -171,6 +181,8 @@ _ARGUMENTS = {
     "updates": {"help": "Parquet table of guest changes"},
     "reports_dir": {"help": "new folder for the reports"},
     "extract": {"help": "folder with one <table>.parquet per table and feed"},
+    "landing": {"help": "folder with one subfolder of arriving Parquet files per table"},
+    "job": {"choices": jobs.JOBS},
     "name": {"choices": list(REPORTS)},
     "query": {"help": "SQL text"},
     "layer": {"choices": list(layers.LAYERS)},
@@ -186,6 +198,7 @@ _ARGUMENTS = {
     "--strict": {**_FLAG, "help": "refuse a fact's batch for one day outside the calendar"},
     "--run-date": {**_DAY, "help": "start of new guest versions; today by default"},
     "--years": {"type": int, "nargs": 2, "help": "first and last year of the calendar"},
+    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this size"},
     "--k": {"type": int, "help": "top_guests: how many"},
     "--arrival": {**_DAY, "help": "available_rooms: first night"},
     "--departure": {**_DAY, "help": "available_rooms: day of leaving"},
@@ -198,6 +211,7 @@ _COMMANDS: dict[str, tuple[Command, str]] = {
     "update-guests": (_update_guests, "updates --operational"),
     "refresh": (_refresh, f"{_BOTH} --run-date --years --strict"),
     "run-all": (_run_all, f"records reports_dir {_BOTH} --run-date --years"),
+    "stream": (_stream, f"job landing {_BOTH} --files-per-batch"),
     "report": (_report, "name --operational [--warehouse] --output --k --arrival --departure"),
     "query": (_query, ""),
     "sql": (_sql, f"query {_BOTH} --output"),

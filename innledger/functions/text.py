@@ -13,7 +13,11 @@ def full_name() -> Column:
 
 def readable_label(code: Column | str) -> Column:
     """Turn a code such as ``credit_card`` into ``Credit Card``."""
-    return F.initcap(F.translate(code, "_", " "))
+
+    def capitalized(word: Column) -> Column:
+        return F.concat(F.upper(F.left(word, F.lit(1))), F.lower(F.substr(word, F.lit(2))))
+
+    return F.array_join(F.transform(F.split(code, "[_ ]"), capitalized), " ")
 
 
 def names_where(conditions: Mapping[str, str]) -> Column:

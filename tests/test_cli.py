@@ -8,8 +8,10 @@ import pytest
 from innledger.cli import main
 from innledger.plans.end_to_end import run_all
 from innledger.plans.replay import OPENING_DAY, temporary_operational, temporary_warehouse
-from tests.inn import booking, guest, inn, records
-from tests.support import stop_before_publishing
+from innledger.schema.operational import BOOKINGS, CSV_RECORDS, GUEST_UPDATES, PAYMENTS
+from innledger.streaming.jobs import JOBS
+from tests.inn import booking, guest, inn, payment, records
+from tests.support import arrow_table, stop_before_publishing
 
 FILES = {
     "countries": "C1,Vesland",
@@ -90,6 +92,34 @@ def test_queries_are_listed_and_run_by_name(spark, tmp_path, capsys):
     assert "owed" in capsys.readouterr().out
 
 
+def test_streams_follow_a_whole_run(spark, tmp_path):
+    new = "B2,G1,1,2024-05-01,2024-05-03,1,10,CONFIRMED,2024-04-01 09:00:00,"
+    arrivals = {
+        CSV_RECORDS: records(("bookings", new)),
+        BOOKINGS: [booking("B2")],
+        PAYMENTS: [payment("P1", "B2", amount="50.00")],
+        GUEST_UPDATES: [(1, *guest(points=600), "2024-01-01 00:00:00", "2024-01-01 00:00:00")],
+    }
+    for spec, rows in arrivals.items():
+        pq.write_to_dataset(arrow_table(spec, rows), tmp_path / "landing" / spec.name)
+    extract = inn(spark, tmp_path / "extract")
+    operational = temporary_operational(extract).path
+    both = ["--operational", operational, "--warehouse", str(tmp_path / "warehouse")]
+
+    assert main(["run-all", extract.location("csv_records"), str(tmp_path / "reports"), *both]) == 0
+    assert len(list((tmp_path / "reports").iterdir())) == 10
+    for job in JOBS:
+        assert main(["stream", job, str(tmp_path / "landing"), *both]) == 0
+    query = """
+        SELECT concat_ws(' ', net_amount, shortfall, gross_revenue, t.loyalty_tier) AS found
+        FROM fact_payments JOIN unpaid_bookings USING (booking_code)
+        JOIN dim_hotel USING (hotel_key) JOIN daily_hotel_revenue USING (hotel_code)
+        JOIN dim_guest USING (guest_key) JOIN guest_tiers t USING (guest_code)
+    """
+    main(["sql", query, *both, "--output", str(tmp_path / "found")])
+    assert column_of(tmp_path / "found", "found") == ["50.00 150.00 200.00 Silver"]
+
+
 def test_a_failed_load_ends_the_whole_run(spark, tmp_path):
     extract = inn(spark, tmp_path, csv_records=records(("countries", "C2,Osk")))
     operational, warehouse = temporary_operational(extract), temporary_warehouse(spark)
