@@ -25,7 +25,7 @@ from innledger.operators.records import (
     with_defaults,
 )
 from innledger.schema.operational import OPERATIONAL_TABLES
-from innledger.schema.spec import Field, TableSpec
+from innledger.schema.spec import Field, TableSpec, text
 from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Tables, no_rows
 
@@ -64,14 +64,15 @@ def defaulted_values(csv_records: DataFrame, run_time: datetime) -> DataFrame:
 
 def type_problems(csv_records: DataFrame) -> DataFrame:
     """Each value that is unreadable, out of its type's range or over its length limit."""
-    return _fields_with(csv_records, *CONVERSION_PROBLEMS).select(
+    return _fields_with(csv_records, OPERATIONAL_TABLES, *CONVERSION_PROBLEMS).select(
         "record_id", "target_table", "column_name", "raw_value", "problem"
     )
 
 
 def missing_values(csv_records: DataFrame) -> DataFrame:
     """Each null in a required column. A declared default does not excuse it."""
-    return _fields_with(csv_records, MISSING).select(
+    specs = [_converting_only(spec) for spec in OPERATIONAL_TABLES]
+    return _fields_with(csv_records, specs, MISSING).select(
         "record_id", "target_table", "column_name", "row_key"
     )
 
@@ -89,9 +90,10 @@ def broken_checks(csv_records: DataFrame) -> DataFrame:
 
 def repeated_keys(csv_records: DataFrame, stored: Tables) -> DataFrame:
     """Each key that several well-formed records hold, or one record and the stored table."""
-    key_value = per_table(OPERATIONAL_TABLES, lambda spec: _record_text(spec, spec.key))
+    specs = [_converting_only(spec, spec.key) for spec in OPERATIONAL_TABLES]
+    key_value = per_table(specs, lambda spec: _record_text(spec, spec.key))
     delivered = (
-        _inspected(csv_records, OPERATIONAL_TABLES)
+        _inspected(csv_records, specs)
         .withColumn("key_value", key_value)
         .where("key_value IS NOT NULL")
         .groupBy("target_table", "key_value")
@@ -203,7 +205,10 @@ def missing_parents(csv_records: DataFrame, stored: Tables) -> DataFrame:
 def ignored_changes(csv_records: DataFrame, stored: Tables) -> DataFrame:
     """Each valid record that differs from the stored row of its key, which a load would keep."""
     spark = csv_records.sparkSession
-    staged = stage_records(data_records(csv_records), Scratch(spark, "staging"))
+    records = data_records(csv_records).selectExpr(
+        "record_id", "target_table", "fields", "'' AS raw_text"
+    )
+    staged = stage_records(records, Scratch(spark, "staging"))
 
     def changes(spec: TableSpec) -> DataFrame:
         valid = staged[spec.name].where("fault IS NULL")
@@ -220,6 +225,12 @@ def ignored_changes(csv_records: DataFrame, stored: Tables) -> DataFrame:
     return union_all([no_rows(spark, schema), *found]).where("changed_columns != ''")
 
 
+def _converting_only(spec: TableSpec, *columns: str) -> TableSpec:
+    """The table with all other columns as free text, for a check that need not convert them."""
+    fields = (f if f.name in columns else text(f.name, required=f.required) for f in spec.fields)
+    return TableSpec(spec.name, tuple(fields))
+
+
 def _inspected(csv_records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return inspect_records(records_for(csv_records, specs), specs)
 
@@ -228,10 +239,10 @@ def _valid(csv_records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     return _inspected(csv_records, specs).where("fault IS NULL")
 
 
-def _fields_with(csv_records: DataFrame, *problems: str) -> DataFrame:
+def _fields_with(csv_records: DataFrame, specs: Sequence[TableSpec], *problems: str) -> DataFrame:
     """One row per field of a well-formed record that has one of the problems."""
     return (
-        _inspected(csv_records, OPERATIONAL_TABLES)
+        _inspected(csv_records, specs)
         .where(F.arrays_overlap("problems", F.lit(list(problems))))
         .selectExpr("*", "posexplode(problems) AS (place, problem)")
         .where(F.col("problem").isin(*problems))
