@@ -10,6 +10,7 @@ from innledger.functions.money import TOTAL, or_zero, percent, total
 from innledger.functions.stays import CANCELLED, COMPLETED, NO_SHOW, has_status, is_live, lead_days
 from innledger.operators.joins import lookup
 from innledger.operators.star import booking_facts_where, dated_by, with_hotel, with_room
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
 
 PACE_DAYS = (90, 60, 30, 7, 0)
@@ -24,7 +25,7 @@ def top_hotels_per_month(
         with_room(bookings.where(is_live()), rooms, "hotel_code")
         .groupBy("hotel_code", month_start("booked_at").alias("booking_month"))
         .agg(total("total_price").alias("gross_revenue"))
-        .join(hotels.join(cities, "city_code"), "hotel_code")
+        .join(hotels.join(code_list(cities), "city_code"), "hotel_code")
     )
     # The market's total is an aggregate of its own. As part of the window it would keep Spark
     # from cutting each task's rows down to k before the shuffle.
@@ -91,7 +92,7 @@ def booking_pace(
 def revenue_rollup(warehouse: Tables) -> DataFrame:
     """Completed stays and their distinct guests per year and hotel, city, country and in all."""
     facts = booking_facts_where(warehouse, has_status(COMPLETED))
-    places = warehouse["dim_hotel"].join(warehouse["dim_location"], "location_key")
+    places = warehouse["dim_hotel"].join(code_list(warehouse["dim_location"]), "location_key")
     levels = ["country_code", "city_code", "hotel_code"]
     stays = dated_by(facts, warehouse, "check_in_date_key")
     for key, members in (

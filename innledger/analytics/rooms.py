@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange
 from innledger.functions.stays import has_nights, is_live, is_stayed, nights
-from innledger.operators.joins import lookup
+from innledger.operators.joins import balanced_join, lookup
 from innledger.operators.nights import clipped_to, free_runs, running_occupancy, split_by_month
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
-from innledger.sources.sizing import spread
+from innledger.sources.sizing import code_list, spread
 
 PLANNING_YEAR = DateRange.years(2024, 2024)
 
@@ -22,15 +22,17 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     Two stays overlap exactly if one begins on a night of the other, so each arrival is joined only
     to the stays that touch its room in its week. A week has room for at most seven stays that do
     not overlap, so the work grows with the pairs that are found and not with a room's bookings.
-    Where very many stays share a night, :func:`oversold_nights` gives the shorter answer.
+    A week into which very many stays crowd is shared among tasks; :func:`oversold_nights` gives
+    the shorter answer there.
     """
     stays = bookings.where(is_live() & has_nights())
     stay = "struct(check_in_date, booking_code, check_out_date, guest_code)"
     first, last = "floor(unix_date(check_in_date) / 7)", "floor(unix_date(check_out_date - 1) / 7)"
     arrivals = stays.selectExpr("room_id", f"{stay} AS late", f"{first} AS week")
     weeks = f"explode(sequence({first}, {last})) AS week"
+    present = stays.selectExpr("room_id", f"{stay} AS early", weeks)
     return (
-        arrivals.join(stays.selectExpr("room_id", f"{stay} AS early", weeks), ["room_id", "week"])
+        balanced_join(arrivals, present, ["room_id", "week"], "late.booking_code")
         .where("early < late AND late.check_in_date < early.check_out_date")
         .selectExpr(
             "room_id",
@@ -71,7 +73,8 @@ def over_capacity_bookings(
     bookings: DataFrame, rooms: DataFrame, room_types: DataFrame
 ) -> DataFrame:
     """Live bookings with more guests than their room holds, and the hotel's rooms that would do."""
-    sized = rooms.join(room_types.select("room_type_code", "max_guests"), "room_type_code")
+    capacities = code_list(room_types.select("room_type_code", "max_guests"))
+    sized = rooms.join(capacities, "room_type_code")
     live = bookings.where(is_live())
     crowded = with_room(live, sized, "hotel_code", "room_type_code", "max_guests").where(
         "guests_count > max_guests"

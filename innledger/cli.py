@@ -15,7 +15,7 @@ from innledger.functions.dates import DateRange
 from innledger.operators.constraints import violations
 from innledger.plans import corrections, load
 from innledger.plans.end_to_end import run_all
-from innledger.plans.refresh import DEFAULT_CALENDAR, refresh_warehouse
+from innledger.plans.refresh import DEFAULT_CALENDAR, all_set_aside, refresh_warehouse
 from innledger.reports.catalog import REPORTS, WAREHOUSE_REPORTS
 from innledger.schema.operational import CSV_RECORDS, GUEST_UPDATES
 from innledger.schema.spec import TableSpec
@@ -25,6 +25,7 @@ from innledger.sources.tables import Layer
 from innledger.streaming import jobs
 
 Command = Callable[[SparkSession, Namespace], int | None]
+Options = Callable[[ArgumentParser], None]
 
 _QUERY_PACKAGES = ("plans", "quality", "reports", "analytics", "models")
 _REPORT_OPTIONS = {"top_guests": ("k",), "available_rooms": ("arrival", "departure")}
@@ -67,10 +68,25 @@ def _update_guests(spark: SparkSession, args: Namespace) -> None:
     _show(changes.groupBy("change_kind").count())
 
 
+def _update_statuses(spark: SparkSession, args: Namespace) -> None:
+    """Give open bookings the last status that a Parquet table of raw CSV records names for them."""
+    layer = layers.operational_layer(spark, args.operational)
+    statuses = layer["booking_statuses"]
+    requests = corrections.status_requests(_read(spark, args.records, CSV_RECORDS), statuses)
+    outcomes = corrections.update_statuses(layer.tables["bookings"], requests, statuses)
+    _show(outcomes.groupBy("outcome").count())
+
+
 def _refresh(spark: SparkSession, args: Namespace) -> int:
     """Create or update the warehouse from the operational tables."""
     result = refresh_warehouse(
-        spark, args.operational, args.warehouse, args.run_date, _calendar(args), args.strict
+        spark,
+        args.operational,
+        args.warehouse,
+        args.run_date,
+        _calendar(args),
+        strict=args.strict,
+        full_scan=args.full_scan,
     )
     _show(result.row_counts)
     return int(bool(result.refused))
@@ -127,6 +143,11 @@ def _quarantine(spark: SparkSession, args: Namespace) -> None:
     _deliver(load.quarantine(layers.operational_layer(spark, args.operational)), args)
 
 
+def _set_aside(spark: SparkSession, args: Namespace) -> None:
+    """List the bookings and payments that could not become facts, with their reasons."""
+    _deliver(all_set_aside(layers.warehouse_layer(spark, args.warehouse)), args)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> int:
     """List every declared rule that a layer's tables break."""
     layer = Layer(spark, args.path, layers.LAYERS[args.layer])
@@ -173,71 +194,124 @@ def _show(result: DataFrame) -> None:
     result.show(100, truncate=False)
 
 
-_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-_FLAG = {"action": "store_true"}
-_ARGUMENTS = {
-    "csv_dir": {"help": "folder of <table>.csv files"},
-    "records": {"help": "Parquet table of raw CSV records"},
-    "updates": {"help": "Parquet table of guest changes"},
-    "reports_dir": {"help": "new folder for the reports"},
-    "extract": {"help": "folder with one <table>.parquet per table and feed"},
-    "landing": {"help": "folder with one subfolder of arriving Parquet files per table"},
-    "job": {"choices": jobs.JOBS},
-    "name": {"choices": list(REPORTS)},
-    "query": {"help": "SQL text"},
-    "layer": {"choices": list(layers.LAYERS)},
-    "path": {"help": "folder of the layer"},
-    "--operational": {"required": True, "help": "folder of the operational tables"},
-    "--warehouse": {"required": True, "help": "folder of the warehouse"},
-    "[--warehouse]": {"help": "folder of the warehouse, for the reports that read it"},
-    "--output": {"help": "write all rows to this new Parquet folder instead of showing 100"},
-    "--reset": {**_FLAG, "help": "empty the tables first"},
-    "--single-line": {**_FLAG, "help": "no field spans lines; speeds up huge files"},
-    "--whole-files": {**_FLAG, "help": "refuse a whole file for one bad record"},
-    "--defaults": {**_FLAG, "help": "fill the omitted last fields of short records"},
-    "--strict": {**_FLAG, "help": "refuse a fact's batch for one day outside the calendar"},
-    "--run-date": {**_DAY, "help": "start of new guest versions; today by default"},
-    "--years": {"type": int, "nargs": 2, "help": "first and last year of the calendar"},
-    "--files-per-batch": {"type": int, "help": "work off a backlog in batches of this size"},
-    "--k": {"type": int, "help": "top_guests: how many"},
-    "--arrival": {**_DAY, "help": "available_rooms: first night"},
-    "--departure": {**_DAY, "help": "available_rooms: day of leaving"},
-}
-
-_BOTH = "--operational --warehouse"
-_COMMANDS: dict[str, tuple[Command, str]] = {
-    "load-csv": (_load_csv, "csv_dir --operational --reset --whole-files --single-line"),
-    "load-deliveries": (_load_deliveries, "records --operational --whole-files --defaults"),
-    "update-guests": (_update_guests, "updates --operational"),
-    "refresh": (_refresh, f"{_BOTH} --run-date --years --strict"),
-    "run-all": (_run_all, f"records reports_dir {_BOTH} --run-date --years"),
-    "stream": (_stream, f"job landing {_BOTH} --files-per-batch"),
-    "report": (_report, "name --operational [--warehouse] --output --k --arrival --departure"),
-    "query": (_query, ""),
-    "sql": (_sql, f"query {_BOTH} --output"),
-    "quarantine": (_quarantine, "--operational --output"),
-    "validate": (_validate, "layer path --output"),
-    "reset": (_reset, "layer path"),
-    "compact": (_compact, "layer path"),
-}
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="innledger", description="A hotel booking warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, run: Command, *options: Options) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(command=run)
+        for add_options in options:
+            add_options(command)
+        return command
+
+    _add_load_commands(add)
+    _add_warehouse_commands(add)
+    _add_reading_commands(add)
+    add("validate", _validate, _layer_options, _output_option)
+    add("reset", _reset, _layer_options)
+    add("compact", _compact, _layer_options)
+    return parser
 
 
-def _parser() -> ArgumentParser:
-    def add(choices, name: str, summary: str, takes: str) -> ArgumentParser:
-        choice = choices.add_parser(name, help=summary.replace("%", "%%"), description=summary)
-        for argument in takes.split():
-            choice.add_argument(argument.strip("[]"), **_ARGUMENTS[argument])
-        return choice
+def _add_load_commands(add: Callable[..., ArgumentParser]) -> None:
+    files = add("load-csv", _load_csv, _operational_option, _whole_files_option)
+    files.add_argument("csv_dir", help="folder of <table>.csv files")
+    files.add_argument("--reset", action="store_true", help="empty the tables first")
+    files.add_argument(
+        "--single-line", action="store_true", help="no field spans lines; speeds up huge files"
+    )
 
-    parser = ArgumentParser(prog="innledger", description="A hotel booking warehouse on Spark.")
-    choices = parser.add_subparsers(required=True, metavar="command")
-    for name, (command, takes) in _COMMANDS.items():
-        add(choices, name, command.__doc__, takes).set_defaults(command=command)
-    queries = choices.choices["query"].add_subparsers(required=True, metavar="name")
+    deliveries = add(
+        "load-deliveries", _load_deliveries, _records, _operational_option, _whole_files_option
+    )
+    deliveries.add_argument(
+        "--defaults", action="store_true", help="fill the omitted last fields of short records"
+    )
+
+    guests = add("update-guests", _update_guests, _operational_option)
+    guests.add_argument("updates", help="Parquet table of guest changes")
+    add("update-statuses", _update_statuses, _records, _operational_option)
+
+
+def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
+    refresh = add("refresh", _refresh, _both_layers, _run_options)
+    refresh.add_argument(
+        "--strict", action="store_true", help="refuse a fact's batch for a day outside the calendar"
+    )
+    refresh.add_argument(
+        "--full-scan", action="store_true", help="compare all source rows, not only the new batches"
+    )
+
+    whole_run = add("run-all", _run_all, _records, _both_layers, _run_options)
+    whole_run.add_argument("reports_dir", help="new folder for the reports")
+
+    stream = add("stream", _stream, _both_layers)
+    stream.add_argument("job", choices=jobs.JOBS)
+    stream.add_argument("landing", help="folder with one subfolder of Parquet files per table")
+    stream.add_argument("--files-per-batch", type=int, help="work off a backlog in such batches")
+
+
+def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
+    report = add("report", _report, _operational_option, _output_option)
+    report.add_argument("name", choices=list(REPORTS))
+    report.add_argument("--warehouse", help="folder of the warehouse, for the reports that read it")
+    report.add_argument("--k", type=int, help="top_guests: how many")
+    report.add_argument("--arrival", type=date.fromisoformat, help="available_rooms: first night")
+    report.add_argument("--departure", type=date.fromisoformat, help="available_rooms: last day")
+
+    queries = add("query", _query).add_subparsers(required=True, metavar="name")
     for name, function in _extract_queries().items():
         summary = function.__doc__.splitlines()[0]
-        add(queries, name, summary, "extract --output").set_defaults(function=function)
-    return parser
+        query = queries.add_parser(name, help=summary.replace("%", "%%"), description=summary)
+        query.set_defaults(function=function)
+        query.add_argument("extract", help="folder with one <table>.parquet per table and feed")
+        _output_option(query)
+
+    add("sql", _sql, _both_layers, _output_option).add_argument("query", help="SQL text")
+    add("quarantine", _quarantine, _operational_option, _output_option)
+    add("set-aside", _set_aside, _warehouse_option, _output_option)
+
+
+def _records(command: ArgumentParser) -> None:
+    command.add_argument("records", help="Parquet table of raw CSV records")
+
+
+def _operational_option(command: ArgumentParser) -> None:
+    command.add_argument("--operational", required=True, help="folder of the operational tables")
+
+
+def _warehouse_option(command: ArgumentParser) -> None:
+    command.add_argument("--warehouse", required=True, help="folder of the warehouse")
+
+
+def _both_layers(command: ArgumentParser) -> None:
+    _operational_option(command)
+    _warehouse_option(command)
+
+
+def _layer_options(command: ArgumentParser) -> None:
+    command.add_argument("layer", choices=list(layers.LAYERS))
+    command.add_argument("path", help="folder of the layer")
+
+
+def _whole_files_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--whole-files", action="store_true", help="refuse a whole file for one bad record"
+    )
+
+
+def _run_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--run-date", type=date.fromisoformat, help="start of new guest versions; today by default"
+    )
+    command.add_argument("--years", type=int, nargs=2, help="first and last year of the calendar")
+
+
+def _output_option(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--output", help="write all rows to this new Parquet folder instead of showing 100"
+    )
 
 
 def _extract_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

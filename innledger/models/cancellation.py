@@ -10,6 +10,7 @@ from innledger.functions.stays import CANCELLED, COMPLETED, NO_SHOW, has_status
 from innledger.models.features import TRAINING_CUTOFF, fit_linear, log_size, with_stay_shape
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import code_list
 
 _PROFILE = ("lead_days", "nights", "is_single", "category_code")
 _FEATURES = (
@@ -60,6 +61,7 @@ def _with_probability(scored: DataFrame, counts: DataFrame) -> DataFrame:
 
     rate = (cancelled + _PRIOR_BOOKINGS * overall) / (settled + _PRIOR_BOOKINGS)
     effects = counts.groupBy("category_code").agg(F.log(rate / overall).alias("category_effect"))
+    effects = code_list(Scratch(counts.sparkSession, "effects").save(effects))
     training = counts.withColumn("label", F.expr("cancelled / weight"))
     log_odds = fit_linear(training.join(effects, "category_code", "left"), _FEATURES, "binomial")
     return scored.join(effects, "category_code", "left").withColumn(

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import date_literal
+from innledger.operators.joins import matching
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import update_where
 from innledger.sources.scratch import Scratch
@@ -26,7 +27,7 @@ def due_for_version(
     """
     current = current_versions(history).select(key, F.struct(*tracked).alias("_current"))
     return (
-        source.join(current, key, "left")
+        source.join(matching(current, source, key), key, "left")
         .where(~F.col("_current").eqNullSafe(F.struct(*tracked)))
         .select(*source.columns, F.col("_current").isNotNull().alias("supersedes"))
     )
@@ -55,8 +56,8 @@ def merge_history(
     """Bring a stored history up to date with ``source``, which has one row per ``key``.
 
     Closed and opened versions are published together, so no member is ever without a current
-    one. Members that are absent from the source stay as they are. The history is rewritten only
-    if a version has to be closed; new members alone are appended.
+    one. Members that are absent from the source stay as they are. Only the batches that hold a
+    version to be closed are rewritten; new members alone are appended.
     """
 
     def keyed_versions(rows: DataFrame) -> DataFrame:
@@ -67,14 +68,17 @@ def merge_history(
         table.append(keyed_versions(source))
         return
     with Scratch(table.spark, "history") as scratch:
-        history = table.read()
-        due = scratch.save(due_for_version(source, history, key, tracked))
-        superseding = due.where("supersedes")
-        if superseding.isEmpty():
-            table.append(keyed_versions(due))
+        due = scratch.save(due_for_version(source, table.read(), key, tracked))
+        if due.isEmpty():
+            return
+        opened = keyed_versions(due)
+        ending = due.where("supersedes").select(key, F.lit(True).alias("is_current"))
+        if ending.isEmpty():
+            table.append(opened)
         else:
-            closed = close_versions(history, superseding, key, run_date)
-            table.replace(closed.unionByName(keyed_versions(due)))
+            table.update(
+                ending, lambda rows: close_versions(rows, ending, key, run_date).unionByName(opened)
+            )
 
 
 def versions_from_days(days: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
-"""Joins to a table with one row per key that stay balanced when one key holds most rows.
+"""Joins that stay balanced when one key holds most rows.
 
 A tour operator may hold a third of all bookings, and a master booking a third of all payments.
 Adaptive execution splits such partitions only when both sides come straight from a shuffle and
-the partition is already very large, so :func:`lookup` spreads hot keys itself.
+the partition is already very large, so :func:`balanced_join` spreads hot keys itself.
 """
 
 import math
@@ -49,15 +49,29 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. ``how`` is left or inner.
 
-    A small table is broadcast. Otherwise the rows of each hot key are dealt into pieces by
-    ``row_id``, and only that key's table row is copied to each piece.
+    A small table is broadcast, and any other goes through :func:`balanced_join`.
+    """
+    if is_small(table):
+        return rows.join(F.broadcast(table), key_list(on), how)
+    return balanced_join(rows, table, on, row_id, how, profile)
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    row_id: Keys,
+    how: str = "inner",
+    profile: DataFrame | None = None,
+) -> DataFrame:
+    """A left or inner join in which no task gets all ``rows`` of a hot key.
+
+    They are dealt into pieces by ``row_id``, and only that key's ``table`` rows are copied to each.
 
     Finding the hot keys runs a job over the key columns. ``profile`` may stand in for ``rows``
     there: a table that is cheaper to scan and has all their keys, in the same proportions.
     """
     keys = key_list(on)
-    if is_small(table):
-        return rows.join(F.broadcast(table), keys, how)
     wanted = (rows if profile is None else profile).select(*keys)
     pieces_by_key = {} if is_small(wanted) else _hot_key_pieces(wanted)
     if not pieces_by_key:

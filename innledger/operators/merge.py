@@ -32,10 +32,16 @@ def _one_per_key(rows: DataFrame, key: Keys, order: Keys, pick: str) -> DataFram
     return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*").select(*rows.columns)
 
 
-def missing_from(batch: DataFrame, stored: DataFrame, key: Keys) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored. Repeats within the batch all stay."""
+def missing_from(
+    batch: DataFrame, stored: DataFrame, key: Keys, profile: DataFrame | None = None
+) -> DataFrame:
+    """The rows of ``batch`` whose key is not stored. Repeats within the batch all stay.
+
+    ``profile`` may name a smaller table that has all the batch's keys, to filter ``stored`` with.
+    """
     keys = key_list(key)
-    return batch.join(matching(stored.select(*keys), batch, keys), keys, "left_anti")
+    known = matching(stored.select(*keys), batch if profile is None else profile, keys)
+    return batch.join(known, keys, "left_anti")
 
 
 def first_missing(batch: DataFrame, stored: DataFrame, key: Keys, order: Keys) -> DataFrame:

@@ -1,16 +1,18 @@
 """Changing stored operational rows, which the insert-only loads never do.
 
-Each job writes the table's new state beside the old one and then switches over, so readers see
-one or the other.
+Each job rewrites the batches that hold a changed row beside the old ones and then switches over,
+so readers see the old state or the new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innledger.operators.joins import matching
 from innledger.operators.merge import latest_per_key, nested, update_where, upsert
 from innledger.operators.records import valid_rows
 from innledger.schema.operational import BOOKINGS, GUESTS
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import broadcast_if_small, code_list
 from innledger.sources.tables import Table
 
 
@@ -30,7 +32,7 @@ def apply_guest_updates(guests: Table, guest_updates: DataFrame) -> DataFrame:
 
     Returns the written table with ``change_kind``: inserted, updated or unchanged.
     """
-    old = nested(guests.read(), GUESTS.key, "old")
+    old = nested(matching(guests.read(), guest_updates, GUESTS.key), GUESTS.key, "old")
     changes = Scratch(guests.spark, "changes").save(
         latest_guest_rows(guest_updates)
         .join(old, GUESTS.key, "left")
@@ -42,7 +44,7 @@ def apply_guest_updates(guests: Table, guest_updates: DataFrame) -> DataFrame:
         )
     )
     if not changes.isEmpty():
-        guests.replace(upsert(guests.read(lineage=True), changes, GUESTS.key))
+        guests.update(changes.select(GUESTS.key), lambda rows: upsert(rows, changes, GUESTS.key))
     kinds = changes.select(GUESTS.key, "change_kind")
     return guests.read().join(kinds, GUESTS.key, "left").fillna({"change_kind": "unchanged"})
 
@@ -51,7 +53,7 @@ def status_requests(csv_records: DataFrame, booking_statuses: DataFrame) -> Data
     """``booking_code`` and ``requested_status``: the last known status delivered for a booking."""
     delivered = (
         valid_rows(csv_records, BOOKINGS)
-        .join(booking_statuses, "status_code", "left_semi")
+        .join(code_list(booking_statuses), "status_code", "left_semi")
         .selectExpr("booking_code", "status_code AS requested_status", "record_id")
     )
     return latest_per_key(delivered, BOOKINGS.key, "record_id").drop("record_id")
@@ -63,12 +65,12 @@ def update_statuses(bookings: Table, requests: DataFrame, booking_statuses: Data
     Returns each booking's ``old_status``, its ``status_code`` as written, and the ``outcome``:
     updated, refused or unchanged.
     """
-    before = bookings.read(lineage=True)
     terminal = booking_statuses.where("is_terminal").select("status_code", "is_terminal")
     decisions = Scratch(bookings.spark, "decisions").save(
-        before.join(requests, BOOKINGS.key)
+        bookings.read()
+        .join(broadcast_if_small(requests), BOOKINGS.key)
         .where("requested_status != status_code")
-        .join(terminal, "status_code", "left")
+        .join(code_list(terminal), "status_code", "left")
         .selectExpr(
             "booking_code",
             "requested_status",
@@ -78,7 +80,11 @@ def update_statuses(bookings: Table, requests: DataFrame, booking_statuses: Data
     )
     granted = F.col("outcome") == "updated"
     new_status = {"status_code": F.col("requested_status")}
-    bookings.replace(update_where(before, decisions, BOOKINGS.key, granted, new_status))
+    changing = decisions.where(granted).select(BOOKINGS.key)
+    if not changing.isEmpty():
+        bookings.update(
+            changing, lambda rows: update_where(rows, decisions, BOOKINGS.key, granted, new_status)
+        )
     return (
         bookings.read()
         .join(decisions, BOOKINGS.key, "left")

@@ -7,6 +7,7 @@ from innledger.functions.dates import DateRange, date_key, day_name, iso_weekday
 from innledger.functions.loyalty import loyalty_tier
 from innledger.functions.text import readable_label
 from innledger.schema.warehouse import DIM_DATE
+from innledger.sources.sizing import code_list
 
 _DAYS_PER_TASK = 100_000
 
@@ -46,21 +47,22 @@ def days_in_use(bookings: DataFrame, payments: DataFrame) -> DateRange | None:
 
 def locations(cities: DataFrame, countries: DataFrame) -> DataFrame:
     """Each city whose country exists, with that country's name."""
-    return cities.join(countries, "country_code")
+    return cities.join(code_list(countries), "country_code")
 
 
 def located_hotels(
     hotels: DataFrame, hotel_categories: DataFrame, dim_location: DataFrame
 ) -> DataFrame:
     """Each hotel whose category and location exist, with the category and the location's key."""
-    return hotels.join(hotel_categories, "category_code").join(
-        dim_location.select("city_code", "location_key"), "city_code"
+    return hotels.join(code_list(hotel_categories), "category_code").join(
+        code_list(dim_location.select("city_code", "location_key")), "city_code"
     )
 
 
 def guest_profiles(guests: DataFrame, countries: DataFrame) -> DataFrame:
     """Each guest with their tier and their country's name, which is null if it is not known."""
-    return guests.join(countries, "country_code", "left").withColumn("loyalty_tier", loyalty_tier())
+    located = guests.join(code_list(countries), "country_code", "left")
+    return located.withColumn("loyalty_tier", loyalty_tier())
 
 
 def payment_methods(payments: DataFrame) -> DataFrame:

@@ -108,6 +108,12 @@ def booking_guest_links(bookings: DataFrame, dim_guest: DataFrame) -> DataFrame:
     return linked.selectExpr("booking_code", "guest_key", "true AS is_primary")
 
 
+def versions_after_links(dim_guest: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The guest versions that may have opened since the bridge was loaded, as keys only rise."""
+    highest = bridge.agg(F.max("guest_key")).first()[0] or 0
+    return dim_guest.where(F.col("guest_key") > highest)
+
+
 def _guest_keys(dim_guest: DataFrame) -> DataFrame:
     return current_versions(dim_guest).select("guest_code", "guest_key")
 

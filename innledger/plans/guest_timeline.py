@@ -10,6 +10,7 @@ from innledger.operators.history import versions_from_days
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import latest_per_key
 from innledger.schema.warehouse import DIM_GUEST
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Table
 
 TRACKED = ("loyalty_tier",)
@@ -47,6 +48,7 @@ def backfill_guest_history(
     """Write the whole guest history from the feed. The table must be empty, as keys are new."""
     if not dim_guest.is_empty():
         raise ValueError("reset the warehouse first: facts may refer to the stored guest keys")
-    versions = tier_versions(guests, guest_updates, COPIED).join(countries, "country_code", "left")
-    keyed = versions.withColumn(DIM_GUEST.key, next_keys(dim_guest))
+    versions = tier_versions(guests, guest_updates, COPIED)
+    located = versions.join(code_list(countries), "country_code", "left")
+    keyed = located.withColumn(DIM_GUEST.key, next_keys(dim_guest))
     dim_guest.append(keyed.select(*DIM_GUEST.columns))

@@ -268,6 +268,21 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(counts).where(shown)
 
 
+def refresh_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One night's work: load the deliveries, and refresh a built warehouse from the new rows alone.
+
+    Returns each warehouse table's rows before, the rows that the night added, and their sum.
+    """
+    extract = Extract(spark, data_dir)
+    operational = temporary_operational(extract)
+    nightly = Refresh(operational, temporary_warehouse(spark), OPENING_DAY)
+    before = nightly.run().row_counts.toDF("table_name", "rows_before")
+    load.load_deliveries(operational, extract["csv_records"])
+    return before.join(nightly.run().row_counts, "table_name").selectExpr(
+        "table_name", "rows_before", "row_count - rows_before AS rows_added", "row_count"
+    )
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and reset it, then count the columns and rows of both layers' tables."""
     operational = temporary_operational(Extract(spark, data_dir))

@@ -3,6 +3,9 @@
 Guests keep a history of their loyalty tiers. Every other table is insert-only: a row is added
 once, under a key that never changes, and later changes to its source are ignored. Each table is
 published whole and only after its parents, so a refresh that stopped can simply be run again.
+
+From an operational layer a refresh takes only the batches that were added since the last one, and
+it skips a table whose inputs have not changed. From any other source it compares all keys.
 """
 
 from __future__ import annotations
@@ -21,21 +24,36 @@ from innledger.functions.dates import DateRange, date_literal
 from innledger.operators.constraints import require_valid
 from innledger.operators.history import merge_history
 from innledger.operators.keys import next_keys
-from innledger.operators.merge import missing_from
+from innledger.operators.merge import missing_from, union_all
 from innledger.plans import dimensions, facts
 from innledger.plans.audit import log_counts
 from innledger.plans.guest_timeline import TRACKED
 from innledger.plans.parallel import parents_first
+from innledger.plans.progress import Progress
 from innledger.schema.spec import TableSpec, with_ancestors
-from innledger.schema.warehouse import WAREHOUSE_TABLES
+from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
 from innledger.sources.layers import open_source, warehouse_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import spread
+from innledger.sources.sizing import broadcast_if_small, spread
 from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables
 
 # The years that the calendar dimension covers unless a run asks for more.
 DEFAULT_CALENDAR = DateRange.years(2023, 2027)
 
+# The operational tables that each warehouse table is loaded from.
+_SOURCES = {
+    "dim_date": (),
+    "dim_location": ("cities", "countries"),
+    "dim_hotel": ("hotels", "hotel_categories"),
+    "dim_room_type": ("room_types",),
+    "dim_guest": ("guests", "countries"),
+    "dim_payment_method": ("payments",),
+    "dim_booking_status": ("booking_statuses",),
+    "bridge_booking_guests": ("bookings",),
+    "fact_bookings": ("bookings", "rooms"),
+    "fact_payments": ("payments", "bookings", "rooms"),
+}
+
 _log = logging.getLogger(__name__)
 
 
@@ -68,7 +86,8 @@ class Refresh:
     Bookings and payments that cannot be loaded are set aside with their reasons and tried again
     by the next run. A ``strict`` run instead refuses a fact's whole batch if an otherwise sound
     row has a day outside the calendar. If the source is ``partial``, holding only newly arrived
-    bookings or payments, it may repeat a row, and what earlier runs set aside stays listed.
+    bookings or payments, it may repeat a row, and what earlier runs set aside stays listed. A
+    ``full_scan`` compares all source rows with the warehouse, whatever earlier runs have read.
     """
 
     source: Tables
@@ -77,6 +96,7 @@ class Refresh:
     calendar: DateRange = DEFAULT_CALENDAR
     strict: bool = False
     partial: bool = False
+    full_scan: bool = False
 
     def run(self) -> RefreshResult:
         """Load and validate all ten tables, and log their row counts."""
@@ -92,7 +112,7 @@ class Refresh:
         With ``validate`` each written batch is read back, and is published only if its keys are
         unique, its required values present and its foreign keys found.
         """
-        steps: dict[str, Callable[[Table], RefusedBatch | None]] = {
+        steps: dict[str, Callable[[Table, Progress], RefusedBatch | None]] = {
             "dim_date": self._load_calendar,
             "dim_location": self._load_locations,
             "dim_hotel": self._load_hotels,
@@ -108,80 +128,119 @@ class Refresh:
         def load_table(spec: TableSpec) -> RefusedBatch | None:
             table = self.warehouse.tables[spec.name]
             table.create()
+            progress = Progress(table, self._stored_inputs(spec))
+            # A strict run must still refuse what a lenient one has set aside.
+            if progress.is_up_to_date() and not self.strict:
+                return None
             if validate:
                 table = table.checked_by(lambda rows: self._validate(spec, rows))
-            return steps[spec.name](table)
+            refusal = steps[spec.name](table, progress)
+            if not refusal and not self.partial:
+                progress.record()
+            return refusal
 
         wanted = with_ancestors(specs) if with_parents else list(specs)
         results = parents_first(self.warehouse.spark, wanted, load_table)
         return [refusal for refusal in results if refusal]
 
+    def _stored_inputs(self, spec: TableSpec) -> list[Table]:
+        """The tables that one is loaded from; none if the source cannot say what has changed."""
+        if self.full_scan or self.partial or not isinstance(self.source, Layer):
+            return []
+        sources = [self.source.tables[name] for name in _SOURCES[spec.name]]
+        return sources + [self.warehouse.tables[parent.name] for parent in spec.parents]
+
     @cached_property
     def _all_days(self) -> DateRange:
         """The calendar only grows and has no holes, so facts are checked against its two ends."""
+        return self.calendar.spanning(self._stored_days() or self.calendar)
+
+    def _stored_days(self) -> DateRange | None:
         stored = self.warehouse.tables["dim_date"]
         if stored.is_empty():
-            return self.calendar
-        ends = stored.read().selectExpr("min(full_date)", "max(full_date)").first()
-        return self.calendar.spanning(DateRange(*ends))
+            return None
+        ends = stored.read().coalesce(1).selectExpr("min(full_date)", "max(full_date)")
+        return DateRange(*ends.first())
 
     def _validate(self, spec: TableSpec, rows: DataFrame) -> None:
         require_valid(ChainMap({spec.name: rows}, self.warehouse), [spec])
 
-    def _load_calendar(self, table: Table) -> None:
-        days = dimensions.calendar_days(table.spark, self._all_days)
-        table.append(missing_from(days, table.read(), "date_key"))
+    def _load_calendar(self, table: Table, _: Progress) -> None:
+        if self._stored_days() != self._all_days:
+            days = dimensions.calendar_days(table.spark, self._all_days)
+            table.append(missing_from(days, table.read(), "date_key"))
 
-    def _load_locations(self, table: Table) -> None:
+    def _load_locations(self, table: Table, _: Progress) -> None:
         cities, countries = self.source["cities"], self.source["countries"]
         self._add_members(table, dimensions.locations(cities, countries))
 
-    def _load_hotels(self, table: Table) -> None:
+    def _load_hotels(self, table: Table, _: Progress) -> None:
         hotels, categories = self.source["hotels"], self.source["hotel_categories"]
         locations = self.warehouse["dim_location"]
         self._add_members(table, dimensions.located_hotels(hotels, categories, locations))
 
-    def _load_room_types(self, table: Table) -> None:
+    def _load_room_types(self, table: Table, _: Progress) -> None:
         self._add_members(table, self.source["room_types"])
 
-    def _load_statuses(self, table: Table) -> None:
+    def _load_statuses(self, table: Table, _: Progress) -> None:
         self._add_members(table, self.source["booking_statuses"])
 
-    def _load_payment_methods(self, table: Table) -> None:
-        self._add_members(table, dimensions.payment_methods(self.source["payments"]))
+    def _load_payment_methods(self, table: Table, progress: Progress) -> None:
+        self._add_members(table, dimensions.payment_methods(self._unseen("payments", progress)))
 
-    def _load_guests(self, table: Table) -> None:
-        guests = dimensions.guest_profiles(self.source["guests"], self.source["countries"])
+    def _load_guests(self, table: Table, progress: Progress) -> None:
+        unseen = self._unseen("guests", progress)
+        guests = dimensions.guest_profiles(unseen, self.source["countries"])
         columns = [column for column in table.spec.columns if column in guests.columns]
         merge_history(table, guests.select(*columns), "guest_code", TRACKED, self.run_date)
 
-    def _load_bridge(self, table: Table) -> None:
-        links = facts.booking_guest_links(self.source["bookings"], self.warehouse["dim_guest"])
-        table.append(missing_from(links, table.read(), table.spec.primary_key))
-
-    def _load_bookings(self, table: Table) -> RefusedBatch | None:
+    def _load_bridge(self, table: Table, progress: Progress) -> None:
+        dim_guest, bookings = self.warehouse["dim_guest"], progress.increment("bookings")
+        if not bookings:
+            links = facts.booking_guest_links(self.source["bookings"], dim_guest)
+            table.append(missing_from(links, table.read(), table.spec.primary_key))
+            return
+        with Scratch(table.spark, "links") as scratch:
+            links = facts.booking_guest_links(bookings.new, dim_guest)
+            if progress.has_changed("dim_guest"):
+                unlinked = scratch.save(facts.versions_after_links(dim_guest, table.read()))
+                links = links.union(facts.booking_guest_links(bookings.old, unlinked))
+            table.append(missing_from(scratch.save(links), table.read(), table.spec.primary_key))
+
+    def _load_bookings(self, table: Table, progress: Progress) -> RefusedBatch | None:
         rooms = self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
-            bookings = self._pending(self.source["bookings"], table, scratch)
+            bookings = self._pending("bookings", table, progress, scratch)
             rows = facts.booking_facts(bookings, rooms, self.warehouse, self._all_days)
             return self._add_facts(table, rows, "check_in_date_key")
 
-    def _load_payments(self, table: Table) -> RefusedBatch | None:
+    def _load_payments(self, table: Table, progress: Progress) -> RefusedBatch | None:
         bookings, rooms = self.source["bookings"], self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
-            payments = self._pending(self.source["payments"], table, scratch)
+            payments = self._pending("payments", table, progress, scratch)
             payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
             rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self._all_days)
             return self._add_facts(table, rows, "payment_date_key")
 
-    def _pending(self, rows: DataFrame, fact: Table, scratch: Scratch) -> DataFrame:
+    def _unseen(self, name: str, progress: Progress) -> DataFrame:
+        """The rows of a source table that the last run may not have read."""
+        increment = progress.increment(name)
+        return increment.new if increment else self.source[name]
+
+    def _pending(self, name: str, fact: Table, progress: Progress, scratch: Scratch) -> DataFrame:
         """The source rows without a fact. Saving them lets the lookups see how few they are."""
         (code,) = fact.spec.alternate_key
+        rows, codes = self.source[name], None
         if self.partial:
             rows = rows.dropDuplicates([code])
         elif fact.is_empty():
             return spread(rows, code)
-        return scratch.save(missing_from(rows.drop("notes"), fact.read(), code))
+        elif increment := progress.increment(name):
+            waiting = set_aside(fact).select(code)
+            retried = increment.old.join(broadcast_if_small(waiting), code, "left_semi")
+            rows = increment.new.unionByName(retried)
+            codes = increment.new.select(code).union(waiting)
+        return scratch.save(missing_from(rows.drop("notes"), fact.read(), code, profile=codes))
 
     def _add_members(self, table: Table, members: DataFrame) -> None:
         new = missing_from(members, table.read(), table.spec.alternate_key)
@@ -210,10 +269,12 @@ def refresh_warehouse(
     run_date: date | None = None,
     calendar: DateRange = DEFAULT_CALENDAR,
     strict: bool = False,
+    full_scan: bool = False,
 ) -> RefreshResult:
     """Create or update the warehouse from an operational layer or an extract."""
     source, warehouse = open_source(spark, source_dir), warehouse_layer(spark, warehouse_dir)
-    return Refresh(source, warehouse, run_date or date.today(), calendar, strict).run()
+    day = run_date or date.today()
+    return Refresh(source, warehouse, day, calendar, strict, full_scan=full_scan).run()
 
 
 def set_aside(fact: Table) -> DataFrame:
@@ -222,6 +283,16 @@ def set_aside(fact: Table) -> DataFrame:
     return fact.rejects(f"{code} string, reasons string")
 
 
+def all_set_aside(warehouse: Layer) -> DataFrame:
+    """``table_name``, ``row_code`` and ``reasons`` of what is set aside from either fact."""
+    return union_all(
+        set_aside(warehouse.tables[spec.name])
+        .toDF("row_code", "reasons")
+        .select(F.lit(spec.name).alias("table_name"), "*")
+        for spec in (FACT_BOOKINGS, FACT_PAYMENTS)
+    )
+
+
 def _calendar_refusal(fact: Table, rows: DataFrame) -> RefusedBatch | None:
     offenders = rows.where(F.col("reasons") == facts.OUTSIDE_CALENDAR)
     count, first, last = offenders.selectExpr("count(*)", "min(first_day)", "max(last_day)").first()

@@ -13,6 +13,7 @@ from innledger.plans import dimensions
 from innledger.plans.facts import OUTSIDE_CALENDAR, TOO_MANY_NIGHTS, booking_facts, payment_facts
 from innledger.plans.guest_timeline import COPIED
 from innledger.plans.refresh import DEFAULT_CALENDAR
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
 
 
@@ -91,7 +92,7 @@ def status_drift(bookings: DataFrame, warehouse: Tables) -> DataFrame:
     facts = warehouse["fact_bookings"]
     statuses = warehouse["dim_booking_status"].withColumnRenamed("status_code", "warehouse_status")
     drifted = (
-        facts.join(statuses, "status_key")
+        facts.join(code_list(statuses), "status_key")
         .join(bookings.selectExpr("booking_code", "status_code AS source_status"), "booking_code")
         .where("warehouse_status != source_status")
     )

@@ -10,6 +10,7 @@ from innledger.functions.money import percent, ratio, total
 from innledger.functions.stays import CANCELLED, COMPLETED, has_status, is_live, nights, overlaps
 from innledger.functions.text import full_name
 from innledger.operators.star import with_hotel, with_room
+from innledger.sources.sizing import code_list
 
 # The stay that the availability report looks at unless it is given another.
 DEFAULT_ARRIVAL = date(2024, 6, 1)
@@ -47,7 +48,7 @@ def top_guests(
     )
     return (
         guests.join(history, "guest_code", "left")
-        .join(countries, "country_code", "left")
+        .join(code_list(countries), "country_code", "left")
         .orderBy(F.desc_nulls_last("lifetime_spend"), "guest_code")
         .limit(k)
         .select(
@@ -77,7 +78,8 @@ def available_rooms(
     return (
         with_hotel(rooms.where("is_active"), hotels, "hotel_name")
         .join(held, "room_id", "left_anti")
-        .join(room_types.withColumnRenamed("type_name", "room_type"), "room_type_code")
+        .join(code_list(room_types), "room_type_code")
+        .withColumnRenamed("type_name", "room_type")
         .select("hotel_name", "room_number", "room_type", "price_per_night", "floor")
         .orderBy("hotel_name", "price_per_night")
     )
@@ -92,7 +94,7 @@ def cancellation_rates(
     )
     return (
         per_room.join(with_hotel(rooms, hotels, "hotel_name"), "room_id")
-        .join(room_types, "room_type_code")
+        .join(code_list(room_types), "room_type_code")
         .groupBy("hotel_name", F.col("type_name").alias("room_type"))
         .agg(F.sum("booked").alias("total_bookings"), F.sum("called_off").alias("cancelled"))
         .withColumn("cancellation_rate_pct", percent("cancelled", "total_bookings", 1, precision=4))

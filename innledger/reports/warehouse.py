@@ -11,6 +11,7 @@ from innledger.functions.loyalty import tier_level
 from innledger.functions.money import percent, ratio, total
 from innledger.functions.stays import COMPLETED, has_status, is_stayed
 from innledger.operators.star import booking_facts_where, dated_by
+from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
 
 # The length that the occupancy report assumes for every month.
@@ -24,7 +25,7 @@ def quarterly_revenue(warehouse: Tables) -> DataFrame:
     return (
         _summed(dated, "hotel_key", "year", "quarter")
         .join(warehouse["dim_hotel"], "hotel_key")
-        .join(warehouse["dim_location"], "location_key")
+        .join(code_list(warehouse["dim_location"]), "location_key")
         .groupBy("year", "quarter", "country_name", "category_name")
         .agg(
             F.sum("bookings").alias("bookings"),

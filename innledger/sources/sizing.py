@@ -1,5 +1,7 @@
 """How large a table is, judged by its files and without running a job."""
 
+from string import ascii_lowercase
+
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 400_000
@@ -18,7 +20,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether the inputs are within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = _size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     return input_bytes(rows) <= limit
 
 
@@ -43,7 +45,7 @@ def task_count(spark: SparkSession) -> int:
 
 def bytes_per_task(spark: SparkSession) -> int:
     """The value of ``spark.sql.files.maxPartitionBytes``."""
-    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return _size_setting(spark, "spark.sql.files.maxPartitionBytes")
 
 
 def spread(rows: DataFrame, row_id: str) -> DataFrame:
@@ -53,3 +55,11 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     """
     tasks = min(task_count(rows.sparkSession), input_bytes(rows) // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks, row_id) if tasks > 1 and is_small(rows) else rows
+
+
+def _size_setting(spark: SparkSession, name: str) -> int:
+    """A setting such as ``10MB``, ``64m`` or ``-1``, in bytes."""
+    size = spark.conf.get(name).strip().lower()
+    number = size.rstrip(ascii_lowercase)
+    unit = size.removeprefix(number)[:1] or "b"
+    return int(number) * 1024 ** "bkmgtp".index(unit)

@@ -18,7 +18,7 @@ import json
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from copy import copy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from innledger.schema.spec import TableSpec
 from innledger.sources.files import Folder
+from innledger.sources.sizing import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
 """Tables by name. A layer, an extract or a plain dict of DataFrames all serve."""
@@ -35,6 +36,8 @@ REJECTS = "rejects"
 IGNORED = "ignored"
 VERSIONS = "_versions"
 
+_BATCH_OF_FILE = rf"(batch-\w+/part={ROWS})/[^/]+$"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -44,6 +47,23 @@ class Version:
     schema: str = ""
     rows: list[str] = field(default_factory=list)
     rejects: list[str] = field(default_factory=list)
+    generation: str = ""
+    """Drawn afresh whenever the table starts over."""
+    changed_in: int = 0
+    """The number of the last version that changed the rows."""
+    loaded_from: dict[str, str] = field(default_factory=dict)
+    """The bookmark of each table that this one has caught up with."""
+
+
+@dataclass(frozen=True)
+class Increment:
+    """A table's rows, parted into the batches that it had at a bookmark and those written since.
+
+    ``new`` holds every added or changed row, and also unchanged ones that were rewritten with them.
+    """
+
+    old: DataFrame
+    new: DataFrame
 
 
 class Table:
@@ -68,7 +88,7 @@ class Table:
         seen = self._last_seen
         if self._versions.has(_version_file(seen.number + 1)):
             newest = max(name for name in self._versions.names() if name.endswith(".json"))
-            seen = self._last_seen = Version(**json.loads(self._versions.read_text(newest)))
+            seen = self._last_seen = self._read_version(newest)
         return seen
 
     def exists(self) -> bool:
@@ -88,17 +108,40 @@ class Table:
         """The given columns of the refused rows."""
         return self._read(self.version().rejects, schema)
 
+    def bookmark(self) -> str:
+        """Names the published rows: equal bookmarks mean equal rows."""
+        version = self.version()
+        return f"{version.generation}:{version.changed_in}"
+
+    def since(self, bookmark: str) -> Increment | None:
+        """The rows before and after a bookmark; None if all of them have been written since."""
+        latest = self.version()
+        generation, _, number = bookmark.partition(":")
+        if not generation or generation != latest.generation:
+            return None
+        seen = set(self._read_version(_version_file(int(number))).rows)
+        old = [folder for folder in latest.rows if folder in seen]
+        new = [folder for folder in latest.rows if folder not in seen]
+        if not old:
+            return None
+        return Increment(self._read(old, latest.schema), self._read(new, latest.schema))
+
+    def note_inputs(self, bookmarks: dict[str, str]) -> None:
+        """Keep the inputs' bookmarks with the rows, until a stored row is changed or removed."""
+        base = self.version()
+        self.publish(replace(base, loaded_from=bookmarks), base.rows, base.rejects)
+
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
             self.reset()
 
     def reset(self) -> None:
-        self.publish(self.version(), rows=[], rejects=[])
+        self._start_over(self.version(), rows=[], rejects=[])
 
     def clone(self, parquet_path: str) -> None:
         """Start over as a copy of a Parquet table, sharing its files instead of rewriting them."""
-        self.publish(self.version(), rows=[str(Folder(self.spark, parquet_path))], rejects=[])
+        self._start_over(self.version(), rows=[str(Folder(self.spark, parquet_path))], rejects=[])
 
     def append(
         self,
@@ -126,7 +169,20 @@ class Table:
         """Swap all rows for new ones, which may be computed from the old."""
         base = self.version()
         _, folders, _ = self._write(rows, None, ())
-        self.publish(base, folders, base.rejects)
+        self._start_over(base, folders, base.rejects)
+
+    def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the batches that hold one of ``keys``, whose columns are the table's.
+
+        ``change`` gets all rows of those batches, with their lineage, and returns what replaces
+        them; it may add rows too. Changes to recent rows thus leave the older history alone.
+        """
+        base = self.version()
+        touched = self._batches_holding(base.rows, keys)
+        changed = change(self._read(touched, self.spec.ddl(lineage=True)))
+        _, rewritten, _ = self._write(changed, None, ())
+        untouched = [folder for folder in base.rows if folder not in touched]
+        self.publish(replace(base, loaded_from={}), untouched + rewritten, base.rejects)
 
     def compact(self, below_bytes: int = 2**30) -> None:
         """Rewrite the batches below a size as one. The rows and their lineage stay as they are."""
@@ -135,11 +191,21 @@ class Table:
         small = [folder for folder, size in zip(base.rows, sizes) if size < below_bytes]
         if len(small) > 1:
             _, merged, _ = self._write(self._read(small, self.spec.ddl(lineage=True)), None, ())
-            self.publish(base, [f for f in base.rows if f not in small] + merged, base.rejects)
+            large = [folder for folder in base.rows if folder not in small]
+            self.publish(base, large + merged, base.rejects)
 
     def publish(self, base: Version, rows: list[str], rejects: list[str]) -> None:
         """Make written folders the successor of ``base``; fails if it already has one."""
-        version = Version(base.number + 1, self.spec.ddl(), rows, rejects)
+        same_rows = base.generation and rows == base.rows
+        version = Version(
+            number=base.number + 1,
+            schema=self.spec.ddl(),
+            rows=rows,
+            rejects=rejects,
+            generation=base.generation or uuid4().hex,
+            changed_in=base.changed_in if same_rows else base.number + 1,
+            loaded_from=base.loaded_from,
+        )
         self._versions.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self._last_seen = version
 
@@ -150,6 +216,24 @@ class Table:
         names = set(Folder(self.spark, self.path).names()) - used - {VERSIONS}
         return self._locate(sorted(names))
 
+    def _start_over(self, base: Version, rows: list[str], rejects: list[str]) -> None:
+        """Publish rows that do not continue those of ``base``, so that no bookmark holds."""
+        self.publish(Version(base.number), rows, rejects)
+
+    def _read_version(self, file: str) -> Version:
+        return Version(**json.loads(self._versions.read_text(file)))
+
+    def _batches_holding(self, folders: list[str], keys: DataFrame) -> list[str]:
+        """The folders with a row of one of the keys. A single folder is not worth searching."""
+        if len(folders) < 2:
+            return folders
+        batch = F.regexp_extract("_metadata.file_path", _BATCH_OF_FILE, 1).alias("_batch")
+        placed = self._read(folders, self.spec.ddl()).select(*keys.columns, batch)
+        holders = placed.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        found = {name for (name,) in holders.select("_batch").distinct().collect()}
+        in_clone = not found.issubset(folders)
+        return [folder for folder in folders if (folder in found if _is_own(folder) else in_clone)]
+
     def _read(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
@@ -173,7 +257,7 @@ class Table:
 
     def _locate(self, folders: list[str]) -> list[str]:
         """Own batches are listed by relative name, so that a table can be moved."""
-        return [f"{self.path}/{f}" if f.startswith("batch-") else f for f in folders]
+        return [f"{self.path}/{f}" if _is_own(f) else f for f in folders]
 
 
 class Layer(Mapping[str, DataFrame]):
@@ -226,5 +310,10 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT row.* FROM (SELECT CAST(NULL AS struct<{schema}>) row) WHERE false")
 
 
+def _is_own(folder: str) -> bool:
+    """Whether a listed folder is a batch of the table, and not the source of a clone."""
+    return folder.startswith("batch-")
+
+
 def _version_file(number: int) -> str:
     return f"{number:08d}.json"

@@ -65,4 +65,4 @@ def run_job(
 ) -> None:
     """Process what has arrived since the job's last run. Its checkpoint lies with its tables."""
     job = build_job(name, landing_dir, operational, warehouse, files_per_batch)
-    catch_up(job, f"{warehouse.path}/_checkpoints/{name}")
+    catch_up(warehouse.spark, job, f"{warehouse.path}/_checkpoints/{name}")

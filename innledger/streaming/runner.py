@@ -17,7 +17,9 @@ def read_landing(
     return reader.parquet(folder)
 
 
-def catch_up(job: DataStreamWriter, checkpoint_dir: str, partitions: int | None = None) -> None:
+def catch_up(
+    spark: SparkSession, job: DataStreamWriter, checkpoint_dir: str, partitions: int | None = None
+) -> None:
     """Process all that has arrived since the checkpoint, which must be shared storage, and stop.
 
     A job's first run fixes the number of its state ``partitions`` for good, and every batch
@@ -26,6 +28,6 @@ def catch_up(job: DataStreamWriter, checkpoint_dir: str, partitions: int | None
     To keep a job running instead, give it a checkpoint and a trigger and ``start()`` it.
     """
     settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    with session_settings(job._spark, settings):
+    with session_settings(spark, settings):
         query = job.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     query.awaitTermination()

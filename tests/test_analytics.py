@@ -68,6 +68,17 @@ def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_extract(tmp_path)).isEmpty()
 
 
+def test_double_bookings_of_one_crowded_week_are_spread(spark, tmp_path, sql, as_if_large):
+    stays = [
+        booking(f"B{n}", stay=(f"2024-03-{10 + n % 3}", f"2024-03-{11 + n % 3 + n % 7}"))
+        for n in range(60)
+    ]
+    path = inn(spark, tmp_path, bookings=stays).path
+    pairs = queries.double_bookings(spark, path)
+    assert "_piece" in plan_of(pairs)
+    assert_matches_sql(pairs, sql["double_bookings"], path)
+
+
 def test_identity_clusters_equal_those_of_merging_sets(spark, data_dir):
     (table,) = read_tables(spark, data_dir, "guests")
     guests = rows_of(table, "guest_code", "email", "phone", "date_of_birth")

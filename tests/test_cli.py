@@ -73,6 +73,22 @@ def test_the_exit_status_shows_refused_files_and_violations(spark, tmp_path, cap
     assert main(["validate", "operational", layer]) == 0
 
 
+def test_statuses_are_updated_and_unloadable_rows_listed(spark, tmp_path, capsys):
+    called_off = "B1,G1,1,2024-03-01,2024-03-03,1,200,CANCELLED,2024-01-01 10:00:00,"
+    stays = [booking(status="CONFIRMED"), booking("B2", room_id=9)]
+    extract = inn(spark, tmp_path, bookings=stays, csv_records=records(("bookings", called_off)))
+    operational = ["--operational", temporary_operational(extract).path]
+    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
+
+    main(["update-statuses", extract.location("csv_records"), *operational])
+    assert "updated" in capsys.readouterr().out
+    assert main(["refresh", *operational, *warehouse, "--full-scan"]) == 0
+    main(["set-aside", *warehouse, "--output", str(tmp_path / "aside")])
+    assert pq.read_table(tmp_path / "aside").to_pylist() == [
+        {"table_name": "fact_bookings", "row_code": "B2", "reasons": "room"}
+    ]
+
+
 def test_an_operational_report_takes_options_and_needs_no_warehouse(spark, tmp_path, capsys):
     source = ["--operational", inn(spark, tmp_path, bookings=[booking()]).path]
     main(["report", "available_rooms", *source])

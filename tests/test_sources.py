@@ -21,6 +21,7 @@ from innledger.sources.layers import (
     warehouse_layer,
 )
 from innledger.sources.scratch import Scratch, checkpoint_root
+from innledger.sources.sizing import bytes_per_task
 from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table
 from tests.inn import inn
 from tests.support import frame, plan_of, rows_of
@@ -97,6 +98,46 @@ def test_compaction_leaves_large_batches_alone(spark, table):
     assert (len(table.version().rows), table.version().rows[0]) == (2, large)
 
 
+def test_a_bookmark_parts_old_batches_from_new_ones(spark, table):
+    bookmark = table.bookmark()
+    table.note_inputs({"source": "any"})
+    assert table.bookmark() == bookmark
+
+    table.append(spark.range(2, 4))
+    increment = Table(spark, table.path, NUMBERS).since(bookmark)
+    assert (ids(increment.old), ids(increment.new)) == ([0, 1], [2, 3])
+    assert ids(table.since(table.bookmark()).new) == []
+    assert table.version().loaded_from == {"source": "any"}
+
+
+def test_no_bookmark_outlives_a_new_start(spark, table, tmp_path):
+    spark.range(5).write.parquet(str(tmp_path / "plain"))
+    table.clone(str(tmp_path / "plain"))
+    bookmark = table.bookmark()
+    table.note_inputs({"source": "any"})
+    table.clone(str(tmp_path / "plain"))
+    assert (table.since(bookmark), table.version().loaded_from) == (None, {})
+
+
+@pytest.mark.parametrize("key, untouched", [(1, [1, 2]), (3, [0, 2]), (9, [0, 1, 2])])
+def test_an_update_rewrites_only_the_batches_of_its_keys(spark, table, tmp_path, key, untouched):
+    spark.range(2).write.parquet(str(tmp_path / "plain"))
+    table.clone(str(tmp_path / "plain"))
+    table.append(spark.range(2, 4))
+    table.append(spark.range(4, 6))
+    before = table.version().rows
+
+    table.update(spark.range(key, key + 1), lambda rows: rows.replace(key, -key))
+    assert ids(table.read()) == sorted(-n if n == key else n for n in range(6))
+    assert [n for n, folder in enumerate(before) if folder in table.version().rows] == untouched
+
+
+@pytest.mark.parametrize("size, expected", [("7", 7), ("7b", 7), ("2k", 2048), ("1GB", 2**30)])
+def test_size_settings_are_read_with_their_unit(spark, size, expected):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
+        assert bytes_per_task(spark) == expected
+
+
 def test_a_copied_table_reads_its_own_files(spark, table, tmp_path):
     copy = Table(spark, str(shutil.copytree(table.path, tmp_path / "copy")), NUMBERS).read()
     assert ids(copy) == [0, 1]

@@ -41,7 +41,7 @@ class Landing:
         pq.write_table(arrow_table(spec, rows), file)
 
     def run(self, job):
-        catch_up(job, str(self._folder / "checkpoint"))
+        catch_up(self._spark, job, str(self._folder / "checkpoint"))
 
     def run_twice(self, job, table_name):
         """Fail just after the named table is written, so that the restart replays the batch."""
