@@ -66,6 +66,11 @@ def booking_pace(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.booking_pace(*read_tables(spark, data_dir, "bookings", "rooms"))
 
 
+def revenue_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stay month's booked, live and completed revenue, and what lies between them."""
+    return revenue.revenue_waterfall(*read_tables(spark, data_dir, "bookings"))
+
+
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly revenue and distinct guests per hotel, city and country, and in all."""
     return revenue.revenue_rollup(built_once(spark, data_dir, FACT_BOOKINGS))

@@ -65,6 +65,25 @@ def cancellation_by_lead_time(
     )
 
 
+def revenue_waterfall(bookings: DataFrame) -> DataFrame:
+    """Why the reports disagree on revenue: the steps from one meaning to the next, per stay month.
+
+    The tier and room type reports count all that was ``booked``. Monthly hotel revenue counts what
+    is ``live``, and quarterly revenue and top guests only what is ``completed``.
+    """
+    steps = {
+        "booked": None,
+        "cancelled": has_status(CANCELLED),
+        "no_show": has_status(NO_SHOW),
+        "live": is_live(),
+        "still_open": is_live() & ~has_status(COMPLETED),
+        "completed": has_status(COMPLETED),
+    }
+    return bookings.groupBy(month_start("check_in_date").alias("stay_month")).agg(
+        *(or_zero(total("total_price", where)).alias(step) for step, where in steps.items())
+    )
+
+
 def booking_pace(
     bookings: DataFrame, rooms: DataFrame, days_before: Sequence[int] = PACE_DAYS
 ) -> DataFrame:

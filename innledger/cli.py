@@ -13,14 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from innledger.functions.dates import DateRange
 from innledger.operators.constraints import violations
+from innledger.operators.star import limited_to
 from innledger.plans import corrections, load
 from innledger.plans.end_to_end import run_all
 from innledger.plans.refresh import DEFAULT_CALENDAR, all_set_aside, refresh_warehouse
+from innledger.quality.warehouse import warehouse_violations
 from innledger.reports.catalog import REPORTS, WAREHOUSE_REPORTS
 from innledger.schema.operational import CSV_RECORDS, GUEST_UPDATES
 from innledger.schema.spec import TableSpec
 from innledger.session import build_session
 from innledger.sources import layers
+from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Layer
 from innledger.streaming import jobs
 
@@ -120,7 +123,11 @@ def _report(spark: SparkSession, args: Namespace) -> None:
     source = layers.open_source(spark, args.operational)
     if args.name in WAREHOUSE_REPORTS and not args.warehouse:
         sys.exit(f"{args.name} needs --warehouse")
+    if args.years and args.name not in WAREHOUSE_REPORTS:
+        sys.exit("--years applies only to the warehouse reports")
     warehouse = args.warehouse and layers.warehouse_layer(spark, args.warehouse)
+    if args.years:
+        warehouse = limited_to(warehouse, DateRange.years(*args.years))
     _deliver(REPORTS[args.name](source, warehouse, **options), args)
 
 
@@ -151,7 +158,9 @@ def _set_aside(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> int:
     """List every declared rule that a layer's tables break."""
     layer = Layer(spark, args.path, layers.LAYERS[args.layer])
-    broken = violations(layer, layer.specs)
+    is_warehouse = args.layer == "warehouse"
+    found = warehouse_violations(layer) if is_warehouse else violations(layer, layer.specs)
+    broken = Scratch(spark, "violations").save(found)
     _deliver(broken, args)
     return int(not broken.isEmpty())
 
@@ -256,6 +265,7 @@ def _add_reading_commands(add: Callable[..., ArgumentParser]) -> None:
     report = add("report", _report, _operational_option, _output_option)
     report.add_argument("name", choices=list(REPORTS))
     report.add_argument("--warehouse", help="folder of the warehouse, for the reports that read it")
+    report.add_argument("--years", type=int, nargs=2, help="warehouse reports: first and last year")
     report.add_argument("--k", type=int, help="top_guests: how many")
     report.add_argument("--arrival", type=date.fromisoformat, help="available_rooms: first night")
     report.add_argument("--departure", type=date.fromisoformat, help="available_rooms: last day")

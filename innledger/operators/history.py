@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import date_literal
+from innledger.functions.text import names_where
 from innledger.operators.joins import matching
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import update_where
@@ -81,6 +82,28 @@ def merge_history(
             )
 
 
+def history_faults(history: DataFrame, key: str) -> DataFrame:
+    """Per member and broken ``rule``, the number of ``rows`` concerned.
+
+    A member's versions must follow each other without a gap or an overlap, and the last one alone
+    must be current and open-ended. The number of runs bounds each member's window.
+    """
+    in_order = Window.partitionBy(key).orderBy("eff_start_date", F.asc_nulls_last("eff_end_date"))
+    faults = {
+        "history current": "is_current != (next_start IS NULL)",
+        "history open_end": "is_current != (eff_end_date IS NULL)",
+        "history gap": "datediff(next_start, eff_end_date) > 1",
+        "history overlap": "next_start <= eff_end_date",
+    }
+    return (
+        history.withColumn("next_start", F.lead("eff_start_date").over(in_order))
+        .withColumn("rule", F.explode(F.split(names_where(faults), ",")))
+        .where("rule != ''")
+        .groupBy(key, "rule")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
 def versions_from_days(days: DataFrame, key: str, day: str, tracked: Sequence[str]) -> DataFrame:
     """Turn daily states into versions: a day opens one if a tracked column changed on it.
 

@@ -1,7 +1,11 @@
 """The joins that recur: booking to room to hotel, and fact to dimensions."""
 
+from collections import ChainMap
+
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from innledger.functions.dates import DateRange, date_key, date_literal
 from innledger.operators.joins import lookup
 from innledger.schema.spec import TableSpec
 from innledger.sources.sizing import code_list
@@ -26,6 +30,17 @@ def booking_facts_where(warehouse: Tables, status: Column) -> DataFrame:
     return warehouse["fact_bookings"].join(wanted, "status_key", "left_semi")
 
 
+def limited_to(warehouse: Tables, period: DateRange) -> Tables:
+    """The warehouse with only the stays that begin, and the payments made, within a period.
+
+    The facts' files are sorted by those days, so a report then reads little else.
+    """
+    ends = [date_key(date_literal(day)) for day in (period.first, period.last)]
+    days = {"fact_bookings": "check_in_date_key", "fact_payments": "payment_date_key"}
+    facts = {name: warehouse[name].where(F.col(day).between(*ends)) for name, day in days.items()}
+    return ChainMap(facts, warehouse)
+
+
 def dated_by(facts: DataFrame, warehouse: Tables, day_key: str) -> DataFrame:
     """Add the calendar's columns for one of a fact's date keys."""
     days = warehouse["dim_date"].withColumnRenamed("date_key", day_key)

@@ -212,7 +212,7 @@ class Refresh:
         with Scratch(table.spark, "pending") as scratch:
             bookings = self._pending("bookings", table, progress, scratch)
             rows = facts.booking_facts(bookings, rooms, self.warehouse, self._all_days)
-            return self._add_facts(table, rows, "check_in_date_key")
+            return self._add_facts(table, rows)
 
     def _load_payments(self, table: Table, progress: Progress) -> RefusedBatch | None:
         bookings, rooms = self.source["bookings"], self.source["rooms"]
@@ -220,7 +220,7 @@ class Refresh:
             payments = self._pending("payments", table, progress, scratch)
             payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
             rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self._all_days)
-            return self._add_facts(table, rows, "payment_date_key")
+            return self._add_facts(table, rows)
 
     def _unseen(self, name: str, progress: Progress) -> DataFrame:
         """The rows of a source table that the last run may not have read."""
@@ -246,7 +246,7 @@ class Refresh:
         new = missing_from(members, table.read(), table.spec.alternate_key)
         table.append(self._keyed(table, new))
 
-    def _add_facts(self, table: Table, rows: DataFrame, day_key: str) -> RefusedBatch | None:
+    def _add_facts(self, table: Table, rows: DataFrame) -> RefusedBatch | None:
         if self.strict and (refusal := _calendar_refusal(table, rows)):
             _log.warning("%s", refusal)
             return refusal
@@ -254,7 +254,7 @@ class Refresh:
             rows = missing_from(rows, set_aside(table), [*table.spec.alternate_key, "reasons"])
         route = F.when(F.col("reasons") == "", ROWS).otherwise(REJECTS)
         batch = self._keyed(table, rows, "reasons")
-        table.append(batch, route, keep_rejects=self.partial, sort_by=[day_key])
+        table.append(batch, route, keep_rejects=self.partial)
         return None
 
     def _keyed(self, table: Table, rows: DataFrame, *extra: str) -> DataFrame:

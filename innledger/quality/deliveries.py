@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.csv import CONVERSION_PROBLEMS, MISSING
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, matching
 from innledger.operators.merge import differing_columns, nested, union_all
 from innledger.operators.records import (
     column_names,
@@ -104,8 +104,9 @@ def repeated_keys(csv_records: DataFrame, stored: Tables) -> DataFrame:
         )
     )
     known = union_all(_stored_keys(stored, spec) for spec in OPERATIONAL_TABLES)
+    key = ["target_table", "key_value"]
     return (
-        delivered.join(known, ["target_table", "key_value"], "left")
+        delivered.join(matching(known, delivered, key), key, "left")
         .where("is_stored OR records > 1")
         .fillna({"is_stored": False})
         .select(
@@ -136,6 +137,7 @@ def alternate_key_clashes(csv_records: DataFrame, stored: Tables) -> DataFrame:
         _stored_keys(stored, spec, f"{alternate(spec, _stored_text)} AS alternate")
         for spec in specs
     )
+    owners = matching(owners, claims, ["target_table", "alternate"])
     contested = (
         claims.unionByName(owners, allowMissingColumns=True)
         .groupBy("target_table", "alternate", "key_value")

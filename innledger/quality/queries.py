@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from innledger.functions.csv import CONVERSION_PROBLEMS
 from innledger.operators.constraints import row_counts, violations
 from innledger.operators.records import typed_records
-from innledger.plans.replay import built_once, closing_state, replayed
-from innledger.quality import deliveries, warehouse
+from innledger.plans.replay import CLOSING_DAY, built_once, closing_state, replayed
+from innledger.quality import bookings, deliveries, warehouse
 from innledger.schema.operational import BOOKINGS, OPERATIONAL_TABLES, PAYMENTS
 from innledger.schema.warehouse import DIM_GUEST, FACT_BOOKINGS, FACT_PAYMENTS
-from innledger.sources.layers import Extract
+from innledger.sources.layers import Extract, read_tables
 
 DELIVERY_RUN_TIME = datetime(2025, 8, 1)
 
@@ -80,6 +80,17 @@ def check_stored_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return violations(Extract(spark, data_dir), OPERATIONAL_TABLES)
 
 
+def duplicate_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays that were sent again under a new booking code, and so count twice as revenue."""
+    return bookings.duplicate_stays(*read_tables(spark, data_dir, "bookings"))
+
+
+def overdue_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hotel's stays that ended before 1 July 2025 and still have an open status."""
+    tables = read_tables(spark, data_dir, "bookings", "rooms", "booking_statuses")
+    return bookings.overdue_statuses(*tables, CLOSING_DAY)
+
+
 def row_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows in each table and feed, to compare a load's counts with."""
     return row_counts(Extract(spark, data_dir))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange, month_start
 from innledger.functions.money import TOTAL, net_amount, or_zero, total
-from innledger.operators.history import current_versions
+from innledger.operators.constraints import violations
+from innledger.operators.history import current_versions, history_faults
 from innledger.operators.joins import lookup
 from innledger.operators.merge import differing_columns, nested
 from innledger.operators.star import dated_by
@@ -13,10 +14,19 @@ from innledger.plans import dimensions
 from innledger.plans.facts import OUTSIDE_CALENDAR, TOO_MANY_NIGHTS, booking_facts, payment_facts
 from innledger.plans.guest_timeline import COPIED
 from innledger.plans.refresh import DEFAULT_CALENDAR
+from innledger.schema.warehouse import WAREHOUSE_TABLES
 from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
 
 
+def warehouse_violations(warehouse: Tables) -> DataFrame:
+    """The :func:`violations` of all ten tables, and each guest whose history is not in one piece."""
+    broken_histories = history_faults(warehouse["dim_guest"], "guest_code").selectExpr(
+        "'dim_guest' AS table_name", "rule", "guest_code AS value", "rows"
+    )
+    return violations(warehouse, WAREHOUSE_TABLES).unionByName(broken_histories)
+
+
 def unloadable_rows(source: Tables, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """A dry run of the fact load: each booking and payment that would be set aside, per reason."""
     bookings, rooms, members = source["bookings"], source["rooms"], _future_dimensions(source)

@@ -148,6 +148,7 @@ BOOKINGS = TableSpec(
         ForeignKey("status_code", BOOKING_STATUSES),
     ),
     lineage=_FROM_RECORD,
+    sorted_by=("check_in_date",),
 )
 
 PAYMENTS = TableSpec(

@@ -51,7 +51,8 @@ class TableSpec:
     """A table whose first ``key_width`` fields are its primary key.
 
     ``lineage`` columns say where a row came from. They are stored with it, but are not part
-    of the table and are only read on request.
+    of the table and are only read on request. Every file is written in the order ``sorted_by``,
+    so that a filter on those columns skips most of it.
     """
 
     name: str
@@ -61,6 +62,7 @@ class TableSpec:
     checks: tuple[Check, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     lineage: tuple[Field, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:

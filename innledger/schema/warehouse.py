@@ -138,6 +138,7 @@ FACT_BOOKINGS = TableSpec(
         ForeignKey("status_key", DIM_BOOKING_STATUS),
     ),
     lineage=_FROM_RUN,
+    sorted_by=("check_in_date_key",),
 )
 
 FACT_PAYMENTS = TableSpec(
@@ -159,6 +160,7 @@ FACT_PAYMENTS = TableSpec(
         ForeignKey("payment_method_key", DIM_PAYMENT_METHOD),
     ),
     lineage=_FROM_RUN,
+    sorted_by=("payment_date_key",),
 )
 
 WAREHOUSE_TABLES = (

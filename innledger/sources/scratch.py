@@ -54,7 +54,9 @@ class Scratch:
     def split(self, rows: DataFrame, label: Column) -> dict[str, DataFrame]:
         """Save ``rows`` in one pass as one table per label. Labels are a few plain words."""
         spark, path = self._spark, self.path(uuid4().hex)
-        rows.withColumn("label", label).write.parquet(path, partitionBy="label")
+        # Building dictionaries of raw text costs more than it saves on files this short-lived.
+        writer = rows.withColumn("label", label).write.option("parquet.enable.dictionary", False)
+        writer.parquet(path, partitionBy="label")
         return {
             name.removeprefix("label="): spark.read.schema(rows.schema).parquet(f"{path}/{name}")
             for name in Folder(spark, path).names()

@@ -144,21 +144,16 @@ class Table:
         self._start_over(self.version(), rows=[str(Folder(self.spark, parquet_path))], rejects=[])
 
     def append(
-        self,
-        batch: DataFrame,
-        route: Column | None = None,
-        *,
-        keep_rejects: bool = True,
-        sort_by: Iterable[str] = (),
+        self, batch: DataFrame, route: Column | None = None, *, keep_rejects: bool = True
     ) -> DataFrame:
         """Add a batch in one pass, and return it as written.
 
         ``route`` sends each row to ``ROWS`` (the default) or ``REJECTS``, which are published
         together, or to ``IGNORED``, which is only returned. Without ``keep_rejects`` the new
-        rejects replace the old. ``sort_by`` orders each file, so that filters can skip pages.
+        rejects replace the old.
         """
         base = self.version()
-        name, rows, rejects = self._write(batch, route, sort_by)
+        name, rows, rejects = self._write(batch, route)
         rejects = base.rejects + rejects if keep_rejects else rejects
         if rows or rejects != base.rejects:
             self.publish(base, base.rows + rows, rejects)
@@ -168,7 +163,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows for new ones, which may be computed from the old."""
         base = self.version()
-        _, folders, _ = self._write(rows, None, ())
+        _, folders, _ = self._write(rows)
         self._start_over(base, folders, base.rejects)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
@@ -180,7 +175,7 @@ class Table:
         base = self.version()
         touched = self._batches_holding(base.rows, keys)
         changed = change(self._read(touched, self.spec.ddl(lineage=True)))
-        _, rewritten, _ = self._write(changed, None, ())
+        _, rewritten, _ = self._write(changed)
         untouched = [folder for folder in base.rows if folder not in touched]
         self.publish(replace(base, loaded_from={}), untouched + rewritten, base.rejects)
 
@@ -190,7 +185,7 @@ class Table:
         sizes = (Folder(self.spark, path).size() for path in self._locate(base.rows))
         small = [folder for folder, size in zip(base.rows, sizes) if size < below_bytes]
         if len(small) > 1:
-            _, merged, _ = self._write(self._read(small, self.spec.ddl(lineage=True)), None, ())
+            _, merged, _ = self._write(self._read(small, self.spec.ddl(lineage=True)))
             large = [folder for folder in base.rows if folder not in small]
             self.publish(base, large + merged, base.rejects)
 
@@ -240,11 +235,11 @@ class Table:
         return self.spark.read.schema(schema).parquet(*self._locate(folders))
 
     def _write(
-        self, batch: DataFrame, route: Column | None, sort_by: Iterable[str]
+        self, batch: DataFrame, route: Column | None = None
     ) -> tuple[str, list[str], list[str]]:
         name = f"batch-{uuid4().hex}"
         routed = batch.withColumn("part", F.lit(ROWS) if route is None else route)
-        ordered = routed.sortWithinPartitions("part", *sort_by)
+        ordered = routed.sortWithinPartitions("part", *self.spec.sorted_by)
         ordered.write.parquet(f"{self.path}/{name}", partitionBy="part")
         written = Folder(self.spark, f"{self.path}/{name}")
         rows, rejects = (

@@ -35,6 +35,7 @@ EXACT = [
     queries.oversold_nights,
     queries.front_desk_days,
     queries.receivables_aging,
+    queries.revenue_waterfall,
 ]
 
 

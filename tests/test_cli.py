@@ -50,6 +50,10 @@ def test_from_csv_files_to_reports(spark, tmp_path, capsys):
     main(["sql", query, *both, "--output", str(tmp_path / "tiers")])
     assert column_of(tmp_path / "tiers", "t") == ["Gold"]
 
+    main(["report", "quarterly_revenue", *both, "--years", "2025", "2026"])
+    assert "Vesland" not in capsys.readouterr().out
+    assert main(["validate", "warehouse", warehouse]) == 0
+
     main(["reset", "warehouse", warehouse])
     main(["compact", "warehouse", warehouse])
     assert f"{warehouse}/fact_bookings/batch-" in capsys.readouterr().out

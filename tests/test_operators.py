@@ -13,6 +13,7 @@ from innledger.operators import merge
 from innledger.operators.components import connected_components
 from innledger.operators.constraints import ConstraintError, require_valid, violations
 from innledger.operators.frequent import frequent_values
+from innledger.operators.history import history_faults
 from innledger.operators.joins import lookup
 from innledger.operators.keys import next_keys, number_rows
 from innledger.operators.nights import free_runs
@@ -165,6 +166,28 @@ def test_free_runs_are_exactly_the_nights_that_no_stay_covers(spark):
     assert rows_of(free_runs(rooms, table, DateRange(day(0), day(39)))) == expected
 
 
+def test_each_kind_of_broken_history_is_reported(spark):
+    versions = """
+        ('sound', 1, 4, false), ('sound', 5, 4, false), ('sound', 5, NULL, true),
+        ('gap', 1, 3, false), ('gap', 5, NULL, true),
+        ('overlap', 1, 5, false), ('overlap', 5, NULL, true),
+        ('twice', 1, NULL, true), ('twice', 5, NULL, true),
+        ('none', 1, 4, false), ('ended', 1, 4, true)
+    """
+    history = values(spark, "k, begins, ends, is_current", versions).selectExpr(
+        "*",
+        "date_from_unix_date(begins) AS eff_start_date",
+        "date_from_unix_date(ends) AS eff_end_date",
+    )
+    assert rows_of(history_faults(history, "k")) == [
+        ("ended", "history open_end", 1),
+        ("gap", "history gap", 1),
+        ("none", "history current", 1),
+        ("overlap", "history overlap", 1),
+        ("twice", "history current", 1),
+    ]
+
+
 def test_each_kind_of_violation_is_reported(spark):
     cities = [("T1", "Ansa", "ZZ"), ("T2", "Brel", None), ("T3", "Brel", "C1")]
     tables = {

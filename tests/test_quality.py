@@ -1,7 +1,9 @@
 import pytest
 
 from innledger.quality import queries
-from tests.support import assert_matches_sql, plan_of, write_extract
+from innledger.session import session_settings
+from tests.inn import booking, guest, inn, records
+from tests.support import assert_matches_sql, plan_of, rows_of, write_extract
 
 ON_RECORDS = [
     queries.csv_scan,
@@ -13,7 +15,13 @@ ON_RECORDS = [
     queries.check_primary_key,
     queries.check_foreign_key,
 ]
-WITH_LOOKUPS = [queries.check_unique, queries.ignored_changes, queries.check_fact_sources]
+WITH_LOOKUPS = [
+    queries.check_unique,
+    queries.ignored_changes,
+    queries.check_fact_sources,
+    queries.duplicate_stays,
+    queries.overdue_statuses,
+]
 ON_TABLES = [
     queries.check_stored_tables,
     queries.row_count_audit,
@@ -37,6 +45,30 @@ def test_empty_tables_have_no_findings(spark, tmp_path, query):
     assert query(spark, write_extract(tmp_path)).isEmpty()
 
 
+def test_each_live_copy_of_a_stay_names_the_one_booked_first(spark, tmp_path):
+    stays = [
+        booking("B1"),
+        booking("B2", booked_at="2023-12-01 10:00:00"),
+        booking("B3"),
+        booking("B4", status="CANCELLED", booked_at="2023-01-01 10:00:00"),
+        booking("B5", guest_code="G2"),
+    ]
+    copies = queries.duplicate_stays(spark, inn(spark, tmp_path, bookings=stays).path)
+    assert rows_of(copies, "booking_code", "original_code") == [("B1", "B2"), ("B3", "B2")]
+
+
+@pytest.mark.parametrize("query", [queries.check_primary_key, queries.check_unique])
+def test_a_small_delivery_filters_the_stored_keys_as_they_are_read(spark, tmp_path, sql, query):
+    resent = records(("guests", "G7,Bo,Voss,G8@mail.example,,,,0,2024-01-01 00:00:00"))
+    many = [guest(f"G{n}") for n in range(5_000)]
+    path = inn(spark, tmp_path, guests=many, csv_records=resent).path
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+        findings = query(spark, path)
+        assert "LeftSemi, BuildRight" in plan_of(findings)
+        assert findings.count() == 1
+        assert_matches_sql(findings, sql[query.__name__], path)
+
+
 @pytest.mark.parametrize("query", ON_RECORDS)
 def test_records_are_scanned_and_split_once(spark, sample_dir, query):
     assert plan_of(query(spark, sample_dir)).count("regexp_extract_all") == 1

@@ -3,7 +3,8 @@ from decimal import Decimal
 
 import pytest
 
-from innledger.functions.dates import MONTH_NAMES
+from innledger.functions.dates import MONTH_NAMES, DateRange
+from innledger.operators.star import limited_to
 from innledger.plans.replay import built_once
 from innledger.reports import operational, queries
 from innledger.reports.catalog import REPORTS
@@ -43,6 +44,14 @@ def test_reports_are_ordered(sample_layers, name):
     assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("name", ["quarterly_revenue", "monthly_payment_trends"])
+def test_a_report_on_one_year_filters_the_facts_in_the_scan(sample_layers, name):
+    source, warehouse = sample_layers
+    one_year = REPORTS[name](source, limited_to(warehouse, DateRange.years(2024, 2024)))
+    assert "_date_key,20241231)" in plan_of(one_year, "formatted")
+    assert rows_of(one_year) == rows_of(REPORTS[name](source, warehouse).where("year = 2024"))
+
+
 def test_availability_reads_only_the_bookings_and_columns_it_needs(spark, sample_dir):
     plan = plan_of(queries.available_rooms(spark, sample_dir), "formatted")
     assert "LessThan(check_in_date,2024-06-07)" in plan

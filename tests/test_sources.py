@@ -1,5 +1,6 @@
 import random
 import shutil
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
@@ -89,6 +90,14 @@ def test_compaction_keeps_the_rows_and_lists_the_old_batches(spark, table):
     assert (len(table.version().rows), len(table.unused_batches())) == (1, 2)
 
 
+def test_every_file_is_written_in_the_declared_order(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(NUMBERS, sorted_by=("id",)))
+    table.append(spark.range(3, 0, -1, numPartitions=1))
+    assert [row.id for row in table.read().collect()] == [1, 2, 3]
+    table.update(spark.range(1, 2), lambda rows: rows.replace(1, 9))
+    assert [row.id for row in table.read().collect()] == [2, 3, 9]
+
+
 def test_compaction_leaves_large_batches_alone(spark, table):
     table.append(spark.range(2, 3))
     table.append(spark.range(3, 100_000))
