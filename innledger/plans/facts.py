@@ -12,7 +12,7 @@ from innledger.functions.money import net_amount
 from innledger.functions.stays import nightly_rate, nights
 from innledger.functions.text import names_where
 from innledger.operators.history import current_versions
-from innledger.operators.joins import lookup, matching
+from innledger.operators.joins import lookup
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.sizing import code_list
 from innledger.sources.tables import Tables
@@ -20,6 +20,9 @@ from innledger.sources.tables import Tables
 OUTSIDE_CALENDAR = "calendar"
 TOO_MANY_NIGHTS = "too_many_nights"
 
+STAY_CODES = ("booking_code", "guest_code", "room_id")
+"""All that a payment needs of its booking."""
+
 _NO_HOTEL_OR_GUEST = {
     "room": "room_type_code IS NULL",
     "hotel": "room_type_code IS NOT NULL AND hotel_key IS NULL",
@@ -81,9 +84,7 @@ def payment_facts(
     Hotel and guest are those of its booking. That booking's status and dates do not matter, so it
     need not be a fact itself.
     """
-    stays = bookings.select("booking_code", "guest_code", "room_id")
-    stays = _with_hotel_and_guest(matching(stays, payments, "booking_code"), rooms, dimensions)
-    stays = stays.select(
+    stays = _with_hotel_and_guest(bookings.select(*STAY_CODES), rooms, dimensions).select(
         "booking_code", "hotel_key", "guest_key", names_where(_NO_HOTEL_OR_GUEST).alias("inherited")
     )
     own_reasons = {

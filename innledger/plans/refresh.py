@@ -11,7 +11,6 @@ it skips a table whose inputs have not changed. From any other source it compare
 from __future__ import annotations
 
 import logging
-from collections import ChainMap
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +22,7 @@ from pyspark.sql import functions as F
 from innledger.functions.dates import DateRange, date_literal
 from innledger.operators.constraints import require_valid
 from innledger.operators.history import merge_history
+from innledger.operators.joins import matching
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import missing_from, union_all
 from innledger.plans import dimensions, facts
@@ -34,7 +34,7 @@ from innledger.schema.spec import TableSpec, with_ancestors
 from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
 from innledger.sources.layers import open_source, warehouse_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import broadcast_if_small, spread
+from innledger.sources.sizing import broadcast_if_small, is_small, spread
 from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables
 
 # The years that the calendar dimension covers unless a run asks for more.
@@ -163,7 +163,13 @@ class Refresh:
         return DateRange(*ends.first())
 
     def _validate(self, spec: TableSpec, rows: DataFrame) -> None:
-        require_valid(ChainMap({spec.name: rows}, self.warehouse), [spec])
+        """Check a batch. For a small one, only the members that it points to are shuffled."""
+        tables = {spec.name: rows}
+        for parent in spec.parents:
+            members = self.warehouse[parent.name]
+            is_named = parent.key in spec.columns
+            tables[parent.name] = matching(members, rows, parent.key) if is_named else members
+        require_valid(tables, [spec])
 
     def _load_calendar(self, table: Table, _: Progress) -> None:
         if self._stored_days() != self._all_days:
@@ -215,9 +221,11 @@ class Refresh:
             return self._add_facts(table, rows)
 
     def _load_payments(self, table: Table, progress: Progress) -> RefusedBatch | None:
-        bookings, rooms = self.source["bookings"], self.source["rooms"]
+        bookings, rooms = self.source["bookings"].select(*facts.STAY_CODES), self.source["rooms"]
         with Scratch(table.spark, "pending") as scratch:
             payments = self._pending("payments", table, progress, scratch)
+            if is_small(payments) and not is_small(bookings):
+                bookings = scratch.save(matching(bookings, payments, "booking_code"))
             payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
             rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self._all_days)
             return self._add_facts(table, rows)

@@ -5,7 +5,8 @@ WITH t AS (
     UNION ALL SELECT target_table, v FROM loaded_records
 ),
 located_cities AS (
-    SELECT v[1] FROM t WHERE name = 'cities' AND v[3] IN (SELECT v[1] FROM t WHERE name = 'countries')
+    SELECT v[1] FROM t WHERE name = 'cities'
+        AND v[3] IN (SELECT v[1] FROM t WHERE name = 'countries')
 ),
 located_hotels AS (
     SELECT v[1] FROM t WHERE name = 'hotels' AND v[3] IN (FROM located_cities)
@@ -26,7 +27,8 @@ afterwards AS (
     UNION ALL SELECT 'dim_location', count(*) FROM located_cities
     UNION ALL SELECT 'dim_hotel', count(*) FROM located_hotels
     UNION ALL SELECT 'dim_room_type', count(*) FROM t WHERE name = 'room_types'
-    UNION ALL SELECT unnest(['dim_guest', 'dim_guest_current']), count(*) FROM t WHERE name = 'guests'
+    UNION ALL SELECT unnest(['dim_guest', 'dim_guest_current']), count(*) FROM t
+        WHERE name = 'guests'
     UNION ALL SELECT 'dim_payment_method', count(DISTINCT v[4]) FROM paid
     UNION ALL SELECT 'dim_booking_status', count(*) FROM t WHERE name = 'booking_statuses'
     UNION ALL SELECT 'bridge_booking_guests', count(*) FROM linked

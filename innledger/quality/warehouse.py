@@ -20,7 +20,7 @@ from innledger.sources.tables import Tables
 
 
 def warehouse_violations(warehouse: Tables) -> DataFrame:
-    """The :func:`violations` of all ten tables, and each guest whose history is not in one piece."""
+    """The :func:`violations` of all ten tables, and each guest whose history is broken."""
     broken_histories = history_faults(warehouse["dim_guest"], "guest_code").selectExpr(
         "'dim_guest' AS table_name", "rule", "guest_code AS value", "rows"
     )

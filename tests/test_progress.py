@@ -19,6 +19,7 @@ from innledger.schema.warehouse import (
     FACT_PAYMENTS,
     WAREHOUSE_TABLES,
 )
+from innledger.session import session_settings
 from innledger.sources.layers import clone_extract, warehouse_layer
 from tests.inn import booking, guest, hotel, inn, payment, room
 from tests.support import assert_matches_sql, frame, rows_of
@@ -82,6 +83,21 @@ def test_new_rows_late_parents_and_new_tiers_are_all_picked_up(spark, nightly):
         replace(second, full_scan=True).load(WAREHOUSE_TABLES)
 
 
+def test_a_small_batch_is_loaded_and_validated_against_large_tables(spark, nightly):
+    many = range(10, 3_000)
+    add(
+        nightly.source,
+        guests=[guest(f"G{n}") for n in many],
+        bookings=[booking(f"B{n}", f"G{n}") for n in many],
+    )
+    nightly.load([FACT_PAYMENTS])
+    add(nightly.source, payments=[payment("P3", "B77")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "12k"}):
+        nightly.load([FACT_PAYMENTS], validate=True)
+    paid = labelled(nightly.warehouse, FACT_PAYMENTS, "guest_code")
+    assert rows_of(paid, "payment_code", "guest_code") == [("P1", "G1"), ("P3", "G77")]
+
+
 def test_loaded_bookings_are_not_read_again_and_unchanged_tables_are_skipped(nightly):
     nightly.load([BRIDGE_BOOKING_GUESTS])
     add(nightly.source, bookings=[booking("B5")])
