@@ -1,7 +1,7 @@
 """Running NumPy and Arrow code over a table in chunks of bounded size."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import TypeVar
 
 import numpy as np
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 CHUNK_BYTES = 1 << 20
 """Text worked on at once: enough to hide the cost of a call, and little enough to stay in cache."""
 
+_ROWS_PER_BLOCK = 512
+
 T = TypeVar("T")
 Columns = Mapping[str, object]
 """Result columns by name, as Arrow arrays, NumPy arrays or lists."""
@@ -39,6 +41,19 @@ def map_chunks(
     return map_batches(rows, lambda batches: map(step, chunks(batches, sized_by)), schema)
 
 
+def map_rows(
+    rows: DataFrame, task: Callable[[Iterator[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition's rows, which have a ``text``, through a generator of rows."""
+
+    def in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        results = task(row for chunk in chunks(batches) for row in chunk.to_pylist())
+        while block := list(islice(results, _ROWS_PER_BLOCK)):
+            yield {name: [row[name] for row in block] for name in block[0]}
+
+    return map_batches(rows, in_blocks, schema)
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """A getter for tasks whose object outlives the task, as a worker keeps broadcast values."""
     slot = spark.sparkContext.broadcast([])
@@ -51,16 +66,18 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     return get
 
 
-def chunks(batches: Iterable[pa.RecordBatch], sized_by: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches into chunks with about ``CHUNK_BYTES`` in one column. No row is ever cut."""
+def chunks(
+    batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """Cut batches into chunks with about ``size`` bytes in one column. No row is ever cut."""
     for batch in batches:
-        for part in chunk_slices(batch[sized_by]):
+        for part in chunk_slices(batch[sized_by], size):
             yield batch[part]
 
 
-def chunk_slices(texts: pa.Array) -> list[slice]:
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy()
-    number = (np.cumsum(sizes) - sizes) // CHUNK_BYTES
+def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
+    lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+    number = (np.cumsum(lengths) - lengths) // size
     starts = np.flatnonzero(np.diff(number, prepend=-1)).tolist()
     return [slice(start, end) for start, end in pairwise([*starts, len(texts)])]
 
