@@ -9,7 +9,30 @@ from pyspark.sql import functions as F
 from innledger.llm.bpe import Vocabulary, decode, encode
 from innledger.llm.decontamination import find_contamination
 from innledger.llm.documents import read_table, valid_text
+from innledger.llm.main_text import extract_main_text
+from innledger.llm.near_duplicates import near_duplicate_classes
+from innledger.llm.search import build_index, search
 from innledger.llm.substrings import remove_repeated_passages
+from innledger.llm.toxicity import is_held_out, train_toxicity
+from innledger.sources.scratch import Scratch
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model that has not seen the labels of the held-out fifth."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    model = train_toxicity(docs, labels.where(~is_held_out()))
+    return model.score(docs).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, named after the smallest id in it, which is kept."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.withColumn("keep", F.col("doc_id").eqNullSafe(F.col("class_id")))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,5 +72,19 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every twentieth."""
+    docs = read_table(spark, data_dir, "documents")
+    index = build_index(docs, Scratch(spark, "search").path("index"))
+    return search(index, docs.where("doc_id % 20 = 0").selectExpr("doc_id AS query_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
+
+
 def _digest(parts: Column, separator: str) -> Column:
     return F.sha2(F.concat_ws(separator, parts), 256)
