@@ -1,4 +1,4 @@
-"""One web page as blocks of text inside scored containers. Any string is read, in linear time."""
+"""One web page as blocks of text inside scored containers, however broken its markup is."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import filterfalse
 
 # HTML elements by the part they play in a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -56,6 +57,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -146,25 +148,33 @@ class Page:
             element.parent.link_chars += element.link_chars
             element.parent.n_links += element.n_links
 
-        # What holds the headline or the main element, and most of the text, is only a wrapper.
-        landmarks = {each for each in others if each.tag in ("h1", "main")}
-        for element in reversed(others):
-            if element in landmarks:
-                landmarks.add(element.parent)
-                if element.may_wrap_page and 2 * element.chars > root.chars:
-                    element.is_furniture = False
-
+        # A form or an ill-named element that holds most of the text and its title wraps the page.
+        titled = _with_ancestors(others, {"h1", "main"})
+        headed = _with_ancestors(others, {"article", "main", *_HEADINGS})
         for element in others:
-            is_menu = element.n_links >= 3 and element.link_chars >= 4 * element.chars
-            is_menu = is_menu and element.tag != "p" and element.chars < 10 * element.n_links
-            if is_menu and element not in landmarks and not _holds_prose(element):
+            if element.may_wrap_page and 2 * element.chars > root.chars:
+                element.is_furniture = element not in (headed if element.tag == "form" else titled)
+            if element not in titled and _is_menu(element):
                 element.is_furniture = True
             elif element.parent.is_furniture and not _is_headline(element):
                 element.is_furniture = True
 
 
-def _holds_prose(element: Element) -> bool:
-    return any(child.block is child and child.chars > child.link_chars * 4 + 25 for child in element.children)
+def _with_ancestors(elements: list[Element], tags: set[str]) -> set[Element]:
+    found = set()
+    for element in reversed(elements):
+        if element.tag in tags or element in found:
+            found.update((element, element.parent))
+    return found
+
+
+def _is_menu(element: Element) -> bool:
+    """Whether it is several links with hardly any other text, and no paragraph of its own."""
+    if element.n_links < 3 or element.tag == "p" or element.link_chars < 4 * element.chars:
+        return False
+    return element.chars < min(10 * element.n_links, 60) and not any(
+        child.tag == "p" and child.chars for child in element.children
+    )
 
 
 def _is_headline(element: Element) -> bool:
@@ -172,9 +182,8 @@ def _is_headline(element: Element) -> bool:
     header = element.parent
     if element.tag not in _HEADINGS or "header" not in (header.tag, *header.names.split()):
         return False
-    owner = header.parent
-    in_article = owner.tag in ("article", "main", "section") or re.search("article|entry|post|story", header.names)
-    return bool(in_article) and not owner.is_furniture
+    owner, named = header.parent, re.search("article|entry|post|story", header.names)
+    return bool(named or owner.tag in ("article", "main", "section")) and not owner.is_furniture
 
 
 def _has_headline(container: Element) -> bool:
@@ -230,11 +239,12 @@ class _Reader:
                 at = end.search(html, at).start()
             elif tag not in _VOID and tag not in ("", "html", "head", "body"):
                 self._start_tag(tag, attributes)
+        self._text(html[at:])
         self._end_block()
 
     def _text(self, text: str) -> None:
         if self._muted_by is None:
-            self._pending.append(unescape(text))
+            self._pending.append(_decoded(text) if "&" in text else text)
             inner, size = self._open[-1], len(text.strip())
             if any(link.n_links for link in self._open_by_tag["a"][-1:]):
                 inner.link_chars += size
@@ -288,15 +298,23 @@ class _Reader:
             self._pending.clear()
 
 
+def _decoded(text: str) -> str:
+    """Decode character references. Eight digits are enough to tell that a number is too large."""
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text))
+
+
 def _describe(element: Element, attributes: str) -> None:
     """Read from its attributes what an element is called, and whether it is furniture."""
     given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     element.n_links = int(element.tag == "a" and "href" in given)
-    classes = {f".{name}" for name in given.get("class", "").split() if not _STATE_CLASS.match(name)}
-    element.classes = (*sorted(classes), *(f"#{name}" for name in given.get("id", "").split()))
+    classes = sorted(set(filterfalse(_STATE_CLASS.match, given.get("class", "").split())))
+    ids = given.get("id", "").split()
+    element.classes = (*(f".{name}" for name in classes), *(f"#{name}" for name in ids))
     labels = " ".join([*element.classes, given.get("role", ""), given.get("itemprop", "")])
     element.names = " ".join(_NAME_WORD.findall(labels)).lower()
-    if "hidden" in given or given.get("aria-hidden") == "true" or _INVISIBLE.search(given.get("style", "")):
+
+    is_hidden = "hidden" in given or given.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(given.get("style", "")):
         element.is_furniture = True
     elif not element.is_furniture and element.tag not in _HEADINGS:
         telling = _FURNITURE_NAME if element.block is element else _ADVERT_NAME

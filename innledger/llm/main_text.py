@@ -29,7 +29,8 @@ def winning_paths(pages: DataFrame, least_share: float = 0.2, least_votes: int =
         return pa.array([each and each.path() for each in containers], pa.string())
 
     scratch = Scratch(pages.sparkSession, "host-paths")
-    ballots = pages.select(url_host("url").alias("host"), best_path(valid_text("html")).alias("path"))
+    path = best_path(valid_text("html"))
+    ballots = pages.select(url_host("url").alias("host"), path.alias("path"))
     votes = scratch.save(ballots.groupBy("host", "path").agg(F.count("*").alias("votes")))
     votes = votes.where("host != '' AND path IS NOT NULL")
     turnout = votes.groupBy("host").agg(F.sum("votes").alias("turnout"))
@@ -54,11 +55,12 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
 
     @F.arrow_udf("string")
     def main_text(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        pairs = zip(htmls, paths.to_pylist())
-        return pa.array([Page(html.as_py()).main_text(won or ()) for html, won in pairs], pa.string())
+        texts = [Page(html.as_py()).main_text(won.as_py() or ()) for html, won in zip(htmls, paths)]
+        return pa.array(texts, pa.string())
 
     winners = winning_paths(pages) if host_paths is None else host_paths.select("host", "paths")
     rows = pages.select(F.struct("*").alias("page"), url_host("url").alias("host"))
     text = main_text(valid_text("page.html"), "paths")
     read = lookup(rows, winners, "host", "page").withColumn("text", text)
-    return read.select(F.col("page").withField("text", F.col("text")).alias("page")).select("page.*")
+    page = F.col("page").withField("text", F.col("text"))
+    return read.select(page.alias("page")).select("page.*")
