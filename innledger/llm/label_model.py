@@ -1,8 +1,8 @@
 """A generative model of weak voters, which turns their votes into probable labels.
 
-The true class is hidden. Given the class, each voter depends on at most one other, along the tree
+The true class is hidden. Given the class, each voter depends on at most one other, along a forest
 of the strongest correlations (Chow and Liu, 1968), so voters that repeat each other are not
-counted twice. The tree and all rates are fitted by expectation maximization, in the manner of
+counted twice. The forest and all rates are fitted by expectation maximization, in the manner of
 Ratner et al., "Data programming" (2016). The input is one count per pattern of votes, whose number
 depends on the voters and not on the size of the corpus.
 """
@@ -15,7 +15,9 @@ import numpy as np
 
 _MAX_STEPS = 50
 _SMOOTHING = 0.25
-_WEIGHT_OF_FIRST_GUESS = 20.0
+_FEW_LABELS = 20
+_LEAST_DEPENDENCE = 0.1
+"""Of a voter's entropy. With weaker links too, a voter could stand in for the hidden class."""
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class LabelModel:
     prior: float
     """The share of class 1."""
     parents: np.ndarray
-    """The voter that each voter depends on; the root has itself."""
+    """The voter that each voter depends on; an independent one has itself."""
     joint: np.ndarray
     """At [class, i, j, a, b], how likely voters i and j are to do a and b (0: abstain, 1: vote)."""
 
@@ -38,7 +40,7 @@ class LabelModel:
         """
         known = ~np.isnan(labels)
         belief = np.where(known, labels, np.where(votes @ signs >= 2, 0.9, 0.02))
-        trust = min(_WEIGHT_OF_FIRST_GUESS / max(counts[known].sum(), 1), 1.0) ** 2
+        trust = min(_FEW_LABELS / max(counts[known].sum(), 1), 1.0) ** 2
         model = LabelModel._most_likely(votes, counts * np.where(known, 1.0, trust), belief)
         for _ in range(_MAX_STEPS):
             before, belief = belief, np.where(known, labels, model.posterior(votes))
@@ -81,16 +83,18 @@ class LabelModel:
 
         apart = joint.sum(axis=3, keepdims=True) * joint.sum(axis=4, keepdims=True)
         information = (joint * np.log(joint / apart)).sum(axis=(3, 4))
-        tree = _strongest_tree((1 - prior) * information[0] + prior * information[1])
-        return LabelModel(float(prior), tree, joint)
+        parents = _strongest_links((1 - prior) * information[0] + prior * information[1])
+        return LabelModel(float(prior), parents, joint)
 
 
-def _strongest_tree(strength: np.ndarray) -> np.ndarray:
-    """The parent of each node in a maximum spanning tree with root 0."""
-    parents = np.zeros(len(strength), np.intp)
-    inside = np.arange(len(strength)) == 0
+def _strongest_links(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in a maximum spanning tree, or itself where that link is weak."""
+    parents, entropy = np.arange(len(information)), information.diagonal()
+    inside = parents == 0
     while not inside.all():
-        crossing = np.where(np.outer(inside, ~inside), strength, -np.inf)
+        crossing = np.where(np.outer(inside, ~inside), information, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if information[parent, child] > _LEAST_DEPENDENCE * min(entropy[parent], entropy[child]):
+            parents[child] = parent
     return parents
