@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.frequent import frequent_values
+from innledger.operators.sieve import is_worth_sieving, sieve
 from innledger.sources.sizing import is_small, task_count
 
 MIN_HOT_ROWS = 10_000
@@ -30,13 +31,18 @@ def key_list(keys: Keys) -> list[str]:
 def matching(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     """``table``, ready to be joined to rows whose keys all occur in ``wanted``.
 
-    If those keys are few, the table is filtered by them as it is scanned. A small batch can then
-    be checked against a huge table without shuffling that table.
+    If those keys are few, the table is filtered by them as it is scanned, and if they are too many
+    to broadcast, by a Bloom filter of them. A batch can then be checked against a huge table
+    without shuffling that table.
     """
     keys = wanted.select(*key_list(on))
-    if is_small(table) or not is_small(keys):
+    if is_small(table):
         return table
-    return table.join(F.broadcast(keys), key_list(on), "left_semi")
+    if is_small(keys):
+        return table.join(F.broadcast(keys), keys.columns, "left_semi")
+    if is_worth_sieving(table, keys):
+        return sieve(table, [F.col(name) for name in keys.columns], keys)[0]
+    return table
 
 
 def lookup(
