@@ -16,6 +16,7 @@ import numpy as np
 _MAX_STEPS = 50
 _SMOOTHING = 0.25
 _FEW_LABELS = 20
+_LEANING_PER_VOTE = 0.3
 _LEAST_DEPENDENCE = 0.1
 """Of a voter's entropy. With weaker links too, a voter could stand in for the hidden class."""
 
@@ -36,28 +37,30 @@ class LabelModel:
         """Fit patterns of 0/1 ``votes``, each with its count and its label or NaN.
 
         ``signs`` is +1 for voters that stand for class 1, else -1. Known labels anchor the classes;
-        where there are few, it starts from the guess that two net votes mean class 1.
+        where there are few, it starts from the guess that two net votes mean class 1. Correlation
+        alone could explain any agreement, so it also leans to class 1 for each further net vote.
         """
         known = ~np.isnan(labels)
         belief = np.where(known, labels, np.where(votes @ signs >= 2, 0.9, 0.02))
         trust = min(_FEW_LABELS / max(counts[known].sum(), 1), 1.0) ** 2
         model = LabelModel._most_likely(votes, counts * np.where(known, 1.0, trust), belief)
+        leaning = trust * _LEANING_PER_VOTE * np.maximum(votes @ signs - 2, 0)
         for _ in range(_MAX_STEPS):
-            before, belief = belief, np.where(known, labels, model.posterior(votes))
+            before, belief = belief, np.where(known, labels, model.posterior(votes, leaning))
             model = LabelModel._most_likely(votes, counts, belief)
             if np.abs(belief - before).max(initial=0) < 1e-4:
                 break
         return model
 
-    def posterior(self, votes: np.ndarray) -> np.ndarray:
-        """The probability of class 1 for each row of votes."""
+    def posterior(self, votes: np.ndarray, leaning: np.ndarray | float = 0.0) -> np.ndarray:
+        """The probability of class 1 for each row of votes, with ``leaning`` more log odds."""
         voters = np.arange(len(self.parents))
         tables = self.joint[:, self.parents, voters]
         is_root = self.parents == voters
         tables[:, is_root] = tables[:, is_root].sum(axis=2, keepdims=True)
         logs = np.log(tables / tables.sum(axis=3, keepdims=True))
         evidence = (logs[1] - logs[0])[voters, votes[:, self.parents], votes].sum(axis=1)
-        return np.exp(-np.logaddexp(0, np.log((1 - self.prior) / self.prior) - evidence))
+        return np.exp(-np.logaddexp(0, np.log((1 - self.prior) / self.prior) - evidence - leaning))
 
     def accuracies(self) -> np.ndarray:
         """For each voter, how likely class 1 is when it votes."""
