@@ -8,7 +8,9 @@ to a row by its id together with a hash of its text, so ids may be null or repea
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.sources.sizing import broadcast_if_small
+from innledger.operators.joins import matching
+from innledger.operators.sieve import is_worth_sieving, sieve
+from innledger.sources.sizing import broadcast_if_small, is_small
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
@@ -32,10 +34,24 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs).alias("key"), valid_text().alias("text"))
 
 
+def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
+    """An inner join on ``key`` that, if the findings are few, shuffles only their own texts."""
+    return matching(texts, findings, "key").join(broadcast_if_small(findings), "key")
+
+
+def parted_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``key``s, and the others, which can bypass a join."""
+    keys = keys.select("key")
+    if is_small(keys) or not is_worth_sieving(docs, keys):
+        return docs, docs.limit(0)
+    return sieve(docs, [row_key(docs)], keys)
+
+
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose key is not in the column ``key`` of ``keys``."""
-    keys = broadcast_if_small(keys.select("key"))
-    return docs.join(keys, row_key(docs) == keys["key"], "left_anti")
+    suspects, others = parted_by_keys(docs, keys)
+    keys = broadcast_if_small(keys.select(F.col("key").alias("unwanted")))
+    return suspects.join(keys, row_key(suspects) == keys["unwanted"], "left_anti").union(others)
 
 
 def merged_spans(spans: DataFrame) -> DataFrame:

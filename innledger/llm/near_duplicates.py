@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from innledger.llm.batches import Columns, lists, map_chunks
-from innledger.llm.documents import KEY_TYPE, keyed_texts, row_key, without_keys
+from innledger.llm.documents import KEY_TYPE, keyed_texts, row_key, with_findings, without_keys
 from innledger.llm.order_minhash import OrderMinHash, labelled, within_distance
 from innledger.operators.components import connected_components
 from innledger.operators.joins import balanced_join, lookup
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import broadcast_if_small
 
 _CROWDED = 64
 
@@ -73,7 +72,7 @@ def _classes(docs: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFr
         )
         members = work.save(_shared_buckets(nodes, work))
         wanted = work.save(nodes.join(members.select("node").distinct(), "node").drop("sketches"))
-        candidates = texts.join(broadcast_if_small(wanted), "key").dropDuplicates(["key"])
+        candidates = with_findings(texts, wanted).dropDuplicates(["key"])
         linker = _Linker(work.save(candidates.select("node", "text")), threshold, hashing, work)
 
         linked = work.save(wanted.join(linker.classes(members), "node"))
@@ -141,7 +140,7 @@ class _Linker:
         return self._merged(classes, rest.where("is_link"))
 
     def _aligned(self, pairs: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-        """The distinct pairs ``a``, ``b`` with ``is_link``. A hub is ``a``; tasks share by ``b``."""
+        """The distinct pairs ``a``, ``b`` with ``is_link``, shared out among tasks by ``b``."""
         hashing, allowed = self._hashing, 1 - self._threshold
 
         def align(chunk: pa.RecordBatch) -> Columns:
@@ -194,8 +193,8 @@ class _Linker:
             classed.groupBy("kmer", "class")
             .count()
             .groupBy("kmer")
-            .agg(F.expr("max(struct(count, class)).class AS largest"), F.count("*").alias("classes"))
-            .where("classes > 1")
+            .agg(F.expr("max(struct(count, class)).class AS largest"), F.count("*").alias("n"))
+            .where("n > 1")
         )
         mixed = self._work.save(lookup(classed, largest, "kmer", "node", "inner"))
         outsiders = mixed.where("class != largest").selectExpr(
@@ -206,9 +205,9 @@ class _Linker:
         return self._possible_pairs(meetings.where(once))
 
     def _possible_pairs(self, meetings: DataFrame) -> DataFrame:
-        could_match = self._suffices(F.least("reach", "other.reach"), F.greatest("size", "other.size"))
-        pairs = meetings.where(could_match).selectExpr("other.node AS a", "node AS b")
-        return pairs.where("a != b")
+        reach, size = F.least("reach", "other.reach"), F.greatest("size", "other.size")
+        pairs = meetings.where(self._suffices(reach, size))
+        return pairs.selectExpr("other.node AS a", "node AS b").where("a != b")
 
     def _suffices(self, shared: Column, size: Column) -> Column:
         needed, of = self._threshold.as_integer_ratio()

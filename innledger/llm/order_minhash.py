@@ -73,7 +73,7 @@ def labelled(kmers: np.ndarray) -> np.ndarray:
         return kmers
     earlier = np.empty(len(kmers), np.uint64)
     earlier[kmers.argsort(kind="stable")] = np.arange(len(kmers)) - in_order.searchsorted(in_order)
-    return kmers + mix(earlier)
+    return np.where(earlier, mix(kmers + earlier), kmers)
 
 
 def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
@@ -81,7 +81,8 @@ def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     a, b = (a, b) if len(a) >= len(b) else (b, a)
     if len(a) - np.count_nonzero(a[: len(b)] == b) <= limit:
         return True
-    at_least = len(a) - len(np.intersect1d(labelled(a), labelled(b), assume_unique=True))
+    shared = np.intersect1d(labelled(a), labelled(b), assume_unique=True)
+    at_least = len(a) - min(len(shared), len(b))
     if at_least > limit:
         return False
     # Widening the band as needed makes the cost follow the distance, and not the limit.
