@@ -34,7 +34,7 @@ _SEGMENTS = """number bigint, doc_ids array<bigint>, lengths array<bigint>, term
 
 @dataclass(frozen=True)
 class InvertedIndex:
-    """``segments`` of compressed posting lists, and each ``term`` with its document count ``df``."""
+    """``segments`` of compressed posting lists, and each ``term`` with its frequency ``df``."""
 
     segments: DataFrame
     terms: DataFrame

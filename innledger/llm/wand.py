@@ -15,8 +15,8 @@ from innledger.llm.batches import offsets, ranges
 
 BLOCK = 16
 
-_LONG_LIST_SHARE = 1 / 12
-_SKIPPED_SHARE = 0.35
+_LONG_LIST_SHARE = 1 / 20
+_SKIPPED_SHARE = 0.6
 """Of the threshold, what the skipped lists may add. Skipping more leaves more pivots to score."""
 
 _SLACK = 1 - 1e-3
@@ -92,8 +92,9 @@ class Shard:
             filled[term] += sizes
         self._postings = memoryview(postings.view(np.int64))
 
+        # The rows of the long lists may take as much memory as the postings, and no more.
         long = np.flatnonzero(self._sizes > _LONG_LIST_SHARE * self._width)
-        long = long[np.argsort(-self._sizes[long])]
+        long = long[np.argsort(-self._sizes[long])][: 2 * len(postings) // self._width]
         self._row_of = np.full(len(terms), -1, np.int32)
         self._row_of[long] = np.arange(len(long))
         self._rows = np.empty((len(long), self._width), np.float32)
@@ -113,18 +114,19 @@ class Shard:
             impacts = self._rows.take(rows[:, None] * np.int64(self._width) + docs)
             return partial[docs] + impacts.sum(axis=0, dtype=np.float64)
 
-        # The documents that are best in the rare terms raise the threshold early.
-        bounds = partial.astype(np.float32)
-        if self._width >= 2 * k:
-            step = self._width // (2 * k)
-            leaders = bounds[: 2 * k * step].reshape(2 * k, step).argmax(axis=1)
-            threshold = max(threshold, np.sort(scores_of(leaders + step * np.arange(2 * k)))[k])
+        def raised(threshold: float, promise: np.ndarray) -> float:
+            scores = scores_of(_leaders(promise, 2 * k))
+            return max(threshold, np.sort(scores)[-k]) if len(scores) >= k else threshold
 
+        bounds = partial.astype(np.float32)
+        threshold = threshold or raised(threshold, bounds)
         # The longest lists cannot make a pivot by themselves: only their block maxima are read.
         skipped = self._list_max[rows].cumsum().searchsorted(_SKIPPED_SHARE * threshold)
         for row in rows[skipped:].tolist():
             bounds += self._rows[row]
         bounds += self._block_max[rows[:skipped]].sum(axis=0).repeat(BLOCK)
+        # Scoring the most promising pivots first raises the threshold above most of the others.
+        threshold = raised(threshold, bounds)
         pivots = np.flatnonzero(bounds > np.float32(threshold * _SLACK))
 
         scores = scores_of(pivots)
@@ -139,6 +141,14 @@ class Shard:
         return np.bincount(found["doc"], found["impact"], self._width)
 
 
+def _leaders(values: np.ndarray, count: int) -> np.ndarray:
+    """The places of about ``count`` of the largest positive values, without sorting them."""
+    lanes = 16 * count
+    peaks = values[: len(values) // lanes * lanes].reshape(-1, lanes).max(axis=0, initial=0)
+    least = np.partition(peaks, -count)[-count]
+    return np.flatnonzero(values >= least if least else values)
+
+
 def _places_in(known: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places, in ``terms`` and in the sorted ``known``, of the terms that both have."""
     places = known.searchsorted(terms).clip(max=len(known) - 1)
