@@ -62,9 +62,8 @@ def judge_urls(
     kept, and columns with the five names are replaced.
     """
     by_host = _rules_by_host(pages.select(url_host("url").alias("host")).distinct(), rules)
-    rows = pages.select(
-        F.struct("*").alias("page"), "url", url_host("url").alias("host"), url_path("url").alias("path")
-    )
+    parts = url_host("url").alias("host"), url_path("url").alias("path")
+    rows = pages.select(F.struct("*").alias("page"), "url", *parts)
     fitting = F.expr("array_max(filter(rules, rule -> startswith(path, rule.prefix)))")
     ruled = lookup(rows, by_host, "host", "url").withColumn("best", fitting)
     learned = F.when(F.col("score") >= threshold, "block").otherwise("allow")
@@ -98,4 +97,4 @@ def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     )
     scratch = Scratch(hosts.sparkSession, "url-rules")
     found = lookup(scratch.save(domains), scratch.save(by_domain), "domain", "host", "inner")
-    return scratch.save(found.groupBy("host").agg(F.flatten(F.collect_list("rules")).alias("rules")))
+    return scratch.save(found.groupBy("host").agg(F.expr("flatten(collect_list(rules)) AS rules")))
