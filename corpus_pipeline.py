@@ -45,13 +45,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words, or a shorter item, with ``benchmark``."""
+    """Drop the documents that share ten words in a row, or a shorter item, with ``benchmark``."""
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids`` and ``n_tokens``, replacing columns of those names."""
-    return encode(docs, Vocabulary.load()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    encoded = encode(docs, Vocabulary.load())
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 
 STAGES = [
