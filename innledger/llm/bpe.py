@@ -17,16 +17,14 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.llm.batches import chunk_slices, lists, per_worker
+from innledger.llm.batches import chunk_slices, lists, offsets, per_worker
 from innledger.llm.documents import valid_text
-from innledger.llm.transducer import Transducer, Utf8Stream
+from innledger.llm.transducer import Transducer, TransducerTable, Utf8Stream
 
 # The split pattern that goes with the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
-_REMEMBERED_PIECES = 200_000
-_LONGEST_REMEMBERED_PIECE = 64
 _TOKENS_DECODED_AT_ONCE = 4096
 
 
@@ -56,27 +54,24 @@ class Vocabulary:
         return Vocabulary(ranks, f"{file.stem}@{digest[:8]}", pattern)
 
 
-class Encoder(dict):
-    """Encodes texts. As a dict it remembers the packed ids of recent pieces."""
+class Encoder:
+    """Encodes chunks of texts. A piece that is itself a token is that token, without merging."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
-        self._ranks = vocabulary.ranks
-        self._pieces = regex.compile(vocabulary.pattern).findall
-        self._transducer = Transducer(vocabulary.ranks)
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = self._pieces(text, concurrent=False)
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.intc)
-
-    def __missing__(self, piece: str) -> bytes:
-        data = piece.encode()
-        ids = [self._ranks[data]] if data in self._ranks else self._transducer.encode(data)
-        packed = array("i", ids).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(data) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
-        return packed
+        self._pattern = regex.compile(vocabulary.pattern)
+        self._table = TransducerTable(Transducer(vocabulary.ranks))
+        self._tokens = pa.array(vocabulary.ranks.keys())
+        self._packed_ids = pa.array(array("i", [i]).tobytes() for i in vocabulary.ranks.values())
+
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        split = [self._pattern.findall(text, concurrent=False) for text in texts]
+        pieces = pa.array(split, pa.list_(pa.binary()))
+        coded = pieces.values.dictionary_encode()
+        whole = self._packed_ids.take(pc.index_in(coded.dictionary, self._tokens))
+        packed = pc.coalesce(whole, self._table.encode(coded.dictionary)).take(coded.indices)
+        ends = offsets(pc.binary_length(packed).to_numpy() // 4)
+        ids = np.frombuffer(packed.buffers()[2] or b"", np.intc, ends[-1])
+        return lists(ids, np.diff(ends[pieces.offsets.to_numpy()]))
 
 
 class Decoder:
@@ -101,6 +96,11 @@ class Decoder:
         step = _TOKENS_DECODED_AT_ONCE
         return "".join(self.stream(ids[at : at + step] for at in range(0, len(ids), step)))
 
+    def decode_all(self, ids: pa.ListArray) -> pa.Array:
+        ends = np.cumsum(pc.list_value_length(ids).fill_null(0).to_numpy())
+        each = np.split(ids.flatten().fill_null(-1).to_numpy(), ends)[:-1]
+        return pa.array(map(self.decode, each), pa.string(), size=len(ids))
+
 
 def worker_encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[], Encoder]:
     """One encoder per Python worker, so that a task uses the states that earlier ones built."""
@@ -120,10 +120,7 @@ def encode(
 
     @F.arrow_udf("array<int>")
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in chunk_slices(texts):
-                ids = list(map(encoder().encode, texts[part].to_pylist()))
-                yield lists(np.concatenate(ids), np.array([len(each) for each in ids]))
+        return _encoded(batches, encoder())
 
     return rows.withColumn(into, token_ids(valid_text(text)))
 
@@ -135,8 +132,8 @@ def count_tokens(
     encoder = worker_encoder(rows.sparkSession, vocabulary)
 
     @F.arrow_udf("bigint")
-    def n_tokens(texts: pa.Array) -> pa.Array:
-        return pa.array([len(encoder().encode(each.as_py())) for each in texts], pa.int64())
+    def n_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (ids.value_lengths().cast(pa.int64()) for ids in _encoded(batches, encoder()))
 
     return rows.withColumn(into, n_tokens(valid_text(text)))
 
@@ -152,10 +149,27 @@ def decode(
 
     @F.arrow_udf("string")
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        decoder = Decoder(vocabulary)
-        for batch in batches:
-            ends = np.cumsum(pc.list_value_length(batch).fill_null(0).to_numpy())
-            each = np.split(batch.flatten().fill_null(-1).to_numpy(), ends)[:-1]
-            yield pa.array(map(decoder.decode, each), pa.string(), size=len(batch))
+        return map(Decoder(vocabulary).decode_all, batches)
 
     return rows.withColumn(into, texts(ids))
+
+
+def round_trip(
+    rows: DataFrame, vocabulary: Vocabulary, text: str = "text", into: str = "round_trip"
+) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one worker: add a struct of ``token_ids``, ``text``."""
+    encoder = worker_encoder(rows.sparkSession, vocabulary)
+
+    @F.arrow_udf("struct<token_ids: array<int>, text: string>")
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(vocabulary)
+        for ids in _encoded(batches, encoder()):
+            yield pc.make_struct(ids, decoder.decode_all(ids), field_names=["token_ids", "text"])
+
+    return rows.withColumn(into, there_and_back(valid_text(text)))
+
+
+def _encoded(batches: Iterable[pa.Array], encoder: Encoder) -> Iterator[pa.ListArray]:
+    for texts in batches:
+        for part in chunk_slices(texts):
+            yield encoder.encode(texts[part].to_pylist())

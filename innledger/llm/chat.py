@@ -11,8 +11,8 @@ import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from hashlib import sha256
-from itertools import accumulate, groupby
-from operator import itemgetter
+from itertools import accumulate, groupby, islice
+from operator import attrgetter, itemgetter
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, Window
@@ -30,6 +30,7 @@ _TURN = re.compile(rf"{re.escape(TURN_START)}(.*?)\n(.*?){re.escape(TURN_END)}\n
 _FRAME_TOKENS = 3
 """The two markers, which a trainer has as special tokens, and the last line feed."""
 
+_TURNS_ENCODED_AT_ONCE = 1000
 _ORDER = ("turn", "role", "text")
 _SYSTEM, _HISTORY, _OWN = range(3)
 _WINDOWS = """conv_id bigint, section bigint, part int, text string, n_tokens bigint,
@@ -79,14 +80,13 @@ def format_conversations(
     encoder = worker_encoder(turns.sparkSession, vocabulary)
 
     def write_windows(rows: Iterator[dict]) -> Iterator[dict]:
-        for where, section in groupby(rows, itemgetter("at")):
-            measured = (_Turn.of(row, encoder()) for row in section)
-            for part, (repeated, new) in enumerate(_spans(measured, budget, history)):
+        for where, section in groupby(_measured(rows, encoder()), attrgetter("at")):
+            for part, (repeated, new) in enumerate(_spans(section, budget, history)):
                 yield {**where, "part": part, **_window(repeated, new, budget)}
 
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**62))
     own = turns.select(
-        "conv_id", number.alias("turn"), valid_text("role").alias("role"), valid_text().alias("text")
+        "conv_id", number.alias("turn"), *(valid_text(name).alias(name) for name in _ORDER[1:])
     ).selectExpr(
         f"struct(bigint(conv_id) AS conv_id, turn div {section_turns} AS section) AS at",
         *_ORDER,
@@ -156,17 +156,21 @@ def _lent_turns(own: DataFrame, history: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Turn:
+    at: dict
+    origin: int
     role: str
     head: str
     body: str
     n_tokens: int
-    origin: int
 
-    @staticmethod
-    def of(row: dict, encoder: Encoder) -> _Turn:
-        label, body = f"{quote(row['role'])}\n", escape(row["text"])
-        n_tokens = len(encoder.encode(label + body)) + _FRAME_TOKENS
-        return _Turn(row["role"], TURN_START + label, body, n_tokens, row["origin"])
+
+def _measured(rows: Iterator[dict], encoder: Encoder) -> Iterator[_Turn]:
+    while block := list(islice(rows, _TURNS_ENCODED_AT_ONCE)):
+        written = [(f"{quote(row['role'])}\n", escape(row["text"])) for row in block]
+        sizes = encoder.encode(map("".join, written)).value_lengths().to_pylist()
+        for row, (label, body), size in zip(block, written, sizes):
+            head, n_tokens = TURN_START + label, size + _FRAME_TOKENS
+            yield _Turn(row["at"], row["origin"], row["role"], head, body, n_tokens)
 
 
 def _spans(

@@ -6,7 +6,7 @@ Long outputs are reduced to counts and digests, so that two runs are cheap to co
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.llm.bpe import Vocabulary, decode, encode
+from innledger.llm.bpe import Vocabulary, round_trip
 from innledger.llm.decontamination import find_contamination
 from innledger.llm.documents import read_table, valid_text
 from innledger.llm.main_text import extract_main_text
@@ -37,13 +37,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode the ids again, with a digest of both."""
-    vocabulary = Vocabulary.load()
-    encoded = encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return decode(encoded, vocabulary, into="decoded").select(
+    return round_trip(read_table(spark, data_dir, "documents"), Vocabulary.load()).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest(F.col("token_ids").cast("array<string>"), " ").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("round_trip.token_ids").cast("bigint").alias("n_tokens"),
+        _digest(F.col("round_trip.token_ids").cast("array<string>"), " ").alias("ids_sha256"),
+        F.sha2("round_trip.text", 256).alias("decoded_sha256"),
     )
 
 

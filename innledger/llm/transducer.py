@@ -7,100 +7,165 @@ each guess against the token before. :class:`Transducer` is its subset construct
 far as the input leads.
 """
 
-from collections.abc import Mapping
-from itertools import pairwise
-from os.path import commonprefix
+from array import array
+from collections.abc import Callable, Mapping
+from itertools import chain, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from innledger.llm.batches import lists, offsets
 
 _NO_RANK = 1 << 62
+_END = 256
+"""The symbol that follows the last byte of a piece."""
+
+_FEWEST_IN_STEP = 64
+
+
+class Memo(dict):
+    """A table that computes what it lacks, and forgets everything when it is full."""
 
-Guess = tuple[tuple[int, ...], bytes]
-"""Tokens that are complete but not yet certain, and the bytes read of the token after them."""
+    def __init__(self, compute: Callable, most: int) -> None:
+        self._compute = compute
+        self._most = most
+
+    def __missing__(self, key: object) -> object:
+        value = self._compute(key)
+        if len(self) >= self._most:
+            self.clear()
+        self[key] = value
+        return value
 
 
 class Transducer:
     """Reads bytes, and emits each token as soon as no further byte can change it.
 
-    A state is the set of guesses that are still possible, and a token is emitted once they all
-    begin with it. How long that takes is bounded by the vocabulary, not by the input. When
-    ``max_arcs`` are built they are forgotten, which bounds memory and changes no result.
+    A guess is a place among the pending bytes where an unfinished token may begin, with the
+    encoding of the bytes before it. A state is the set of all guesses; it follows from the pending
+    bytes, which are therefore its name. Tokens are emitted up to the last end that all guesses
+    share. How long that takes is bounded by the vocabulary, not by the input. When ``max_arcs``
+    are built they are forgotten, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 400_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 100_000) -> None:
         self._ranks = ranks
-        self._tokens = {rank: token for token, rank in ranks.items()}
-        self._prefixes = {t[:n]: t[:n] for t in ranks for n in range(1, len(t))}
-        self._max_arcs = max_arcs
-        self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._forget()
-
-    def encode(self, piece: bytes) -> list[int]:
-        arcs, state, tokens = self._arcs, 0, []
-        for byte in piece:
-            state, emitted = arcs.get(state + byte) or self.step(state, byte)
-            tokens += emitted
-        tokens += self.flush(state)
-        return tokens
-
-    def step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Build the arc for ``byte``: the next state and the tokens emitted. 0 is the start."""
-        guesses = self._guesses[state >> 8]
-        if len(self._arcs) >= self._max_arcs:
-            self._forget()
-            state = self._state_of(guesses)
-        last = bytes([byte])
-        longer = [(done, rest + last) for done, rest in guesses]
-        alive = [(done, self._prefixes[rest]) for done, rest in longer if rest in self._prefixes]
-        alive.append((self._ending_here(longer), b""))
-        certain = commonprefix([done for done, _ in alive])
-        if certain:
-            alive = [(done[len(certain) :], rest) for done, rest in alive]
-        arc = self._arcs[state + byte] = self._state_of(tuple(alive)), certain
-        return arc
-
-    def flush(self, state: int) -> tuple[int, ...]:
-        """The tokens that are still due if the input ends in ``state``."""
-        return self._guesses[state >> 8][-1][0]
-
-    def _ending_here(self, guesses: list[Guess]) -> tuple[int, ...]:
-        """The encoding of the pending bytes. One guess must yield it, so the last is not tried."""
-        *longer, shortest = [(done, rest) for done, rest in guesses if rest in self._ranks]
-        done, rest = next((guess for guess in longer if self._holds(*guess)), shortest)
-        return (*done, self._ranks[rest])
-
-    def _holds(self, done: tuple[int, ...], token: bytes) -> bool:
-        neighbours = (self._tokens[done[-1]], token) if done else (token,)
-        if neighbours not in self._checked:
-            self._checked[neighbours] = tuple(self._merged(b"".join(neighbours))) == neighbours
-        return self._checked[neighbours]
-
-    def _merged(self, data: bytes) -> list[bytes]:
+        self._prefixes = {token[:n] for token in ranks for n in range(len(token))}
+        self._ends = Memo(self._token_ends, 4 * max_arcs)
+        self._arcs = Memo(lambda arc: self.step(*arc), max_arcs)
+
+    def encode(self, piece: bytes) -> bytes:
+        """The token ids, packed as C ints."""
+        state, packed = b"", bytearray()
+        for symbol in chain(piece, [_END]):
+            output, state = self._arcs[state, symbol]
+            packed += output
+        return bytes(packed)
+
+    def step(self, state: bytes, symbol: int) -> tuple[bytes, bytes]:
+        """The packed ids that reading a symbol emits, and the next state. The start is empty."""
+        if symbol == _END:
+            return self._packed_ids(state), b""
+        pending = state + bytes([symbol])
+        certain = self._certain_bytes(pending)
+        return self._packed_ids(pending[:certain]) if certain else b"", pending[certain:]
+
+    def _certain_bytes(self, pending: bytes) -> int:
+        shared = self._ends[pending]
+        for guess in range(len(pending)):
+            if pending[guess:] in self._prefixes:
+                shared &= self._ends[pending[:guess]]
+        return shared.bit_length() - 1
+
+    def _token_ends(self, data: bytes) -> int:
+        """The encoding as bits: bit n is set if a token ends after n bytes, and bit 0 always is."""
+        last = 1 << len(data)
+        for start in range(len(data)):
+            if data[start:] in self._ranks:
+                before = self._ends[data[:start]]
+                previous = (before ^ 1 << start).bit_length() - 1
+                if previous <= 0:
+                    return self._merged(data)
+                if self._ends[data[previous:]] == (before | last) >> previous:
+                    return before | last
+        return last
+
+    def _merged(self, data: bytes) -> int:
         """Apply the merges to at most two tokens' bytes: lowest rank first, then leftmost."""
-        rank_of = self._ranks.get
-        parts = [data[i : i + 1] for i in range(len(data))]
-        ranks = [rank_of(left + right, _NO_RANK) for left, right in pairwise(parts)]
+        rank_of, ends = self._ranks.get, list(range(len(data) + 1))
+        ranks = [rank_of(data[at : at + 2], _NO_RANK) for at in ends[:-2]]
         while ranks and (lowest := min(ranks)) != _NO_RANK:
             at = ranks.index(lowest)
-            parts[at] += parts.pop(at + 1)
-            del ranks[at]
+            del ends[at + 1], ranks[at]
             if at > 0:
-                ranks[at - 1] = rank_of(parts[at - 1] + parts[at], _NO_RANK)
+                ranks[at - 1] = rank_of(data[ends[at - 1] : ends[at + 1]], _NO_RANK)
             if at < len(ranks):
-                ranks[at] = rank_of(parts[at] + parts[at + 1], _NO_RANK)
-        return parts
+                ranks[at] = rank_of(data[ends[at] : ends[at + 2]], _NO_RANK)
+        return sum(1 << end for end in ends)
+
+    def _packed_ids(self, data: bytes) -> bytes:
+        bits = self._ends[data]
+        ends = (end for end in range(len(data) + 1) if bits >> end & 1)
+        return array("i", [self._ranks[data[a:b]] for a, b in pairwise(ends)]).tobytes()
+
+
+class TransducerTable:
+    """The arcs of a :class:`Transducer` in sorted arrays, to move many pieces along at once."""
 
-    def _state_of(self, guesses: tuple[Guess, ...]) -> int:
-        """States are multiples of 256, so that a state plus a byte names an arc."""
-        state = self._states.setdefault(guesses, len(self._guesses) << 8)
-        if len(self._states) > len(self._guesses):
-            self._guesses.append(guesses)
-        return state
+    def __init__(self, transducer: Transducer, max_arcs: int = 650_000) -> None:
+        self._transducer = transducer
+        self._max_arcs = max_arcs
+        self._forget()
+
+    def encode(self, pieces: pa.BinaryArray) -> pa.BinaryArray:
+        """The packed token ids of each piece."""
+        if len(self._keys) > self._max_arcs:
+            self._forget()
+        lengths = pc.binary_length(pieces).to_numpy()
+        data = pc.binary_join(lists(pieces, [len(pieces)]), b"")[0].as_py()
+        symbols = np.insert(np.frombuffer(data, np.uint8).astype(np.int16), lengths.cumsum(), _END)
+        emitted, bounds = np.zeros(len(symbols), np.int32), offsets(lengths + 1)
+
+        at, states = bounds[:-1], np.zeros(len(pieces), np.int64)
+        while len(at) >= _FEWEST_IN_STEP:
+            targets, emitted[at] = self._follow(states * (_END + 1) + symbols[at])
+            goes_on = symbols[at] != _END
+            at, states = at[goes_on] + 1, targets[goes_on]
+
+        # The few longest pieces go on from their states one at a time.
+        ends = bounds[bounds.searchsorted(at, "right")] - 1
+        rests = [
+            self._transducer.encode(self._pending[state] + symbols[a:b].astype(np.uint8).tobytes())
+            for state, a, b in zip(states, at, ends)
+        ]
+        emitted[at] = len(self._outputs) + np.arange(len(at))
+        outputs = pa.array([*self._outputs, *rests], pa.binary()).take(emitted)
+        return pc.binary_join(lists(outputs, lengths + 1), b"")
+
+    def _follow(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next states and the numbers of the outputs, after building the arcs that are new."""
+        distinct, places = np.unique(keys, return_inverse=True)
+        found = self._keys.searchsorted(distinct)
+        is_new = self._keys[found] != distinct
+        if is_new.any():
+            built = [self._arc(key) for key in distinct[is_new].tolist()]
+            self._keys = np.insert(self._keys, found[is_new], distinct[is_new])
+            self._arcs = np.insert(self._arcs, found[is_new], built)
+            found += is_new.cumsum() - is_new
+        return np.divmod(self._arcs[found][places], 1 << 32)
+
+    def _arc(self, key: int) -> int:
+        state, symbol = divmod(key, _END + 1)
+        output, pending = self._transducer.step(self._pending[state], symbol)
+        if pending not in self._states:
+            self._states[pending] = len(self._pending)
+            self._pending.append(pending)
+        return self._states[pending] << 32 | self._outputs.setdefault(output, len(self._outputs))
 
     def _forget(self) -> None:
-        self._arcs.clear()
-        self._checked: dict[tuple[bytes, ...], bool] = {}
-        self._guesses: list[tuple[Guess, ...]] = []
-        self._states: dict[tuple[Guess, ...], int] = {}
-        self._state_of((((), b""),))
+        self._keys, self._arcs = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int64)
+        self._pending, self._states, self._outputs = [b""], {b"": 0}, {b"": 0}
 
 
 class Utf8Stream:

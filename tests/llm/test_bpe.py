@@ -1,7 +1,9 @@
 import hashlib
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
@@ -10,10 +12,11 @@ from hypothesis import strategies as st
 
 from innledger.llm import queries
 from innledger.llm.bpe import Decoder, Encoder, Vocabulary, count_tokens, decode, encode
-from innledger.llm.transducer import Transducer, Utf8Stream
+from innledger.llm.transducer import Transducer, TransducerTable, Utf8Stream
 from tests.llm.corpus import documents, in_order, table, with_clashing_columns
 from tests.support import plan_of, rows_of
 
+ANY_TEXT = st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("a's \n\t1.\x1c\x85é")
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
@@ -22,10 +25,18 @@ def encoder(vocabulary):
     return Encoder(vocabulary)
 
 
-@given(st.text(st.characters(exclude_categories=["Cn", "Cs"])) | st.text("a's \n\t1.\x1c\x85é日"))
+@given(st.lists(ANY_TEXT, max_size=5))
 @settings(deadline=None)
-def test_any_text_gets_the_ids_of_the_library(encoder, library_encoding, text):
-    assert encoder.encode(text).tolist() == library_encoding.encode_ordinary(text)
+def test_any_texts_get_the_ids_of_the_library(encoder, library_encoding, texts):
+    assert encoder.encode(texts).to_pylist() == list(map(library_encoding.encode_ordinary, texts))
+
+
+def test_many_pieces_at_once_get_the_ids_of_each_alone(vocabulary):
+    transducer, draw = Transducer(vocabulary.ranks), random.Random(0)
+    table = TransducerTable(transducer, max_arcs=3000)
+    for _ in range(4):
+        pieces = [bytes(draw.choices(b"eth \xc3\xa9", k=draw.randrange(25))) for _ in range(500)]
+        assert table.encode(pa.array(pieces)).to_pylist() == list(map(transducer.encode, pieces))
 
 
 @given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", min_size=6))
@@ -33,7 +44,8 @@ def test_any_text_gets_the_ids_of_the_library(encoder, library_encoding, text):
 def test_any_ranks_work_even_when_states_are_forgotten(tokens, text):
     ranks = BYTES | {token.encode(): 256 + place for place, token in enumerate(tokens)}
     library = tiktoken.Encoding("tiny", pat_str=".+", mergeable_ranks=ranks, special_tokens={})
-    assert Transducer(ranks, max_arcs=7).encode(text.encode()) == library.encode_ordinary(text)
+    packed = Transducer(ranks, max_arcs=7).encode(text.encode())
+    assert np.frombuffer(packed, np.intc).tolist() == library.encode_ordinary(text)
 
 
 def test_the_multilingual_vocabulary_works_too():
@@ -42,17 +54,15 @@ def test_the_multilingual_vocabulary_works_too():
         "multi", pat_str=other.pattern, mergeable_ranks=other.ranks, special_tokens={}
     )
     text = "Grüße, 世界! Привет ... ½"
-    assert Encoder(other).encode(text).tolist() == library.encode_ordinary(text)
+    assert Encoder(other).encode([text]).to_pylist() == [library.encode_ordinary(text)]
 
 
 @pytest.mark.parametrize("unit", [b"a", b"-", b"theory", "é".encode()])
 def test_tokens_are_emitted_after_a_bounded_lookahead(vocabulary, unit):
-    lengths = {rank: len(token) for token, rank in vocabulary.ranks.items()}
-    transducer, state, pending = Transducer(vocabulary.ranks), 0, 0
+    transducer, state = Transducer(vocabulary.ranks), b""
     for byte in unit * 600:
-        state, emitted = transducer.step(state, byte)
-        pending += 1 - sum(lengths[token] for token in emitted)
-        assert pending <= 256
+        _, state = transducer.step(state, byte)
+        assert len(state) <= 256
 
 
 @given(st.lists(st.binary(max_size=3) | st.sampled_from([b"\xf0\x9f", b"\x98", b"\x80", b"\xe2"])))
@@ -102,5 +112,6 @@ def test_the_sample_matches_the_library_without_a_shuffle(spark, sample_dir, lib
         expected.append((doc["doc_id"], len(ids), *digests))
     result = queries.bpe_round_trip(spark, sample_dir)
     assert rows_of(result) == sorted(expected)
-    assert "Exchange" not in plan_of(result)
-    assert plan_of(result).count("token_ids(") == 1
+    plan = plan_of(result)
+    assert "Exchange" not in plan
+    assert plan.count("ArrowEvalPython") == plan.count("there_and_back(") == 1
