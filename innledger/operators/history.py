@@ -57,9 +57,9 @@ def merge_history(
     """Bring a stored history up to date with ``source``, which has one row per ``key``.
 
     Closed and opened versions are published together, so no member is ever without a current
-    one. Members that are absent from the source stay as they are. Only the batches that hold a
-    version to be closed are rewritten; new members alone are appended.
+    one. Members that are absent from the source stay as they are, and are not written again.
     """
+    table = table.pinned()
 
     def keyed_versions(rows: DataFrame) -> DataFrame:
         versions = open_versions(rows, run_date).withColumn(table.spec.key, next_keys(table))

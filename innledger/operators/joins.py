@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from innledger.operators.frequent import frequent_values
 from innledger.operators.sieve import is_worth_sieving, sieve
+from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import is_small, task_count
 
 MIN_HOT_ROWS = 10_000
@@ -20,6 +21,7 @@ MIN_HOT_ROWS = 10_000
 
 _MIN_HOT_SHARE = 0.001
 _PIECES_PER_TASK = 8
+_STRAGGLERS = 100
 
 Keys = str | Sequence[str]
 
@@ -45,6 +47,23 @@ def matching(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     return table
 
 
+def probing(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
+    """:func:`matching` for a stored table, which also skips the files that cannot hold a key.
+
+    Codes mostly rise over time, so a batch has a few old ones and otherwise only recent ones. Its
+    lowest are therefore looked up one by one and the others as a range, both in Parquet's
+    statistics. That runs one job over ``wanted``. Codes in no order just skip nothing.
+    """
+    narrowed = matching(table, wanted, on)
+    if narrowed is table:
+        return table
+    key = F.col(key_list(on)[0])
+    in_order = wanted.select(key).dropna().distinct().orderBy(key)
+    lowest = [value for (value,) in in_order.limit(_STRAGGLERS).collect()]
+    in_range = key > lowest[-1] if len(lowest) == _STRAGGLERS else F.lit(False)
+    return narrowed.where(key.isin(lowest) | in_range)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -91,6 +110,30 @@ def balanced_join(
     return dealt.join(copied, [*keys, "_piece"], how).drop("_piece")
 
 
+def pairing_join(rows: DataFrame, table: DataFrame, on: Keys, row_id: Keys) -> DataFrame:
+    """An inner join of two tables that both repeat their keys, shared out by the pairs it makes.
+
+    A key with a tiny share of the rows can make most of the pairs, so all keys are counted first.
+    """
+    keys, tasks = key_list(on), task_count(rows.sparkSession)
+    sides = rows.selectExpr(*keys, "true AS _left").union(table.selectExpr(*keys, "false"))
+    by_pairs = f"ceil(count_if(_left) / {10 * MIN_HOT_ROWS} * count_if(NOT _left))"
+    pieces = F.expr(f"least({by_pairs}, count_if(_left), {_PIECES_PER_TASK * tasks}) AS _pieces")
+    scratch = Scratch(rows.sparkSession, "pairs")
+    crowded = scratch.save(sides.groupBy(*keys).agg(pieces).where("_pieces > 1"))
+    if crowded.isEmpty():
+        return rows.join(table, keys)
+
+    def in_pieces(side: DataFrame, piece: str) -> DataFrame:
+        placed = lookup(side, crowded, keys, side.columns).withColumn("_piece", F.expr(piece))
+        # A fixed number of tasks, as adaptive execution would merge them by their few input bytes.
+        return placed.drop("_pieces").repartition(tasks, *keys, "_piece")
+
+    dealt = in_pieces(rows, f"pmod(hash({', '.join(key_list(row_id))}), nvl(_pieces, 1))")
+    copied = in_pieces(table, "explode(sequence(0, nvl(_pieces, 1) - 1))")
+    return dealt.join(copied, [*keys, "_piece"]).drop("_piece")
+
+
 def _hot_key_pieces(keys: DataFrame) -> dict[int, int]:
     """The hash of each key that fills over half a task, and into how many pieces to deal it."""
     tasks = task_count(keys.sparkSession)

@@ -10,10 +10,17 @@ from innledger.sources.tables import Table
 
 
 def highest_key(table: Table) -> int:
-    """The table's highest surrogate key; 0 if it has no rows."""
+    """The table's highest surrogate key; 0 if it has no rows.
+
+    It is usually in the newest batch, and then the older files are skipped by their statistics.
+    """
     if table.is_empty():
         return 0
-    return table.read().agg(F.max(table.spec.key)).first()[0] or 0
+    key = F.col(table.spec.key)
+    likely = table.newest_batch().agg(F.max(key)).first()[0] or 0
+    if len(table.version().rows) == 1:
+        return likely
+    return table.read().where(key > likely).agg(F.max(key)).first()[0] or likely
 
 
 def next_keys(table: Table) -> Column:
@@ -50,7 +57,7 @@ def number_rows(
 
 def append_with_gapless_keys(table: Table, offered: DataFrame) -> None:
     """Append the offered rows whose natural key is new, keyed consecutively in that key's order."""
-    spec = table.spec
+    table, spec = table.pinned(), table.spec
     new = missing_from(offered, table.read(), spec.alternate_key)
     with Scratch(table.spark, "numbering") as scratch:
         table.append(number_rows(new, spec.alternate_key, spec.key, scratch, highest_key(table)))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
-from innledger.operators.joins import Keys, key_list, matching
+from innledger.operators.joins import Keys, key_list, probing
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -32,22 +32,16 @@ def _one_per_key(rows: DataFrame, key: Keys, order: Keys, pick: str) -> DataFram
     return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*").select(*rows.columns)
 
 
-def missing_from(
-    batch: DataFrame, stored: DataFrame, key: Keys, profile: DataFrame | None = None
-) -> DataFrame:
-    """The rows of ``batch`` whose key is not stored. Repeats within the batch all stay.
-
-    ``profile`` may name a smaller table that has all the batch's keys, to filter ``stored`` with.
-    """
+def missing_from(batch: DataFrame, stored: DataFrame, key: Keys) -> DataFrame:
+    """The rows of ``batch`` whose key is not stored. Repeats within the batch all stay."""
     keys = key_list(key)
-    known = matching(stored.select(*keys), batch if profile is None else profile, keys)
-    return batch.join(known, keys, "left_anti")
+    return batch.join(probing(stored.select(*keys), batch, keys), keys, "left_anti")
 
 
 def first_missing(batch: DataFrame, stored: DataFrame, key: Keys, order: Keys) -> DataFrame:
     """What insert-or-ignore adds: stored rows win, and within the batch a key's first row does."""
     keys = key_list(key)
-    known = matching(stored.select(*keys), batch, keys)
+    known = probing(stored.select(*keys), batch, keys)
     return first_per_key(batch, keys, order).join(known, keys, "left_anti")
 
 

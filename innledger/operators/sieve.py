@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from innledger.sources.sizing import input_bytes
+from innledger.sources.sizing import input_bytes, is_small
 
 _WORDS = 1 << 20
 _MOST_KEY_BYTES = 1 << 30
@@ -30,6 +30,13 @@ def sieve(rows: DataFrame, on: Sequence[Column], keys: DataFrame) -> tuple[DataF
     return rows.join(filled, passes, "left_semi"), rows.join(filled, passes, "left_anti")
 
 
+def bypass(rows: DataFrame, on: Sequence[Column], keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows to join with ``keys`` and those that can go around, if that saves a shuffle."""
+    if is_small(keys) or not is_worth_sieving(rows, keys):
+        return rows, rows.limit(0)
+    return sieve(rows, on, keys)
+
+
 def _place(key: Sequence[Column]) -> tuple[Column, Column]:
     """The word of a key, and its bits there. A shift uses only the low six bits of its count."""
     bits = F.lit(0).cast("bigint")

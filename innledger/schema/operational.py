@@ -18,6 +18,10 @@ from innledger.schema.spec import (
 PAYMENT_METHODS = ("credit_card", "debit_card", "cash", "bank_transfer", "online_wallet")
 
 _FROM_RECORD = (Field("record_id", "bigint", required=False),)
+_FROM_UPDATE = (
+    Field("changed_at", "timestamp_ntz", required=False),
+    Field("update_id", "bigint", required=False),
+)
 
 COUNTRIES = TableSpec(
     "countries",
@@ -120,7 +124,7 @@ GUESTS = TableSpec(
     alternate_key=("email",),
     checks=(at_least("loyalty_points", 0),),
     foreign_keys=(ForeignKey("country_code", COUNTRIES),),
-    lineage=_FROM_RECORD,
+    lineage=_FROM_RECORD + _FROM_UPDATE,
 )
 
 BOOKINGS = TableSpec(

@@ -52,7 +52,8 @@ class TableSpec:
 
     ``lineage`` columns say where a row came from. They are stored with it, but are not part
     of the table and are only read on request. Every file is written in the order ``sorted_by``,
-    so that a filter on those columns skips most of it.
+    so that a filter on those columns skips most of it, and holds a single value of the SQL
+    expression ``filed_by``, so that a filter on a period skips whole files.
     """
 
     name: str
@@ -63,6 +64,7 @@ class TableSpec:
     foreign_keys: tuple[ForeignKey, ...] = ()
     lineage: tuple[Field, ...] = ()
     sorted_by: tuple[str, ...] = ()
+    filed_by: str | None = None
 
     @property
     def columns(self) -> list[str]:

@@ -139,6 +139,7 @@ FACT_BOOKINGS = TableSpec(
     ),
     lineage=_FROM_RUN,
     sorted_by=("check_in_date_key",),
+    filed_by="check_in_date_key div 10000",
 )
 
 FACT_PAYMENTS = TableSpec(
@@ -161,6 +162,7 @@ FACT_PAYMENTS = TableSpec(
     ),
     lineage=_FROM_RUN,
     sorted_by=("payment_date_key",),
+    filed_by="payment_date_key div 10000",
 )
 
 WAREHOUSE_TABLES = (

@@ -41,6 +41,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read_bytes(self, name: str, start: int, most: int) -> bytes:
+        stream = self._fs.open(self._child(name))
+        try:
+            stream.seek(start)
+            return bytes(stream.readNBytes(most))
+        finally:
+            stream.close()
+
     def create_text(self, name: str, content: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
         draft = self._child(f".{name}.{uuid4().hex}")

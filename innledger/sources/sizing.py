@@ -34,7 +34,11 @@ def code_list(table: DataFrame) -> DataFrame:
     A shuffle on its few keys would be badly skewed, so it is broadcast even where the session has
     turned automatic broadcasts off, unless it is larger than such a list can be.
     """
-    return table.hint("broadcast") if input_bytes(table) <= _MAX_CODE_LIST_BYTES else table
+    return table.hint("broadcast") if is_code_list(table) else table
+
+
+def is_code_list(table: DataFrame) -> bool:
+    return input_bytes(table) <= _MAX_CODE_LIST_BYTES
 
 
 def task_count(spark: SparkSession) -> int:

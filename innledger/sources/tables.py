@@ -6,10 +6,12 @@ lists the table's folders::
     bookings/_versions/00000003.json
     bookings/batch-1f0c.../part=rows/*.parquet
     bookings/batch-1f0c.../part=rejects/*.parquet
+    bookings/batch-77ab.../part=retired/*.parquet
 
 Published files are never changed or removed. A DataFrame therefore keeps showing the version it
-was read from, and a job that stops midway leaves only files that nobody lists. Each table is
-meant to have one writer at a time.
+was read from, and a job that stops midway leaves only files that nobody lists. An update appends
+the changed rows and retires their keys, which hides the older rows until the table is compacted.
+Of two writers that start from the same version, the second to publish is refused.
 """
 
 from __future__ import annotations
@@ -21,11 +23,17 @@ from copy import copy
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from innledger.operators.joins import probing
+from innledger.operators.sieve import bypass
+from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import TableSpec
+from innledger.schema.warehouse import WAREHOUSE_TABLES
 from innledger.sources.files import Folder
+from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
@@ -36,7 +44,17 @@ REJECTS = "rejects"
 IGNORED = "ignored"
 VERSIONS = "_versions"
 
-_BATCH_OF_FILE = rf"(batch-\w+/part={ROWS})/[^/]+$"
+_RETIRED = "retired"
+_BATCH_OF_FILE = rf"(batch-\w+/part={ROWS})/(?:period=[^/]+/)?[^/]+$"
+_DECLARED_NAMES = {spec.name for spec in OPERATIONAL_TABLES + WAREHOUSE_TABLES}
+
+
+class WriteConflict(FileExistsError):
+    """Another writer published first, so nothing of a batch was added. ``rows`` are the batch's."""
+
+    def __init__(self, message: str, rows: DataFrame) -> None:
+        super().__init__(message)
+        self.rows = rows
 
 
 @dataclass(frozen=True)
@@ -47,6 +65,8 @@ class Version:
     schema: str = ""
     rows: list[str] = field(default_factory=list)
     rejects: list[str] = field(default_factory=list)
+    retired: list[str] = field(default_factory=list)
+    """Folders of keys whose rows in earlier batches no longer count."""
     generation: str = ""
     """Drawn afresh whenever the table starts over."""
     changed_in: int = 0
@@ -59,7 +79,7 @@ class Version:
 class Increment:
     """A table's rows, parted into the batches that it had at a bookmark and those written since.
 
-    ``new`` holds every added or changed row, and also unchanged ones that were rewritten with them.
+    ``new`` holds every added or changed row, and also those that a compaction has moved.
     """
 
     old: DataFrame
@@ -75,6 +95,7 @@ class Table:
         self.spec = spec
         self._versions = Folder(spark, f"{path}/{VERSIONS}")
         self._last_seen = Version()
+        self._is_pinned = False
         self._check: Callable[[DataFrame], None] | None = None
 
     def checked_by(self, check: Callable[[DataFrame], None]) -> Table:
@@ -83,10 +104,22 @@ class Table:
         checked._check = check
         return checked
 
+    def pinned(self) -> Table:
+        """The same table, except that from now on it sees no writes but its own.
+
+        Whatever a job reads, the keys it draws and what it publishes then rest on one version, and
+        it cannot publish if another writer has come in between.
+        """
+        if self._is_pinned:
+            return self
+        pinned = copy(self)
+        pinned._last_seen, pinned._is_pinned = self.version(), True
+        return pinned
+
     def version(self) -> Version:
         """The latest published version; number 0 if the table has not been created."""
         seen = self._last_seen
-        if self._versions.has(_version_file(seen.number + 1)):
+        if not self._is_pinned and self._versions.has(_version_file(seen.number + 1)):
             newest = max(name for name in self._versions.names() if name.endswith(".json"))
             seen = self._last_seen = self._read_version(newest)
         return seen
@@ -101,8 +134,11 @@ class Table:
     def read(self, lineage: bool = False) -> DataFrame:
         """The published rows in their published schema, or with the lineage columns too."""
         version = self.version()
-        declared = lineage or not version.schema
-        return self._read(version.rows, self.spec.ddl(lineage) if declared else version.schema)
+        schema = self.spec.ddl(lineage) if lineage or not version.schema else version.schema
+        return self._current(version, version.rows, schema)
+
+    def newest_batch(self) -> DataFrame:
+        return self._read(self.version().rows[-1:], self.spec.ddl())
 
     def rejects(self, schema: str) -> DataFrame:
         """The given columns of the refused rows."""
@@ -124,10 +160,10 @@ class Table:
         new = [folder for folder in latest.rows if folder not in seen]
         if not old:
             return None
-        return Increment(self._read(old, latest.schema), self._read(new, latest.schema))
+        return Increment(*(self._current(latest, part, latest.schema) for part in (old, new)))
 
     def note_inputs(self, bookmarks: dict[str, str]) -> None:
-        """Keep the inputs' bookmarks with the rows, until a stored row is changed or removed."""
+        """Keep the inputs' bookmarks with the rows, until the table starts over."""
         base = self.version()
         self.publish(replace(base, loaded_from=bookmarks), base.rows, base.rejects)
 
@@ -144,59 +180,75 @@ class Table:
         self._start_over(self.version(), rows=[str(Folder(self.spark, parquet_path))], rejects=[])
 
     def append(
-        self, batch: DataFrame, route: Column | None = None, *, keep_rejects: bool = True
+        self,
+        batch: DataFrame,
+        route: Column | None = None,
+        *,
+        keep_rejects: bool = True,
+        retiring: DataFrame | None = None,
     ) -> DataFrame:
         """Add a batch in one pass, and return it as written.
 
         ``route`` sends each row to ``ROWS`` (the default) or ``REJECTS``, which are published
         together, or to ``IGNORED``, which is only returned. Without ``keep_rejects`` the new
-        rejects replace the old.
+        rejects replace the old. Stored rows with a primary key in ``retiring`` go at the same time.
         """
         base = self.version()
-        name, rows, rejects = self._write(batch, route)
+        name, rows, rejects = self._write(base, batch, route)
         rejects = base.rejects + rejects if keep_rejects else rejects
-        if rows or rejects != base.rejects:
-            self.publish(base, base.rows + rows, rejects)
-        written = self.spark.read.schema(batch.schema).parquet(f"{self.path}/{name}")
-        return written.drop("part")
+        retired = [] if retiring is None else [self._write_retired(base, retiring)]
+        if rows or retired or rejects != base.rejects:
+            try:
+                self.publish(base, base.rows + rows, rejects, base.retired + retired)
+            except FileExistsError as error:
+                message = f"another writer published {self.spec.name} first"
+                raise WriteConflict(message, self._read(rows, self.spec.ddl())) from error
+        return self._reader(batch.schema).parquet(f"{self.path}/{name}")
 
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows for new ones, which may be computed from the old."""
         base = self.version()
-        _, folders, _ = self._write(rows)
+        _, folders, _ = self._write(base, rows)
         self._start_over(base, folders, base.rejects)
 
     def update(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the batches that hold one of ``keys``, whose columns are the table's.
+        """Replace the rows that match ``keys``, whose columns are the table's, and write no other.
 
-        ``change`` gets all rows of those batches, with their lineage, and returns what replaces
-        them; it may add rows too. Changes to recent rows thus leave the older history alone.
+        ``change`` gets those rows, with their lineage, and returns what takes their place; it may
+        leave some out or add new ones.
         """
-        base = self.version()
-        touched = self._batches_holding(base.rows, keys)
-        changed = change(self._read(touched, self.spec.ddl(lineage=True)))
-        _, rewritten, _ = self._write(changed)
-        untouched = [folder for folder in base.rows if folder not in touched]
-        self.publish(replace(base, loaded_from={}), untouched + rewritten, base.rejects)
+        table = self.pinned()
+        stored = probing(table.read(lineage=True), keys, keys.columns)
+        with Scratch(self.spark, "update") as scratch:
+            old = scratch.save(stored.join(broadcast_if_small(keys), keys.columns, "left_semi"))
+            table.append(change(old), retiring=None if old.isEmpty() else old)
 
     def compact(self, below_bytes: int = 2**30) -> None:
-        """Rewrite the batches below a size as one. The rows and their lineage stay as they are."""
+        """Rewrite as one the batches that are below a size or hold retired rows.
+
+        The rows and their lineage stay as they are, and readers need the retired keys no more.
+        """
         base = self.version()
         sizes = (Folder(self.spark, path).size() for path in self._locate(base.rows))
-        small = [folder for folder, size in zip(base.rows, sizes) if size < below_bytes]
-        if len(small) > 1:
-            _, merged, _ = self._write(self._read(small, self.spec.ddl(lineage=True)))
-            large = [folder for folder in base.rows if folder not in small]
-            self.publish(base, large + merged, base.rejects)
-
-    def publish(self, base: Version, rows: list[str], rejects: list[str]) -> None:
+        stale = self._batches_holding(base.rows, self._retired(base)) if base.retired else []
+        due = [name for name, size in zip(base.rows, sizes) if size < below_bytes or name in stale]
+        if len(due) > 1 or base.retired:
+            _, merged, _ = self._write(base, self._current(base, due, self.spec.ddl(lineage=True)))
+            others = [folder for folder in base.rows if folder not in due]
+            self.publish(base, others + merged, base.rejects, [])
+
+    def publish(
+        self, base: Version, rows: list[str], rejects: list[str], retired: list[str] | None = None
+    ) -> None:
         """Make written folders the successor of ``base``; fails if it already has one."""
-        same_rows = base.generation and rows == base.rows
+        retired = base.retired if retired is None else retired
+        same_rows = base.generation and (rows, retired) == (base.rows, base.retired)
         version = Version(
             number=base.number + 1,
             schema=self.spec.ddl(),
             rows=rows,
             rejects=rejects,
+            retired=retired,
             generation=base.generation or uuid4().hex,
             changed_in=base.changed_in if same_rows else base.number + 1,
             loaded_from=base.loaded_from,
@@ -207,7 +259,8 @@ class Table:
     def unused_batches(self) -> list[str]:
         """Batch folders that the latest version does not list, for housekeeping to expire."""
         latest = self.version()
-        used = {folder.partition("/")[0] for folder in latest.rows + latest.rejects}
+        listed = latest.rows + latest.rejects + latest.retired
+        used = {folder.partition("/")[0] for folder in listed}
         names = set(Folder(self.spark, self.path).names()) - used - {VERSIONS}
         return self._locate(sorted(names))
 
@@ -222,25 +275,48 @@ class Table:
         """The folders with a row of one of the keys. A single folder is not worth searching."""
         if len(folders) < 2:
             return folders
+        key = list(self.spec.primary_key)
         batch = F.regexp_extract("_metadata.file_path", _BATCH_OF_FILE, 1).alias("_batch")
-        placed = self._read(folders, self.spec.ddl()).select(*keys.columns, batch)
-        holders = placed.join(broadcast_if_small(keys), keys.columns, "left_semi")
+        placed = self._read(folders, self.spec.ddl()).select(*key, batch)
+        holders = probing(placed, keys, key).join(broadcast_if_small(keys), key, "left_semi")
         found = {name for (name,) in holders.select("_batch").distinct().collect()}
         in_clone = not found.issubset(folders)
         return [folder for folder in folders if (folder in found if _is_own(folder) else in_clone)]
 
+    def _current(self, version: Version, folders: list[str], schema: str) -> DataFrame:
+        """The rows in some folders, but for those whose key was retired after they were written."""
+        if not (folders and version.retired):
+            return self._read(folders, schema)
+        key = [F.col(name) for name in self.spec.primary_key]
+        rows, retired = self._read(folders, f"{schema}, _version bigint"), self._retired(version)
+        suspects, others = bypass(rows, key, retired.select(*key))
+        retired = broadcast_if_small(retired.toDF(*(f"_retired{name}" for name in retired.columns)))
+        same_key = [F.col(name) == F.col(f"_retired{name}") for name in self.spec.primary_key]
+        is_older = F.zeroifnull("_version") < F.col("_retired_version")
+        return suspects.join(retired, [*same_key, is_older], "anti").union(others).drop("_version")
+
+    def _retired(self, version: Version) -> DataFrame:
+        rows = self._read(version.retired, f"{self.spec.ddl()}, _version bigint")
+        return rows.select(*self.spec.primary_key, "_version")
+
     def _read(self, folders: list[str], schema: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*self._locate(folders))
+        return self._reader(schema).parquet(*self._locate(folders))
+
+    def _reader(self, schema: StructType | str) -> DataFrameReader:
+        return self.spark.read.schema(schema).option("recursiveFileLookup", True)
 
     def _write(
-        self, batch: DataFrame, route: Column | None = None
+        self, base: Version, batch: DataFrame, route: Column | None = None
     ) -> tuple[str, list[str], list[str]]:
         name = f"batch-{uuid4().hex}"
-        routed = batch.withColumn("part", F.lit(ROWS) if route is None else route)
-        ordered = routed.sortWithinPartitions("part", *self.spec.sorted_by)
-        ordered.write.parquet(f"{self.path}/{name}", partitionBy="part")
+        places = {"part": F.lit(ROWS) if route is None else route}
+        if self.spec.filed_by:
+            places["period"] = F.when(places["part"] == ROWS, F.expr(self.spec.filed_by))
+        placed = batch.withColumns({**places, "_version": _successor_number(base)})
+        ordered = placed.sortWithinPartitions(*places, *self.spec.sorted_by)
+        ordered.write.parquet(f"{self.path}/{name}", partitionBy=list(places))
         written = Folder(self.spark, f"{self.path}/{name}")
         rows, rejects = (
             [f"{name}/part={part}"] if written.has(f"part={part}") else []
@@ -250,6 +326,12 @@ class Table:
             self._check(self._read(rows, self.spec.ddl()))
         return name, rows, rejects
 
+    def _write_retired(self, base: Version, rows: DataFrame) -> str:
+        folder = f"batch-{uuid4().hex}/part={_RETIRED}"
+        keys = rows.select(*self.spec.primary_key, _successor_number(base).alias("_version"))
+        keys.write.parquet(f"{self.path}/{folder}")
+        return folder
+
     def _locate(self, folders: list[str]) -> list[str]:
         """Own batches are listed by relative name, so that a table can be moved."""
         return [f"{self.path}/{f}" if _is_own(f) else f for f in folders]
@@ -285,17 +367,38 @@ class Layer(Mapping[str, DataFrame]):
         for table in self.tables.values():
             table.create()
 
+    def pinned(self) -> Layer:
+        """The same layer with every table :meth:`Table.pinned`."""
+        pinned = copy(self)
+        pinned.tables = {name: table.pinned() for name, table in self.tables.items()}
+        return pinned
+
     def reset(self) -> None:
-        """Replace every table with an empty one, so that keys and history start afresh."""
-        for table in self.tables.values():
+        """Empty the layer's tables and all side tables, so that keys and history start afresh.
+
+        Streams name their checkpoints after :meth:`resets`, so they too start from the beginning.
+        """
+        beside = set(Folder(self.spark, self.path).names()) - _DECLARED_NAMES - set(self.tables)
+        side_tables = (self.side_table(TableSpec(name, ())) for name in beside)
+        for table in (*self.tables.values(), *filter(Table.exists, side_tables)):
             table.reset()
+        Folder(self.spark, f"{self.path}/_resets").create_text(f"{uuid4().hex}.done", "")
+
+    def resets(self) -> int:
+        """How often the layer has been reset."""
+        names = Folder(self.spark, f"{self.path}/_resets").names()
+        return sum(name.endswith(".done") for name in names)
 
     @contextmanager
     def expecting_no_change(self) -> Iterator[None]:
         """Guard a rerun: raise if the enclosed job publishes other rows for any table."""
-        before = {table: table.version().rows for table in self.tables.values()}
+
+        def folders(table: Table) -> list[str]:
+            return table.version().rows + table.version().retired
+
+        before = {name: folders(table) for name, table in self.tables.items()}
         yield
-        changed = [t.spec.name for t, rows in before.items() if t.version().rows != rows]
+        changed = [name for name, table in self.tables.items() if folders(table) != before[name]]
         if changed:
             raise RuntimeError(f"a rerun changed {', '.join(changed)}")
 
@@ -310,5 +413,9 @@ def _is_own(folder: str) -> bool:
     return folder.startswith("batch-")
 
 
+def _successor_number(base: Version) -> Column:
+    return F.lit(base.number + 1).cast("bigint")
+
+
 def _version_file(number: int) -> str:
     return f"{number:08d}.json"

@@ -14,10 +14,11 @@ from innledger.operators.components import connected_components
 from innledger.operators.constraints import ConstraintError, require_valid, violations
 from innledger.operators.frequent import frequent_values
 from innledger.operators.history import history_faults
-from innledger.operators.joins import lookup
+from innledger.operators.joins import lookup, probing
 from innledger.operators.keys import next_keys, number_rows
 from innledger.operators.nights import free_runs
 from innledger.operators.ordered import as_of_join, with_previous
+from innledger.operators.sieve import sieve
 from innledger.schema.operational import BOOKINGS, CITIES, COUNTRIES
 from innledger.schema.spec import Field, TableSpec
 from innledger.session import session_settings
@@ -56,6 +57,23 @@ def test_a_small_batch_filters_a_large_table_before_any_shuffle(spark):
     assert rows_of(new) == [(5_000_000,), (5_000_001,)]
 
 
+def test_a_sieve_parts_all_rows_and_loses_no_match(spark):
+    rows = spark.range(100_000).selectExpr("int(nullif(id, 1)) AS k")
+    suspects, others = sieve(rows, [F.col("k")], spark.range(0, 100_000, 10))
+    assert others.where("k % 10 = 0").isEmpty()
+    assert 10_000 <= suspects.count() == 100_000 - others.count() < 10_100
+
+
+@pytest.mark.parametrize("recent, pushed", [(5, "In(id, ["), (500, "GreaterThan(id,100096)")])
+def test_a_probe_finds_stragglers_and_pushes_its_keys_down(spark, as_if_large, recent, pushed):
+    scratch = Scratch(spark, "probe")
+    stored = scratch.save(spark.range(100_000))
+    batch = scratch.save(spark.range(99_998, 99_998 + recent).union(spark.range(7, 8)))
+    found = probing(stored, batch, "id")
+    assert rows_of(found) == rows_of(stored.intersect(batch))
+    assert pushed in plan_of(found, "formatted")
+
+
 def test_frequent_values_stay_within_their_error(spark):
     rows = spark.range(200_000).selectExpr("if(id % 50 < 3, id % 50 div 2, id + 9) AS v")
     found = rows_of(frequent_values(rows, F.col("v"), share=0.015))

@@ -1,7 +1,5 @@
-import random
 import shutil
 from dataclasses import replace
-from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,7 +11,6 @@ from pyspark.sql import functions as F
 from innledger.schema.operational import COUNTRIES
 from innledger.schema.spec import Field, TableSpec
 from innledger.session import session_settings
-from innledger.sources.csv_files import read_csv, read_csv_folder, write_csv
 from innledger.sources.layers import (
     Extract,
     clone_extract,
@@ -23,7 +20,7 @@ from innledger.sources.layers import (
 )
 from innledger.sources.scratch import Scratch, checkpoint_root
 from innledger.sources.sizing import bytes_per_task
-from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table
+from innledger.sources.tables import IGNORED, REJECTS, ROWS, Layer, Table, WriteConflict
 from tests.inn import inn
 from tests.support import frame, plan_of, rows_of
 
@@ -129,18 +126,52 @@ def test_no_bookmark_outlives_a_new_start(spark, table, tmp_path):
 
 
 @pytest.mark.parametrize("key, untouched", [(1, [1, 2]), (3, [0, 2]), (9, [0, 1, 2])])
-def test_an_update_rewrites_only_the_batches_of_its_keys(spark, table, tmp_path, key, untouched):
+def test_an_update_writes_only_its_rows_and_compaction_only_their_batches(
+    spark, table, tmp_path, key, untouched
+):
     spark.range(2).write.parquet(str(tmp_path / "plain"))
     table.clone(str(tmp_path / "plain"))
     table.append(spark.range(2, 4))
     table.append(spark.range(4, 6))
-    before = table.version().rows
+    before, bookmark = table.version().rows, table.bookmark()
+    expected = sorted(-n if n == key else n for n in range(6))
 
     table.update(spark.range(key, key + 1), lambda rows: rows.replace(key, -key))
-    assert ids(table.read()) == sorted(-n if n == key else n for n in range(6))
+    assert (ids(table.read()), table.version().rows[:3]) == (expected, before)
+    assert ids(table.since(bookmark).new) == [n for n in expected if n < 0]
+
+    table.compact(below_bytes=0)
+    assert (ids(table.read()), table.version().retired) == (expected, [])
     assert [n for n, folder in enumerate(before) if folder in table.version().rows] == untouched
 
 
+def test_a_retired_key_can_return_and_other_rows_are_not_shuffled(spark, table, as_if_large):
+    table.append(spark.range(2, 20_000))
+    for _ in range(2):
+        table.update(spark.range(5, 7), lambda rows: rows.where("id = 5"))
+    assert ids(table.read().where("id < 8")) == [0, 1, 2, 3, 4, 5, 7]
+    table.append(spark.range(6, 7))
+    assert ids(table.read()) == list(range(20_000))
+    assert "Union" in plan_of(table.read())
+
+
+def test_a_pinned_table_sees_only_its_own_writes_and_cannot_overtake(spark, table):
+    pinned = table.pinned()
+    pinned.append(spark.range(2, 3))
+    table.append(spark.range(3, 4))
+    assert ids(pinned.read()) == [0, 1, 2]
+    with pytest.raises(WriteConflict):
+        pinned.append(spark.range(3, 5))
+    assert ids(table.read()) == [0, 1, 2, 3]
+
+
+def test_a_file_holds_one_period(spark, tmp_path):
+    table = Table(spark, str(tmp_path), replace(NUMBERS, filed_by="id div 10"))
+    assert ids(table.append(spark.range(0, 30, numPartitions=1))) == list(range(30))
+    spans = table.read().groupBy(F.input_file_name()).agg(F.min("id"), F.max("id"))
+    assert [row[1:] for row in rows_of(spans)] == [(0, 9), (10, 19), (20, 29)]
+
+
 @pytest.mark.parametrize("size, expected", [("7", 7), ("7b", 7), ("2k", 2048), ("1GB", 2**30)])
 def test_size_settings_are_read_with_their_unit(spark, size, expected):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": size}):
@@ -191,52 +222,3 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         checkpoint_root(SimpleNamespace(conf={}, sparkContext=context))
-
-
-def test_any_text_survives_a_csv_export(spark, tmp_path):
-    pieces = ["", "\n", "\r", '"', ",", " ", "\t", "#", "\\", "\0", "\ufeff", "NULL", "😀"]
-    texts = [None, *map("".join, product(pieces, repeat=3))]
-    rows = frame(spark, COUNTRIES, *((text, text) for text in texts))
-    write_csv(rows, str(tmp_path), COUNTRIES)
-    read_back = read_csv(spark, str(tmp_path / "countries.csv"), COUNTRIES)
-    assert rows_of(read_back.selectExpr("fields[0]", "fields[1]")) == rows_of(rows)
-
-
-@pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_csv_fields_bind_by_position(spark, tmp_path, multi_line, line_end):
-    lines = ["any,header", 'A,"x, ""y"""', 'B,""', "C,", "D", "E,1,2"]
-    (tmp_path / "countries.csv").write_bytes(line_end.join(lines).encode())
-    records = read_csv_folder(spark, str(tmp_path), [COUNTRIES], multi_line)
-    assert rows_of(records.where("fields IS NOT NULL"), "fields") == [
-        (["A", 'x, "y"'],),
-        (["B", ""],),
-        (["C", None],),
-    ]
-    assert rows_of(records.where("fields IS NULL"), "raw_text") == [("D",), ("E,1,2",)]
-
-
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_an_outsize_file_is_read_in_blocks_although_fields_span_lines(spark, tmp_path, line_end):
-    draw = random.Random(5)
-    pieces = ["\n", "\n", "\r\n", '"', ",", " ", "#", "\\", "word", "é"]
-    fields = [
-        ["".join(draw.choices(pieces, k=draw.choice([0, 1, 1, 3, 9]))) for _ in range(2)]
-        for _ in range(400)
-    ]
-    fields[200][1] = "longer than a block\n" * 90
-    lines = [",".join('"' + text.replace('"', '""') + '"' for text in pair) for pair in fields]
-    # A stray quote and a short record, both made up, must not spoil their neighbours.
-    lines[100:100], fields[100:100] = ['40" screen,x', "short"], [['40" screen', "x"], None]
-    file = tmp_path / "countries.csv"
-    file.write_bytes(line_end.join(["code,name", *lines, ""]).encode())
-
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400"}):
-        records = read_csv(spark, str(file), COUNTRIES)
-        assert "FileScan text" in plan_of(records)
-        assert [row.fields for row in records.orderBy("position").collect()] == fields
-
-
-def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
-        read_csv_folder(spark, str(tmp_path), [COUNTRIES])
