@@ -55,15 +55,10 @@ def split_fields(record: str) -> Column:
     )
 
 
-def ends_inside_quotes(line: str) -> Column:
-    """The line is the well-quoted beginning of a record, and ends inside a quoted field."""
-    return F.col(line).rlike(rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}\z")
-
-
-def record_sql(fields: str) -> str:
-    """SQL that spells an array of text as a record; the inverse of :func:`split_fields`."""
-    quoted = """field -> '"' || replace(field, '"', '""') || '"' """
-    return f"array_join(transform({fields}, {quoted}), ',', '')"
+def count_fields_sql(record: str) -> str:
+    """SQL for the number of fields in a record, or null if its quoting is bad."""
+    count = rf"regexp_count({record} || ',', r'\G{_FIELD},')"
+    return f"if({record} RLIKE r'{_RECORD}', {count}, NULL)"
 
 
 def problem_sql(text: str, field: Field) -> str:

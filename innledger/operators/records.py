@@ -16,7 +16,6 @@ from innledger.functions.csv import (
     MISSING,
     conversion_sql,
     problem_sql,
-    record_sql,
     split_fields,
 )
 from innledger.functions.text import names_where_sql
@@ -132,21 +131,20 @@ def stage_records(
     """Inspect records once and save them by table, for jobs that need them several times.
 
     Each table that has records maps to them, with ``fault``, a readable ``detail`` and the
-    table's columns, which are null unless the record is valid. A faulty record always has its
-    ``raw_text``. Records that name no table are under ``UNKNOWN_TABLE``.
+    table's columns, which are null unless the record is valid. Records that name no table are
+    under ``UNKNOWN_TABLE``.
     """
     kept = [*(column for column in records.columns if column != "fields"), "fault", "detail"]
     widest = max(len(spec.fields) for spec in specs)
     detail = """CASE WHEN fault = 'failed_check' THEN broken_checks WHEN fault IS NOT NULL THEN
         array_join(zip_with(names, problems, (name, problem) -> name || ': ' || problem), ',')
         END"""
-    raw_text = f"coalesce(raw_text, if(fault IS NULL, NULL, {record_sql('fields')}))"
     # One column per position, so that a job which needs only keys reads only keys.
     positions = (f"if(fault IS NULL, get(fields, {i}), NULL) AS field_{i}" for i in range(widest))
     flat = (
         inspect_records(records, specs)
         .withColumn("names", column_names(specs))
-        .withColumns({"detail": F.expr(detail), "raw_text": F.expr(raw_text)})
+        .withColumn("detail", F.expr(detail))
         .selectExpr(*kept, *positions)
     )
     known = F.col("target_table").isin([spec.name for spec in specs])

@@ -4,14 +4,14 @@ Loads only ever add rows. A table's new rows are published all at once, after th
 parents, so a load that stopped midway, or one that finished, can simply be run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.functions.csv import record_sql
+from innledger.operators.joins import Keys, matching
 from innledger.operators.merge import first_missing, missing_from, union_all
 from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records, with_defaults
 from innledger.plans import admission
@@ -30,9 +30,9 @@ OUTCOMES = TableSpec(
     (Field("record_id", "bigint"), text("file_name"), text("target_table"), text("outcome")),
 )
 
-QUARANTINE = TableSpec(
-    "quarantine", (*OUTCOMES.fields, text("detail", required=False), text("raw_text")), key_width=4
-)
+_EVIDENCE = (Field("line_no", "bigint"), text("detail", required=False), text("raw_text"))
+
+QUARANTINE = TableSpec("quarantine", (*OUTCOMES.fields, *_EVIDENCE), key_width=4)
 
 REFUSED_FILES = TableSpec(
     "refused_files",
@@ -53,7 +53,7 @@ class Origin:
 
 
 DELIVERIES = Origin(load_order="record_id", known_by="record_id")
-CSV_FILES = Origin(load_order="struct(file_name, position)", known_by="raw_text")
+CSV_FILES = Origin(load_order="struct(file_name, line_no)", known_by="raw_text")
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,6 @@ def load_csv_folder(
     *,
     reset: bool = False,
     whole_files: bool = False,
-    multi_line: bool = True,
 ) -> LoadResult:
     """Load each ``<table>.csv`` of a folder into the operational layer at ``target_dir``.
 
@@ -79,11 +78,13 @@ def load_csv_folder(
     loaded completely or not at all.
     """
     layer = operational_layer(spark, target_dir)
-    records = read_csv_folder(spark, csv_dir, layer.specs, multi_line)
-    if reset:
-        layer.reset()
     policy = admission.whole_files_only if whole_files else admission.smallest_key_decides
-    return _concluded(layer, load_records(layer, records, policy, origin=CSV_FILES), whole_files)
+    with Scratch(spark, "csv") as scratch:
+        records = read_csv_folder(spark, csv_dir, layer.specs, scratch).drop("line_count")
+        if reset:
+            layer.reset()
+        outcomes = load_records(layer, records, policy, origin=CSV_FILES)
+    return _concluded(layer, outcomes, whole_files)
 
 
 def first_load(spark: SparkSession, csv_dir: str, target_dir: str) -> DataFrame:
@@ -119,7 +120,7 @@ def load_deliveries(
     is malformed, unless ``defaults_at`` is given: then its omitted last fields take their declared
     defaults, with that as the run's time.
     """
-    records = data_records(csv_records).drop("line_no", "received_at")
+    records = data_records(csv_records).drop("received_at")
     if defaults_at:
         records = with_defaults(records, defaults_at)
     policy = admission.whole_files_only if whole_files else admission.first_record_decides
@@ -153,6 +154,7 @@ def load_records(
     """
     specs = specs or layer.specs
     layer.create()
+    layer = layer.pinned()
     with Scratch(layer.spark, "staging") as scratch:
         staged = stage_records(records, scratch, specs)
 
@@ -168,11 +170,10 @@ def load_records(
 
         delivered = [spec for spec in (*specs, _STRAY_RECORDS) if spec.name in staged]
         written = parents_first(layer.spark, delivered, load_table)
-
-    outcomes = union_all([no_rows(layer.spark, QUARANTINE.ddl()), *written])
-    held, identity = layer.side_table(QUARANTINE), ["file_name", origin.known_by, "outcome"]
-    held.append(missing_from(outcomes.where(_IS_REFUSED), held.read(), identity))
-    return outcomes.select(*OUTCOMES.columns)
+        outcomes = union_all([no_rows(layer.spark, OUTCOMES.ddl()), *written])
+        if staged:
+            _quarantine(layer, scratch.save(outcomes.where(_IS_REFUSED)), staged.values(), origin)
+    return outcomes
 
 
 def quarantine(layer: Layer) -> DataFrame:
@@ -180,11 +181,22 @@ def quarantine(layer: Layer) -> DataFrame:
     return layer.side_table(QUARANTINE).read()
 
 
-def insert_ignore(table: Table, batch: DataFrame, order: str = "record_id") -> None:
+def insert_ignore(table: Table, batch: DataFrame, order: Keys = "record_id") -> None:
     """Append the first row of each key that is not stored yet, without looking at parents."""
+    table = table.pinned()
     table.append(first_missing(batch, table.read(), table.spec.primary_key, order))
 
 
+def _quarantine(
+    layer: Layer, refused: DataFrame, staged: Iterable[DataFrame], origin: Origin
+) -> None:
+    """Only now are the texts read, and only those of refused records are shuffled."""
+    texts = union_all(rows.select("record_id", *(f.name for f in _EVIDENCE)) for rows in staged)
+    cases = matching(texts, refused, "record_id").join(broadcast_if_small(refused), "record_id")
+    held, identity = layer.side_table(QUARANTINE), ["file_name", origin.known_by, "outcome"]
+    held.append(missing_from(cases, held.read(), identity))
+
+
 def _concluded(layer: Layer, outcomes: DataFrame, whole_files: bool) -> LoadResult:
     """Record the refused files, if files were judged whole, and log the row counts."""
     if whole_files:
@@ -198,13 +210,9 @@ def _write_judged(table: Table, judged: DataFrame) -> DataFrame:
     """In one pass, add the inserted rows to the table and keep every record's outcome with them."""
     own_columns = [column for column in table.spec.columns if column not in OUTCOMES.columns]
     inserted = f"outcome = '{INSERTED}'"
-    # A valid record of a CSV file does not carry its text along, so that is spelled out again.
-    respelled = record_sql(f"array({', '.join(f'string({column})' for column in own_columns)})")
     batch = judged.selectExpr(
         *(f"if({inserted}, {column}, NULL) AS {column}" for column in own_columns),
         *OUTCOMES.columns,
-        "detail",
-        f"if({_IS_REFUSED}, coalesce(raw_text, {respelled}), NULL) AS raw_text",
     )
     route = F.when(F.expr(inserted), ROWS).otherwise(IGNORED)
-    return table.append(batch, route).select(*QUARANTINE.columns)
+    return table.append(batch, route).select(*OUTCOMES.columns)

@@ -2,15 +2,14 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from innledger.functions.csv import split_fields
 from innledger.schema.spec import TableSpec
-from innledger.sources.csv_lines import read_record_texts
+from innledger.sources.csv_lines import find_records, read_lines
 from innledger.sources.files import Folder
-from innledger.sources.sizing import bytes_per_task, input_bytes, task_count
+from innledger.sources.scratch import Scratch
 
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -22,63 +21,23 @@ def write_csv(rows: DataFrame, folder: str, spec: TableSpec) -> None:
     ).csv(f"{folder}/{spec.name}.csv")
 
 
-def read_csv(spark: SparkSession, path: str, spec: TableSpec, multi_line: bool = True) -> DataFrame:
-    """One row per record: its ``file_name``, its ``position`` there and its ``fields`` as text.
-
-    A record with the wrong number of fields has its ``raw_text`` instead. A stray quote inside a
-    field is read as part of the text.
-
-    Turning ``multi_line`` off promises that no field holds a line break. A huge file can then be
-    split among tasks without a shuffle.
-    """
-    schema = ", ".join(f"{column} string" for column in [*spec.columns, "raw_text"])
-    options = {
-        **_DIALECT,
-        "columnNameOfCorruptRecord": "raw_text",
-        # Spark takes "" for null unless some other text, here one that no file holds, means null.
-        "nullValue": uuid4().hex,
-        # By default this is NUL, which then vanishes from quoted text. U+FFFF is no character.
-        "charToEscapeQuoteEscaping": "\uffff",
-    }
-    if multi_line and _has_outsize_file(spark, path):
-        parsed = F.inline(F.array(F.from_csv("text", schema, options)))
-        rows = read_record_texts(spark, path).select("file_name", "position", parsed)
-    else:
-        reader = spark.read.schema(schema).options(**options, header=True, multiLine=multi_line)
-        rows = reader.csv(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            """struct(_metadata.file_block_start AS file_offset,
-                monotonically_increasing_id() AS line) AS position""",
-            # Spark only notices a record's field count if no column is pruned.
-            "inline(array(struct(*)))",
-        )
-    return rows.selectExpr(
-        "file_name",
-        "position",
-        f"'{spec.name}' AS target_table",
-        "raw_text",
-        f"if(raw_text IS NULL, array({', '.join(spec.columns)}), NULL) AS fields",
-    )
-
-
 def read_csv_folder(
-    spark: SparkSession, folder: str, specs: Iterable[TableSpec], multi_line: bool = True
+    spark: SparkSession, folder: str, specs: Iterable[TableSpec], scratch: Scratch
 ) -> DataFrame:
-    """The records of every table that has a file in ``folder``, each with a ``record_id``."""
+    """The records of every table that has a file in ``folder``, readable as long as ``scratch``.
+
+    Each has the columns of :func:`find_records`, its ``target_table``, and its ``fields`` as text,
+    which are null if the quoting is bad.
+    """
     present = Folder(spark, folder).names()
     tables = [
-        read_csv(spark, f"{folder}/{spec.name}.csv", spec, multi_line)
+        read_lines(spark, f"{folder}/{spec.name}.csv").selectExpr(
+            "*", f"'{spec.name}' AS target_table", f"{len(spec.fields)} AS n_fields"
+        )
         for spec in specs
         if f"{spec.name}.csv" in present
     ]
     if not tables:
         raise FileNotFoundError(f"{folder} holds no <table>.csv")
-    return reduce(DataFrame.union, tables).withColumn("record_id", F.monotonically_increasing_id())
-
-
-def _has_outsize_file(spark: SparkSession, path: str) -> bool:
-    """Whether one file is more than twice what a task should read, and would hold up the rest."""
-    files = spark.read.format("binaryFile").load(path)
-    size = input_bytes(files)
-    fair_share = max(bytes_per_task(spark), size // task_count(spark))
-    return size > 2 * fair_share and not files.where(F.col("length") > 2 * fair_share).isEmpty()
+    records = find_records(reduce(DataFrame.union, tables), scratch).drop("n_fields")
+    return records.withColumn("fields", split_fields("raw_text"))

@@ -1,92 +1,171 @@
-"""Reading one huge CSV file in parallel, although its quoted fields may span lines.
+"""Finding the records in CSV files of any size, although quoted fields may span lines.
 
-Spark's reader gives such a file to a single task, since a task that starts in the middle cannot
-tell whether it is inside quotes. Here the file is read as plain lines, block by block. Each block
-reports how its lines open and close quotes, a running total over the blocks tells each how it
-begins, and only the lines of multi-line records are then grouped.
+LF, CRLF or a lone CR ends a line, and line 1 is a header. Every other line, even an empty one, is
+a record, with one exception: a line with an odd number of quotes runs through the next such line if
+that whole text is a well-formed record. Otherwise it stands alone, so a quote that is never closed
+spoils one line and no other.
+
+Files are read in blocks. Whether a stretch of lines is well-formed follows from a count on each
+line, summed within its block and carried over from the blocks before. Lines are therefore put
+together only once they are known to be one record, and no task sees more than a block of a file.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
+import re
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from innledger.functions.csv import ends_inside_quotes
+from innledger.functions.csv import count_fields_sql
+from innledger.operators.joins import lookup
+from innledger.operators.sieve import bypass
+from innledger.sources.files import Folder
+from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import broadcast_if_small, bytes_per_task, input_bytes
 
 _BLOCK = ["file_name", "file_offset"]
+_LINE = ["file_name", "line_no"]
+_TOO_MANY_FIELDS = 100_000
+"""Stands for bad quoting: no record that holds such a line can have its table's fields."""
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``text`` of each line with its line end, in order within its block of its file."""
+    lines = _split_at(spark, [path], "\n")
+    if by_return := _large_files_without_line_feeds(spark, path):
+        globs = [re.sub(r"([][{}*?\\])", r"\\\1", file.path) for file in by_return]
+        others = ~F.col("file_name").isin([file.file_name for file in by_return])
+        return lines.where(others).union(_split_at(spark, globs, "\r"))
+    return lines
 
 
-def read_record_texts(spark: SparkSession, path: str) -> DataFrame:
-    """The ``text`` of each record after the header, in the order ``file_name``, ``position``."""
-    lines = _with_quote_state(_read_lines(spark, path))
-    pieces = F.sort_array(F.collect_list(F.struct("position", "text")))
-    joined = (
-        lines.where("span IS NOT NULL")
-        .groupBy("file_name", "span")
+def find_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """The records in :func:`read_lines`, to which each file's ``n_fields`` has been added.
+
+    Returns the added columns with ``file_name``, a unique ``record_id``, ``line_no`` of the first
+    line, ``line_count``, and the unchanged ``raw_text`` without its last line end.
+    """
+    added = [name for name in lines.columns if name not in (*_BLOCK, "text")]
+    saved = scratch.save(lines.withColumn("record_id", F.monotonically_increasing_id()))
+    numbered = _numbered(saved, scratch).where("line_no > 1")
+    members = scratch.save(_lines_of_long_records(numbered, scratch))
+
+    suspects, others = bypass(numbered, [F.col(name) for name in _LINE], members.select(*_LINE))
+    members = broadcast_if_small(members)
+    single = suspects.join(members, _LINE, "left_anti").unionByName(others)
+    long = (
+        suspects.join(members, _LINE)
+        .groupBy("file_name", *added, "first_line")
         .agg(
-            F.min("position").alias("position"),
-            F.bool_or("is_header").alias("is_header"),
-            F.array_join(pieces["text"], "\n").alias("text"),
+            F.min("record_id").alias("record_id"),
+            F.count("*").alias("line_count"),
+            F.expr("array_join(sort_array(collect_list(struct(line_no, text))).text, '') AS text"),
         )
+        .withColumnRenamed("first_line", "line_no")
     )
-    without_return = "if(endswith(text, '\\r'), left(text, length(text) - 1), text) AS text"
-    return (
-        lines.where("span IS NULL")
-        .unionByName(joined)
-        .where("NOT is_header")
-        .selectExpr("file_name", "position", without_return)
-        .where("text != ''")
-    )
+    records = long.union(single.withColumn("line_count", F.lit(1)).select(*long.columns))
+    return records.withColumn("raw_text", F.btrim("text", F.lit("\r\n"))).drop("text")
 
 
-def _read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A line with an odd number of quotes ``flips`` the state if it could open a field.
+def _split_at(spark: SparkSession, paths: list[str], separator: str) -> DataFrame:
+    """Let Spark split at one kind of line end, and split those pieces at the other kinds.
 
-    Otherwise it ``resets`` it: it either closes a field or holds a stray quote, and in both cases
-    the next line starts a record. So a stray quote spoils only its own record.
+    When splitting at CR, the LF of a CRLF stays in front of the next line.
     """
-    is_odd = F.expr("""(octet_length(text) - octet_length(replace(text, '"'))) % 2 = 1""")
-    return (
-        spark.read.text(path, lineSep="\n")
-        .selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS file_offset",
-            "monotonically_increasing_id() AS line",
-            "value AS text",
-        )
-        .withColumn("flips", is_odd & ends_inside_quotes("text"))
-        .withColumn("resets", is_odd & ~F.col("flips"))
+    other, carried = ("\r", "") if separator == "\n" else ("\n", r"(?:\A\n)?+")
+    piece = F.concat("value", F.lit(separator))
+    parts = F.regexp_extract_all(piece, F.lit(rf"{carried}[^\r\n]*+(?:\r\n|\r|\n)"), 0)
+    lines = F.when(F.col("value").contains(other), parts).otherwise(F.array(piece))
+    return spark.read.text(paths, lineSep=separator, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("file_offset"),
+        F.explode(lines).alias("text"),
+    )
+
+
+def _large_files_without_line_feeds(spark: SparkSession, path: str) -> list[Row]:
+    """The files that must be split at CR to be read in blocks. This never changes their lines."""
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    if input_bytes(files) <= bytes_per_task(spark):
+        return []
+    large = files.where(F.col("length") > bytes_per_task(spark))
+    listed = large.selectExpr("path", "length", "_metadata.file_path AS file_name").collect()
+    folder = Folder(spark, path)
+
+    def ends_lines_with_return(file: Row) -> bool:
+        if not re.match(rb"[^\r\n]*\r[^\n]", folder.read_bytes(file.path, 0, 16_384)):
+            return False
+        return folder.read_bytes(file.path, file.length - 1, 1) != b"\n"
+
+    with ThreadPoolExecutor(32) as pool:
+        return list(compress(listed, pool.map(ends_lines_with_return, listed)))
+
+
+def _numbered(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add ``line_no``. Within a block the ids count up, so each block needs one shift."""
+    before = F.sum("size").over(Window.partitionBy("file_name").orderBy("file_offset"))
+    shifts = (
+        lines.groupBy(*_BLOCK)
+        .agg(F.count("*").alias("size"), F.max("record_id").alias("last_id"))
+        .select(*_BLOCK, (before - F.col("last_id")).alias("shift"))
     )
+    shifted = lookup(lines, scratch.save(shifts), _BLOCK, "record_id")
+    return shifted.withColumn("line_no", F.expr("record_id + shift")).drop("shift")
+
 
+def _lines_of_long_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each line of a record that has several, with the record's ``first_line``.
 
-def _with_quote_state(lines: DataFrame) -> DataFrame:
-    """Give the lines of each multi-line record of a file the same ``span``; others get null."""
-    earlier_lines = _earlier(Window.partitionBy(*_BLOCK).orderBy("line"))
-    earlier_blocks = _earlier(Window.partitionBy("file_name").orderBy("file_offset"))
-    counted = lines.withColumn("flipped", F.count_if("flips").over(earlier_lines))
-    at_last_reset = F.max(F.when(F.col("resets"), F.col("flipped")))
-
-    carried = (
-        counted.groupBy(*_BLOCK)
-        .agg(F.count_if("flips").alias("flipped"), at_last_reset.alias("settled"))
-        .withColumn("flipped_before", F.zeroifnull(F.sum("flipped").over(earlier_blocks)))
-        .withColumn("settled", F.col("settled") + F.col("flipped_before"))
-        .withColumn("settled_before", F.zeroifnull(F.max("settled").over(earlier_blocks)))
-        .drop("flipped", "settled")
+    ``opened`` is the fields of a line that ends inside quotes, and ``added`` the further fields of
+    one that begins inside quotes.
+    """
+
+    def fields(text: str) -> str:
+        return f"nvl({count_fields_sql(text)}, {_TOO_MANY_FIELDS})"
+
+    quote = """'"'"""
+    counted = scratch.save(
+        lines.where(F.col("text").contains('"'))
+        .withColumn("body", F.btrim("text", F.lit("\r\n")))
+        .withColumn("is_odd", F.expr(f"(length(body) - length(replace(body, {quote}))) % 2 = 1"))
+        .withColumn("inside", F.expr(f"{quote} || body || if(is_odd, '', {quote})"))
+        .selectExpr(
+            *_BLOCK,
+            "line_no",
+            "n_fields",
+            "is_odd",
+            f"if(is_odd, {fields(f'(body || {quote})')}, NULL) AS opened",
+            f"{fields('inside')} - 1 AS added",
+        )
     )
-    since_reset = "coalesce(flipped - settled, flipped + flipped_before - settled_before)"
+    summed = _with_earlier(counted, "sum", total="added", turn="int(is_odd)")
+    odd = scratch.save(summed.where("is_odd").withColumn("total", F.expr("total + added")))
+    paired = _with_earlier(odd, "max", opener="struct(line_no, opened, total)")
+    closes = "(opener.opened + total - opener.total) <=> n_fields AS closes"
+    paired = scratch.save(paired.selectExpr("*", closes))
+    # A line that closes one record cannot open the next, so of a chain every other pair counts.
     return (
-        counted.withColumn("settled", at_last_reset.over(earlier_lines))
-        .withColumn("lines_before", F.count("*").over(earlier_lines))
-        .join(carried, _BLOCK)
+        _with_earlier(paired, "max", chain_start="if(closes, NULL, turn)")
+        .where("closes AND (turn - chain_start) % 2 = 1")
         .selectExpr(
             "file_name",
-            "struct(file_offset, line) AS position",
-            "file_offset = 0 AND lines_before = 0 AS is_header",
-            f"""flipped_before + flipped
-                + CASE WHEN {since_reset} % 2 = 1 THEN 0 WHEN flips THEN 1 END AS span""",
-            "text",
+            "opener.line_no AS first_line",
+            "explode(sequence(opener.line_no, line_no)) AS line_no",
         )
     )
 
 
-def _earlier(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+def _with_earlier(lines: DataFrame, aggregate: str, **values: str) -> DataFrame:
+    """Add the ``sum`` or ``max`` of SQL ``values`` over the earlier lines of the same file."""
+    earlier = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    in_block = f"OVER (PARTITION BY file_name, file_offset ORDER BY line_no {earlier})"
+    in_file = f"OVER (PARTITION BY file_name ORDER BY file_offset {earlier})"
+    carried = lines.groupBy(*_BLOCK).agg(
+        *(F.expr(f"{aggregate}({sql}) AS {name}") for name, sql in values.items())
+    )
+    carried = carried.selectExpr(*_BLOCK, *(f"{aggregate}({n}) {in_file} AS _{n}" for n in values))
+    own = {name: F.expr(f"{aggregate}({sql}) {in_block}") for name, sql in values.items()}
+    both = "nvl({0}, 0) + nvl(_{0}, 0)" if aggregate == "sum" else "greatest({0}, _{0})"
+    joined = lines.withColumns(own).join(carried, _BLOCK)
+    return joined.selectExpr(*lines.columns, *(f"{both.format(name)} AS {name}" for name in values))

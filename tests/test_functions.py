@@ -101,8 +101,7 @@ def test_split_fields(spark):
 
 def test_a_field_of_a_million_characters_is_kept_whole(spark):
     field = 'ab",\n' * 200_000
-    spelled = F.expr(csv.record_sql("array(f, g)"))
-    (record,) = evaluate(spark, spelled, f=[field], g=pa.array([None], pa.string()))
+    record = '"' + field.replace('"', '""') + '",'
     assert evaluate(spark, csv.split_fields("r"), r=[record]) == [[field, None]]
 
 
