@@ -53,7 +53,7 @@ def first_loadable_decides(
     a table without an alternate key it does not matter where a stream is cut into batches.
     """
     valid = _valid_keys(records, spec)
-    linked = scratch.save(_with_orphan_flag(valid, spec, stored, profile=valid))
+    linked = scratch.save(with_orphan_flag(valid, spec, stored, profile=valid))
     new = first_missing(linked.where("NOT is_orphan"), stored[spec.name], spec.key, "load_order")
     orphans = linked.where("is_orphan").select("record_id", F.lit(ORPHAN).alias("outcome"))
     return _outcomes(new, spec, stored, "load_order").unionByName(orphans)
@@ -66,7 +66,7 @@ def whole_files_only(
     valid = _valid_keys(records, spec, "file_name")
     known = stored[spec.name].select(spec.key, F.lit(True).alias("is_stored"))
     flagged = lookup(valid, known, spec.key, "record_id")
-    flagged = _with_orphan_flag(flagged, spec, stored, profile=valid)
+    flagged = with_orphan_flag(flagged, spec, stored, profile=valid)
     flagged = _with_clash_flag(flagged, spec, stored[spec.name], valid)
     offence = F.when(F.col("is_orphan"), ORPHAN).when(F.col("clashes"), NOT_UNIQUE)
     new = scratch.save(
@@ -96,7 +96,7 @@ def _judge_first_records(
 ) -> DataFrame:
     valid = _valid_keys(records, spec)
     new = first_missing(valid, stored[spec.name], spec.key, "load_order")
-    return _outcomes(_with_orphan_flag(new, spec, stored, profile=valid), spec, stored, claim_order)
+    return _outcomes(with_orphan_flag(new, spec, stored, profile=valid), spec, stored, claim_order)
 
 
 def _valid_keys(records: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
@@ -105,7 +105,7 @@ def _valid_keys(records: DataFrame, spec: TableSpec, *more: str) -> DataFrame:
     return records.where("fault IS NULL").select("record_id", "load_order", *more, *keys)
 
 
-def _with_orphan_flag(
+def with_orphan_flag(
     rows: DataFrame, spec: TableSpec, stored: Tables, profile: DataFrame
 ) -> DataFrame:
     """Add ``is_orphan``: some foreign key is neither null nor the key of a stored parent."""

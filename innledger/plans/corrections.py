@@ -1,25 +1,35 @@
 """Changing stored operational rows, which the insert-only loads never do.
 
-Each job rewrites the batches that hold a changed row beside the old ones and then switches over,
-so readers see the old state or the new.
+Each job writes only the rows that change and publishes them at once, so readers see the old state
+or the new.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from innledger.operators.joins import matching
-from innledger.operators.merge import latest_per_key, nested, update_where, upsert
+from innledger.operators.joins import matching, probing
+from innledger.operators.merge import (
+    differing_columns,
+    latest_per_key,
+    nested,
+    update_where,
+    upsert,
+)
 from innledger.operators.records import valid_rows
+from innledger.plans.admission import with_orphan_flag
 from innledger.schema.operational import BOOKINGS, GUESTS
+from innledger.schema.spec import TableSpec
 from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import broadcast_if_small, code_list
-from innledger.sources.tables import Table
+from innledger.sources.tables import Layer, Table
+
+_CHANGE_ORDER = ["changed_at", "update_id"]
 
 
 def latest_guest_rows(guest_updates: DataFrame) -> DataFrame:
     """Each guest's row after their latest change, however late or often it arrived."""
-    changes = guest_updates.select(*GUESTS.columns, "changed_at", "update_id")
-    return latest_per_key(changes, GUESTS.key, ["changed_at", "update_id"]).select(*GUESTS.columns)
+    changes = guest_updates.select(*GUESTS.columns, *_CHANGE_ORDER)
+    return latest_per_key(changes, GUESTS.key, _CHANGE_ORDER)
 
 
 def updated_guests(guests: DataFrame, guest_updates: DataFrame) -> DataFrame:
@@ -30,18 +40,22 @@ def updated_guests(guests: DataFrame, guest_updates: DataFrame) -> DataFrame:
 def apply_guest_updates(guests: Table, guest_updates: DataFrame) -> DataFrame:
     """Apply the change feed to the stored guests.
 
-    Returns the written table with ``change_kind``: inserted, updated or unchanged.
+    A guest keeps the time and id of their last change, and only a later one replaces it, so a feed
+    may be applied in any parts and order. Returns the written table with ``change_kind``:
+    inserted, updated or unchanged.
     """
-    old = nested(matching(guests.read(), guest_updates, GUESTS.key), GUESTS.key, "old")
+    guests = guests.pinned()
+    stored = matching(guests.read(lineage=True), guest_updates, GUESTS.key)
+    kind = (
+        F.when(F.col("old").isNull(), "inserted")
+        .when(differing_columns(GUESTS.columns, "old") != "", "updated")
+        .otherwise("unchanged")
+    )
     changes = Scratch(guests.spark, "changes").save(
         latest_guest_rows(guest_updates)
-        .join(old, GUESTS.key, "left")
-        .where(~F.col("old").eqNullSafe(F.struct(*GUESTS.columns)))
-        .selectExpr(
-            *GUESTS.columns,
-            "bigint(NULL) AS record_id",
-            "if(old IS NULL, 'inserted', 'updated') AS change_kind",
-        )
+        .join(nested(stored, GUESTS.key, "old"), GUESTS.key, "left")
+        .where(F.struct(*_CHANGE_ORDER) > F.struct(*(f"old.{name}" for name in _CHANGE_ORDER)))
+        .select(*GUESTS.columns, *_CHANGE_ORDER, "old.record_id", kind.alias("change_kind"))
     )
     if not changes.isEmpty():
         guests.update(changes.select(GUESTS.key), lambda rows: upsert(rows, changes, GUESTS.key))
@@ -65,9 +79,11 @@ def update_statuses(bookings: Table, requests: DataFrame, booking_statuses: Data
     Returns each booking's ``old_status``, its ``status_code`` as written, and the ``outcome``:
     updated, refused or unchanged.
     """
+    bookings = bookings.pinned()
     terminal = booking_statuses.where("is_terminal").select("status_code", "is_terminal")
+    requests = Scratch(bookings.spark, "requests").save(requests)
     decisions = Scratch(bookings.spark, "decisions").save(
-        bookings.read()
+        probing(bookings.read(), requests, BOOKINGS.key)
         .join(broadcast_if_small(requests), BOOKINGS.key)
         .where("requested_status != status_code")
         .join(code_list(terminal), "status_code", "left")
@@ -95,3 +111,28 @@ def update_statuses(bookings: Table, requests: DataFrame, booking_statuses: Data
             "coalesce(outcome, 'unchanged') AS outcome",
         )
     )
+
+
+def correct_rows(layer: Layer, spec: TableSpec, csv_records: DataFrame) -> DataFrame:
+    """Replace stored rows by the last valid record that has their key and only stored parents.
+
+    A booking with a terminal status stays as it is. Returns the keys of all those records, whether
+    or not they changed a row, so that a rerun after a stop names the same rows to follow up.
+    """
+    table, scratch = layer.tables[spec.name].pinned(), Scratch(layer.spark, "corrections")
+    delivered = scratch.save(valid_rows(csv_records, spec))
+    records = with_orphan_flag(delivered, spec, layer, profile=delivered).where("NOT is_orphan")
+    latest = scratch.save(latest_per_key(records, spec.key, "record_id"))
+
+    stored = probing(table.read(), latest, spec.key)
+    if spec is BOOKINGS:
+        terminal = code_list(layer["booking_statuses"].where("is_terminal"))
+        stored = stored.join(terminal, "status_code", "left_anti")
+    changes = scratch.save(
+        latest.join(nested(stored, spec.key, "old"), spec.key)
+        .where(differing_columns(spec.columns, "old") != "")
+        .select(*spec.columns, "record_id")
+    )
+    if not changes.isEmpty():
+        table.append(changes, retiring=changes)
+    return latest.select(spec.key)

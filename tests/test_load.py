@@ -46,6 +46,20 @@ def test_merges_match_their_sql(spark, data_dir, sql, query):
     assert_matches_sql(query(spark, data_dir), sql[query.__name__], data_dir)
 
 
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_admission_is_the_same_on_the_plans_for_large_tables(
+    spark, odd_dir, tmp_path, sql, as_if_large, whole_files
+):
+    extract = Extract(spark, odd_dir)
+    layer = clone_extract(extract, str(tmp_path))
+    outcomes = load.load_deliveries(layer, extract["csv_records"], whole_files=whole_files).outcomes
+    if whole_files:
+        files = load.summarize_files(outcomes).drop("first_offender", "reason")
+        assert_matches_sql(files, sql["load_all_or_nothing"], odd_dir)
+    else:
+        assert_matches_sql(outcomes.drop("file_name"), sql["load_deliveries"], odd_dir)
+
+
 def test_every_record_is_accounted_for_and_a_rerun_adds_nothing(spark, layer):
     outcomes = [
         ("bookings", f"B1,G2,1,{STAY}", "inserted"),
@@ -174,6 +188,7 @@ def test_csv_files_load_in_order_and_the_smallest_key_keeps_a_name(spark, layer,
 def test_a_first_load_reports_every_table_and_rejections_cascade(spark, layer, tmp_path):
     (tmp_path / "countries.csv").write_text("code,name\nC2,Osk\nC3,Osk\n")
     (tmp_path / "cities.csv").write_text("code,name,country\nT2,Brel,C3\n")
+    load.load_deliveries(layer, delivered(spark, ("rooms", "left over from an earlier load")))
     report = rows_of(load.first_load(spark, str(tmp_path), layer.path))
     assert len(report) == 10
     assert [row for row in report if any(row[1:])] == [("cities", 0, 1, 0), ("countries", 1, 1, 0)]
@@ -186,9 +201,9 @@ def test_a_csv_file_can_be_refused_whole_and_is_quarantined_once(spark, layer, t
         load.load_csv_folder(spark, str(tmp_path), layer.path, whole_files=True)
     assert rows_of(layer["countries"], "country_name") == [("Osk",), ("Vesland",)]
     assert layer["cities"].count() == 1
-    assert rows_of(load.quarantine(layer), "raw_text", "outcome") == [
-        ('"T2","Brel","C2"', "file_refused"),
-        ('"T3","Lost","C9"', "orphan"),
+    assert rows_of(load.quarantine(layer), "line_no", "raw_text", "outcome") == [
+        (2, "T2,Brel,C2", "file_refused"),
+        (3, "T3,Lost,C9", "orphan"),
     ]
 
 
@@ -203,3 +218,19 @@ def test_the_latest_guest_change_wins_and_applying_it_again_changes_nothing(spar
     for kind in ("updated", "unchanged"):
         applied = corrections.apply_guest_updates(layer.tables["guests"], feed.union(feed))
         assert rows_of(applied, *shown) == [(700, None, kind)]
+
+
+@pytest.mark.parametrize("order", [(2, 0, 1), (1, 2, 0)])
+def test_a_feed_in_parts_and_any_order_ends_like_the_whole(spark, odd_dir, tmp_path, order):
+    extract = Extract(spark, odd_dir)
+    feed, guests = extract["guest_updates"], clone_extract(extract, str(tmp_path)).tables["guests"]
+    for part in order:
+        corrections.apply_guest_updates(guests, feed.where(f"pmod(update_id, 3) = {part}"))
+    assert rows_of(guests.read()) == rows_of(corrections.updated_guests(extract["guests"], feed))
+
+
+def test_a_newer_change_that_changes_nothing_still_beats_an_older_one(spark, layer):
+    june, may = "2024-06-01 00:00:00", "2024-05-01 00:00:00"
+    for change in ((1, *guest(), june, june), (2, *guest(points=100), may, june)):
+        corrections.apply_guest_updates(layer.tables["guests"], frame(spark, GUEST_UPDATES, change))
+    assert rows_of(layer["guests"], "loyalty_points") == [(0,)]
