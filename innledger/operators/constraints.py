@@ -1,14 +1,16 @@
 """Checking stored tables against their declarations, and counting their rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
+from innledger.operators.joins import probing
 from innledger.operators.merge import union_all
 from innledger.schema.spec import TableSpec
+from innledger.sources.sizing import is_code_list, is_small
 from innledger.sources.tables import Tables
 
 
@@ -44,8 +46,24 @@ def violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
     The columns are ``table_name``, ``rule``, ``value`` and the number of ``rows`` concerned.
     ``value`` is the repeated or dangling key, or else the primary key of the faulty row.
     """
-    by_row = (_row_violations(tables[spec.name], spec) for spec in specs)
-    return union_all([*by_row, _key_violations(tables, specs)])
+    rules = [rule for spec in specs for rule in _key_rules(spec)]
+    parents = {parent: tables[parent.name] for spec in specs for parent in spec.parents}
+    small = {parent for parent, rows in parents.items() if is_code_list(rows) or is_small(rows)}
+    found = [_key_violations(tables, [rule for rule in rules if rule.parent not in small])]
+    for spec in specs:
+        found.append(_row_violations(tables[spec.name], spec))
+        if links := [rule for rule in rules if rule.table is spec and rule.parent in small]:
+            found.append(_dangling_links(tables[spec.name], links, parents))
+    return union_all(found)
+
+
+def taken_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> str:
+    """Says how many of the rows' primary and alternate keys are stored already; empty if none."""
+    causes = []
+    for key in map(list, filter(None, (spec.primary_key, spec.alternate_key))):
+        if count := rows.join(probing(stored.select(*key), rows, key), key, "left_semi").count():
+            causes.append(f"{spec.name} {' '.join(key)} is stored already ({count} rows)")
+    return "; ".join(causes)
 
 
 def require_valid(tables: Tables, specs: Sequence[TableSpec]) -> None:
@@ -76,15 +94,34 @@ def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def _key_violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
-    """Primary, alternate and foreign keys of all tables, in one scan each and one shuffle.
+def _dangling_links(
+    rows: DataFrame, links: Sequence[_KeyRule], parents: Mapping[TableSpec, DataFrame]
+) -> DataFrame:
+    """Foreign keys to parents that are small enough to broadcast. Only orphans are shuffled."""
+    orphans = []
+    for place, link in enumerate(links):
+        (column,), found = link.columns, f"_found_{place}"
+        keys = parents[link.parent].select(F.col(link.parent.key).alias(found))
+        keys = F.broadcast(keys.coalesce(1).distinct())
+        rows = rows.join(keys, F.col(column) == F.col(found), "left")
+        orphans.append(f"'{link.name}', if({found} IS NULL, string({column}), NULL)")
+    return (
+        rows.where(" OR ".join(f"_found_{place} IS NULL" for place in range(len(links))))
+        .selectExpr(f"stack({len(links)}, {', '.join(orphans)}) AS (rule, value)")
+        .where("value IS NOT NULL")
+        .groupBy(F.lit(links[0].table.name).alias("table_name"), "rule", "value")
+        .agg(F.count("*").alias("rows"))
+    )
+
+
+def _key_violations(tables: Tables, rules: Sequence[_KeyRule]) -> DataFrame:
+    """Primary and alternate keys and links to large parents, in one scan each and one shuffle.
 
     Every row mentions its value for each rule that concerns it, and a parent row vouches for its
     key under each foreign key that points to it. Counting the mentions per rule and value shows
     repeats and orphans alike, and collapses a hot key before the shuffle.
     """
-    rules = [rule for spec in specs for rule in _key_rules(spec)]
-    involved = dict.fromkeys(table for spec in specs for table in (spec, *spec.parents))
+    involved = dict.fromkeys(spec for rule in rules for spec in (rule.table, rule.parent) if spec)
     stacked = union_all(_mentions(tables[spec.name], spec, rules) for spec in involved)
     declared = ", ".join(
         f"struct('{rule.table.name}' AS table_name, '{rule.name}' AS rule, "

@@ -30,10 +30,19 @@ _NO_HOTEL_OR_GUEST = {
 }
 
 
-def booking_facts(
-    bookings: DataFrame, rooms: DataFrame, dimensions: Tables, calendar: DateRange
-) -> DataFrame:
-    """Each booking with the columns of its fact, bound to its guest's current version.
+def keyed_stays(bookings: DataFrame, rooms: DataFrame, dimensions: Tables) -> DataFrame:
+    """Each booking with its ``hotel_key``, ``room_type_code`` and its guest's current version.
+
+    These are the only lookups of bookings in large tables. The bridge and both facts build on them.
+    """
+    keyed_rooms = with_hotel(rooms, dimensions["dim_hotel"], "hotel_key", how="left")
+    roomed = with_room(bookings, keyed_rooms, "hotel_key", "room_type_code", how="left")
+    guests = _guest_keys(dimensions["dim_guest"])
+    return lookup(roomed, guests, "guest_code", "booking_code", profile=bookings)
+
+
+def booking_facts(stays: DataFrame, dimensions: Tables, calendar: DateRange) -> DataFrame:
+    """Each of the :func:`keyed_stays` with the other columns of its fact.
 
     ``first_day`` and ``last_day`` span the days that the fact needs in the calendar.
     """
@@ -41,8 +50,7 @@ def booking_facts(
     statuses = dimensions["dim_booking_status"].select("status_code", "status_key")
     days = "date(booked_at), check_in_date, check_out_date"
     facts = (
-        _with_hotel_and_guest(bookings, rooms, dimensions)
-        .join(code_list(room_types), "room_type_code", "left")
+        stays.join(code_list(room_types), "room_type_code", "left")
         .join(code_list(statuses), "status_code", "left")
         .withColumns(
             {
@@ -72,19 +80,13 @@ def with_method_keys(payments: DataFrame, dim_payment_method: DataFrame) -> Data
     return payments.join(code_list(methods), "payment_method", "left")
 
 
-def payment_facts(
-    payments: DataFrame,
-    bookings: DataFrame,
-    rooms: DataFrame,
-    dimensions: Tables,
-    calendar: DateRange,
-) -> DataFrame:
+def payment_facts(payments: DataFrame, stays: DataFrame, calendar: DateRange) -> DataFrame:
     """Each payment, which comes :func:`with_method_keys`, with the other columns of its fact.
 
-    Hotel and guest are those of its booking. That booking's status and dates do not matter, so it
-    need not be a fact itself.
+    Hotel and guest are those of its booking among the :func:`keyed_stays`. That booking's status
+    and dates do not matter, so it need not be a fact itself.
     """
-    stays = _with_hotel_and_guest(bookings.select(*STAY_CODES), rooms, dimensions).select(
+    stays = stays.select(
         "booking_code", "hotel_key", "guest_key", names_where(_NO_HOTEL_OR_GUEST).alias("inherited")
     )
     own_reasons = {
@@ -105,7 +107,12 @@ def payment_facts(
 def booking_guest_links(bookings: DataFrame, dim_guest: DataFrame) -> DataFrame:
     """The bridge row of each booking whose guest exists: the current version, as primary guest."""
     booked = bookings.select("booking_code", "guest_code")
-    linked = lookup(booked, _guest_keys(dim_guest), "guest_code", "booking_code", "inner")
+    return stay_links(lookup(booked, _guest_keys(dim_guest), "guest_code", "booking_code", "inner"))
+
+
+def stay_links(stays: DataFrame) -> DataFrame:
+    """The same for bookings that have their ``guest_key`` already."""
+    linked = stays.where("guest_key IS NOT NULL")
     return linked.selectExpr("booking_code", "guest_key", "true AS is_primary")
 
 
@@ -119,12 +126,5 @@ def _guest_keys(dim_guest: DataFrame) -> DataFrame:
     return current_versions(dim_guest).select("guest_code", "guest_key")
 
 
-def _with_hotel_and_guest(bookings: DataFrame, rooms: DataFrame, dimensions: Tables) -> DataFrame:
-    keyed_rooms = with_hotel(rooms, dimensions["dim_hotel"], "hotel_key", how="left")
-    roomed = with_room(bookings, keyed_rooms, "hotel_key", "room_type_code", how="left")
-    guests = _guest_keys(dimensions["dim_guest"])
-    return lookup(roomed, guests, "guest_code", "booking_code", profile=bookings)
-
-
 def _outside(calendar: DateRange) -> str:
     return f"first_day < DATE '{calendar.first}' OR last_day > DATE '{calendar.last}'"

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +40,17 @@ def side_by_side(
     return {item: future.result() for item, future in futures.items()}
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """Compute a value for the first thread that asks, and give the others the same."""
+    lock, remembered = Lock(), cache(compute)
+
+    def get() -> Result:
+        with lock:
+            return remembered()
+
+    return get
+
+
 def parents_first(
     spark: SparkSession, specs: Sequence[TableSpec], load: Callable[[TableSpec], Result]
 ) -> list[Result]:

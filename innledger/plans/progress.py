@@ -7,6 +7,7 @@ skipped by their key.
 """
 
 from collections.abc import Iterable
+from contextlib import suppress
 
 from innledger.sources.tables import Increment, Table
 
@@ -30,6 +31,10 @@ class Progress:
     def has_changed(self, name: str) -> bool:
         return name not in self._now or self._now[name] != self._then.get(name)
 
+    def changed_only(self, *names: str) -> bool:
+        """Whether all other inputs are known to be as they were."""
+        return bool(self._now) and not any(map(self.has_changed, self._now.keys() - set(names)))
+
     def increment(self, name: str) -> Increment | None:
         """An input's old and new rows; None if they cannot be told apart."""
         if name in self._now and name in self._then:
@@ -37,6 +42,7 @@ class Progress:
         return None
 
     def record(self) -> None:
-        """Note that the target has caught up with its inputs."""
+        """Note that the target has caught up with its inputs, unless it has moved on already."""
         if self._now != self._then:
-            self._target.note_inputs(self._now)
+            with suppress(FileExistsError):
+                self._target.note_inputs(self._now)

@@ -12,7 +12,7 @@ from innledger.operators.keys import append_with_gapless_keys
 from innledger.operators.merge import union_all
 from innledger.operators.records import valid_rows
 from innledger.operators.star import labelled
-from innledger.plans import corrections, load, refresh
+from innledger.plans import corrections, load, refresh, restate
 from innledger.plans.dimensions import days_in_use
 from innledger.plans.end_to_end import run_all
 from innledger.plans.guest_timeline import backfill_guest_history
@@ -27,7 +27,8 @@ from innledger.plans.replay import (
     temporary_operational,
     temporary_warehouse,
 )
-from innledger.schema.operational import BOOKINGS
+from innledger.quality.warehouse import facts_side_by_side
+from innledger.schema.operational import BOOKINGS, PAYMENTS
 from innledger.schema.spec import Field, TableSpec, text
 from innledger.schema.warehouse import (
     BRIDGE_BOOKING_GUESTS,
@@ -283,6 +284,23 @@ def refresh_after_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def restate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the warehouse, correct bookings and payments from the deliveries, and restate it.
+
+    Returns every fact before and after. Restating is then repeated, and must change nothing.
+    """
+    extract, warehouse = Extract(spark, data_dir), temporary_warehouse(spark)
+    run = Refresh(temporary_operational(extract), warehouse, OPENING_DAY)
+    run.load(WAREHOUSE_TABLES)
+    before = warehouse.pinned()
+    records, specs = extract["csv_records"], (BOOKINGS, PAYMENTS)
+    codes = [corrections.correct_rows(run.source, spec, records) for spec in specs]
+    restate.restate_facts(run, *codes)
+    with warehouse.expecting_no_change():
+        restate.restate_facts(run, *codes)
+    return facts_side_by_side(before, warehouse)
+
+
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the warehouse and reset it, then count the columns and rows of both layers' tables."""
     operational = temporary_operational(Extract(spark, data_dir))

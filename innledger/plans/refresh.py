@@ -12,30 +12,37 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange, date_literal
-from innledger.operators.constraints import require_valid
+from innledger.operators.constraints import ConstraintError, require_valid, taken_keys
 from innledger.operators.history import merge_history
-from innledger.operators.joins import matching
+from innledger.operators.joins import matching, probing
 from innledger.operators.keys import next_keys
 from innledger.operators.merge import missing_from, union_all
 from innledger.plans import dimensions, facts
 from innledger.plans.audit import log_counts
 from innledger.plans.guest_timeline import TRACKED
-from innledger.plans.parallel import parents_first
+from innledger.plans.parallel import once, side_by_side
 from innledger.plans.progress import Progress
+from innledger.schema.operational import BOOKINGS, PAYMENTS
 from innledger.schema.spec import TableSpec, with_ancestors
-from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
+from innledger.schema.warehouse import (
+    BRIDGE_BOOKING_GUESTS,
+    DIM_HOTEL,
+    FACT_BOOKINGS,
+    FACT_PAYMENTS,
+    WAREHOUSE_TABLES,
+)
 from innledger.sources.layers import open_source, warehouse_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import broadcast_if_small, is_small, spread
-from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables
+from innledger.sources.sizing import is_small, spread
+from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables, WriteConflict
 
 # The years that the calendar dimension covers unless a run asks for more.
 DEFAULT_CALENDAR = DateRange.years(2023, 2027)
@@ -54,6 +61,15 @@ _SOURCES = {
     "fact_payments": ("payments", "bookings", "rooms"),
 }
 
+# What each fact needs of its source rows. A row that is set aside keeps those columns.
+_FACT_INPUTS = {
+    fact.name: TableSpec(source.name, tuple(f for f in source.fields if f.name != "notes"))
+    for fact, source in ((FACT_BOOKINGS, BOOKINGS), (FACT_PAYMENTS, PAYMENTS))
+}
+
+AllStays = Callable[[], DataFrame] | None
+"""Gives every booking with its keys, where several tables share those lookups."""
+
 _log = logging.getLogger(__name__)
 
 
@@ -85,9 +101,11 @@ class Refresh:
 
     Bookings and payments that cannot be loaded are set aside with their reasons and tried again
     by the next run. A ``strict`` run instead refuses a fact's whole batch if an otherwise sound
-    row has a day outside the calendar. If the source is ``partial``, holding only newly arrived
-    bookings or payments, it may repeat a row, and what earlier runs set aside stays listed. A
-    ``full_scan`` compares all source rows with the warehouse, whatever earlier runs have read.
+    row has a day outside the calendar. A ``full_scan`` compares all source rows with the
+    warehouse, whatever earlier runs have read.
+
+    A write is refused whole if another load has published the table since this one read it. The
+    cause is logged, and the table is loaded again from what is stored, ``attempts`` times in all.
     """
 
     source: Tables
@@ -95,8 +113,8 @@ class Refresh:
     run_date: date
     calendar: DateRange = DEFAULT_CALENDAR
     strict: bool = False
-    partial: bool = False
     full_scan: bool = False
+    attempts: int = 3
 
     def run(self) -> RefreshResult:
         """Load and validate all ten tables, and log their row counts."""
@@ -110,8 +128,51 @@ class Refresh:
         """Load only some tables and, by default, the dimensions that they refer to.
 
         With ``validate`` each written batch is read back, and is published only if its keys are
-        unique, its required values present and its foreign keys found.
+        unique and new, its required values present and its foreign keys found.
         """
+        chosen = with_ancestors(specs) if with_parents else list(specs)
+        wanted = [spec for spec in WAREHOUSE_TABLES if spec in chosen]
+        source = self.source.pinned() if isinstance(self.source, Layer) else self.source
+        run = replace(self, source=source)
+
+        def needs(spec: TableSpec) -> list[TableSpec]:
+            shares_stays = all_stays and spec is BRIDGE_BOOKING_GUESTS
+            return [*spec.parents, DIM_HOTEL] if shares_stays else spec.parents
+
+        with Scratch(self.warehouse.spark, "stays") as scratch:
+            all_stays = run._shared_stays(wanted, scratch)
+            load_table = partial(run._load_table, all_stays=all_stays, validate=validate)
+            results = side_by_side(self.warehouse.spark, wanted, load_table, needs)
+        return [refusal for refusal in results.values() if refusal]
+
+    def booking_facts(self, bookings: DataFrame) -> DataFrame:
+        """The bookings as this run would load them, each with its ``reasons`` if it would not."""
+        return facts.booking_facts(self._keyed_stays(bookings), self.warehouse, self._all_days)
+
+    def payment_facts(self, payments: DataFrame, scratch: Scratch) -> DataFrame:
+        """The same for payments. If they are few, only their own bookings are looked up."""
+        bookings = self.source["bookings"].select(*facts.STAY_CODES)
+        paid_for = probing(bookings, payments, "booking_code")
+        stays = self._keyed_stays(bookings if paid_for is bookings else scratch.save(paid_for))
+        return self._paid_stays(payments, stays)
+
+    def _keyed_stays(self, bookings: DataFrame) -> DataFrame:
+        return facts.keyed_stays(bookings, self.source["rooms"], self.warehouse)
+
+    def _paid_stays(self, payments: DataFrame, stays: DataFrame) -> DataFrame:
+        payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
+        return facts.payment_facts(payments, stays, self._all_days)
+
+    def _shared_stays(self, wanted: list[TableSpec], scratch: Scratch) -> AllStays:
+        """Lookups in tables that can be broadcast cost less to repeat than to save."""
+        users = {BRIDGE_BOOKING_GUESTS, FACT_BOOKINGS, FACT_PAYMENTS}.intersection(wanted)
+        if len(users) < 2 or all(is_small(self.source[name]) for name in ("guests", "rooms")):
+            return None
+        return once(lambda: scratch.save(self._keyed_stays(self.source["bookings"].drop("notes"))))
+
+    def _load_table(
+        self, spec: TableSpec, all_stays: AllStays, validate: bool, attempt: int = 1
+    ) -> RefusedBatch | None:
         steps: dict[str, Callable[[Table, Progress], RefusedBatch | None]] = {
             "dim_date": self._load_calendar,
             "dim_location": self._load_locations,
@@ -120,32 +181,35 @@ class Refresh:
             "dim_guest": self._load_guests,
             "dim_payment_method": self._load_payment_methods,
             "dim_booking_status": self._load_statuses,
-            "bridge_booking_guests": self._load_bridge,
-            "fact_bookings": self._load_bookings,
-            "fact_payments": self._load_payments,
+            "bridge_booking_guests": partial(self._load_bridge, all_stays=all_stays),
+            "fact_bookings": partial(self._load_bookings, all_stays=all_stays),
+            "fact_payments": partial(self._load_payments, all_stays=all_stays),
         }
-
-        def load_table(spec: TableSpec) -> RefusedBatch | None:
-            table = self.warehouse.tables[spec.name]
-            table.create()
-            progress = Progress(table, self._stored_inputs(spec))
-            # A strict run must still refuse what a lenient one has set aside.
-            if progress.is_up_to_date() and not self.strict:
-                return None
-            if validate:
-                table = table.checked_by(lambda rows: self._validate(spec, rows))
+        latest = self.warehouse.tables[spec.name]
+        latest.create()
+        table = latest.pinned()
+        if validate:
+            table = table.checked_by(partial(self._validate, table))
+        progress = Progress(table, self._stored_inputs(spec))
+        # A strict run must still refuse what a lenient one has set aside.
+        if progress.is_up_to_date() and not self.strict:
+            return None
+        try:
             refusal = steps[spec.name](table, progress)
-            if not refusal and not self.partial:
-                progress.record()
-            return refusal
-
-        wanted = with_ancestors(specs) if with_parents else list(specs)
-        results = parents_first(self.warehouse.spark, wanted, load_table)
-        return [refusal for refusal in results if refusal]
+        except WriteConflict as conflict:
+            clash = taken_keys(conflict.rows, latest.read(), spec)
+            cause = f"{conflict}; {clash or 'no key is repeated'}"
+            if attempt >= self.attempts:
+                raise WriteConflict(cause, conflict.rows) from conflict
+            _log.warning("write refused and tried again, as %s", cause)
+            return self._load_table(spec, all_stays, validate, attempt + 1)
+        if not refusal:
+            progress.record()
+        return refusal
 
     def _stored_inputs(self, spec: TableSpec) -> list[Table]:
         """The tables that one is loaded from; none if the source cannot say what has changed."""
-        if self.full_scan or self.partial or not isinstance(self.source, Layer):
+        if self.full_scan or not isinstance(self.source, Layer):
             return []
         sources = [self.source.tables[name] for name in _SOURCES[spec.name]]
         return sources + [self.warehouse.tables[parent.name] for parent in spec.parents]
@@ -162,8 +226,13 @@ class Refresh:
         ends = stored.read().coalesce(1).selectExpr("min(full_date)", "max(full_date)")
         return DateRange(*ends.first())
 
-    def _validate(self, spec: TableSpec, rows: DataFrame) -> None:
+    def _validate(self, table: Table, rows: DataFrame) -> None:
         """Check a batch. For a small one, only the members that it points to are shuffled."""
+        spec = table.spec
+        # The guest history is the one table whose batches repeat keys: of the versions they close.
+        added = rows.where("is_current") if "is_current" in rows.columns else rows
+        if not table.is_empty() and (clash := taken_keys(added, table.read(), spec)):
+            raise ConstraintError(clash)
         tables = {spec.name: rows}
         for parent in spec.parents:
             members = self.warehouse[parent.name]
@@ -200,69 +269,88 @@ class Refresh:
         columns = [column for column in table.spec.columns if column in guests.columns]
         merge_history(table, guests.select(*columns), "guest_code", TRACKED, self.run_date)
 
-    def _load_bridge(self, table: Table, progress: Progress) -> None:
+    def _load_bridge(self, table: Table, progress: Progress, all_stays: AllStays) -> None:
         dim_guest, bookings = self.warehouse["dim_guest"], progress.increment("bookings")
-        if not bookings:
-            links = facts.booking_guest_links(self.source["bookings"], dim_guest)
-            table.append(missing_from(links, table.read(), table.spec.primary_key))
-            return
         with Scratch(table.spark, "links") as scratch:
-            links = facts.booking_guest_links(bookings.new, dim_guest)
-            if progress.has_changed("dim_guest"):
-                unlinked = scratch.save(facts.versions_after_links(dim_guest, table.read()))
-                links = links.union(facts.booking_guest_links(bookings.old, unlinked))
-            table.append(missing_from(scratch.save(links), table.read(), table.spec.primary_key))
-
-    def _load_bookings(self, table: Table, progress: Progress) -> RefusedBatch | None:
-        rooms = self.source["rooms"]
-        with Scratch(table.spark, "pending") as scratch:
-            bookings = self._pending("bookings", table, progress, scratch)
-            rows = facts.booking_facts(bookings, rooms, self.warehouse, self._all_days)
+            if bookings:
+                links = facts.booking_guest_links(bookings.new, dim_guest)
+                if progress.has_changed("dim_guest"):
+                    unlinked = scratch.save(facts.versions_after_links(dim_guest, table.read()))
+                    theirs = matching(bookings.old, unlinked, "guest_code")
+                    theirs = scratch.save(theirs.select("booking_code", "guest_code"))
+                    links = links.union(facts.booking_guest_links(theirs, unlinked))
+                links = scratch.save(links)
+            elif all_stays:
+                links = facts.stay_links(all_stays())
+            else:
+                links = facts.booking_guest_links(self.source["bookings"], dim_guest)
+            table.append(missing_from(links, table.read(), table.spec.primary_key))
+
+    def _load_bookings(
+        self, table: Table, progress: Progress, all_stays: AllStays
+    ) -> RefusedBatch | None:
+        if all_stays and not progress.increment("bookings"):
+            stays = missing_from(all_stays(), table.read(), "booking_code")
+            rows = facts.booking_facts(stays, self.warehouse, self._all_days)
             return self._add_facts(table, rows)
+        with Scratch(table.spark, "pending") as scratch:
+            bookings, waiting = self._pending(table, progress, scratch)
+            return self._add_facts(table, self.booking_facts(bookings), waiting)
 
-    def _load_payments(self, table: Table, progress: Progress) -> RefusedBatch | None:
-        bookings, rooms = self.source["bookings"].select(*facts.STAY_CODES), self.source["rooms"]
+    def _load_payments(
+        self, table: Table, progress: Progress, all_stays: AllStays
+    ) -> RefusedBatch | None:
         with Scratch(table.spark, "pending") as scratch:
-            payments = self._pending("payments", table, progress, scratch)
-            if is_small(payments) and not is_small(bookings):
-                bookings = scratch.save(matching(bookings, payments, "booking_code"))
-            payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
-            rows = facts.payment_facts(payments, bookings, rooms, self.warehouse, self._all_days)
-            return self._add_facts(table, rows)
+            payments, waiting = self._pending(table, progress, scratch)
+            if all_stays and not progress.increment("bookings"):
+                return self._add_facts(table, self._paid_stays(payments, all_stays()), waiting)
+            return self._add_facts(table, self.payment_facts(payments, scratch), waiting)
 
     def _unseen(self, name: str, progress: Progress) -> DataFrame:
         """The rows of a source table that the last run may not have read."""
         increment = progress.increment(name)
         return increment.new if increment else self.source[name]
 
-    def _pending(self, name: str, fact: Table, progress: Progress, scratch: Scratch) -> DataFrame:
-        """The source rows without a fact. Saving them lets the lookups see how few they are."""
-        (code,) = fact.spec.alternate_key
-        rows, codes = self.source[name], None
-        if self.partial:
-            rows = rows.dropDuplicates([code])
-        elif fact.is_empty():
-            return spread(rows, code)
-        elif increment := progress.increment(name):
-            waiting = set_aside(fact).select(code)
-            retried = increment.old.join(broadcast_if_small(waiting), code, "left_semi")
-            rows = increment.new.unionByName(retried)
-            codes = increment.new.select(code).union(waiting)
-        return scratch.save(missing_from(rows.drop("notes"), fact.read(), code, profile=codes))
+    def _pending(
+        self, fact: Table, progress: Progress, scratch: Scratch
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The rows to try, and those set aside that nothing has happened to, with their reasons.
+
+        Rows set aside are tried from their own copy, so no old source batch is read. Saving the
+        rows to try lets the lookups see how few they are.
+        """
+        source = _FACT_INPUTS[fact.spec.name]
+        increment = progress.increment(source.name)
+        if not increment and fact.is_empty():
+            return spread(self.source[source.name], source.key), None
+        unseen = self._unseen(source.name, progress).select(*source.columns)
+        pending = missing_from(unseen, fact.read(), source.key)
+        if not increment:
+            return scratch.save(pending), None
+
+        aside = fact.rejects(f"source struct<{source.ddl()}>, reasons string")
+        retried = missing_from(aside.select("source.*", "reasons"), unseen, source.key)
+        bookings, waiting = progress.increment("bookings"), None
+        if bookings and progress.changed_only("bookings", "payments") and not self.strict:
+            waiting = missing_from(retried, bookings.new, "booking_code")
+            retried = retried.join(bookings.new, "booking_code", "left_semi")
+        return scratch.save(pending.unionByName(retried.drop("reasons"))), waiting
 
     def _add_members(self, table: Table, members: DataFrame) -> None:
         new = missing_from(members, table.read(), table.spec.alternate_key)
         table.append(self._keyed(table, new))
 
-    def _add_facts(self, table: Table, rows: DataFrame) -> RefusedBatch | None:
+    def _add_facts(
+        self, table: Table, rows: DataFrame, waiting: DataFrame | None = None
+    ) -> RefusedBatch | None:
+        """Append the rows that load. The others and the ``waiting`` are all that is set aside."""
         if self.strict and (refusal := _calendar_refusal(table, rows)):
             _log.warning("%s", refusal)
             return refusal
-        if self.partial:
-            rows = missing_from(rows, set_aside(table), [*table.spec.alternate_key, "reasons"])
-        route = F.when(F.col("reasons") == "", ROWS).otherwise(REJECTS)
-        batch = self._keyed(table, rows, "reasons")
-        table.append(batch, route, keep_rejects=self.partial)
+        if waiting is not None:
+            rows = rows.unionByName(waiting, allowMissingColumns=True)
+        batch = self._keyed(table, with_source_copy(rows, table.spec), "reasons", "source")
+        table.append(batch, fact_route(), keep_rejects=False)
         return None
 
     def _keyed(self, table: Table, rows: DataFrame, *extra: str) -> DataFrame:
@@ -282,7 +370,18 @@ def refresh_warehouse(
     """Create or update the warehouse from an operational layer or an extract."""
     source, warehouse = open_source(spark, source_dir), warehouse_layer(spark, warehouse_dir)
     day = run_date or date.today()
-    return Refresh(source, warehouse, day, calendar, strict, full_scan=full_scan).run()
+    return Refresh(source, warehouse, day, calendar, strict, full_scan).run()
+
+
+def fact_route() -> Column:
+    """A row becomes a fact unless it has ``reasons`` to be set aside."""
+    return F.when(F.col("reasons") == "", ROWS).otherwise(REJECTS)
+
+
+def with_source_copy(rows: DataFrame, fact: TableSpec) -> DataFrame:
+    """Add ``source`` to the rows with ``reasons``: the columns from which they are tried again."""
+    copy = F.struct(*_FACT_INPUTS[fact.name].columns)
+    return rows.withColumn("source", F.when(F.col("reasons") != "", copy))
 
 
 def set_aside(fact: Table) -> DataFrame:

@@ -5,18 +5,26 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange, month_start
 from innledger.functions.money import TOTAL, net_amount, or_zero, total
-from innledger.operators.constraints import violations
+from innledger.operators.constraints import row_counts, violations
 from innledger.operators.history import current_versions, history_faults
 from innledger.operators.joins import lookup
-from innledger.operators.merge import differing_columns, nested
-from innledger.operators.star import dated_by
+from innledger.operators.merge import differing_columns, nested, union_all
+from innledger.operators.star import dated_by, labelled
 from innledger.plans import dimensions
-from innledger.plans.facts import OUTSIDE_CALENDAR, TOO_MANY_NIGHTS, booking_facts, payment_facts
+from innledger.plans.facts import (
+    OUTSIDE_CALENDAR,
+    TOO_MANY_NIGHTS,
+    booking_facts,
+    keyed_stays,
+    payment_facts,
+)
 from innledger.plans.guest_timeline import COPIED
-from innledger.plans.refresh import DEFAULT_CALENDAR
-from innledger.schema.warehouse import WAREHOUSE_TABLES
+from innledger.plans.load import quarantine
+from innledger.plans.refresh import DEFAULT_CALENDAR, all_set_aside
+from innledger.schema.spec import TableSpec
+from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
 from innledger.sources.sizing import code_list
-from innledger.sources.tables import Tables
+from innledger.sources.tables import Layer, Tables
 
 
 def warehouse_violations(warehouse: Tables) -> DataFrame:
@@ -29,10 +37,11 @@ def warehouse_violations(warehouse: Tables) -> DataFrame:
 
 def unloadable_rows(source: Tables, calendar: DateRange = DEFAULT_CALENDAR) -> DataFrame:
     """A dry run of the fact load: each booking and payment that would be set aside, per reason."""
-    bookings, rooms, members = source["bookings"], source["rooms"], _future_dimensions(source)
-    booked = booking_facts(bookings, rooms, members, calendar)
+    members = _future_dimensions(source)
+    stays = keyed_stays(source["bookings"], source["rooms"], members)
+    booked = booking_facts(stays, members, calendar)
     payments = source["payments"].withColumn("payment_method_key", F.lit(0))
-    paid = payment_facts(payments, bookings, rooms, members, calendar)
+    paid = payment_facts(payments, stays, calendar)
     return (
         booked.selectExpr("'bookings' AS source_table", "booking_code AS row_code", "reasons")
         .union(paid.selectExpr("'payments'", "payment_code", "reasons"))
@@ -44,6 +53,42 @@ def unloadable_rows(source: Tables, calendar: DateRange = DEFAULT_CALENDAR) -> D
     )
 
 
+def layer_balance(operational: Layer, warehouse: Layer) -> DataFrame:
+    """One row of counts over both layers: each booking and payment is a fact or is set aside."""
+    invalid = "outcome IN ('malformed', 'bad_type', 'missing_value', 'failed_check')"
+    counted = {
+        "bookings": operational["bookings"],
+        "payments": operational["payments"],
+        "invalid_records": quarantine(operational).where(invalid),
+        "booking_facts": warehouse["fact_bookings"],
+        "payment_facts": warehouse["fact_payments"],
+        "set_aside": all_set_aside(warehouse),
+    }
+    return row_counts(counted).groupBy().pivot("table_name", list(counted)).sum("row_count")
+
+
+def facts_side_by_side(before: Layer, after: Layer) -> DataFrame:
+    """Each fact of two states of a warehouse, with its old and new members, day and amount."""
+    shown = ("hotel_code", "guest_code", "status_code", "date_key", "amount")
+    sources = {
+        FACT_BOOKINGS: ("status_code", "check_in_date_key", "total_price"),
+        FACT_PAYMENTS: ("string(NULL)", "payment_date_key", "net_amount"),
+    }
+
+    def side(warehouse: Layer, spec: TableSpec, age: str) -> DataFrame:
+        facts = labelled(warehouse, spec, *shown[:3])
+        values = facts.selectExpr(*spec.alternate_key, *shown[:2], *sources[spec])
+        return values.toDF("row_code", *(f"{age}_{name}" for name in shown))
+
+    columns = [f"{age}_{name}" for name in shown for age in ("old", "new")]
+    return union_all(
+        side(before, spec, "old")
+        .join(side(after, spec, "new"), "row_code", "full")
+        .select(F.lit(spec.name).alias("table_name"), "row_code", *columns)
+        for spec in sources
+    )
+
+
 def reconcile_facts(source: Tables, warehouse: Tables) -> DataFrame:
     """Rows and money per month in the sources and in the facts, and what the facts lack."""
     booked = dated_by(warehouse["fact_bookings"], warehouse, "booked_date_key")

@@ -107,6 +107,15 @@ def test_loaded_bookings_are_not_read_again_and_unchanged_tables_are_skipped(nig
     assert [rows_of(call.args[0], "booking_code") for call in links.call_args_list] == [[("B5",)]]
 
 
+def test_rows_set_aside_are_retried_without_reading_their_batch(nightly, tmp_path):
+    nightly.load([FACT_BOOKINGS])
+    # Made-up damage, which any read of the old batch would trip over.
+    (tmp_path / "bookings.parquet").write_bytes(b"not Parquet")
+    add(nightly.source, guests=[guest("G2")])
+    nightly.load([FACT_BOOKINGS])
+    assert rows_of(nightly.warehouse["fact_bookings"], "booking_code") == [("B1",), ("B2",)]
+
+
 def test_rows_set_aside_fail_a_strict_run_and_load_once_the_calendar_grows(nightly):
     nightly.load([FACT_BOOKINGS])
     (refused,) = replace(nightly, strict=True).load([FACT_BOOKINGS])

@@ -2,6 +2,7 @@ from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -11,8 +12,10 @@ from innledger.operators.history import close_versions
 from innledger.operators.star import labelled
 from innledger.plans import queries
 from innledger.plans.dimensions import calendar_days
+from innledger.plans.facts import keyed_stays
 from innledger.plans.guest_timeline import backfill_guest_history
-from innledger.plans.refresh import Refresh, set_aside
+from innledger.plans.refresh import Refresh, all_set_aside, set_aside
+from innledger.plans.restate import restate_facts
 from innledger.quality.warehouse import guest_totals, status_drift
 from innledger.schema.warehouse import (
     DIM_DATE,
@@ -23,6 +26,7 @@ from innledger.schema.warehouse import (
     WAREHOUSE_TABLES,
 )
 from innledger.sources.layers import warehouse_layer
+from innledger.sources.tables import WriteConflict
 from tests.inn import booking, guest, hotel, inn, payment
 from tests.support import assert_matches_sql, rows_of, stop_before_publishing
 
@@ -80,6 +84,7 @@ def test_facts_are_the_same_when_hot_keys_are_spread(spark, sample_dir, sql, as_
         queries.warehouse_build,
         queries.warehouse_build_strict,
         queries.refresh_warehouse,
+        queries.restate_facts,
     ],
 )
 def test_runs_match_their_sql(spark, odd_dir, sql, query):
@@ -203,3 +208,54 @@ def test_a_batch_that_breaks_a_key_is_never_published(refresh, warehouse):
     with pytest.raises(ConstraintError, match="fact_bookings unique booking_code"):
         refresh(JANUARY, bookings=same_code, guests=[guest("G1"), guest("G2")]).run()
     assert warehouse["fact_bookings"].isEmpty()
+
+
+def test_large_dimensions_are_looked_up_once_for_the_bridge_and_both_facts(
+    spark, odd_dir, sql, as_if_large
+):
+    with patch("innledger.plans.facts.keyed_stays", wraps=keyed_stays) as lookups:
+        assert_matches_sql(queries.warehouse_build(spark, odd_dir), sql["warehouse_build"], odd_dir)
+    assert lookups.call_count == 1
+
+
+def test_a_load_that_is_overtaken_is_refused_whole_and_its_rerun_adds_the_rest(refresh, warehouse):
+    rival = refresh(JANUARY, bookings=[booking("B1"), booking("B2")])
+    slower = replace(refresh(JULY, bookings=[booking("B2"), booking("B3")]), attempts=1)
+    slower.load(FACT_BOOKINGS.parents)
+    overtaken = patch.object(Refresh, "_validate", lambda *_: rival.load([FACT_BOOKINGS]))
+    cause = r"booking_fact_id is stored already \(2 rows.*booking_code is stored already \(1 rows"
+    with overtaken, pytest.raises(WriteConflict, match=cause):
+        slower.load([FACT_BOOKINGS], with_parents=False, validate=True)
+    assert warehouse["fact_bookings"].count() == 2
+
+    slower.load([FACT_BOOKINGS], validate=True)
+    keys = rows_of(warehouse["fact_bookings"], "booking_fact_id", "booking_code")
+    assert keys == [(1, "B1"), (2, "B2"), (3, "B3")]
+
+
+def test_a_batch_with_a_stored_key_is_never_published(refresh, warehouse):
+    refresh(JANUARY).load([DIM_HOTEL])
+    stuck = patch("innledger.operators.keys.highest_key", return_value=0)
+    with stuck, pytest.raises(ConstraintError, match="dim_hotel hotel_key is stored already"):
+        refresh(JULY, hotels=[hotel("H2")]).load([DIM_HOTEL], validate=True)
+    assert warehouse["dim_hotel"].count() == 1
+
+
+def test_restated_facts_keep_ids_and_guest_versions_or_are_set_aside(refresh, warehouse):
+    paid = [payment(f"P{n}", f"B{n}") for n in (1, 2, 3)]
+    stays = [booking(f"B{n}") for n in (1, 2, 3)]
+    refresh(JANUARY, bookings=stays, payments=paid).load(WAREHOUSE_TABLES)
+    ids = rows_of(warehouse["fact_bookings"], "booking_code", "booking_fact_id")
+    stays = [booking("B1", price="9.00"), booking("B2", "G2"), booking("B3", room_id=9)]
+    run = refresh(JULY, bookings=stays, payments=paid, guests=[guest(points=600), guest("G2")])
+    codes = run.source["bookings"].select("booking_code")
+    restate_facts(run, codes, run.source["payments"].select("payment_code").limit(0))
+
+    assert rows_of(warehouse["fact_bookings"], "booking_code", "booking_fact_id") == ids[:2]
+    for spec, money, first in ((FACT_BOOKINGS, "total_price", 9), (FACT_PAYMENTS, "amount", 200)):
+        facts = labelled(warehouse, spec, "guest_code", "is_current")
+        found = rows_of(facts, "booking_code", "guest_code", "is_current", money)
+        assert found == [("B1", "G1", False, first), ("B2", "G2", True, 200)]
+    aside = rows_of(all_set_aside(warehouse), "row_code", "reasons")
+    assert aside == [("B3", "room"), ("P3", "room")]
+    assert warehouse["bridge_booking_guests"].where("booking_code = 'B2'").count() == 1
