@@ -15,8 +15,11 @@ from innledger.functions.dates import DateRange
 from innledger.operators.constraints import violations
 from innledger.operators.star import limited_to
 from innledger.plans import corrections, load
+from innledger.plans.audit import log_counts
 from innledger.plans.end_to_end import run_all
-from innledger.plans.refresh import DEFAULT_CALENDAR, all_set_aside, refresh_warehouse
+from innledger.plans.refresh import DEFAULT_CALENDAR, Refresh, all_set_aside, refresh_warehouse
+from innledger.plans.restate import correct_and_restate
+from innledger.plans.staging import stage_csv_folder, staged_records
 from innledger.quality.warehouse import warehouse_violations
 from innledger.reports.catalog import REPORTS, WAREHOUSE_REPORTS
 from innledger.schema.operational import CSV_RECORDS, GUEST_UPDATES
@@ -48,11 +51,16 @@ def _load_csv(spark: SparkSession, args: Namespace) -> int:
         args.operational,
         reset=args.reset,
         whole_files=args.whole_files,
-        multi_line=not args.single_line,
     )
     return _show_load(result, args)
 
 
+def _stage_csv(spark: SparkSession, args: Namespace) -> None:
+    """Read <table>.csv files into typed staging tables, and quarantine what is not valid."""
+    records = staged_records(stage_csv_folder(spark, args.csv_dir, args.staging))
+    _show(records.groupBy("target_table", "outcome").count())
+
+
 def _load_deliveries(spark: SparkSession, args: Namespace) -> int:
     """Load a Parquet table of raw CSV records into the operational layer."""
     result = load.load_deliveries(
@@ -95,6 +103,15 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     return int(bool(result.refused))
 
 
+def _restate(spark: SparkSession, args: Namespace) -> None:
+    """Correct stored bookings and payments from raw CSV records, and restate their facts."""
+    operational = layers.operational_layer(spark, args.operational)
+    warehouse = layers.warehouse_layer(spark, args.warehouse)
+    run = Refresh(operational, warehouse, args.run_date or date.today(), _calendar(args))
+    correct_and_restate(run, _read(spark, args.records, CSV_RECORDS))
+    _show(log_counts(warehouse))
+
+
 def _run_all(spark: SparkSession, args: Namespace) -> None:
     """Load deliveries, refresh the warehouse and write the ten reports."""
     result = run_all(
@@ -166,7 +183,7 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
 
 
 def _reset(spark: SparkSession, args: Namespace) -> None:
-    """Replace a layer's tables with empty ones."""
+    """Empty a layer, with its quarantine, its streams' tables and their progress."""
     layers.reset_layer(spark, args.layer, args.path)
 
 
@@ -227,9 +244,10 @@ def _add_load_commands(add: Callable[..., ArgumentParser]) -> None:
     files = add("load-csv", _load_csv, _operational_option, _whole_files_option)
     files.add_argument("csv_dir", help="folder of <table>.csv files")
     files.add_argument("--reset", action="store_true", help="empty the tables first")
-    files.add_argument(
-        "--single-line", action="store_true", help="no field spans lines; speeds up huge files"
-    )
+
+    staged = add("stage-csv", _stage_csv)
+    staged.add_argument("csv_dir", help="folder of <table>.csv files")
+    staged.add_argument("staging", help="folder of the staging tables, which are emptied first")
 
     deliveries = add(
         "load-deliveries", _load_deliveries, _records, _operational_option, _whole_files_option
@@ -252,6 +270,8 @@ def _add_warehouse_commands(add: Callable[..., ArgumentParser]) -> None:
         "--full-scan", action="store_true", help="compare all source rows, not only the new batches"
     )
 
+    add("restate", _restate, _records, _both_layers, _run_options)
+
     whole_run = add("run-all", _run_all, _records, _both_layers, _run_options)
     whole_run.add_argument("reports_dir", help="new folder for the reports")
 

@@ -1,4 +1,6 @@
-"""The five streaming jobs, wired to a landing folder and the two layers."""
+"""The streaming jobs, wired to a landing folder and the two layers."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,8 +12,16 @@ from innledger.streaming import loads, totals, unpaid
 from innledger.streaming.results import LatestRows, ResultTable, RunningTotals
 from innledger.streaming.runner import catch_up, read_landing
 
-JOBS = ("bookings", "fact_payments", "guest_tiers", "daily_hotel_revenue", "unpaid_bookings")
-"""Each job is named after the table that it keeps current."""
+# Each job, named after what it keeps current, with the layers that it writes.
+_WRITES = {
+    "bookings": ("operational",),
+    "fact_payments": ("warehouse", "operational"),
+    "facts": ("warehouse", "operational"),
+    "guest_tiers": ("warehouse",),
+    "daily_hotel_revenue": ("warehouse",),
+    "unpaid_bookings": ("warehouse",),
+}
+JOBS = tuple(_WRITES)
 
 
 def result_tables(warehouse: Layer) -> dict[str, ResultTable]:
@@ -33,6 +43,7 @@ def build_job(
     operational: Layer,
     warehouse: Layer,
     files_per_batch: int | None = None,
+    run_date: date | None = None,
 ) -> DataStreamWriter:
     """The named job, reading the Parquet files that arrive in ``landing_dir/<table>``."""
 
@@ -43,8 +54,10 @@ def build_job(
     match name:
         case "bookings":
             return loads.load_bookings(arriving(CSV_RECORDS), operational)
-        case "fact_payments":
-            return loads.load_payment_facts(arriving(PAYMENTS), operational, warehouse)
+        case "fact_payments" | "facts":
+            specs = (BOOKINGS, PAYMENTS) if name == "facts" else (PAYMENTS,)
+            streams = {spec.name: arriving(spec) for spec in specs}
+            return loads.load_both_layers(streams, operational, warehouse, run_date)
         case "guest_tiers":
             return totals.track_guest_tiers(arriving(GUEST_UPDATES), result)
         case "daily_hotel_revenue":
@@ -62,7 +75,14 @@ def run_job(
     operational: Layer,
     warehouse: Layer,
     files_per_batch: int | None = None,
+    run_date: date | None = None,
 ) -> None:
-    """Process what has arrived since the job's last run. Its checkpoint lies with its tables."""
-    job = build_job(name, landing_dir, operational, warehouse, files_per_batch)
-    catch_up(warehouse.spark, job, f"{warehouse.path}/_checkpoints/{name}")
+    """Process what has arrived since the job's last run. Its checkpoint lies with its tables.
+
+    After a reset of a layer that it writes, the job gets a new checkpoint and reads all files.
+    """
+    job = build_job(name, landing_dir, operational, warehouse, files_per_batch, run_date)
+    written = [operational if layer == "operational" else warehouse for layer in _WRITES[name]]
+    resets = sum(layer.resets() for layer in written)
+    checkpoint = f"{name}-{resets}" if resets else name
+    catch_up(warehouse.spark, job, f"{written[0].path}/_checkpoints/{checkpoint}")

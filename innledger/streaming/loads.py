@@ -1,7 +1,8 @@
 """The batch loads, applied to every micro-batch of a stream."""
 
-from collections import ChainMap
+from collections.abc import Mapping
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,11 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from innledger.functions.dates import DateRange
 from innledger.operators.records import data_records
 from innledger.plans.admission import first_loadable_decides
-from innledger.plans.load import load_records
+from innledger.plans.load import insert_ignore, load_records
+from innledger.plans.parallel import side_by_side
 from innledger.plans.refresh import DEFAULT_CALENDAR, Refresh
 from innledger.schema.operational import BOOKINGS
-from innledger.schema.warehouse import DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS
-from innledger.sources.tables import Layer, Tables
+from innledger.schema.warehouse import (
+    BRIDGE_BOOKING_GUESTS,
+    DIM_DATE,
+    DIM_PAYMENT_METHOD,
+    FACT_BOOKINGS,
+    FACT_PAYMENTS,
+)
+from innledger.sources.scratch import Scratch
+from innledger.sources.tables import Layer
 
 
 def load_bookings(csv_records: DataFrame, operational: Layer) -> DataStreamWriter:
@@ -29,22 +38,39 @@ def load_bookings(csv_records: DataFrame, operational: Layer) -> DataStreamWrite
     return csv_records.where(F.col("target_table") == BOOKINGS.name).writeStream.foreachBatch(load)
 
 
-def load_payment_facts(
-    payments: DataFrame,
-    source: Tables,
+def load_both_layers(
+    streams: Mapping[str, DataFrame],
+    operational: Layer,
     warehouse: Layer,
     run_date: date | None = None,
     calendar: DateRange = DEFAULT_CALENDAR,
 ) -> DataStreamWriter:
-    """Append each arriving payment's fact once, after adding its method if that is new.
+    """Store each row of the streams ``bookings`` and ``payments`` once, and then load its facts.
 
-    Hotels and guests are looked up in the warehouse as the last refresh left it. A payment that
-    cannot be loaded is set aside with its reasons.
+    Either stream may be left out. Every row goes into its operational table first, and the facts
+    are loaded from there by the same refresh as at night. So a row that cannot be loaded yet, such
+    as a payment before its booking, is set aside until it can; streams and refreshes may alternate
+    freely; and the warehouse can always be rebuilt. Hotels and guests are looked up as the last
+    full refresh left them.
     """
+    loaded = [DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS]
+    if BOOKINGS.name in streams:
+        loaded += [BRIDGE_BOOKING_GUESTS, FACT_BOOKINGS]
 
     def load(batch: DataFrame, _: int) -> None:
-        tables = ChainMap({"payments": batch}, source)
-        refresh = Refresh(tables, warehouse, run_date or date.today(), calendar, partial=True)
-        refresh.load([DIM_DATE, DIM_PAYMENT_METHOD, FACT_PAYMENTS], with_parents=False)
+        def store(name: str) -> None:
+            table = operational.tables[name]
+            insert_ignore(table, arrived[name].select(f"{name}.*"), table.spec.columns[1:])
 
-    return payments.drop("notes").writeStream.foreachBatch(load)
+        with Scratch(warehouse.spark, "arrivals") as scratch:
+            arrived = scratch.split(batch, F.col("table_name"))
+            side_by_side(warehouse.spark, list(arrived), store)
+        refresh = Refresh(operational, warehouse, run_date or date.today(), calendar)
+        refresh.load(loaded, with_parents=False)
+
+    tagged = (
+        rows.select(F.lit(name).alias("table_name"), F.struct("*").alias(name))
+        for name, rows in streams.items()
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tagged)
+    return together.writeStream.foreachBatch(load)

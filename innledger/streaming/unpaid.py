@@ -2,7 +2,8 @@
 
 A payment may arrive any time before or after its booking, so no verdict is ever final, and a
 watermarked join would drop the late ones. Both streams go into a ledger instead, and each batch
-judges again the bookings that it touches: a late payment takes its booking off the list.
+judges again the bookings that it touches: a late payment takes its booking off the list. The
+ledger's files are sorted by booking, so that a batch reads only the parts that hold its own.
 """
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from innledger.functions.money import TOTAL, or_zero, total
 from innledger.functions.stays import is_live
-from innledger.operators.joins import lookup, matching
+from innledger.operators.joins import lookup, probing
 from innledger.schema.spec import MONEY, Field, TableSpec, text
+from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Table
 from innledger.streaming.results import BATCH_ID, LatestRows, append_once
 
@@ -26,6 +28,7 @@ LEDGER = TableSpec(
         BATCH_ID,
     ),
     key_width=2,
+    sorted_by=("booking_code",),
 )
 """What is due on a booking, in the entry without a payment code, and what was paid on it."""
 
@@ -49,10 +52,12 @@ def flag_unpaid_bookings(
 
     def settle(batch: DataFrame, batch_id: int) -> None:
         arrived = append_once(ledger, batch, batch_id)
-        standings = _standings(ledger.read(), arrived, hours)
         is_paid = F.col("shortfall") <= 0
         never_flagged = is_paid & (F.col("batch_id") == batch_id)
-        unpaid.upsert(standings.where(~never_flagged), delete_if=is_paid)
+        with Scratch(ledger.spark, "standings") as scratch:
+            entries = scratch.save(probing(ledger.read(), arrived, "booking_code"))
+            standings = _standings(entries, arrived, hours)
+            unpaid.upsert(standings.where(~never_flagged), delete_if=is_paid)
 
     due = bookings.where(is_live()).selectExpr("booking_code", "NULL", "booked_at", "total_price")
     paid = payments.where("NOT is_refund").selectExpr(
@@ -61,10 +66,9 @@ def flag_unpaid_bookings(
     return paid.union(due).writeStream.foreachBatch(settle)
 
 
-def _standings(ledger: DataFrame, arrived: DataFrame, hours: int) -> DataFrame:
+def _standings(entries: DataFrame, arrived: DataFrame, hours: int) -> DataFrame:
     """Each booking with a new entry against all its payments, and the ``batch_id`` it came in."""
     touched = arrived.select("booking_code").distinct()
-    entries = matching(ledger, touched, "booking_code")
     due = (
         entries.where("payment_code IS NULL")
         .join(touched, "booking_code", "left_semi")

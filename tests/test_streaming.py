@@ -1,6 +1,7 @@
 """Every job is stopped after each delivery and resumes from its checkpoint."""
 
 from datetime import date, datetime
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from innledger.operators.star import labelled
 from innledger.plans.load import quarantine
-from innledger.plans.refresh import set_aside
-from innledger.plans.replay import built_once, temporary_operational
+from innledger.plans.refresh import Refresh, set_aside
+from innledger.plans.replay import built_once, temporary_operational, temporary_warehouse
 from innledger.schema.operational import BOOKINGS, CSV_RECORDS, GUEST_UPDATES, PAYMENTS
 from innledger.schema.spec import Field, TableSpec
-from innledger.schema.warehouse import DIM_GUEST, DIM_HOTEL, FACT_PAYMENTS
+from innledger.schema.warehouse import DIM_GUEST, DIM_HOTEL, FACT_PAYMENTS, WAREHOUSE_TABLES
+from innledger.sources.layers import clone_extract
 from innledger.sources.tables import Table
 from innledger.streaming import loads, totals, unpaid
+from innledger.streaming.jobs import run_job
 from innledger.streaming.results import LatestRows, RunningTotals
 from innledger.streaming.runner import catch_up, read_landing
 from tests.inn import booking, guest, inn, payment, records
@@ -63,7 +66,13 @@ def landing(spark, tmp_path, monkeypatch):
     return Landing(spark, tmp_path / "landing", monkeypatch)
 
 
-def test_each_new_booking_is_loaded_once(spark, tmp_path, landing):
+@pytest.fixture(params=["small", "large"])
+def either_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+def test_each_new_booking_is_loaded_once(spark, tmp_path, landing, either_size):
     def line(code, guest_code, note):
         stay = "2024-05-01,2024-05-03,1,10,CONFIRMED,2019-04-01 09:00:00"
         return "bookings", f"{code},{guest_code},1,{stay},{note}"
@@ -88,7 +97,8 @@ def test_each_new_booking_is_loaded_once(spark, tmp_path, landing):
 def test_each_payment_becomes_a_fact_once(spark, tmp_path, landing):
     source = inn(spark, tmp_path, bookings=[booking()])
     warehouse = built_once(spark, source.path, DIM_HOTEL, DIM_GUEST)
-    job = loads.load_payment_facts(landing.stream(PAYMENTS), source, warehouse)
+    operational = temporary_operational(source)
+    job = loads.load_both_layers({"payments": landing.stream(PAYMENTS)}, operational, warehouse)
     landing.drop(PAYMENTS, payment("P1"), payment("P1"), payment("P2", booking_code="B9"))
     landing.run(job)
     old = payment("P4", at="2000-01-01 00:00:00")
@@ -104,6 +114,41 @@ def test_each_payment_becomes_a_fact_once(spark, tmp_path, landing):
         ("P2", "booking"),
         ("P4", "calendar"),
     ]
+    assert operational["payments"].count() == 4
+
+
+def test_an_early_payment_waits_through_a_refresh_and_returns_after_any_reset(
+    spark, tmp_path, landing, either_size
+):
+    extract, warehouse = inn(spark, tmp_path), temporary_warehouse(spark)
+    operational = temporary_operational(extract)
+    refresh = partial(Refresh(operational, warehouse, date(2025, 1, 1)).load, WAREHOUSE_TABLES)
+    stream = partial(run_job, "facts", str(tmp_path / "landing"), operational, warehouse)
+    for spec in (BOOKINGS, PAYMENTS):
+        landing.stream(spec)
+
+    def loaded_and_waiting():
+        facts = rows_of(warehouse["fact_payments"], "payment_code")
+        return facts, rows_of(set_aside(warehouse.tables["fact_payments"]), "payment_code")
+
+    refresh()
+    landing.drop(BOOKINGS, booking("B1"))
+    landing.drop(PAYMENTS, payment("P1"), payment("P2", "B2"), payment("P3", "B3"))
+    stream()
+    refresh()
+    assert loaded_and_waiting() == ([("P1",)], [("P2",), ("P3",)])
+    landing.drop(BOOKINGS, booking("B2"))
+    stream()
+    expected = [("P1",), ("P2",)], [("P3",)]
+    assert loaded_and_waiting() == expected
+
+    warehouse.reset()
+    refresh()
+    assert loaded_and_waiting() == expected
+    operational.reset()
+    clone_extract(extract, operational.path)
+    stream()
+    assert (operational["payments"].count(), loaded_and_waiting()) == (3, expected)
 
 
 def test_a_late_or_repeated_change_does_not_replace_a_newer_one(spark, tmp_path, landing):
@@ -135,7 +180,7 @@ def test_a_late_booking_counts_once_in_its_own_day(spark, tmp_path, landing):
     ]
 
 
-def test_payments_may_arrive_before_or_after_their_booking(spark, tmp_path, landing):
+def test_payments_may_arrive_before_or_after_their_booking(spark, tmp_path, landing, either_size):
     flagged = LatestRows(spark, str(tmp_path / "flagged"), unpaid.UNPAID_BOOKINGS)
     ledger = Table(spark, str(tmp_path / "ledger"), unpaid.LEDGER)
     streams = landing.stream(BOOKINGS), landing.stream(PAYMENTS)
