@@ -1,15 +1,12 @@
 """Resolving double bookings by moving the later booking to a free room of the same kind.
 
 Rooms of one hotel and type form a pool, and each free run of nights in a room can be filled on
-its own. A pool's free runs and waiting bookings are dealt into lots of bounded size, and each lot
-is filled greedily in one task. An ordinary pool is a single lot and is done after one pass. A
-large pool is dealt again, without the runs and bookings that no longer have any counterpart,
-until nothing fits any more.
+its own. The free runs are found once, for the pools that need any, and are filled in one pass.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange
@@ -19,16 +16,13 @@ from innledger.operators.nights import free_runs, split_by_month
 from innledger.operators.packing import fill_runs
 from innledger.operators.star import with_room
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import task_count
 
 POOL = ["hotel_code", "room_type_code"]
 STAY = ["booking_code", "room_id", "check_in_date", "check_out_date"]
 ALL_TIME = DateRange(date.min, date.max)
 
-_CALLS_PER_TASK = 8
 
-
-def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_000) -> DataFrame:
+def reassign_rooms(bookings: DataFrame, rooms: DataFrame) -> DataFrame:
     """Each displaced booking with its ``old_room_id`` and ``new_room_id``.
 
     A booking is displaced if an earlier booking holds its room on one of its nights. Its new room
@@ -37,21 +31,12 @@ def reassign_rooms(bookings: DataFrame, rooms: DataFrame, lot_size: int = 100_00
     scratch = Scratch(bookings.sparkSession, "reassignment")
     stays = bookings.where(is_live() & has_nights())
     displaced = scratch.save(with_room(_displaced(stays, scratch), rooms, *POOL))
-    staying = stays.join(displaced, "booking_code", "left_anti").select(*STAY)
-    active_rooms = rooms.where("is_active").select("room_id", *POOL)
-
-    waiting, moved, passes = displaced, staying.where("false"), 0
-    while not waiting.isEmpty():
-        wanted_rooms = active_rooms.join(waiting.select(*POOL).distinct(), POOL, "left_semi")
-        runs = free_runs(wanted_rooms, staying.union(moved), ALL_TIME)
-        spans = scratch.save(_as_spans(runs, waiting))
-        if passes:
-            spans = scratch.save(_with_counterpart(spans))
-        tried = scratch.save(_fill_lots(spans, lot_size, seed=passes))
-        moved = moved.union(tried.where("room_id IS NOT NULL").select(*STAY))
-        waiting = tried.where("room_id IS NULL AND lots > 1")
-        passes += 1
-
+    active = rooms.where("is_active").select("room_id", *POOL)
+    pools = displaced.select(*POOL).distinct()
+    wanted = scratch.save(lookup(active, pools, POOL, "room_id", "inner"))
+    staying = with_room(stays.select(*STAY), wanted).join(displaced, "booking_code", "left_anti")
+    spans = scratch.save(_as_spans(free_runs(wanted, staying, ALL_TIME), displaced))
+    moved = fill_runs(spans, POOL, "booking_code", "room_id", scratch)
     return displaced.selectExpr("booking_code", "hotel_code", "room_id AS old_room_id").join(
         moved.selectExpr("booking_code", "room_id AS new_room_id"), "booking_code", "left"
     )
@@ -88,40 +73,10 @@ def _displaced(stays: DataFrame, scratch: Scratch) -> DataFrame:
 
 def _as_spans(runs: DataFrame, waiting: DataFrame) -> DataFrame:
     """Free runs, which have a ``room_id``, and waiting stays, which have a ``booking_code``."""
-    offered = runs.selectExpr(*POOL, "free_from AS begins", "free_until AS ends", "room_id")
-    wanted = waiting.selectExpr(
-        *POOL, "check_in_date AS begins", "check_out_date AS ends", "booking_code"
-    )
+    offered = runs.select(*POOL, *_days("free_from", "free_until"), "room_id")
+    wanted = waiting.select(*POOL, *_days("check_in_date", "check_out_date"), "booking_code")
     return offered.unionByName(wanted, allowMissingColumns=True)
 
 
-def _with_counterpart(spans: DataFrame) -> DataFrame:
-    """The stays that fit into some run of their pool, and the runs that some stay fits into."""
-    days = Window.partitionBy(*POOL)
-    limits = (
-        spans.groupBy(*POOL, "begins")
-        .agg(
-            F.expr("max(if(room_id IS NOT NULL, ends, NULL)) AS run_ends"),
-            F.expr("min(if(room_id IS NULL, ends, NULL)) AS stay_ends"),
-        )
-        .withColumn("run_ends", F.max("run_ends").over(days.orderBy("begins")))
-        .withColumn("stay_ends", F.min("stay_ends").over(days.orderBy(F.desc("begins"))))
-    )
-    return (
-        lookup(spans, limits, [*POOL, "begins"], ["room_id", "booking_code"])
-        .where("if(room_id IS NULL, ends <= run_ends, ends >= stay_ends)")
-        .select(*spans.columns)
-    )
-
-
-def _fill_lots(spans: DataFrame, lot_size: int, seed: int) -> DataFrame:
-    """Each waiting stay with the ``room_id`` it got, if any, and its pool's number of ``lots``."""
-    sizes = spans.groupBy(*POOL).agg(F.ceil(F.count("*") / lot_size).alias("lots"))
-    identity = ["room_id", "booking_code", "begins"]
-    number = F.pmod(F.xxhash64(*identity, F.lit(seed)), "lots").cast("string")
-    lot = F.to_json(F.array(*POOL, number))
-    dealt = lookup(spans, sizes, POOL, identity).withColumn("lot", lot)
-    calls = max(task_count(spans.sparkSession), spans.count() // lot_size) * _CALLS_PER_TASK
-    return fill_runs(dealt, "room_id", calls).withColumnsRenamed(
-        {"begins": "check_in_date", "ends": "check_out_date"}
-    )
+def _days(first: str, end: str) -> tuple[Column, Column]:
+    return F.unix_date(first).alias("begins"), F.unix_date(end).alias("ends")

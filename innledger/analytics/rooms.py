@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.dates import DateRange
 from innledger.functions.stays import has_nights, is_live, is_stayed, nights
-from innledger.operators.joins import balanced_join, lookup
+from innledger.operators.joins import lookup, pairing_join
 from innledger.operators.nights import clipped_to, free_runs, running_occupancy, split_by_month
 from innledger.operators.star import with_room
 from innledger.plans.refresh import DEFAULT_CALENDAR
@@ -32,7 +32,7 @@ def double_bookings(bookings: DataFrame) -> DataFrame:
     weeks = f"explode(sequence({first}, {last})) AS week"
     present = stays.selectExpr("room_id", f"{stay} AS early", weeks)
     return (
-        balanced_join(arrivals, present, ["room_id", "week"], "late.booking_code")
+        pairing_join(arrivals, present, ["room_id", "week"], "late.booking_code")
         .where("early < late AND late.check_in_date < early.check_out_date")
         .selectExpr(
             "room_id",

@@ -1,49 +1,68 @@
-"""Placing stays into free runs of nights, one bounded lot at a time."""
+"""Placing stays into free runs of nights, by counts instead of one by one."""
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator, Sequence
 from heapq import heappop, heappush
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from innledger.operators.keys import number_rows
+from innledger.sources.scratch import Scratch
 
-def fill_runs(spans: DataFrame, owner: str, calls: int) -> DataFrame:
-    """Within each ``lot``, give every stay that still fits the ``owner`` of a run that covers it.
 
-    A span lasts from the date ``begins`` to the date ``ends``. It is a free run if it has an
-    owner, and a stay otherwise. The stays are returned; those that fit nowhere keep a null owner.
+def fill_runs(
+    spans: DataFrame, pool: Sequence[str], stay: str, owner: str, scratch: Scratch
+) -> DataFrame:
+    """Each ``stay`` that still fits into a run of its ``pool``, with that run's ``owner``.
 
-    Stays are taken in order of arrival, and each gets the run that ends soonest after it. As each
-    placement depends on those before, a lot must be small enough for one task. Most lots are tiny,
-    so they are bundled into ``calls`` calls to Python.
+    A span lasts from the day number ``begins`` to the day number ``ends``. It is a stay if it has a
+    value in the column ``stay``, and a free run if it has an ``owner``.
+
+    Stays are taken in order of arrival, shortest first, and each gets the run that ends soonest
+    after it. Spans with the same days are interchangeable, so a task places only their counts: the
+    calendar bounds its work, however many rooms and stays a pool has. They are then matched up by
+    their numbers.
     """
 
     # Nested, so that it is sent by value and executors need not have this package installed.
-    def fill(table: pa.Table) -> pa.Table:
-        order = ("lot", "begins", owner, *table.column_names)
-        table = table.sort_by([(name, "ascending") for name in order])
-        days = (table[name].cast(pa.int32()) for name in ("begins", "ends"))
-        columns = (column.to_pylist() for column in (table["lot"], *days, table[owner]))
-
-        chosen, current_lot = [], None
-        for lot, begins, ends, run_owner in zip(*columns):
-            if lot != current_lot:
-                current_lot, free, occupied = lot, [], []
-            if run_owner is not None:
-                insort(free, (ends, run_owner))
-                continue
-            while occupied and occupied[0][0] <= begins:
-                insort(free, heappop(occupied)[1])
-            tightest = bisect_left(free, (ends,))
-            run = free.pop(tightest) if tightest < len(free) else None
-            chosen.append(run and run[1])
-            if run:
-                heappush(occupied, (ends, run))
-
-        stays = table.filter(table[owner].is_null())
-        place = stays.schema.get_field_index(owner)
-        return stays.set_column(place, owner, pa.array(chosen, stays[owner].type))
-
-    bundled = spans.withColumn("_call", F.pmod(F.xxhash64("lot"), F.lit(calls)))
-    return bundled.groupBy("_call").applyInArrow(fill, bundled.schema).drop("_call")
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current_pool, free, occupied = None, [], []
+        for batch in batches:
+            placed = []
+            for *key, begins, is_stay, ends, first, count in zip(*batch.to_pydict().values()):
+                if key != current_pool:
+                    current_pool, free, occupied = key, [], []
+                if not is_stay:
+                    insort(free, (ends, first, count))
+                    continue
+                while occupied and occupied[0][0] <= begins:
+                    insort(free, heappop(occupied)[1])
+                tightest = bisect_left(free, (ends,))
+                while count and tightest < len(free):
+                    run_ends, run, runs = free.pop(tightest)
+                    taken = min(runs, count)
+                    if taken < runs:
+                        free.insert(tightest, (run_ends, run + taken, runs - taken))
+                    heappush(occupied, (ends, (run_ends, run, taken)))
+                    placed.append({"stay": first, "run": run, "count": taken})
+                    first, count = first + taken, count - taken
+            if placed:
+                yield pa.RecordBatch.from_pylist(placed)
+
+    alike = [*pool, "begins", "is_stay", "ends"]
+    marked = spans.withColumn("is_stay", F.col(stay).isNotNull())
+    numbered = number_rows(marked, [*alike, stay, owner], "number", scratch)
+    counts = numbered.groupBy(*alike).agg(F.min("number").alias("first"), F.count("*"))
+    matches = (
+        counts.repartition(*pool)
+        .sortWithinPartitions("first")
+        .mapInArrow(place, "stay bigint, run bigint, count bigint")
+        .selectExpr("*", "explode(sequence(0, count - 1, 1000)) AS part")
+        .selectExpr("*", "explode(sequence(part, least(part + 999, count - 1))) AS place")
+        .selectExpr("stay + place AS _stay", "run + place AS _run")
+    )
+    stays = numbered.where("is_stay").selectExpr("number AS _stay", stay)
+    runs = numbered.where("NOT is_stay").selectExpr("number AS _run", owner)
+    return matches.join(stays, "_stay").join(runs, "_run").select(stay, owner)

@@ -3,9 +3,11 @@ from collections import defaultdict
 from string import ascii_lowercase, ascii_uppercase
 
 import pytest
+from pyspark.sql import functions as F
 
 from innledger.analytics import queries
 from innledger.analytics.reassignment import reassign_rooms
+from innledger.session import session_settings
 from innledger.sources.layers import read_tables
 from tests.inn import booking, inn, room
 from tests.support import assert_matches_sql, duck, plan_of, rows_of, write_extract
@@ -80,6 +82,15 @@ def test_double_bookings_of_one_crowded_week_are_spread(spark, tmp_path, sql, as
     assert_matches_sql(pairs, sql["double_bookings"], path)
 
 
+def test_a_key_with_few_rows_but_many_pairs_is_spread(spark, tmp_path):
+    stays = [booking(f"B{n}", room_id=max(n - 2998, 1)) for n in range(9000)]
+    pairs = queries.double_bookings(spark, inn(spark, tmp_path, bookings=stays).path)
+    tasks = pairs.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    per_task = [n for _, n in rows_of(tasks)]
+    assert sum(per_task) == 3000 * 2999 // 2
+    assert max(per_task) < sum(per_task) / 3
+
+
 def test_identity_clusters_equal_those_of_merging_sets(spark, data_dir):
     (table,) = read_tables(spark, data_dir, "guests")
     guests = rows_of(table, "guest_code", "email", "phone", "date_of_birth")
@@ -136,15 +147,18 @@ def test_reassignment_is_lawful(spark, data_dir, sql):
     assert_lawful(queries.overbooking_reassignment(spark, data_dir), data_dir, sql)
 
 
-def test_a_pool_too_large_for_one_task_is_still_filled_completely(spark, tmp_path, sql):
+def test_a_crowded_pool_is_filled_completely_and_alike_on_any_plan(spark, tmp_path, sql, request):
     stays = [
         booking(f"B{n}", stay=(f"2024-03-{10 + n % 9}", f"2024-03-{11 + n % 9 + n % 4}"))
         for n in range(70)
     ]
     path = inn(spark, tmp_path, rooms=[room(n) for n in range(1, 13)], bookings=stays).path
-    moves = reassign_rooms(*read_tables(spark, path, "bookings", "rooms"), lot_size=15)
+    moves = reassign_rooms(*read_tables(spark, path, "bookings", "rooms"))
     assert_lawful(moves, path, sql)
-    assert 0 < moves.where("new_room_id IS NULL").count() < 40
+    assert 0 < moves.where("new_room_id IS NULL").count() <= 16
+    request.getfixturevalue("as_if_large")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert rows_of(queries.overbooking_reassignment(spark, path)) == rows_of(moves)
 
 
 def test_unique_guests_are_within_their_error(spark, data_dir):
