@@ -50,8 +50,9 @@ def receivables_aging(
     )
     age = F.datediff(date_literal(as_of), "check_out_date")
     band = F.when(age <= 30, "1-30").when(age <= 60, "31-60").when(age <= 90, "61-90")
+    has_left = F.col("check_out_date") < date_literal(as_of)
     return (
-        with_room(bookings.where(is_live() & (age > 0)), rooms, "hotel_code")
+        with_room(bookings.where(is_live() & has_left), rooms, "hotel_code")
         .join(received, "booking_code", "left")
         .withColumn("owed", F.col("total_price") - or_zero("received"))
         .where("owed > 0")

@@ -113,18 +113,26 @@ def revenue_rollup(warehouse: Tables) -> DataFrame:
     facts = booking_facts_where(warehouse, has_status(COMPLETED))
     places = warehouse["dim_hotel"].join(code_list(warehouse["dim_location"]), "location_key")
     levels = ["country_code", "city_code", "hotel_code"]
-    stays = dated_by(facts, warehouse, "check_in_date_key")
+    stays = (
+        dated_by(facts, warehouse, "check_in_date_key")
+        .groupBy("year", "hotel_key", "guest_key")
+        .agg(
+            F.count("*").alias("stays"),
+            total("total_price").alias("total_price"),
+            F.sum("nights").alias("nights"),
+        )
+    )
     for key, members in (
         ("hotel_key", places.select("hotel_key", *levels)),
         ("guest_key", warehouse["dim_guest"].select("guest_key", "guest_code")),
     ):
-        stays = lookup(stays, members, key, "booking_fact_id", "inner", profile=facts)
+        stays = lookup(stays, members, key, ["hotel_key", "guest_key"], "inner", profile=facts)
 
     grains = [["year", *levels[:depth]] for depth in range(len(levels) + 1)]
     grain = """CASE WHEN hotel_code IS NOT NULL THEN 'hotel' WHEN city_code IS NOT NULL THEN 'city'
         WHEN country_code IS NOT NULL THEN 'country' ELSE 'all' END AS grain"""
     measures = {
-        "bookings": F.count("*"),
+        "bookings": F.sum("stays"),
         "total_revenue": total("total_price"),
         "total_nights": F.sum("nights"),
         "unique_guests": F.count_distinct("guest_code"),

@@ -30,10 +30,11 @@ def forecast_arrivals(
     """
     first_month = date_literal(start.replace(day=1))
     closeness = f"greatest(1 - abs(pmod(step - target + 6, 12) - 6) / {_SEASON_MONTHS}, 0)"
+    since, until = (F.add_months(first_month, step) for step in (-HISTORY_MONTHS, months))
+    is_in_view = (F.col("check_in_date") >= since) & (F.col("check_in_date") < until)
     per_hotel = (
-        with_room(bookings.where(is_live()), rooms, "hotel_code")
+        with_room(bookings.where(is_live() & is_in_view), rooms, "hotel_code")
         .withColumn("step", months_apart("check_in_date", first_month))
-        .where(F.col("step").between(-HISTORY_MONTHS, months - 1))
         .groupBy("hotel_code", "step")
         .agg(F.count("*").alias("arrivals"))
         .selectExpr("*", f"explode(sequence(0, {months - 1})) AS target")

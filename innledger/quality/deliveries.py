@@ -96,10 +96,12 @@ def repeated_keys(csv_records: DataFrame, stored: Tables) -> DataFrame:
         _inspected(csv_records, specs)
         .withColumn("key_value", key_value)
         .where("key_value IS NOT NULL")
+        # Texts are told apart by their SHA-256, so that they need not be shuffled.
+        .withColumn("digest", F.unhex(F.sha2("raw_text", 256)))
         .groupBy("target_table", "key_value")
         .agg(
             F.count("*").alias("records"),
-            F.count_distinct("raw_text").alias("distinct_texts"),
+            F.count_distinct("digest").alias("distinct_texts"),
             F.min("record_id").alias("first_record_id"),
         )
     )
