@@ -20,7 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.batches import Columns, chunks, map_batches, map_chunks, ranges
-from innledger.llm.documents import KEY_TYPE, keyed_texts, merged_spans, row_key, valid_text
+from innledger.llm.documents import (
+    KEY_TYPE,
+    keyed_texts,
+    merged_spans,
+    parted_by_keys,
+    row_key,
+    valid_text,
+    with_findings,
+)
 from innledger.llm.words import Words, minimiser_runs
 from innledger.operators.joins import lookup
 from innledger.sources.scratch import Scratch
@@ -44,17 +52,21 @@ def remove_repeated_passages(
     if min(window, gram, bucket_size) < 1:
         raise ValueError("window, gram and bucket_size must be at least 1")
     spans = _repeated_spans(docs, window, min(gram, window), bucket_size)
-    rows = docs.select(F.struct("*").alias("doc"), row_key(docs).alias("key"))
-    touched = F.col("spans").isNotNull()
-    cut = F.arrow_udf(_without_spans, "string")(F.when(touched, valid_text("doc.text")), "spans")
+    suspects, others = (
+        part.select(F.struct("*").alias("doc"), row_key(part).alias("key"))
+        for part in parted_by_keys(docs, spans)
+    )
+    touched_text = F.when(F.col("spans").isNotNull(), valid_text("doc.text"))
+    cut = F.arrow_udf(_without_spans, "string")(touched_text, "spans")
+    joined = suspects.join(broadcast_if_small(spans), "key", "left").withColumn("cut", cut)
     doc = (
         F.col("doc")
         .withField("text", F.coalesce("cut", "doc.text"))
         .withField("removed_spans", F.coalesce("spans", F.array()))
         .withField("n_removed", F.coalesce("n_covered", F.lit(0)))
     )
-    joined = rows.join(broadcast_if_small(spans), "key", "left").withColumn("cut", cut)
-    return joined.select(doc.alias("doc")).select("doc.*")
+    rows = joined.unionByName(others, allowMissingColumns=True)
+    return rows.select(doc.alias("doc")).select("doc.*")
 
 
 def _repeated_spans(docs: DataFrame, window: int, gram: int, bucket_size: int) -> DataFrame:
@@ -63,7 +75,7 @@ def _repeated_spans(docs: DataFrame, window: int, gram: int, bucket_size: int) -
     with Scratch(spark, "super-k-mers") as work:
         runs = work.save(_super_kmers(texts, window, gram))
         routes = work.save(_routes(runs, bucket_size, work))
-        packed = _packed(texts.join(broadcast_if_small(routes), "key"))
+        packed = _packed(with_findings(texts, routes))
         judged = work.save(_sorted_in_buckets(packed, window))
 
         firsts = judged.where("digest IS NOT NULL")

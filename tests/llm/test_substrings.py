@@ -6,7 +6,7 @@ import pytest
 from innledger.llm import queries
 from innledger.llm.substrings import remove_repeated_passages
 from tests.llm.corpus import documents, equals_sql, in_order, prose, with_clashing_columns
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 
 def words_of(text):
@@ -20,7 +20,8 @@ def by_brute_force(rows, window):
         for at in range(len(words) - window + 1):
             if earliest.setdefault(tuple(words[at : at + window]), doc_id) < doc_id:
                 removed.update(range(at, at + window))
-        result.append((doc_id, [w for at, w in enumerate(words) if at not in removed], len(removed)))
+        kept = [word for at, word in enumerate(words) if at not in removed]
+        result.append((doc_id, kept, len(removed)))
     return in_order(result)
 
 
@@ -31,8 +32,8 @@ def test_any_bucketing_matches_brute_force(spark, as_if_large, gram, bucket_size
     rows += [(-i, "\n".join(prose(i, i % 7) + passage + prose(-i, 3))) for i in range(1, 40)]
     rows += [(100 + i, "same " * (5 + 9 * i)) for i in range(5)]
     result = remove_repeated_passages(documents(spark, rows), 6, gram, bucket_size)
-    found = [(i, words_of(text), n) for i, text, n in rows_of(result, "doc_id", "text", "n_removed")]
-    assert found == by_brute_force(rows, 6)
+    found = rows_of(result, "doc_id", "text", "n_removed")
+    assert [(doc_id, words_of(text), n) for doc_id, text, n in found] == by_brute_force(rows, 6)
 
 
 def test_odd_rows_and_white_space(spark):
@@ -67,6 +68,7 @@ def test_an_empty_table_stays_empty(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-def test_the_sample_matches_its_statement(spark, sample_dir, sql):
+def test_the_sample_matches_its_statement(spark, sample_dir, sql, as_if_large):
     result = queries.substring_dedup(spark, sample_dir)
+    assert "Union" in plan_of(result), "untouched documents should bypass the join"
     assert equals_sql(result, sql["substring_dedup"], sample_dir)
