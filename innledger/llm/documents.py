@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.operators.joins import matching
-from innledger.operators.sieve import is_worth_sieving, sieve
-from innledger.sources.sizing import broadcast_if_small, is_small
+from innledger.operators.sieve import bypass
+from innledger.sources.sizing import broadcast_if_small
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
 
@@ -41,10 +41,7 @@ def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
 
 def parted_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The rows that may have one of the ``key``s, and the others, which can bypass a join."""
-    keys = keys.select("key")
-    if is_small(keys) or not is_worth_sieving(docs, keys):
-        return docs, docs.limit(0)
-    return sieve(docs, [row_key(docs)], keys)
+    return bypass(docs, [row_key(docs)], keys.select("key"))
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
