@@ -53,7 +53,9 @@ class LinearClassifier:
                 standardization=False,
                 maxIter=max_steps,
             )
-            spread = weighted.repartition(math.ceil(rows / _EXAMPLES_PER_TASK))
+            # A fixed order of the examples makes the sums, and so the model, repeatable.
+            tasks = math.ceil(rows / _EXAMPLES_PER_TASK)
+            spread = weighted.repartition(tasks).sortWithinPartitions("features", "label")
             return LinearClassifier(regression.fit(_hashed(spread, "features", "hashed")), prior)
 
     def score(self, rows: DataFrame, features: Column, into: str) -> DataFrame:
