@@ -74,7 +74,7 @@ def search(
     k: int = 10,
     k1: float = 1.2,
     b: float = 0.75,
-    shard_postings: int = 12_000_000,
+    shard_postings: int = 6_000_000,
     block_terms: int = 4_000_000,
 ) -> DataFrame:
     """The ``k`` best documents for each of the ``queries`` (``query_id``, ``text``).
@@ -187,6 +187,7 @@ def _answers(
     best = [(np.empty(0, np.int64), np.empty(0))] * len(queries)
     for shard_segments in _shards(segments, shard_postings):
         shard = Shard(shard_segments, terms, scoring.idf(df), scoring)
+        shard_segments.clear()
         for place, (query, (doc_ids, scores)) in enumerate(zip(queries, best)):
             more_ids, more_scores = shard.top(query, k, scores[-1] if len(scores) == k else 0.0)
             doc_ids, scores = np.append(doc_ids, more_ids), np.append(scores, more_scores)
@@ -204,7 +205,7 @@ def _numbered_terms(
     """The keys, each query as distinct places in the sorted terms, those terms and their counts."""
     coded = asked["terms"].flatten().dictionary_encode()
     terms, number = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
-    places = number[coded.indices.to_numpy()]
+    places = number.astype(np.int32)[coded.indices.to_numpy()]
     df = np.empty(len(terms))
     df[places] = asked["dfs"].flatten().to_numpy()
     queries = np.split(places, asked["terms"].value_lengths().to_numpy().cumsum()[:-1])
