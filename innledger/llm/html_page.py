@@ -7,7 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import filterfalse
+from itertools import chain, filterfalse
 
 # HTML elements by the part they play in a page's text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -123,14 +123,21 @@ class Page:
         return article or best
 
     def main_text(self, paths: Sequence[str] = ()) -> str:
-        """The text at the first of ``paths`` that has any, or else in the best container."""
-        found = ([each for each in self._at(path) if each.score] for path in paths)
-        matches = next(filter(None, found), None)
-        if matches:
+        """The text at the first of ``paths`` that has any, or else in the best container.
+
+        If a path leads to a named container that is empty, the page has no article. Containers
+        with the same path and classes as the chosen one are further parts of the article.
+        """
+        present = [self._at(path) for path in paths]
+        with_text = ([each for each in found if each.score] for found in present)
+        named = ([e for e in found if e.classes or e.tag == "article"] for found in present)
+        if matches := next(filter(None, chain(with_text, named)), None):
             best = max(matches, key=_merit)
-            chosen = {best, *(e for e in matches if e.classes and e.classes == best.classes)}
+        elif best := self.best_container():
+            matches = self._at(best.path())
         else:
-            chosen = {self.best_container()} - {None}
+            return ""
+        chosen = {best, *(e for e in matches if e.classes and e.classes == best.classes)}
         for element in self._elements:
             if element.parent in chosen:
                 chosen.add(element)

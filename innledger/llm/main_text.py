@@ -48,8 +48,8 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     are left out. Character references are decoded, white space within a block becomes one space,
     and blocks are joined by line feeds; ``<br>`` ends a block too.
 
-    ``host_paths`` defaults to the :func:`winning_paths` of the pages themselves. A page with no
-    text at any of its host's paths, or with no ``url``, is read at its own best container. Null or
+    ``host_paths`` defaults to the :func:`winning_paths` of the pages themselves. A page with none
+    of its host's paths, or with no ``url``, is read at its own best container. Null or
     empty HTML gives empty text. All rows are kept, and a column ``text`` is replaced.
     """
 

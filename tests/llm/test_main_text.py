@@ -30,6 +30,7 @@ LAYOUTS = [
     f"<table><tr><td><ul>{LINKS}</ul><td><h2>Title</h2>{ONE}<br>{TWO}<tr><td>Imprint</table>",
     f"<ul>{LINKS}</ul><h1>Title</h1>{BODY}<form>Mail<input></form><p hidden>X<footer>Y",
     f"<div class=w><div class=t><h2>Title</h2>{ONE}</div><div class=t>{TWO}</div></div>",
+    f"<div class=t><h1>Title</h1>{ONE}</div><div class=x>Buy</div><div class=t>{TWO}</div>",
     f"<title>T</title><script>'</p><p>'</script><!-- <p>x --><H1 a='>'>Title</h1><p>{ONE}<p>{TWO}",
 ]
 
@@ -72,6 +73,7 @@ def test_the_host_outvotes_a_page_and_odd_rows_are_kept(spark, as_if_large):
         ("http://site.test/short", html(777, "Brief."), "Brief."),
         ("http://other.test/short", html(777, "Brief."), TWO),
         ("http://site.test/big", f"<main>{BODY * 20_000}</main>", "\n".join([ONE, TWO] * 20_000)),
+        ("http://site.test/none", html(778, ""), ""),
         ("http://site.test/null", None, ""),
         ("no host", "", ""),
         *[(None, "plain text", "plain text")] * 2,
