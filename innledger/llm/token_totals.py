@@ -87,9 +87,10 @@ class TokenTotals:
             name = f"{len(successor.batches):08d}.json"
             try:
                 self._commits.create_text(name, json.dumps(asdict(successor)))
+                return True
             except FileExistsError:
-                continue
-            return True
+                if not self._commits.has(name):
+                    raise
         return False
 
     def batches(self) -> list[str]:
