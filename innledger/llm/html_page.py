@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import chain, filterfalse
@@ -46,6 +46,12 @@ _FURNITURE_NAME = re.compile(
     r"|social|subscribe|toolbar|topbar|trending|widgets?)\b"
 )
 _ARTICLE_NAME = re.compile(r"\b(?:article|content|entry|main|post|story)\b")
+# Captions with which sites introduce comments, adverts and links to other pages.
+_FURNITURE_CAPTION = re.compile(
+    r"[\d\W]*(?:(?:reader |user )?comments?|comentarios|commentaires|kommentare|replies"
+    r"|leave a (?:comment|reply)|advertisement|sponsored|related (?:articles|posts))[\d\W]*",
+    re.IGNORECASE,
+)
 _STATE_CLASS = re.compile(r"(?:author|category|has|is|no|status|tag|with|without)[-_]")
 _SERIAL = re.compile(r"(?<=[-_])\d{2,}|\d{3,}")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -72,6 +78,7 @@ class Element:
     is_furniture: bool = False
     may_wrap_page: bool = False
     """Taken for furniture on weak grounds only: as a form, or by its names."""
+    is_title: bool = False
     depth: int = 0
     block: Element | None = None
     """The nearest element, itself included, that starts a block of text."""
@@ -102,6 +109,7 @@ class Page:
     def __init__(self, html: str) -> None:
         reader = _Reader(html)
         self._elements, self._blocks = reader.elements, reader.blocks
+        self._mark_titles(reader.title)
         self._mark_furniture()
         self._containers = [self._elements[0]] + [
             each for each in self._elements if each.tag in _CONTAINERS and not each.is_furniture
@@ -148,6 +156,13 @@ class Page:
         depth = path.count(" ")
         return [each for each in self._containers if each.depth == depth and each.path() == path]
 
+    def _mark_titles(self, title: str) -> None:
+        """The article's title is the heading that makes up most of the page's, or else any h1."""
+        headings = ((at, text) for at, text in self._blocks if at.tag in _HEADINGS)
+        matching = [at for at, text in headings if 2 * len(text) > len(title) and text in title]
+        for element in matching or (each for each in self._elements if each.tag == "h1"):
+            element.is_title = True
+
     def _mark_furniture(self) -> None:
         root, *others = self._elements
         for element in reversed(others):
@@ -155,9 +170,14 @@ class Page:
             element.parent.link_chars += element.link_chars
             element.parent.n_links += element.n_links
 
+        titled = _with_ancestors(others, lambda each: each.is_title or each.tag == "main")
+        headed = _with_ancestors(others, lambda each: each.tag in _HEADINGS or each in titled)
+        for at, text in self._blocks:
+            if len(text) < 40 and at is not root and _FURNITURE_CAPTION.fullmatch(text):
+                box = at.parent if at.parent.children[0] is at else at
+                box.is_furniture |= box.tag in ("div", "section") and box not in titled
+
         # A form or an ill-named element that holds most of the text and its title wraps the page.
-        titled = _with_ancestors(others, {"h1", "main"})
-        headed = _with_ancestors(others, {"article", "main", *_HEADINGS})
         for element in others:
             if element.may_wrap_page and 2 * element.chars > root.chars:
                 element.is_furniture = element not in (headed if element.tag == "form" else titled)
@@ -167,10 +187,10 @@ class Page:
                 element.is_furniture = True
 
 
-def _with_ancestors(elements: list[Element], tags: set[str]) -> set[Element]:
+def _with_ancestors(elements: list[Element], wanted: Callable[[Element], bool]) -> set[Element]:
     found = set()
     for element in reversed(elements):
-        if element.tag in tags or element in found:
+        if element in found or wanted(element):
             found.update((element, element.parent))
     return found
 
@@ -195,13 +215,14 @@ def _is_headline(element: Element) -> bool:
 
 def _has_headline(container: Element) -> bool:
     near = (each for child in container.children for each in (child, *child.children[:3]))
-    return any(each.tag == "h1" and not each.is_furniture for each in near)
+    return any(each.is_title and not each.is_furniture for each in near)
 
 
 def _merit(container: Element) -> float:
-    is_named = container.tag in ("article", "main") or _ARTICLE_NAME.search(container.names)
-    has_title = any(child.tag == "h1" for child in container.children)
-    return container.score * (2 if is_named else 1) * (2 if has_title else 1)
+    is_named = container.tag == "main" or _ARTICLE_NAME.search(container.names)
+    weight = 2 if container.tag == "article" else 1.25 if is_named else 1
+    has_title = any(child.is_title for child in container.children)
+    return container.score * weight * (2 if has_title else 1)
 
 
 def _continues_in(part: Element, whole: Element) -> bool:
@@ -224,7 +245,7 @@ class _Reader:
     def __init__(self, html: str) -> None:
         root = Element("body")
         root.block = root
-        self.elements, self.blocks = [root], []
+        self.elements, self.blocks, self.title = [root], [], ""
         self._open, self._pending = [root], []
         self._open_by_tag: dict[str, list[Element]] = defaultdict(list)
         self._muted_by: Element | None = None
@@ -244,6 +265,8 @@ class _Reader:
             elif tag in _NOT_MARKUP:
                 end = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
                 at = end.search(html, at).start()
+                if tag == "title" and not self.title:
+                    self.title = " ".join(_decoded(html[markup.end() : at]).split())
             elif tag not in _VOID and tag not in ("", "html", "head", "body"):
                 self._start_tag(tag, attributes)
         self._text(html[at:])

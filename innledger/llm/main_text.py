@@ -61,6 +61,6 @@ def extract_main_text(pages: DataFrame, host_paths: DataFrame | None = None) ->
     winners = winning_paths(pages) if host_paths is None else host_paths.select("host", "paths")
     rows = pages.select(F.struct("*").alias("page"), url_host("url").alias("host"))
     text = main_text(valid_text("page.html"), "paths")
-    read = lookup(rows, winners, "host", "page").withColumn("text", text)
+    read = lookup(rows, winners, "host", ["page.url", "page.html"]).withColumn("text", text)
     page = F.col("page").withField("text", F.col("text"))
     return read.select(page.alias("page")).select("page.*")

@@ -31,6 +31,8 @@ LAYOUTS = [
     f"<ul>{LINKS}</ul><h1>Title</h1>{BODY}<form>Mail<input></form><p hidden>X<footer>Y",
     f"<div class=w><div class=t><h2>Title</h2>{ONE}</div><div class=t>{TWO}</div></div>",
     f"<div class=t><h1>Title</h1>{ONE}</div><div class=x>Buy</div><div class=t>{TWO}</div>",
+    f"<div><h1>Title</h1><div>{BODY}</div><div><h3>2 Comments</h3>{CHATTER}</div></div>",
+    f"<title>Title - S</title><div><h1>S</h1><div><h2>Title</h2>{BODY}</div><div>{TWO}</div></div>",
     f"<title>T</title><script>'</p><p>'</script><!-- <p>x --><H1 a='>'>Title</h1><p>{ONE}<p>{TWO}",
 ]
 
