@@ -14,6 +14,7 @@ from innledger.llm.near_duplicates import near_duplicate_classes
 from innledger.llm.search import build_index, search
 from innledger.llm.substrings import remove_repeated_passages
 from innledger.llm.toxicity import is_held_out, train_toxicity
+from innledger.llm.words import WHITE_SPACE
 from innledger.sources.scratch import Scratch
 
 
@@ -48,7 +49,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 50-word passages that an earlier one has."""
     shortened = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    kept = F.regexp_extract_all(valid_text(), F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    kept = F.regexp_extract_all(valid_text(), F.lit(f"[^{WHITE_SPACE}]+"), 0)
     return shortened.select("doc_id", "n_removed", kept.alias("kept")).select(
         "doc_id",
         (F.size("kept") + F.col("n_removed")).alias("n_words"),

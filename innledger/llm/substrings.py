@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.llm.batches import Columns, chunks, map_batches, map_chunks, ranges
@@ -29,7 +29,7 @@ from innledger.llm.documents import (
     valid_text,
     with_findings,
 )
-from innledger.llm.words import Words, minimiser_runs
+from innledger.llm.words import WHITE_SPACE, Words, minimiser_runs
 from innledger.operators.joins import lookup
 from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import broadcast_if_small
@@ -56,15 +56,16 @@ def remove_repeated_passages(
         part.select(F.struct("*").alias("doc"), row_key(part).alias("key"))
         for part in parted_by_keys(docs, spans)
     )
-    touched_text = F.when(F.col("spans").isNotNull(), valid_text("doc.text"))
-    cut = F.arrow_udf(_without_spans, "string")(touched_text, "spans")
-    joined = suspects.join(broadcast_if_small(spans), "key", "left").withColumn("cut", cut)
+    text = F.when(F.col("spans").isNull(), F.col("doc.text")).otherwise(
+        _without_spans(valid_text("doc.text"), F.col("spans"))
+    )
     doc = (
         F.col("doc")
-        .withField("text", F.coalesce("cut", "doc.text"))
+        .withField("text", text)
         .withField("removed_spans", F.coalesce("spans", F.array()))
         .withField("n_removed", F.coalesce("n_covered", F.lit(0)))
     )
+    joined = suspects.join(broadcast_if_small(spans), "key", "left")
     rows = joined.unionByName(others, allowMissingColumns=True)
     return rows.select(doc.alias("doc")).select("doc.*")
 
@@ -194,19 +195,23 @@ def _judge_windows(rows: pa.RecordBatch, window: int) -> Iterator[Columns]:
     }
 
 
-def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _without_spans(text: Column, spans: Column) -> Column:
     """Cut out each span with the white space after it, or before it if it ends the text."""
 
-    def cut(row: int) -> bytes:
-        words = Words.of(texts[row : row + 1])
-        kept, resume = [], 1
-        for span in spans[row].as_py():
-            begin, end = 2 * span["start"], 2 * span["end"]
-            if end == len(words.edges):
-                begin, end = max(begin - 1, 0), end - 1
-            kept.append(words.data[resume : words.edges[begin]])
-            resume = words.edges[end]
-        return b"".join([*kept, words.data[resume : 1 + texts[row].as_buffer().size]])
-
-    rows = enumerate(texts.is_valid().to_pylist())
-    return pa.array([cut(row) if is_touched else None for row, is_touched in rows], pa.string())
+    def kept(parts: Column) -> Column:
+        """Gaps and words take turns in ``parts``, which begin and end with a gap."""
+        last = F.size(parts) - 1
+
+        def first_cut(span: Column) -> Column:
+            with_gap_before = (2 * span["end"] == last) & (span["start"] > 0)
+            return 2 * span["start"] + F.when(with_gap_before, 0).otherwise(1)
+
+        resumes = F.array_prepend(F.transform(spans, lambda s: F.least(2 * s["end"] + 1, last)), 0)
+        stops = F.array_append(F.transform(spans, first_cut), last + 1)
+        pieces = F.zip_with(resumes, stops, lambda a, b: F.slice(parts, a + 1, b - a))
+        return F.concat_ws("", F.flatten(pieces))
+
+    padded = F.concat(F.lit(" "), text, F.lit(" "))
+    parts = F.regexp_extract_all(padded, F.lit(rf"[{WHITE_SPACE}]+|[^{WHITE_SPACE}]+"), 0)
+    # As the argument of a lambda, the text is split once and not for every span.
+    return F.regexp_replace(F.transform(F.array(parts), kept)[0], r"\A | \z", "")

@@ -49,10 +49,10 @@ class Transducer:
     are built they are forgotten, which bounds memory and changes no result.
     """
 
-    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 100_000) -> None:
+    def __init__(self, ranks: Mapping[bytes, int], max_arcs: int = 20_000) -> None:
         self._ranks = ranks
         self._prefixes = {token[:n] for token in ranks for n in range(len(token))}
-        self._ends = Memo(self._token_ends, 4 * max_arcs)
+        self._ends = Memo(self._token_ends, 8 * max_arcs)
         self._arcs = Memo(lambda arc: self.step(*arc), max_arcs)
 
     def encode(self, piece: bytes) -> bytes:

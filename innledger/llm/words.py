@@ -16,7 +16,9 @@ def _byte_class(pattern: bytes) -> bytes:
     return bytes(bool(re.fullmatch(pattern, bytes([byte]))) for byte in range(256))
 
 
-NOT_SPACE = _byte_class(rb"[^\x20\x09-\x0D]")
+WHITE_SPACE = r"\x20\x09-\x0D"
+
+NOT_SPACE = _byte_class(f"[^{WHITE_SPACE}]".encode())
 """Words are what ASCII white space separates."""
 
 NOT_PUNCTUATION = _byte_class(rb"[0-9A-Za-z\x80-\xFF]")

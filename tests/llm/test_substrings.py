@@ -71,4 +71,5 @@ def test_an_empty_table_stays_empty(spark):
 def test_the_sample_matches_its_statement(spark, sample_dir, sql, as_if_large):
     result = queries.substring_dedup(spark, sample_dir)
     assert "Union" in plan_of(result), "untouched documents should bypass the join"
+    assert "Python" not in plan_of(result)
     assert equals_sql(result, sql["substring_dedup"], sample_dir)
