@@ -14,6 +14,7 @@ from innledger.llm.documents import read_table
 from innledger.llm.near_duplicates import drop_near_duplicates
 from innledger.llm.substrings import remove_repeated_passages
 from innledger.llm.toxicity import is_held_out, train_toxicity
+from innledger.llm.words import WHITE_SPACE
 from innledger.sources.scratch import Scratch
 
 
@@ -40,7 +41,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     if "n_chars" in docs.columns:
         n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
         doc = doc.withField("n_chars", F.when(is_whole, F.col("given.n_chars")).otherwise(n_chars))
-    left = cut.where(is_whole | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    left = cut.where(is_whole | F.col("text").rlike(f"[^{WHITE_SPACE}]"))
     return left.select(doc.alias("doc")).select("doc.*")
 
 
@@ -50,7 +51,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, replacing columns of those names."""
+    """Add ``token_ids`` and ``n_tokens``, replacing columns of those names.
+
+    The encoder needs the most memory beside the heap, so unless the session has its own limit on
+    the batches sent to Python, it gets one of 4 MB.
+    """
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(limit, spark.conf.get(limit, "4m"))
     encoded = encode(docs, Vocabulary.load())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
