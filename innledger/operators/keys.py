@@ -9,14 +9,14 @@ from innledger.sources.scratch import Scratch
 from innledger.sources.tables import Table
 
 
-def highest_key(table: Table) -> int:
-    """The table's highest surrogate key; 0 if it has no rows.
+def highest_key(table: Table, column: str | None = None) -> int:
+    """The table's highest surrogate key, or that in a ``column`` of it; 0 if it has no rows.
 
     It is usually in the newest batch, and then the older files are skipped by their statistics.
     """
     if table.is_empty():
         return 0
-    key = F.col(table.spec.key)
+    key = F.col(column or table.spec.key)
     likely = table.newest_batch().agg(F.max(key)).first()[0] or 0
     if len(table.version().rows) == 1:
         return likely

@@ -13,9 +13,10 @@ from innledger.functions.stays import nightly_rate, nights
 from innledger.functions.text import names_where
 from innledger.operators.history import current_versions
 from innledger.operators.joins import lookup
+from innledger.operators.keys import highest_key
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.sizing import code_list
-from innledger.sources.tables import Tables
+from innledger.sources.tables import Table, Tables
 
 OUTSIDE_CALENDAR = "calendar"
 TOO_MANY_NIGHTS = "too_many_nights"
@@ -116,10 +117,9 @@ def stay_links(stays: DataFrame) -> DataFrame:
     return linked.selectExpr("booking_code", "guest_key", "true AS is_primary")
 
 
-def versions_after_links(dim_guest: DataFrame, bridge: DataFrame) -> DataFrame:
+def versions_after_links(dim_guest: DataFrame, bridge: Table) -> DataFrame:
     """The guest versions that may have opened since the bridge was loaded, as keys only rise."""
-    highest = bridge.agg(F.max("guest_key")).first()[0] or 0
-    return dim_guest.where(F.col("guest_key") > highest)
+    return dim_guest.where(F.col("guest_key") > highest_key(bridge, "guest_key"))
 
 
 def _guest_keys(dim_guest: DataFrame) -> DataFrame:

@@ -275,7 +275,7 @@ class Refresh:
             if bookings:
                 links = facts.booking_guest_links(bookings.new, dim_guest)
                 if progress.has_changed("dim_guest"):
-                    unlinked = scratch.save(facts.versions_after_links(dim_guest, table.read()))
+                    unlinked = scratch.save(facts.versions_after_links(dim_guest, table))
                     theirs = matching(bookings.old, unlinked, "guest_code")
                     theirs = scratch.save(theirs.select("booking_code", "guest_code"))
                     links = links.union(facts.booking_guest_links(theirs, unlinked))

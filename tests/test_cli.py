@@ -93,6 +93,21 @@ def test_statuses_are_updated_and_unloadable_rows_listed(spark, tmp_path, capsys
     ]
 
 
+def test_files_are_staged_and_facts_restated(spark, tmp_path, capsys):
+    (tmp_path / "countries.csv").write_text("code,name\nC2,Osk\nshort\n")
+    assert main(["stage-csv", str(tmp_path), str(tmp_path / "staging")]) == 0
+    assert "malformed" in capsys.readouterr().out
+
+    line = "B1,G1,1,2024-03-01,2024-03-03,1,9,CONFIRMED,2024-01-01 10:00:00,"
+    cheaper = records(("bookings", line))
+    extract = inn(spark, tmp_path, bookings=[booking(status="CONFIRMED")], csv_records=cheaper)
+    warehouse = temporary_warehouse(spark)
+    both = ["--operational", temporary_operational(extract).path, "--warehouse", warehouse.path]
+    assert main(["refresh", *both]) == 0
+    assert main(["restate", extract.location("csv_records"), *both]) == 0
+    assert warehouse["fact_bookings"].first().total_price == 9
+
+
 def test_an_operational_report_takes_options_and_needs_no_warehouse(spark, tmp_path, capsys):
     source = ["--operational", inn(spark, tmp_path, bookings=[booking()]).path]
     main(["report", "available_rooms", *source])
