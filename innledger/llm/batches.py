@@ -1,5 +1,6 @@
 """Running NumPy and Arrow code over a table in chunks of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import islice, pairwise
 from typing import TypeVar
@@ -30,6 +31,7 @@ def map_batches(
     def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in task(batches):
             yield from pa.table(columns, schema=arrow_schema).to_batches()
+        release_memory(collect=False)
 
     return rows.mapInArrow(typed, schema)
 
@@ -60,12 +62,21 @@ def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
 
     def get() -> T:
         if not slot.value:
+            release_memory()
             slot.value.append(build())
         return slot.value[0]
 
     return get
 
 
+def release_memory(collect: bool = True) -> None:
+    """Give back what the allocators have kept, as a worker lives on beside the executor's heap."""
+    if collect:
+        gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def chunks(
     batches: Iterable[pa.RecordBatch], sized_by: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from innledger.llm.batches import chunk_slices, lists, offsets, per_worker
+from innledger.llm.batches import chunk_slices, lists, offsets, per_worker, release_memory
 from innledger.llm.documents import valid_text
 from innledger.llm.transducer import Transducer, TransducerTable, Utf8Stream
 
@@ -64,14 +64,14 @@ class Encoder:
         self._packed_ids = pa.array(array("i", [i]).tobytes() for i in vocabulary.ranks.values())
 
     def encode(self, texts: Iterable[str]) -> pa.ListArray:
-        split = [self._pattern.findall(text, concurrent=False) for text in texts]
-        pieces = pa.array(split, pa.list_(pa.binary()))
-        coded = pieces.values.dictionary_encode()
+        # Pieces become Arrow text by text, as they take ten times the memory as Python strings.
+        split = [pa.array(self._pattern.findall(t, concurrent=False), pa.binary()) for t in texts]
+        coded = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
         whole = self._packed_ids.take(pc.index_in(coded.dictionary, self._tokens))
         packed = pc.coalesce(whole, self._table.encode(coded.dictionary)).take(coded.indices)
         ends = offsets(pc.binary_length(packed).to_numpy() // 4)
         ids = np.frombuffer(packed.buffers()[2] or b"", np.intc, ends[-1])
-        return lists(ids, np.diff(ends[pieces.offsets.to_numpy()]))
+        return lists(ids, np.diff(ends[offsets([len(pieces) for pieces in split])]))
 
 
 class Decoder:
@@ -173,3 +173,4 @@ def _encoded(batches: Iterable[pa.Array], encoder: Encoder) -> Iterator[pa.ListA
     for texts in batches:
         for part in chunk_slices(texts):
             yield encoder.encode(texts[part].to_pylist())
+        release_memory(collect=False)
