@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder on any file system that the session can reach, with the session's credentials."""
@@ -57,9 +61,23 @@ class Folder:
             stream.write(content.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        is_first = self._claim(draft, self._child(name))
+        self._fs.delete(draft, False)
+        if not is_first:
             raise FileExistsError(f"{self}/{name}")
 
+    def _claim(self, draft, target) -> bool:
+        """Give a draft its name unless that is taken. A disk's rename overwrites; a link cannot."""
+        if target.toUri().getScheme() == "file":
+            try:
+                os.link(draft.toUri().getPath(), target.toUri().getPath())
+                return True
+            except FileExistsError:
+                return False
+            except OSError:
+                _log.debug("%s has no hard links, so only a look precedes the rename", self)
+        return not self._fs.exists(target) and self._fs.rename(draft, target)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 
