@@ -66,7 +66,7 @@ def _findings(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     hits = lookup(candidates, known, ["fingerprint", "width"], ["key", "start"], "inner")
     item_windows = _windows(items, "item_id").select("words", "item_id").distinct()
     extended, wanted = _windows(hits, "key"), item_windows.select("words").distinct()
-    matches = scratch.save(lookup(extended, wanted, "words", ["key", "start"], "inner"))
+    matches = scratch.save(lookup(extended, wanted, "words", ["key", "start"], "inner").distinct())
 
     sources = (
         balanced_join(matches.select("key", "words").distinct(), item_windows, "words", "key")

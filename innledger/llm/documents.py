@@ -2,7 +2,7 @@
 
 A document has an integer ``doc_id`` and a ``text``. A null text is an empty one, and bytes that
 are not UTF-8 read as U+FFFD. Any other column is left alone, whatever its name. Findings are tied
-to a row by its id together with a hash of its text, so ids may be null or repeated.
+to a row by its id together with a 64-bit hash of its text, so ids may be null or repeated.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from innledger.operators.joins import matching
 from innledger.operators.sieve import bypass
 from innledger.sources.sizing import broadcast_if_small
 
-KEY_TYPE = "struct<doc_id: bigint, text_hash: int>"
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def valid_text(column: Column | str = "text") -> Column:
 def row_key(docs: DataFrame) -> Column:
     """A value that is never null, and that rows share if they have the same id and text."""
     doc_id = docs["doc_id"].cast("bigint").alias("doc_id")
-    return F.struct(doc_id, F.hash(docs["text"]).alias("text_hash"))
+    return F.struct(doc_id, F.xxhash64(docs["text"]).alias("text_hash"))
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:
@@ -35,8 +35,12 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_findings(texts: DataFrame, findings: DataFrame) -> DataFrame:
-    """An inner join on ``key`` that, if the findings are few, shuffles only their own texts."""
-    return matching(texts, findings, "key").join(broadcast_if_small(findings), "key")
+    """Each finding with the text of its ``key``. If they are few, only their texts are shuffled.
+
+    A row that is repeated, however often, leaves each task once and is joined once.
+    """
+    wanted = matching(texts, findings, "key").dropDuplicates(["key"])
+    return wanted.join(broadcast_if_small(findings), "key")
 
 
 def parted_by_keys(docs: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:

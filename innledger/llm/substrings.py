@@ -47,7 +47,8 @@ def remove_repeated_passages(
     Every row is returned, with the shortened ``text``, ``removed_spans`` (word places in the input,
     from 0, end excluded) and ``n_removed``; columns of those names are replaced. The white space
     between kept words stays, and a text that loses nothing is unchanged, even if null. A row
-    without a ``doc_id`` takes no part. Rows with the same id do not remove words from each other.
+    without a ``doc_id`` takes no part. Rows with the same id do not remove words from each other,
+    and the repeats of a row are judged once and all lose the same words.
     """
     if min(window, gram, bucket_size) < 1:
         raise ValueError("window, gram and bucket_size must be at least 1")
@@ -113,7 +114,7 @@ def _routes(runs: DataFrame, bucket_size: int, work: Scratch) -> DataFrame:
         F.expr("pieces > 1 AS is_piece"),
     )
     routed = lookup(runs, shared, "minimiser", ["key", "start"], "inner")
-    return routed.groupBy("key").agg(F.collect_list(route).alias("routes"))
+    return routed.groupBy("key").agg(F.collect_set(route).alias("routes"))
 
 
 def _packed(routed_texts: DataFrame) -> DataFrame:
