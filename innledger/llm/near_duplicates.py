@@ -7,9 +7,14 @@
    share one of their rarest k-mers (Xiao et al., "Efficient similarity joins for near duplicate
    detection", 2008), which rules out texts that only have boilerplate in common. Under each such
    k-mer the nodes are aligned with the most central one, and then only pairs that are still in
-   different classes are aligned. No link within a bucket is lost.
+   different classes are aligned.
+4. Large classes that have the same k-mers in another order are kept apart by the triangle
+   inequality, at one alignment per node and class.
+
+No link within a bucket is lost in any of these steps.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 from hashlib import blake2b
 
@@ -20,9 +25,10 @@ from pyspark.sql import functions as F
 
 from innledger.llm.batches import Columns, lists, map_chunks
 from innledger.llm.documents import KEY_TYPE, keyed_texts, row_key, with_findings, without_keys
-from innledger.llm.order_minhash import OrderMinHash, labelled, within_distance
+from innledger.llm.order_minhash import OrderMinHash, edit_distance, labelled, within_distance
 from innledger.operators.components import connected_components
 from innledger.operators.joins import balanced_join, lookup
+from innledger.operators.sieve import sieve
 from innledger.sources.scratch import Scratch
 
 _CROWDED = 64
@@ -47,14 +53,20 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, hashing: OrderMinHash = OrderMinHash()
 ) -> DataFrame:
-    """One unchanged row of each of the :func:`near_duplicate_classes`, with its smallest id."""
+    """One unchanged row of each of the :func:`near_duplicate_classes`, with its smallest id.
+
+    Of rows that have the same id and text, the one whose other columns sort first as text stays.
+    """
     classes = _classes(docs, threshold, hashing)
     kept = without_keys(docs, classes.where("key != keeper"))
-    if classes.where("key = keeper").groupBy("key").count().where("count > 1").isEmpty():
+    repeated = classes.where("key = keeper").groupBy("key").count().where("count > 1")
+    repeated = Scratch(docs.sparkSession, "repeated-rows").save(repeated.select("key"))
+    if repeated.isEmpty():
         return kept
-    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("doc").cast("string")))
-    numbered = kept.select(F.struct("*").alias("doc"), row_key(kept).alias("key"))
-    return numbered.withColumn("copy", copy).where("copy = 1").select("doc.*")
+    suspects, others = sieve(kept, [row_key(kept)], repeated)
+    keyed = suspects.select(F.struct("*").alias("doc"), row_key(suspects).alias("key"))
+    firsts = keyed.groupBy("key").agg(F.expr("min_by(doc, string(doc)) AS doc"))
+    return others.union(firsts.select("doc.*"))
 
 
 def _classes(docs: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFrame:
@@ -72,7 +84,7 @@ def _classes(docs: DataFrame, threshold: float, hashing: OrderMinHash) -> DataFr
         )
         members = work.save(_shared_buckets(nodes, work))
         wanted = work.save(nodes.join(members.select("node").distinct(), "node").drop("sketches"))
-        candidates = with_findings(texts, wanted).dropDuplicates(["key"])
+        candidates = with_findings(texts, wanted)
         linker = _Linker(work.save(candidates.select("node", "text")), threshold, hashing, work)
 
         linked = work.save(wanted.join(linker.classes(members), "node"))
@@ -140,21 +152,28 @@ class _Linker:
         return self._merged(classes, rest.where("is_link"))
 
     def _aligned(self, pairs: DataFrame, skip: DataFrame | None = None) -> DataFrame:
-        """The distinct pairs ``a``, ``b`` with ``is_link``, shared out among tasks by ``b``."""
-        hashing, allowed = self._hashing, 1 - self._threshold
+        """The distinct pairs ``a``, ``b`` with ``is_link``."""
+        allowed = 1 - self._threshold
 
-        def align(chunk: pa.RecordBatch) -> Columns:
-            is_link = [
-                within_distance(a, b, int(allowed * max(len(a), len(b))))
-                for a, b in zip(hashing.kmers(chunk["other"]), hashing.kmers(chunk["text"]))
-            ]
-            return {"a": chunk["a"], "b": chunk["b"], "is_link": is_link}
+        def is_link(a: np.ndarray, b: np.ndarray) -> bool:
+            return within_distance(a, b, int(allowed * max(len(a), len(b))))
 
         pairs = pairs.select("a", "b").distinct()
-        pairs = self._work.save(pairs if skip is None else pairs.join(skip, ["a", "b"], "anti"))
+        new = pairs if skip is None else pairs.join(skip, ["a", "b"], "anti")
+        return self._measured(new, is_link, "is_link", "boolean")
+
+    def _measured(self, pairs: DataFrame, measure: Callable, name: str, kind: str) -> DataFrame:
+        """Add a ``measure`` of the k-mers of ``a`` and ``b``, sharing out the pairs by ``b``."""
+        hashing = self._hashing
+
+        def align(chunk: pa.RecordBatch) -> Columns:
+            measured = map(measure, hashing.kmers(chunk["other"]), hashing.kmers(chunk["text"]))
+            return {"a": chunk["a"], "b": chunk["b"], name: list(measured)}
+
+        pairs = self._work.save(pairs)
         texts = lookup(pairs, self._texts.toDF("a", "other"), "a", "b", "inner")
         texts = lookup(texts, self._texts.toDF("b", "text"), "b", "a", "inner", profile=pairs)
-        return self._work.save(map_chunks(texts, align, "a bigint, b bigint, is_link boolean"))
+        return self._work.save(map_chunks(texts, align, f"a bigint, b bigint, {name} {kind}"))
 
     def _rarest_kmers(self, nodes: DataFrame) -> DataFrame:
         """The k-mers that can be the rarest one which a node shares with a similar node.
@@ -187,22 +206,61 @@ class _Linker:
         return self._possible_pairs(lookup(rare, centres, "kmer", "node", "inner"))
 
     def _pairs_across_classes(self, rare: DataFrame, classes: DataFrame) -> DataFrame:
-        """Each pair has a node outside its k-mer's largest class, whose own are never paired."""
+        """Each pair has a node outside its k-mer's largest class, whose own are never paired.
+
+        Where a k-mer has several crowded classes, those are not paired with each other in full.
+        """
         classed = self._work.save(rare.join(classes, "node"))
         largest = (
             classed.groupBy("kmer", "class")
             .count()
             .groupBy("kmer")
-            .agg(F.expr("max(struct(count, class)).class AS largest"), F.count("*").alias("n"))
+            .agg(
+                F.expr("max(struct(count, class)).class AS largest"),
+                F.expr(f"count_if(count > {_CROWDED}) AS n_crowds"),
+                F.count("*").alias("n"),
+            )
             .where("n > 1")
         )
         mixed = self._work.save(lookup(classed, largest, "kmer", "node", "inner"))
-        outsiders = mixed.where("class != largest").selectExpr(
+        contested = mixed.where("n_crowds > 1")
+        if contested.isEmpty():
+            return self._pairs_of_outsiders(mixed, F.expr("class = largest"))
+        crowds = contested.groupBy("kmer", "class").count().where(f"count > {_CROWDED}")
+        mixed = self._work.save(lookup(mixed, self._work.save(crowds), ["kmer", "class"], "node"))
+        in_crowd = F.col("count").isNotNull()
+        pairs = self._pairs_of_outsiders(mixed, in_crowd | F.expr("class = largest"))
+        return pairs.union(self._pairs_across_crowds(mixed.where(in_crowd)))
+
+    def _pairs_of_outsiders(self, mixed: DataFrame, is_insider: Column) -> DataFrame:
+        """Under each k-mer, pair the nodes of different classes unless both are insiders."""
+        outsiders = mixed.where(~is_insider).selectExpr(
             "kmer", "struct(node, size, reach, class) AS other"
         )
         meetings = balanced_join(mixed, outsiders, "kmer", "node")
-        once = "class = largest OR class < other.class"
-        return self._possible_pairs(meetings.where(once))
+        return self._possible_pairs(meetings.where(is_insider | F.expr("class < other.class")))
+
+    def _pairs_across_crowds(self, crowds: DataFrame) -> DataFrame:
+        """Two texts are at least as far apart as their distances to any third one differ.
+
+        A class lies in rings around the node that it is named after. A node of another class is
+        measured against that centre, and meets only the rings near its own distance.
+        """
+        save, crowd = self._work.save, ["kmer", "centre"]
+        centres = crowds.selectExpr("kmer", "class AS centre").distinct()
+        facing = save(balanced_join(crowds, centres, "kmer", "node").where("centre <= class"))
+        spokes = facing.selectExpr("centre AS a", "node AS b").distinct()
+        distances = self._measured(spokes, edit_distance, "ring", "bigint")
+        placed = save(facing.join(distances.toDF("centre", "node", "ring"), ["centre", "node"]))
+
+        members = placed.where("centre = class")
+        visitors = placed.where("centre < class").selectExpr(
+            *crowd, "struct(node, size, reach, ring) AS other"
+        )
+        visits = balanced_join(visitors, members.select(*crowd, "ring").distinct(), crowd, "other")
+        size, gap = F.col("other.size"), F.abs(F.col("ring") - F.col("other.ring"))
+        near = save(visits.where(self._suffices(size, size + gap)))
+        return self._possible_pairs(balanced_join(members, near, [*crowd, "ring"], "node"))
 
     def _possible_pairs(self, meetings: DataFrame) -> DataFrame:
         reach, size = F.least("reach", "other.reach"), F.greatest("size", "other.size")

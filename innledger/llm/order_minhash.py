@@ -79,22 +79,28 @@ def labelled(kmers: np.ndarray) -> np.ndarray:
 def within_distance(a: np.ndarray, b: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn ``a`` into ``b``."""
     a, b = (a, b) if len(a) >= len(b) else (b, a)
-    if len(a) - np.count_nonzero(a[: len(b)] == b) <= limit:
-        return True
+    in_place = len(a) - np.count_nonzero(a[: len(b)] == b)
+    return bool(in_place <= limit) or edit_distance(a, b, limit) <= limit
+
+
+def edit_distance(a: np.ndarray, b: np.ndarray, limit: int | None = None) -> int:
+    """The fewest edits that turn ``a`` into ``b``, or any number above ``limit`` if it is more."""
+    a, b = (a, b) if len(a) >= len(b) else (b, a)
+    limit = len(a) if limit is None else limit
     shared = np.intersect1d(labelled(a), labelled(b), assume_unique=True)
     at_least = len(a) - min(len(shared), len(b))
     if at_least > limit:
-        return False
+        return at_least
     # Widening the band as needed makes the cost follow the distance, and not the limit.
     longer, shorter, band = a.tolist(), b.tolist(), max(_FIRST_BAND, 2 * at_least)
     while band < limit:
-        if _aligns_in_band(longer, shorter, band):
-            return True
+        if (distance := _distance_in_band(longer, shorter, band)) <= band:
+            return distance
         band *= 4
-    return _aligns_in_band(longer, shorter, limit)
+    return _distance_in_band(longer, shorter, limit)
 
 
-def _aligns_in_band(longer: list[int], shorter: list[int], limit: int) -> bool:
+def _distance_in_band(longer: list[int], shorter: list[int], limit: int) -> int:
     """Fill only the diagonals that a path of cost ``limit`` can reach, a column at a time.
 
     A column of the band is two bit vectors, of the rows where the distance goes up and down.
@@ -119,7 +125,7 @@ def _aligns_in_band(longer: list[int], shorter: list[int], limit: int) -> bool:
         if not free & final_diagonal:
             distance += 1
             if distance > limit:
-                return False
+                break
         rises, falls = down | whole ^ (free | up), free & up
         up, down = falls | whole ^ (free >> 1 | rises), free >> 1 & rises
-    return True
+    return distance

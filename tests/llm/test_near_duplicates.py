@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from innledger.llm import near_duplicates, order_minhash
 from innledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from innledger.llm.order_minhash import OrderMinHash, labelled, within_distance
 from innledger.llm.words import mix
@@ -45,6 +46,7 @@ def classes_by_brute_force(rows):
 def test_banded_alignment_agrees_with_the_full_table(a, b):
     a, b = mix(np.array(a, np.uint64)), mix(np.array(b, np.uint64))
     distance = int(edit_distance(a, b))
+    assert order_minhash.edit_distance(a, b) == distance
     assert within_distance(a, b, distance)
     assert not within_distance(a, b, distance - 1)
 
@@ -54,6 +56,7 @@ def test_the_band_widens_for_long_texts():
     moved = first[:1000] + first[1600:] + first[1000:1600]
     a, b = OrderMinHash().kmers(pa.array([" ".join(first), " ".join(moved)]))
     distance = int(edit_distance(a, b))
+    assert order_minhash.edit_distance(a, b) == distance
     assert within_distance(a, b, distance)
     assert not within_distance(a, b, distance - 1)
 
@@ -80,6 +83,30 @@ def test_clouds_chains_and_boilerplate_match_brute_force(spark, as_if_large):
     assert rows_of(found) == classes_by_brute_force(rows)
 
 
+def test_crowds_of_reordered_texts_are_not_paired_in_full(spark, monkeypatch):
+    aligned, measured = [], near_duplicates._Linker._measured
+
+    def counting(*arguments):
+        pairs = measured(*arguments)
+        aligned.append(pairs.count())
+        return pairs
+
+    def rotated(by, signature):
+        return [*words[by:], *words[:by], signature]
+
+    monkeypatch.setattr(near_duplicates._Linker, "_measured", counting)
+    words = prose(1, 104)
+    texts = [rotated(by, f"{by}/{copy}") for by in (0, 25, 66) for copy in range(70)]
+    # One link, between two outliers, joins the first two crowds.
+    texts += [rotated(8, "first"), rotated(17, "second")]
+    rows = list(enumerate(texts))
+    found = near_duplicate_classes(documents(spark, [(i, " ".join(text)) for i, text in rows]))
+    expected = classes_by_brute_force(rows)
+    assert rows_of(found) == expected
+    assert {class_id for _, class_id in expected} == {0, 140}
+    assert sum(aligned) < 10 * len(rows)
+
+
 def test_one_row_of_each_class_of_odd_rows_stays(spark):
     long, halves = prose(1, 200_000), prose(2, 100)
     stay = [(1, None), (3, "Two words"), (5, "two others"), (5, "same id"), (None, "no id")]
