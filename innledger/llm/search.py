@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from innledger.llm.batches import Columns, chunks, map_batches, map_chunks
-from innledger.llm.documents import KEY_TYPE, keyed_texts, valid_text
+from innledger.llm.documents import valid_text
 from innledger.llm.wand import BM25, Segment, Shard
 from innledger.llm.words import NOT_PUNCTUATION, Words
-from innledger.operators.joins import lookup
+from innledger.operators.joins import balanced_join, lookup
 from innledger.sources.scratch import Scratch
 
 _SEGMENT_BYTES = 8 << 20
@@ -82,14 +82,17 @@ def search(
     Returns ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``. Each distinct term of a query
     counts once, with a score in single precision, and of equal documents the smaller id wins. Only
     documents that share a term are returned, so a null or empty query has no rows. A query that is
-    repeated is answered once; one with a null id is answered like any other.
+    repeated is answered once; one with a null id is answered like any other. A text that many
+    queries have is searched for only once.
 
     ``shard_postings`` and ``block_terms`` bound a task's memory and never change the result.
     """
     if min(k, shard_postings, block_terms) < 1:
         raise ValueError("k, shard_postings and block_terms must be at least 1")
-    spark = queries.sparkSession
-    asked = _with_statistics(queries, index)
+    spark, scratch = queries.sparkSession, Scratch(queries.sparkSession, "queries")
+    texts = queries.select(F.col("query_id").cast("bigint"), valid_text().alias("text"))
+    texts = scratch.save(texts.withColumn("key", F.expr("unhex(left(sha2(text, 256), 32))")))
+    asked = _with_statistics(texts.select("key", "text").distinct(), index, scratch)
     n_terms = asked.selectExpr("nvl(sum(size(terms)), 1)").first()[0]
     n_postings = index.terms.selectExpr("nvl(sum(df), 0)").first()[0]
     lengths = index.segments.select(F.explode("lengths"))
@@ -115,10 +118,11 @@ def search(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield from _answers(batches, scoring, k, shard_postings)
 
-    found = map_batches(cells, answer, f"key {KEY_TYPE}, doc_id bigint, score double")
+    found = map_batches(cells, answer, "key binary, doc_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "doc_id"))
     best = found.withColumn("rank", rank).where(F.col("rank") <= k)
-    return best.select(F.col("key.doc_id").alias("query_id"), "rank", "doc_id", "score")
+    answered = balanced_join(texts.select("query_id", "key").distinct(), best, "key", "query_id")
+    return answered.select("query_id", "rank", "doc_id", "score")
 
 
 def _postings(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -153,16 +157,14 @@ def _unpacked(row: pa.StructScalar) -> Segment:
     return Segment(**lists, docs=docs, counts=counts)
 
 
-def _with_statistics(queries: DataFrame, index: InvertedIndex) -> DataFrame:
-    """Each query's ``key`` and those of its ``terms`` that the index has, with their ``dfs``."""
+def _with_statistics(texts: DataFrame, index: InvertedIndex, scratch: Scratch) -> DataFrame:
+    """Each text's ``key`` and those of its ``terms`` that the index has, with their ``dfs``."""
 
     def split(chunk: pa.RecordBatch) -> Columns:
         _, terms, number, text, _ = _postings(chunk["text"])
         return {"key": chunk["key"].take(text), "term": terms[number]}
 
-    scratch = Scratch(queries.sparkSession, "queries")
-    texts = keyed_texts(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    terms = scratch.save(map_chunks(texts, split, f"key {KEY_TYPE}, term bigint"))
+    terms = scratch.save(map_chunks(texts, split, "key binary, term bigint"))
     known = lookup(terms, index.terms, "term", "key", "inner").groupBy("key")
     lists = known.agg(F.expr("collect_list(struct(term, df)) AS known"))
     return scratch.save(lists.selectExpr("key", "known.term AS terms", "known.df AS dfs"))

@@ -51,6 +51,7 @@ def test_shards_and_blocks_give_the_exact_top_k_of_odd_rows(spark, as_if_large,
     docs += [(601, None), (602, ""), (None, "tie"), (603, text(200_000) + " needle")]
     asked = [(i, text(1 + i)) for i in range(30)] + [(None, "needle É"), (40, None)]
     asked += [(41, "absent")] + [(42, "tie w1 tie")] * 2
+    asked += [(i, "a tie of copies") for i in range(50, 80)]
     rows = with_clashing_columns(documents(spark, docs), "task").repartition(20)
     index = build_index(rows, str(tmp_path))
     found = search(index, asking(spark, asked), 5, shard_postings=500, block_terms=150)
