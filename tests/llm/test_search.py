@@ -72,6 +72,27 @@ def test_most_documents_are_never_scored():
     assert shard.pivots_scored < 200
 
 
+def test_long_queries_skip_other_vocabularies_and_score_little_beyond_their_best():
+    draw = np.random.default_rng(1)
+    counts = np.zeros((1200, 3000), np.int64)
+    for language in range(3):
+        rates = 12 / np.arange(1, 401)[:, None]
+        counts[language::3, language::3] = draw.poisson(rates, (400, 1000))
+    counts[0] += 1
+    terms, docs = counts.nonzero()
+    lengths, sizes = counts.sum(axis=0), np.bincount(terms)
+    segment = Segment(np.arange(3000), lengths, np.arange(1200), sizes, docs, counts[terms, docs])
+    scoring = BM25(3000, lengths.mean(), 1.2, 0.75)
+    shard = Shard([segment], np.arange(1200), scoring.idf(sizes), scoring)
+    asked = [counts[:, doc].nonzero()[0] for doc in range(30)]
+    impacts = scoring.impacts(scoring.idf(sizes)[:, None], counts, lengths)
+    best = [sorted(impacts[query].sum(axis=0, dtype=float))[-10:] for query in asked]
+    found = shard.tops(asked, 10, [scores[0] for scores in best])
+    assert [sorted(scores)[-10:] for _, scores in found] == best
+    assert shard.pivots_scored < 12 * len(asked)
+    assert shard.blocks_skipped >= 2 * len(asked)
+
+
 def test_no_documents_no_words_or_no_queries_give_no_rows(spark, tmp_path):
     one = [(1, "word")]
     for case, (docs, asked) in enumerate([([], one), ([(1, "")], one), (one, [])]):
