@@ -8,7 +8,7 @@ the partition is already very large, so :func:`balanced_join` spreads hot keys i
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.frequent import frequent_values
@@ -64,6 +64,17 @@ def probing(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
     return narrowed.where(key.isin(lowest) | in_range)
 
 
+def common_range(one: DataFrame, other: DataFrame, column: str) -> Column:
+    """Whether a value is between the least and the greatest of both tables, as shared ones are."""
+    value, inside = F.col(column), F.col(column).isNotNull()
+    for table in (one, other):
+        least, greatest = table.agg(F.min(value), F.max(value)).first()
+        if least is None:
+            return F.lit(False)
+        inside &= value.between(least, greatest)
+    return inside
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -7,7 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
-from innledger.operators.joins import Keys, key_list, probing
+from innledger.operators.joins import Keys, common_range, key_list, probing
+from innledger.operators.sieve import bypass
+from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import broadcast_if_small, input_bytes, is_small
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -38,6 +41,38 @@ def missing_from(batch: DataFrame, stored: DataFrame, key: Keys) -> DataFrame:
     return batch.join(probing(stored.select(*keys), batch, keys), keys, "left_anti")
 
 
+def unstored(batch: DataFrame, stored: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """:func:`missing_from` for wide rows that are cheap to read again, of which few are shuffled.
+
+    The keys are compared alone. The rows are then picked by the new keys or by the stored ones,
+    whichever are fewer.
+    """
+    if is_small(batch) or is_small(stored):
+        return missing_from(batch, stored, key)
+    in_range = common_range(batch, stored, key)
+    offered = batch.where(in_range).select(key)
+    known = probing(stored.where(in_range).selectExpr(key, "'old' AS _age"), offered, key)
+    by_age = scratch.split(offered.join(known, key, "left"), F.expr("nvl(_age, 'new')"))
+    if "old" not in by_age:
+        return batch
+    if "new" not in by_age:
+        return batch.where(~in_range)
+
+    fewer = min(by_age, key=lambda age: input_bytes(by_age[age]))
+    keys = by_age[fewer].select(key)
+    suspects, others = bypass(batch.where(in_range), [F.col(key)], keys)
+    if fewer == "new":
+        new = suspects.join(broadcast_if_small(keys), key, "left_semi")
+    else:
+        new = suspects.join(broadcast_if_small(keys), key, "left_anti").unionByName(others)
+    return batch.where(~in_range).unionByName(new)
+
+
+def repeated_keys(rows: DataFrame, key: Keys) -> DataFrame:
+    """The keys that several rows have. Nulls are equal."""
+    return rows.groupBy(*key_list(key)).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+
+
 def first_missing(batch: DataFrame, stored: DataFrame, key: Keys, order: Keys) -> DataFrame:
     """What insert-or-ignore adds: stored rows win, and within the batch a key's first row does."""
     keys = key_list(key)

@@ -126,13 +126,17 @@ def valid_rows(csv_records: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def stage_records(
-    records: DataFrame, scratch: Scratch, specs: Sequence[TableSpec] = OPERATIONAL_TABLES
+    records: DataFrame,
+    scratch: Scratch,
+    specs: Sequence[TableSpec] = OPERATIONAL_TABLES,
+    *,
+    valid_texts: bool = True,
 ) -> dict[str, DataFrame]:
     """Inspect records once and save them by table, for jobs that need them several times.
 
     Each table that has records maps to them, with ``fault``, a readable ``detail`` and the
     table's columns, which are null unless the record is valid. Records that name no table are
-    under ``UNKNOWN_TABLE``.
+    under ``UNKNOWN_TABLE``. Without ``valid_texts`` only faulty records keep their ``raw_text``.
     """
     kept = [*(column for column in records.columns if column != "fields"), "fault", "detail"]
     widest = max(len(spec.fields) for spec in specs)
@@ -147,8 +151,11 @@ def stage_records(
         .withColumn("detail", F.expr(detail))
         .selectExpr(*kept, *positions)
     )
+    if not valid_texts:
+        flat = flat.withColumn("raw_text", F.expr("if(fault IS NULL, NULL, raw_text)"))
     known = F.col("target_table").isin([spec.name for spec in specs])
-    staged = scratch.split(flat, F.when(known, F.col("target_table")).otherwise(UNKNOWN_TABLE))
+    label = F.when(known, F.col("target_table")).otherwise(UNKNOWN_TABLE)
+    staged = scratch.split(flat, label, wide=True)
 
     typed = {spec.name: _typed_positions(spec) for spec in specs}
     return {name: rows.selectExpr(*kept, *typed.get(name, ())) for name, rows in staged.items()}

@@ -47,7 +47,7 @@ def find_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
     line, ``line_count``, and the unchanged ``raw_text`` without its last line end.
     """
     added = [name for name in lines.columns if name not in (*_BLOCK, "text")]
-    saved = scratch.save(lines.withColumn("record_id", F.monotonically_increasing_id()))
+    saved = scratch.save(lines.withColumn("record_id", F.monotonically_increasing_id()), wide=True)
     numbered = _numbered(saved, scratch).where("line_no > 1")
     members = scratch.save(_lines_of_long_records(numbered, scratch))
 

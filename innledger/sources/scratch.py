@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from innledger.sources.files import Folder, TemporaryFolder
 
+TIGHT = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+"""Write options for whole rows. Bare keys would shrink until far too many pass for a broadcast."""
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
@@ -49,18 +52,21 @@ class Scratch:
     def path(self, name: str) -> str:
         return f"{self._folder}/{name}"
 
-    def save(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once and return them with their lineage cut and their size known."""
+    def save(self, rows: DataFrame, *, wide: bool = False) -> DataFrame:
+        """Compute ``rows`` once and return them with their lineage cut and their size known.
+
+        ``wide`` rows are compressed more tightly.
+        """
         path = self.path(uuid4().hex)
-        rows.write.parquet(path)
+        rows.write.options(**(TIGHT if wide else {})).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
-    def split(self, rows: DataFrame, label: Column) -> dict[str, DataFrame]:
+    def split(self, rows: DataFrame, label: Column, *, wide: bool = False) -> dict[str, DataFrame]:
         """Save ``rows`` in one pass as one table per label. Labels are a few plain words."""
         spark, path = self._spark, self.path(uuid4().hex)
         # Building dictionaries of raw text costs more than it saves on files this short-lived.
         writer = rows.withColumn("label", label).write.option("parquet.enable.dictionary", False)
-        writer.parquet(path, partitionBy="label")
+        writer.options(**(TIGHT if wide else {})).parquet(path, partitionBy="label")
         return {
             name.removeprefix("label="): spark.read.schema(rows.schema).parquet(f"{path}/{name}")
             for name in Folder(spark, path).names()

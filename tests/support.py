@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with their SQL statement."""
 
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
@@ -10,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from innledger.schema.operational import FEEDS, OPERATIONAL_TABLES
 from innledger.schema.spec import TableSpec
@@ -66,6 +67,20 @@ def plan_of(result: DataFrame, mode: str = "simple") -> str:
     return plan.getvalue()
 
 
+@contextmanager
+def shuffled_columns() -> Iterator[set[str]]:
+    """Gathers the names of the columns that the enclosed Parquet writes plan to shuffle."""
+    names, write = set(), DataFrameWriter.parquet
+
+    def noting(writer: DataFrameWriter, *args: object, **options: object) -> None:
+        for columns in re.findall(r"\) Exchange\nInput.*", plan_of(writer._df, "formatted")):
+            names.update(re.findall(r"(\w+)#", columns))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", noting):
+        yield names
+
+
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with views of an extract's tables and of the given results."""
     connection = duckdb.connect()
