@@ -24,7 +24,7 @@ from innledger.operators.constraints import ConstraintError, require_valid, take
 from innledger.operators.history import merge_history
 from innledger.operators.joins import matching, probing
 from innledger.operators.keys import next_keys
-from innledger.operators.merge import missing_from, union_all
+from innledger.operators.merge import missing_from, union_all, unstored
 from innledger.plans import dimensions, facts
 from innledger.plans.audit import log_counts
 from innledger.plans.guest_timeline import TRACKED
@@ -68,7 +68,7 @@ _FACT_INPUTS = {
 }
 
 AllStays = Callable[[], DataFrame] | None
-"""Gives every booking with its keys, where several tables share those lookups."""
+"""Gives every booking with its keys, where the first loads of several tables share that."""
 
 _log = logging.getLogger(__name__)
 
@@ -280,7 +280,7 @@ class Refresh:
                     theirs = scratch.save(theirs.select("booking_code", "guest_code"))
                     links = links.union(facts.booking_guest_links(theirs, unlinked))
                 links = scratch.save(links)
-            elif all_stays:
+            elif all_stays and table.is_empty():
                 links = facts.stay_links(all_stays())
             else:
                 links = facts.booking_guest_links(self.source["bookings"], dim_guest)
@@ -289,9 +289,8 @@ class Refresh:
     def _load_bookings(
         self, table: Table, progress: Progress, all_stays: AllStays
     ) -> RefusedBatch | None:
-        if all_stays and not progress.increment("bookings"):
-            stays = missing_from(all_stays(), table.read(), "booking_code")
-            rows = facts.booking_facts(stays, self.warehouse, self._all_days)
+        if all_stays and table.is_empty() and not progress.increment("bookings"):
+            rows = facts.booking_facts(all_stays(), self.warehouse, self._all_days)
             return self._add_facts(table, rows)
         with Scratch(table.spark, "pending") as scratch:
             bookings, waiting = self._pending(table, progress, scratch)
@@ -302,7 +301,7 @@ class Refresh:
     ) -> RefusedBatch | None:
         with Scratch(table.spark, "pending") as scratch:
             payments, waiting = self._pending(table, progress, scratch)
-            if all_stays and not progress.increment("bookings"):
+            if all_stays and table.is_empty() and not progress.increment("bookings"):
                 return self._add_facts(table, self._paid_stays(payments, all_stays()), waiting)
             return self._add_facts(table, self.payment_facts(payments, scratch), waiting)
 
@@ -324,10 +323,10 @@ class Refresh:
         if not increment and fact.is_empty():
             return spread(self.source[source.name], source.key), None
         unseen = self._unseen(source.name, progress).select(*source.columns)
-        pending = missing_from(unseen, fact.read(), source.key)
         if not increment:
-            return scratch.save(pending), None
+            return scratch.save(unstored(unseen, fact.read(), source.key, scratch), wide=True), None
 
+        pending = missing_from(unseen, fact.read(), source.key)
         aside = fact.rejects(f"source struct<{source.ddl()}>, reasons string")
         retried = missing_from(aside.select("source.*", "reasons"), unseen, source.key)
         bookings, waiting = progress.increment("bookings"), None

@@ -1,15 +1,23 @@
 """Large loads compare keys, and move whole rows only where they must. All records are made up."""
 
+from datetime import date
+from unittest.mock import patch
+
 import pytest
 
 from innledger.operators import merge
-from innledger.plans import load
-from innledger.sources.layers import operational_layer
+from innledger.plans import facts, load
+from innledger.plans.refresh import Refresh
+from innledger.schema.warehouse import WAREHOUSE_TABLES
+from innledger.sources.layers import operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
+from tests.inn import booking, inn, payment
 from tests.support import rows_of, shuffled_columns
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
+JANUARY = date(2025, 1, 1)
+
 
 def guest_files(folder, *guests):
     """A CSV folder with guests given as code, email and country."""
@@ -61,3 +69,21 @@ def test_unstored_rows_keep_their_repeats_and_null_keys(spark, known):
         stored = scratch.save(spark.createDataFrame([(key,) for key in known], "k int"))
         found = rows_of(merge.unstored(batch, stored, "k", scratch), "place")
     assert found == [(place,) for key, place in rows if key is None or key not in known]
+
+
+def test_a_later_run_looks_up_only_the_bookings_of_missing_facts(spark, tmp_path):
+    stays, looked_up = [booking(f"B{n}") for n in range(3000)], set()
+    warehouse, keyed_stays = warehouse_layer(spark, str(tmp_path / "warehouse")), facts.keyed_stays
+    first = inn(spark, tmp_path / "first", bookings=stays[:-1], payments=[payment()])
+    Refresh(first, warehouse, JANUARY).load(WAREHOUSE_TABLES)
+
+    def noting(bookings, *others):
+        looked_up.update(rows_of(bookings, "booking_code"))
+        return keyed_stays(bookings, *others)
+
+    paid = [payment(), payment("P2", "B7")]
+    later = inn(spark, tmp_path / "later", bookings=stays, payments=paid)
+    with patch.object(facts, "keyed_stays", noting):
+        Refresh(later, warehouse, JANUARY).load(WAREHOUSE_TABLES[-3:], with_parents=False)
+    assert looked_up == {("B2999",), ("B7",)}
+    assert [warehouse[spec.name].count() for spec in WAREHOUSE_TABLES[-3:]] == [3000, 3000, 2]
