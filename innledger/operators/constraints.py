@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
-from innledger.operators.joins import probing
+from innledger.operators.joins import common_range, probing
 from innledger.operators.merge import union_all
 from innledger.schema.spec import TableSpec
 from innledger.sources.sizing import is_code_list, is_small
@@ -61,7 +61,14 @@ def taken_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> str:
     """Says how many of the rows' primary and alternate keys are stored already; empty if none."""
     causes = []
     for key in map(list, filter(None, (spec.primary_key, spec.alternate_key))):
-        if count := rows.join(probing(stored.select(*key), rows, key), key, "left_semi").count():
+        offered, known = rows.select(*key), stored.select(*key)
+        if not (is_small(offered) or is_small(known)):
+            # Fresh surrogate keys are above all stored ones, so that none is left to shuffle.
+            in_range = common_range(offered, known, key[0])
+            offered, known = offered.where(in_range), known.where(in_range)
+            if offered.isEmpty():
+                continue
+        if count := offered.join(probing(known, offered, key), key, "left_semi").count():
             causes.append(f"{spec.name} {' '.join(key)} is stored already ({count} rows)")
     return "; ".join(causes)
 

@@ -5,14 +5,14 @@ from unittest.mock import patch
 
 import pytest
 
-from innledger.operators import merge
+from innledger.operators import constraints, merge
 from innledger.plans import facts, load
 from innledger.plans.refresh import Refresh
-from innledger.schema.warehouse import WAREHOUSE_TABLES
+from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
 from innledger.sources.layers import operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
 from tests.inn import booking, inn, payment
-from tests.support import rows_of, shuffled_columns
+from tests.support import rows_of, shuffled_columns, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -87,3 +87,12 @@ def test_a_later_run_looks_up_only_the_bookings_of_missing_facts(spark, tmp_path
         Refresh(later, warehouse, JANUARY).load(WAREHOUSE_TABLES[-3:], with_parents=False)
     assert looked_up == {("B2999",), ("B7",)}
     assert [warehouse[spec.name].count() for spec in WAREHOUSE_TABLES[-3:]] == [3000, 3000, 2]
+
+
+def test_only_keys_within_the_stored_range_are_compared_on_write(spark):
+    stored = values(spark, "booking_fact_id, booking_code", "(1, 'B1'), (2, 'B3'), (3, 'B5')")
+    rows = values(spark, "booking_fact_id, booking_code", "(4, 'B4'), (5, 'B5'), (6, 'B6')")
+    with patch.object(constraints, "probing", wraps=constraints.probing) as probes:
+        cause = constraints.taken_keys(rows, stored, FACT_BOOKINGS)
+    assert cause == "fact_bookings booking_code is stored already (1 rows)"
+    assert [rows_of(call.args[1]) for call in probes.call_args_list] == [[("B4",), ("B5",)]]
