@@ -49,7 +49,12 @@ def dated_by(facts: DataFrame, warehouse: Tables, day_key: str) -> DataFrame:
 
 def labelled(warehouse: Layer, spec: TableSpec, *labels: str) -> DataFrame:
     """A warehouse table with its lineage and the named columns of the dimensions it points to."""
-    stored = rows = warehouse.tables[spec.name].read(lineage=True)
+    return with_labels(warehouse.tables[spec.name].read(lineage=True), warehouse, spec, *labels)
+
+
+def with_labels(stored: DataFrame, warehouse: Tables, spec: TableSpec, *labels: str) -> DataFrame:
+    """The same for some of the table's rows."""
+    rows = stored
     for link in spec.foreign_keys:
         wanted = [label for label in labels if label in link.parent.columns]
         if wanted:

@@ -4,14 +4,18 @@ A restated fact keeps its id and, unless its guest is another one now, its guest
 facts that change are written, together with those that no longer load and are set aside.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.operators.joins import lookup, probing
 from innledger.operators.merge import differing_columns, nested
 from innledger.plans.corrections import correct_rows
+from innledger.plans.parallel import side_by_side
 from innledger.plans.refresh import Refresh, fact_route, with_source_copy
 from innledger.schema.operational import BOOKINGS, PAYMENTS
+from innledger.schema.spec import TableSpec
 from innledger.schema.warehouse import (
     BRIDGE_BOOKING_GUESTS,
     FACT_BOOKINGS,
@@ -19,6 +23,7 @@ from innledger.schema.warehouse import (
     WAREHOUSE_TABLES,
 )
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import broadcast_if_small
 from innledger.sources.tables import Table
 
 
@@ -40,21 +45,31 @@ def restate_facts(run: Refresh, booking_codes: DataFrame, payment_codes: DataFra
     with Scratch(warehouse.spark, "restatement") as scratch:
         bookings = scratch.save(_named(run.source["bookings"].drop("notes"), booking_codes))
         all_payments = run.source["payments"].drop("notes")
-        named = (_named(all_payments, codes) for codes in (payment_codes, booking_codes))
-        payments = scratch.save(DataFrame.unionByName(*named).distinct())
-
-        for spec, rows in (
-            (FACT_BOOKINGS, run.booking_facts(bookings)),
-            (FACT_PAYMENTS, run.payment_facts(payments, scratch)),
-        ):
-            _restate(warehouse.tables[spec.name], scratch.save(rows), guests, scratch)
+        named = _named(all_payments, payment_codes)
+        payments = scratch.save(named.unionByName(_paying(all_payments, booking_codes)).distinct())
+        wanted = {
+            FACT_BOOKINGS: partial(run.booking_facts, bookings),
+            FACT_PAYMENTS: partial(run.payment_facts, payments, scratch),
+        }
+
+        def restate(spec: TableSpec) -> None:
+            _restate(warehouse.tables[spec.name], scratch.save(wanted[spec]()), guests, scratch)
+
+        side_by_side(warehouse.spark, list(wanted), restate)
         bridge = warehouse.tables[BRIDGE_BOOKING_GUESTS.name]
         _unlink_former_guests(bridge, bookings, guests, scratch)
 
 
 def _named(rows: DataFrame, codes: DataFrame) -> DataFrame:
+    """The rows with one of the codes. No code has many rows, so none needs to be spread."""
+    code = codes.columns
+    return probing(rows, codes, code).join(broadcast_if_small(codes), code, "left_semi")
+
+
+def _paying(payments: DataFrame, codes: DataFrame) -> DataFrame:
+    """The payments of some bookings, one of which may have most of them."""
     code = codes.columns
-    return lookup(probing(rows, codes, code), codes.distinct(), code, rows.columns, "inner")
+    return lookup(probing(payments, codes, code), codes.distinct(), code, payments.columns, "inner")
 
 
 def _restate(fact: Table, wanted: DataFrame, guests: DataFrame, scratch: Scratch) -> None:

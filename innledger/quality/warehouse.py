@@ -8,8 +8,9 @@ from innledger.functions.money import TOTAL, net_amount, or_zero, total
 from innledger.operators.constraints import row_counts, violations
 from innledger.operators.history import current_versions, history_faults
 from innledger.operators.joins import lookup
-from innledger.operators.merge import differing_columns, nested, union_all
-from innledger.operators.star import dated_by, labelled
+from innledger.operators.merge import differing_columns, nested, repeated_keys, union_all
+from innledger.operators.sieve import sieve
+from innledger.operators.star import dated_by, with_labels
 from innledger.plans import dimensions
 from innledger.plans.facts import (
     OUTSIDE_CALENDAR,
@@ -20,9 +21,11 @@ from innledger.plans.facts import (
 )
 from innledger.plans.guest_timeline import COPIED
 from innledger.plans.load import quarantine
+from innledger.plans.parallel import side_by_side
 from innledger.plans.refresh import DEFAULT_CALENDAR, all_set_aside
 from innledger.schema.spec import TableSpec
 from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
+from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import code_list
 from innledger.sources.tables import Layer, Tables
 
@@ -68,23 +71,41 @@ def layer_balance(operational: Layer, warehouse: Layer) -> DataFrame:
 
 
 def facts_side_by_side(before: Layer, after: Layer) -> DataFrame:
-    """Each fact of two states of a warehouse, with its old and new members, day and amount."""
+    """Each fact of two states of a warehouse, with its old and new members, day and amount.
+
+    A fact that both states read from the same file is looked up once and not joined to itself,
+    as the members that it points to never change their codes.
+    """
     shown = ("hotel_code", "guest_code", "status_code", "date_key", "amount")
     sources = {
         FACT_BOOKINGS: ("status_code", "check_in_date_key", "total_price"),
         FACT_PAYMENTS: ("string(NULL)", "payment_date_key", "net_amount"),
     }
 
-    def side(warehouse: Layer, spec: TableSpec, age: str) -> DataFrame:
-        facts = labelled(warehouse, spec, *shown[:3])
+    def side(rows: DataFrame, warehouse: Layer, spec: TableSpec, age: str) -> DataFrame:
+        facts = with_labels(rows, warehouse, spec, *shown[:3])
         values = facts.selectExpr(*spec.alternate_key, *shown[:2], *sources[spec])
         return values.toDF("row_code", *(f"{age}_{name}" for name in shown))
 
+    def paired(spec: TableSpec) -> DataFrame:
+        old, new = (state.tables[spec.name].pinned() for state in (before, after))
+        code, scratch = F.col(*spec.alternate_key), Scratch(before.spark, "changed-facts")
+        changed = old.rows_unknown_to(new).union(new.rows_unknown_to(old))
+        # A code that is null or repeated does not pair a row with just itself.
+        to_join = changed.union(old.read().where(code.isNull())).select(code)
+        to_join = scratch.save(to_join.union(repeated_keys(old.read(), spec.alternate_key)))
+        (was, same), (now, _) = (sieve(table.read(), [code], to_join) for table in (old, new))
+        copies = {f"new_{name}": F.col(f"old_{name}") for name in shown}
+        return (
+            side(scratch.save(was), before, spec, "old")
+            .join(side(scratch.save(now), after, spec, "new"), "row_code", "full")
+            .unionByName(side(same, before, spec, "old").withColumns(copies))
+        )
+
     columns = [f"{age}_{name}" for name in shown for age in ("old", "new")]
+    pairs = side_by_side(before.spark, list(sources), paired)
     return union_all(
-        side(before, spec, "old")
-        .join(side(after, spec, "new"), "row_code", "full")
-        .select(F.lit(spec.name).alias("table_name"), "row_code", *columns)
+        pairs[spec].select(F.lit(spec.name).alias("table_name"), "row_code", *columns)
         for spec in sources
     )
 

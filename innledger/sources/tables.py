@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from innledger.operators.joins import probing
+from innledger.operators.joins import matching, probing
 from innledger.operators.sieve import bypass
 from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import TableSpec
@@ -162,6 +162,16 @@ class Table:
             return None
         return Increment(*(self._current(latest, part, latest.schema) for part in (old, new)))
 
+    def rows_unknown_to(self, other: Table) -> DataFrame:
+        """At least all rows that another state of the table lacks, as its batches tell."""
+        own, theirs, schema = self.version(), other.version(), self.spec.ddl()
+        rows = self._read([folder for folder in own.rows if folder not in theirs.rows], schema)
+        if retired := [folder for folder in theirs.retired if folder not in own.retired]:
+            key, keys = [*self.spec.primary_key], other._retired(replace(theirs, retired=retired))
+            suspects = matching(self._read(own.rows, schema), keys, key)
+            rows = rows.unionByName(suspects.join(broadcast_if_small(keys), key, "left_semi"))
+        return rows
+
     def note_inputs(self, bookmarks: dict[str, str]) -> None:
         """Keep the inputs' bookmarks with the rows, until the table starts over."""
         base = self.version()

@@ -4,10 +4,12 @@ from datetime import date
 from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
-from innledger.operators import constraints, merge
+from innledger.operators import constraints, merge, star
 from innledger.plans import facts, load
 from innledger.plans.refresh import Refresh
+from innledger.quality.warehouse import facts_side_by_side
 from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
 from innledger.sources.layers import operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
@@ -96,3 +98,26 @@ def test_only_keys_within_the_stored_range_are_compared_on_write(spark):
         cause = constraints.taken_keys(rows, stored, FACT_BOOKINGS)
     assert cause == "fact_bookings booking_code is stored already (1 rows)"
     assert [rows_of(call.args[1]) for call in probes.call_args_list] == [[("B4",), ("B5",)]]
+
+
+def test_facts_that_two_states_share_are_looked_up_once(spark, tmp_path):
+    stays = [booking(code) for code in ("B1", "B2", "B3", "twice", "twice", None)]
+    warehouse = warehouse_layer(spark, str(tmp_path / "warehouse"))
+    Refresh(inn(spark, tmp_path, bookings=stays), warehouse, JANUARY).load(WAREHOUSE_TABLES)
+    before, price = warehouse.pinned(), F.lit(9).cast("decimal(12,2)")
+    warehouse.tables["fact_bookings"].update(
+        values(spark, "booking_code", "('B2'), ('B3')"),
+        lambda rows: rows.where("booking_code = 'B2'").withColumn("total_price", price),
+    )
+    with patch.object(star, "lookup", wraps=star.lookup) as lookups:
+        pairs = facts_side_by_side(before, warehouse)
+    assert rows_of(pairs, "row_code", "old_amount", "new_amount", "new_guest_code") == [
+        (None, None, 200, "G1"),
+        (None, 200, None, None),
+        ("B1", 200, 200, "G1"),
+        ("B2", 200, 9, "G1"),
+        ("B3", 200, None, None),
+        *[("twice", 200, 200, "G1")] * 4,
+    ]
+    by_guest = (call.kwargs["profile"] for call in lookups.mock_calls if "guest_key" in call.args)
+    assert sum(rows.where("booking_code = 'B1'").count() for rows in by_guest) == 1
