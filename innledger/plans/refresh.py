@@ -168,7 +168,8 @@ class Refresh:
         users = {BRIDGE_BOOKING_GUESTS, FACT_BOOKINGS, FACT_PAYMENTS}.intersection(wanted)
         if len(users) < 2 or all(is_small(self.source[name]) for name in ("guests", "rooms")):
             return None
-        return once(lambda: scratch.save(self._keyed_stays(self.source["bookings"].drop("notes"))))
+        bookings = self.source["bookings"].drop("notes")
+        return once(lambda: scratch.save(self._keyed_stays(bookings), wide=True))
 
     def _load_table(
         self, spec: TableSpec, all_stays: AllStays, validate: bool, attempt: int = 1

@@ -33,7 +33,7 @@ from innledger.schema.operational import OPERATIONAL_TABLES
 from innledger.schema.spec import TableSpec
 from innledger.schema.warehouse import WAREHOUSE_TABLES
 from innledger.sources.files import Folder
-from innledger.sources.scratch import Scratch
+from innledger.sources.scratch import TIGHT, Scratch
 from innledger.sources.sizing import broadcast_if_small
 
 Tables = Mapping[str, DataFrame]
@@ -326,7 +326,7 @@ class Table:
             places["period"] = F.when(places["part"] == ROWS, F.expr(self.spec.filed_by))
         placed = batch.withColumns({**places, "_version": _successor_number(base)})
         ordered = placed.sortWithinPartitions(*places, *self.spec.sorted_by)
-        ordered.write.parquet(f"{self.path}/{name}", partitionBy=list(places))
+        ordered.write.options(**TIGHT).parquet(f"{self.path}/{name}", partitionBy=list(places))
         written = Folder(self.spark, f"{self.path}/{name}")
         rows, rejects = (
             [f"{name}/part={part}"] if written.has(f"part={part}") else []

@@ -3,6 +3,7 @@
 from datetime import date
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,12 @@ def test_facts_that_two_states_share_are_looked_up_once(spark, tmp_path):
     ]
     by_guest = (call.kwargs["profile"] for call in lookups.mock_calls if "guest_key" in call.args)
     assert sum(rows.where("booking_code = 'B1'").count() for rows in by_guest) == 1
+
+
+def test_stored_batches_are_compressed_tightly(spark, tmp_path):
+    extract = inn(spark, tmp_path / "extract", bookings=[booking()])
+    layer = operational_layer(spark, str(tmp_path / "layer"))
+    layer.tables["bookings"].append(extract["bookings"])
+    (file,) = (tmp_path / "layer").rglob("*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+    assert rows_of(layer["bookings"]) == rows_of(extract["bookings"])
