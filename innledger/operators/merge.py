@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
 from innledger.operators.joins import Keys, common_range, key_list, probing
-from innledger.operators.sieve import bypass
+from innledger.operators.sieve import bypass, sieve
 from innledger.sources.scratch import Scratch
 from innledger.sources.sizing import broadcast_if_small, input_bytes, is_small
 
@@ -80,6 +80,24 @@ def first_missing(batch: DataFrame, stored: DataFrame, key: Keys, order: Keys) -
     return first_per_key(batch, keys, order).join(known, keys, "left_anti")
 
 
+def first_unstored(
+    batch: DataFrame, stored: DataFrame, key: Keys, order: Keys, scratch: Scratch
+) -> DataFrame:
+    """:func:`first_missing` for wide rows that are cheap to read again.
+
+    The keys are compared alone, and a row whose key is neither stored nor repeated stays in place.
+    """
+    if is_small(batch):
+        return first_missing(batch, stored, key, order)
+    keys = key_list(key)
+    known = probing(stored.where(common_range(stored, batch, keys[0])).select(*keys), batch, keys)
+    contested = scratch.save(repeated_keys(batch.select(*keys).union(known), keys))
+    if contested.isEmpty():
+        return batch
+    suspects, others = sieve(batch, [F.col(name) for name in keys], contested)
+    return first_missing(scratch.save(suspects, wide=True), stored, keys, order).unionByName(others)
+
+
 def upsert(stored: DataFrame, changes: DataFrame, key: Keys) -> DataFrame:
     """``stored`` with each row of ``changes``, one per key, replacing its key's row or added."""
     return stored.join(changes, key_list(key), "left_anti").unionByName(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from innledger.operators.joins import Keys, matching
-from innledger.operators.merge import first_missing, missing_from, union_all
+from innledger.operators.merge import first_missing, first_unstored, missing_from, union_all
 from innledger.operators.records import UNKNOWN_TABLE, data_records, stage_records, with_defaults
 from innledger.operators.sieve import bypass
 from innledger.plans import admission
@@ -181,10 +181,18 @@ def quarantine(layer: Layer) -> DataFrame:
     return layer.side_table(QUARANTINE).read()
 
 
-def insert_ignore(table: Table, batch: DataFrame, order: Keys = "record_id") -> None:
-    """Append the first row of each key that is not stored yet, without looking at parents."""
-    table = table.pinned()
-    table.append(first_missing(batch, table.read(), table.spec.primary_key, order))
+def insert_ignore(
+    table: Table, batch: DataFrame, order: Keys = "record_id", scratch: Scratch | None = None
+) -> None:
+    """Append the first row of each key that is not stored yet, without looking at parents.
+
+    Give a ``scratch`` if the batch is cheap to read again; then few of its rows are shuffled.
+    """
+    table, key = table.pinned(), table.spec.primary_key
+    if scratch:
+        table.append(first_unstored(batch, table.read(), key, order, scratch))
+    else:
+        table.append(first_missing(batch, table.read(), key, order))
 
 
 def _judged(staged: DataFrame, verdicts: admission.Verdicts) -> DataFrame:

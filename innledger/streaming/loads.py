@@ -60,10 +60,10 @@ def load_both_layers(
     def load(batch: DataFrame, _: int) -> None:
         def store(name: str) -> None:
             table = operational.tables[name]
-            insert_ignore(table, arrived[name].select(f"{name}.*"), table.spec.columns[1:])
+            insert_ignore(table, arrived[name].select(f"{name}.*"), table.spec.columns[1:], scratch)
 
         with Scratch(warehouse.spark, "arrivals") as scratch:
-            arrived = scratch.split(batch, F.col("table_name"))
+            arrived = scratch.split(batch, F.col("table_name"), wide=True)
             side_by_side(warehouse.spark, list(arrived), store)
         refresh = Refresh(operational, warehouse, run_date or date.today(), calendar)
         refresh.load(loaded, with_parents=False)

@@ -15,7 +15,7 @@ from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
 from innledger.sources.layers import operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
 from tests.inn import booking, inn, payment
-from tests.support import rows_of, shuffled_columns, values
+from tests.support import frame, rows_of, shuffled_columns, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -131,3 +131,19 @@ def test_stored_batches_are_compressed_tightly(spark, tmp_path):
     (file,) = (tmp_path / "layer").rglob("*.parquet")
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
     assert rows_of(layer["bookings"]) == rows_of(extract["bookings"])
+
+
+def test_arrivals_are_shuffled_only_if_their_keys_are_contested(spark, tmp_path):
+    table = operational_layer(spark, str(tmp_path)).tables["payments"]
+
+    def store(*rows):
+        with Scratch(spark, "test") as scratch, shuffled_columns() as shuffled:
+            batch = scratch.save(frame(spark, table.spec, *rows))
+            load.insert_ignore(table, batch, "booking_code", scratch)
+        return shuffled
+
+    assert store(payment("P1", "B5"), payment("P3")) == {"payment_code", "count"}
+    repeats = [payment(code, stay) for code in (None, "P1", "P2") for stay in ("B3", "B2")]
+    store(*repeats, payment("P4"))
+    stored = [(None, "B2"), ("P1", "B5"), ("P2", "B2"), ("P3", "B1"), ("P4", "B1")]
+    assert rows_of(table.read(), "payment_code", "booking_code") == stored
