@@ -324,17 +324,20 @@ class Refresh:
         if not increment and fact.is_empty():
             return spread(self.source[source.name], source.key), None
         unseen = self._unseen(source.name, progress).select(*source.columns)
+        pending = unstored(unseen, fact.read(), source.key, scratch)
         if not increment:
-            return scratch.save(unstored(unseen, fact.read(), source.key, scratch), wide=True), None
+            return scratch.save(pending, wide=True), None
 
-        pending = missing_from(unseen, fact.read(), source.key)
         aside = fact.rejects(f"source struct<{source.ddl()}>, reasons string")
         retried = missing_from(aside.select("source.*", "reasons"), unseen, source.key)
         bookings, waiting = progress.increment("bookings"), None
         if bookings and progress.changed_only("bookings", "payments") and not self.strict:
+            if fact.version().rejects and not is_small(retried):
+                retried = scratch.save(retried)
             waiting = missing_from(retried, bookings.new, "booking_code")
-            retried = retried.join(bookings.new, "booking_code", "left_semi")
-        return scratch.save(pending.unionByName(retried.drop("reasons"))), waiting
+            arrived = matching(bookings.new, retried, "booking_code")
+            retried = retried.join(arrived, "booking_code", "left_semi")
+        return scratch.save(pending.unionByName(retried.drop("reasons")), wide=True), waiting
 
     def _add_members(self, table: Table, members: DataFrame) -> None:
         new = missing_from(members, table.read(), table.spec.alternate_key)

@@ -12,7 +12,7 @@ from innledger.plans import facts, load
 from innledger.plans.refresh import Refresh
 from innledger.quality.warehouse import facts_side_by_side
 from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
-from innledger.sources.layers import operational_layer, warehouse_layer
+from innledger.sources.layers import clone_extract, operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
 from tests.inn import booking, inn, payment
 from tests.support import frame, rows_of, shuffled_columns, values
@@ -147,3 +147,23 @@ def test_arrivals_are_shuffled_only_if_their_keys_are_contested(spark, tmp_path)
     store(*repeats, payment("P4"))
     stored = [(None, "B2"), ("P1", "B5"), ("P2", "B2"), ("P3", "B1"), ("P4", "B1")]
     assert rows_of(table.read(), "payment_code", "booking_code") == stored
+
+
+def test_a_new_batch_is_told_from_the_stored_facts_by_its_keys_alone(spark, tmp_path):
+    source = clone_extract(inn(spark, tmp_path, bookings=[booking("B2")]), str(tmp_path / "source"))
+    run = Refresh(source, warehouse_layer(spark, str(tmp_path / "warehouse")), JANUARY)
+    run.load([FACT_BOOKINGS])
+    bookings, find_pending, moved = source.tables["bookings"], Refresh._pending, set()
+    bookings.append(frame(spark, bookings.spec, booking("B1"), booking("B3")))
+
+    def noting(*args):
+        with shuffled_columns() as shuffled:
+            pending = find_pending(*args)
+        moved.update(shuffled)
+        return pending
+
+    with patch.object(Refresh, "_pending", noting):
+        run.load([FACT_BOOKINGS])
+    assert "booking_code" in moved
+    assert "total_price" not in moved
+    assert rows_of(run.warehouse["fact_bookings"], "booking_code") == [("B1",), ("B2",), ("B3",)]
