@@ -15,7 +15,8 @@ from innledger.operators.history import current_versions
 from innledger.operators.joins import lookup
 from innledger.operators.keys import highest_key
 from innledger.operators.star import with_hotel, with_room
-from innledger.sources.sizing import code_list
+from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import code_list, is_small
 from innledger.sources.tables import Table, Tables
 
 OUTSIDE_CALENDAR = "calendar"
@@ -31,12 +32,18 @@ _NO_HOTEL_OR_GUEST = {
 }
 
 
-def keyed_stays(bookings: DataFrame, rooms: DataFrame, dimensions: Tables) -> DataFrame:
+def keyed_stays(
+    bookings: DataFrame, rooms: DataFrame, dimensions: Tables, scratch: Scratch | None = None
+) -> DataFrame:
     """Each booking with its ``hotel_key``, ``room_type_code`` and its guest's current version.
 
     These are the only lookups of bookings in large tables. The bridge and both facts build on them.
+    With a ``scratch``, many rooms are first cut down to their keys, which may be broadcast.
     """
     keyed_rooms = with_hotel(rooms, dimensions["dim_hotel"], "hotel_key", how="left")
+    if scratch and not (is_small(keyed_rooms) or is_small(bookings)):
+        room_keys = keyed_rooms.select("room_id", "hotel_key", "room_type_code")
+        keyed_rooms = scratch.save(room_keys, wide=True)
     roomed = with_room(bookings, keyed_rooms, "hotel_key", "room_type_code", how="left")
     guests = _guest_keys(dimensions["dim_guest"])
     return lookup(roomed, guests, "guest_code", "booking_code", profile=bookings)

@@ -145,19 +145,20 @@ class Refresh:
             results = side_by_side(self.warehouse.spark, wanted, load_table, needs)
         return [refusal for refusal in results.values() if refusal]
 
-    def booking_facts(self, bookings: DataFrame) -> DataFrame:
+    def booking_facts(self, bookings: DataFrame, scratch: Scratch | None = None) -> DataFrame:
         """The bookings as this run would load them, each with its ``reasons`` if it would not."""
-        return facts.booking_facts(self._keyed_stays(bookings), self.warehouse, self._all_days)
+        stays = self._keyed_stays(bookings, scratch)
+        return facts.booking_facts(stays, self.warehouse, self._all_days)
 
     def payment_facts(self, payments: DataFrame, scratch: Scratch) -> DataFrame:
         """The same for payments. If they are few, only their own bookings are looked up."""
         bookings = self.source["bookings"].select(*facts.STAY_CODES)
         paid_for = probing(bookings, payments, "booking_code")
-        stays = self._keyed_stays(bookings if paid_for is bookings else scratch.save(paid_for))
-        return self._paid_stays(payments, stays)
+        paid_for = bookings if paid_for is bookings else scratch.save(paid_for)
+        return self._paid_stays(payments, self._keyed_stays(paid_for, scratch))
 
-    def _keyed_stays(self, bookings: DataFrame) -> DataFrame:
-        return facts.keyed_stays(bookings, self.source["rooms"], self.warehouse)
+    def _keyed_stays(self, bookings: DataFrame, scratch: Scratch | None) -> DataFrame:
+        return facts.keyed_stays(bookings, self.source["rooms"], self.warehouse, scratch)
 
     def _paid_stays(self, payments: DataFrame, stays: DataFrame) -> DataFrame:
         payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
@@ -169,7 +170,7 @@ class Refresh:
         if len(users) < 2 or all(is_small(self.source[name]) for name in ("guests", "rooms")):
             return None
         bookings = self.source["bookings"].drop("notes")
-        return once(lambda: scratch.save(self._keyed_stays(bookings), wide=True))
+        return once(lambda: scratch.save(self._keyed_stays(bookings, scratch), wide=True))
 
     def _load_table(
         self, spec: TableSpec, all_stays: AllStays, validate: bool, attempt: int = 1
@@ -295,7 +296,7 @@ class Refresh:
             return self._add_facts(table, rows)
         with Scratch(table.spark, "pending") as scratch:
             bookings, waiting = self._pending(table, progress, scratch)
-            return self._add_facts(table, self.booking_facts(bookings), waiting)
+            return self._add_facts(table, self.booking_facts(bookings, scratch), waiting)
 
     def _load_payments(
         self, table: Table, progress: Progress, all_stays: AllStays

@@ -48,7 +48,7 @@ def restate_facts(run: Refresh, booking_codes: DataFrame, payment_codes: DataFra
         named = _named(all_payments, payment_codes)
         payments = scratch.save(named.unionByName(_paying(all_payments, booking_codes)).distinct())
         wanted = {
-            FACT_BOOKINGS: partial(run.booking_facts, bookings),
+            FACT_BOOKINGS: partial(run.booking_facts, bookings, scratch),
             FACT_PAYMENTS: partial(run.payment_facts, payments, scratch),
         }
 

@@ -1,6 +1,7 @@
 """Large loads compare keys, and move whole rows only where they must. All records are made up."""
 
 from datetime import date
+from hashlib import sha512
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,10 +13,11 @@ from innledger.plans import facts, load
 from innledger.plans.refresh import Refresh
 from innledger.quality.warehouse import facts_side_by_side
 from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
+from innledger.session import session_settings
 from innledger.sources.layers import clone_extract, operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
-from tests.inn import booking, inn, payment
-from tests.support import frame, rows_of, shuffled_columns, values
+from tests.inn import booking, inn, payment, room
+from tests.support import frame, plan_of, rows_of, shuffled_columns, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -167,3 +169,16 @@ def test_a_new_batch_is_told_from_the_stored_facts_by_its_keys_alone(spark, tmp_
     assert "booking_code" in moved
     assert "total_price" not in moved
     assert rows_of(run.warehouse["fact_bookings"], "booking_code") == [("B1",), ("B2",), ("B3",)]
+
+
+def test_bookings_are_not_shuffled_by_room_if_the_rooms_keys_are_small(spark, tmp_path):
+    labels = [sha512(b"%d" % n).hexdigest() for n in range(3000)]
+    rooms = [(*room(n)[:2], label, *room(n)[3:]) for n, label in enumerate(labels)]
+    stays = [booking(label, room_id=n + 1) for n, label in enumerate(labels)]
+    extract = inn(spark, tmp_path, rooms=rooms, bookings=stays)
+    run = Refresh(extract, warehouse_layer(spark, str(tmp_path / "warehouse")), JANUARY)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "30k"}):
+        run.load(FACT_BOOKINGS.parents)
+        rows = run.booking_facts(extract["bookings"], Scratch(spark, "test"))
+        assert "hashpartitioning(room_id" not in plan_of(rows)
+        assert rows_of(rows.groupBy("reasons").count()) == [("", 2999), ("room", 1)]
