load_operational: stop sorting whole records on write

Symptom: Tasks of a CSV load held all their records in memory, which spills once a task's share outgrows it.
Evidence: With 1.5 million bookings, sorting records only to deal them into folders took 208 MB a task in staging, and the sorts before writing bookings and payments took 126 MB, file names included.
Fix: During a load a task keeps one file open per folder instead of sorting. Only inserted bookings are still sorted, by date, and the outcomes are written past that sort.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3214 -> 3246 s, shuffle 1.45 -> 1.42 GB, spill 2.52 -> 0.00 GB, read 18.59 -> 18.30 GB, longest task 56 -> 54 s, peak JVM execution memory of a task 1313 -> 507 MB; at 6 GB of input CPU 18929 -> 16101 s, shuffle 12.12 -> 11.90 GB, spill 30.58 -> 0.21 GB, read 131.50 -> 129.72 GB, longest task 100 -> 84 s, peak JVM execution memory of a task 2222 -> 1019 MB; with hot keys, at 1 GB of input CPU 4156 -> 3619 s, shuffle 5.87 -> 5.87 GB, spill 2.61 -> 0.00 GB, read 20.42 -> 20.06 GB, longest task 61 -> 45 s, peak JVM execution memory of a task 1309 -> 604 MB.

@@ -196,15 +196,19 @@ class Table:
         *,
         keep_rejects: bool = True,
         retiring: DataFrame | None = None,
+        ignored: DataFrame | None = None,
     ) -> DataFrame:
         """Add a batch in one pass, and return it as written.
 
         ``route`` sends each row to ``ROWS`` (the default) or ``REJECTS``, which are published
         together, or to ``IGNORED``, which is only returned. Without ``keep_rejects`` the new
         rejects replace the old. Stored rows with a primary key in ``retiring`` go at the same time.
+
+        The rows of ``ignored`` all go to ``IGNORED``, past the sort into the table's order. They
+        may have other columns than the batch, and then those are the columns returned.
         """
         base = self.version()
-        name, rows, rejects = self._write(base, batch, route)
+        name, rows, rejects = self._write(base, batch, route, ignored)
         rejects = base.rejects + rejects if keep_rejects else rejects
         retired = [] if retiring is None else [self._write_retired(base, retiring)]
         if rows or retired or rejects != base.rejects:
@@ -213,7 +217,8 @@ class Table:
             except FileExistsError as error:
                 message = f"another writer published {self.spec.name} first"
                 raise WriteConflict(message, self._read(rows, self.spec.ddl())) from error
-        return self._reader(batch.schema).parquet(f"{self.path}/{name}")
+        schema = batch.schema if ignored is None else ignored.schema
+        return self._reader(schema).parquet(f"{self.path}/{name}")
 
     def replace(self, rows: DataFrame) -> None:
         """Swap all rows for new ones, which may be computed from the old."""
@@ -318,15 +323,23 @@ class Table:
         return self.spark.read.schema(schema).option("recursiveFileLookup", True)
 
     def _write(
-        self, base: Version, batch: DataFrame, route: Column | None = None
+        self,
+        base: Version,
+        batch: DataFrame,
+        route: Column | None = None,
+        ignored: DataFrame | None = None,
     ) -> tuple[str, list[str], list[str]]:
         name = f"batch-{uuid4().hex}"
         places = {"part": F.lit(ROWS) if route is None else route}
         if self.spec.filed_by:
             places["period"] = F.when(places["part"] == ROWS, F.expr(self.spec.filed_by))
         placed = batch.withColumns({**places, "_version": _successor_number(base)})
-        ordered = placed.sortWithinPartitions(*places, *self.spec.sorted_by)
-        ordered.write.options(**TIGHT).parquet(f"{self.path}/{name}", partitionBy=list(places))
+        if self.spec.sorted_by:
+            placed = placed.sortWithinPartitions(*places, *self.spec.sorted_by)
+        if ignored is not None:
+            unsorted = ignored.withColumn("part", F.lit(IGNORED))
+            placed = placed.unionByName(unsorted, allowMissingColumns=True)
+        placed.write.options(**TIGHT).parquet(f"{self.path}/{name}", partitionBy=list(places))
         written = Folder(self.spark, f"{self.path}/{name}")
         rows, rejects = (
             [f"{name}/part={part}"] if written.has(f"part={part}") else []

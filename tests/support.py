@@ -1,5 +1,6 @@
 """Building small tables, and comparing results with their SQL statement."""
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
@@ -81,6 +82,31 @@ def shuffled_columns() -> Iterator[set[str]]:
         yield names
 
 
+@contextmanager
+def logged_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Writes Spark's event log of the enclosed jobs to a folder, and gathers it when they end."""
+    jvm, context, events = spark._jvm, spark.sparkContext._jsc.sc(), []
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    plain.set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events.extend(map(json.loads, (folder / "events").read_text().splitlines()))
+
+
+def plans_in(events: Sequence[dict]) -> str:
+    return "\n".join(event.get("physicalPlanDescription", "") for event in events)
+
+
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with views of an extract's tables and of the given results."""
     connection = duckdb.connect()

@@ -1,5 +1,6 @@
 """Large loads compare keys, and move whole rows only where they must. All records are made up."""
 
+import re
 from datetime import date
 from hashlib import sha512
 from unittest.mock import patch
@@ -16,8 +17,8 @@ from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
 from innledger.session import session_settings
 from innledger.sources.layers import clone_extract, operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
-from tests.inn import booking, inn, payment, room
-from tests.support import frame, plan_of, rows_of, shuffled_columns, values
+from tests.inn import booking, inn, payment, records, room
+from tests.support import frame, logged_events, plan_of, plans_in, rows_of, shuffled_columns, values
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -64,6 +65,48 @@ def test_the_exceptions_of_a_first_load_keep_their_outcome_and_text(spark, tmp_p
     ]
 
 
+def booking_record(code, day, guest_code="G1"):
+    stay = f"2024-03-0{day},2024-03-09"
+    return "bookings", f"{code},{guest_code},1,{stay},1,9.00,COMPLETED,2024-01-01 00:00:00,"
+
+
+def test_a_load_sorts_no_whole_records_but_the_bookings_that_it_inserts(spark, tmp_path):
+    paid = ("payments", "P1,B1,9.00,cash,2024-01-01 00:00:00,false,")
+    lines = [booking_record(f"B{day}", day) for day in (3, 1, 2)]
+    extract = inn(spark, tmp_path / "extract", csv_records=records(*lines, paid))
+    layer = clone_extract(extract, str(tmp_path / "layer"))
+    broadcasts = session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    with broadcasts, logged_events(spark, tmp_path) as events:
+        load.load_deliveries(layer, extract["csv_records"])
+    sorts = re.findall(r"\) Sort.*\nInput.*", plans_in(events))
+    held = set(re.findall(r"(\w+)#", " ".join(sorts)))
+    assert "total_price" in held
+    assert not held & {"file_name", "raw_text", "amount"}
+    (file,) = (tmp_path / "layer" / "bookings").glob("*/part=rows/*.parquet")
+    assert pq.ParquetFile(file).read()["booking_code"].to_pylist() == ["B1", "B2", "B3"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_each_record_of_a_sorted_table_gets_one_outcome(spark, tmp_path, broadcast_limit):
+    lines = [
+        booking_record("B1", 2),
+        booking_record("B1", 1),
+        booking_record("", 1),
+        booking_record("B2", 1, "G9"),
+        ("bookings", ""),
+    ]
+    extract = inn(spark, tmp_path / "extract", csv_records=records(*lines))
+    layer = clone_extract(extract, str(tmp_path / "layer"))
+    for first in ("inserted", "skipped"):
+        expected = enumerate([first, "skipped", "missing_value", "orphan", "malformed"], start=1)
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            outcomes = load.load_deliveries(layer, extract["csv_records"]).outcomes
+        assert rows_of(outcomes) == [(n, "bookings.csv", "bookings", end) for n, end in expected]
+        stored = layer.tables["bookings"].read(lineage=True)
+        assert rows_of(stored, "booking_code", "record_id") == [("B1", 1)]
+
+
 @pytest.mark.parametrize(
     "known", [[], [3, 3, 900], [*range(500)], [None, *range(7), *range(9, 2000)]]
 )
