@@ -82,6 +82,7 @@ def lookup(
     row_id: Keys,
     how: str = "left",
     profile: DataFrame | None = None,
+    prefilter: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has at most one row per key. ``how`` is left or inner.
 
@@ -89,7 +90,7 @@ def lookup(
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key_list(on), how)
-    return balanced_join(rows, table, on, row_id, how, profile)
+    return balanced_join(rows, table, on, row_id, how, profile, prefilter)
 
 
 def balanced_join(
@@ -99,6 +100,7 @@ def balanced_join(
     row_id: Keys,
     how: str = "inner",
     profile: DataFrame | None = None,
+    prefilter: bool = True,
 ) -> DataFrame:
     """A left or inner join in which no task gets all ``rows`` of a hot key.
 
@@ -106,12 +108,15 @@ def balanced_join(
 
     Finding the hot keys runs a job over the key columns. ``profile`` may stand in for ``rows``
     there: a table that is cheaper to scan and has all their keys, in the same proportions.
+
+    Turn ``prefilter`` off if the rows name most of the table: :func:`matching` would read their
+    keys once more, and leave out little.
     """
     keys = key_list(on)
     wanted = (rows if profile is None else profile).select(*keys)
     pieces_by_key = {} if is_small(wanted) else _hot_key_pieces(wanted)
     if not pieces_by_key:
-        return rows.join(matching(table, wanted, keys), keys, how)
+        return rows.join(matching(table, wanted, keys) if prefilter else table, keys, how)
 
     entries = ", ".join(f"{key}L, {pieces}" for key, pieces in pieces_by_key.items())
     key_hash = F.xxhash64(*(F.col(key.name).try_cast(key.dataType) for key in wanted.schema))

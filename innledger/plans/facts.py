@@ -16,7 +16,7 @@ from innledger.operators.joins import lookup
 from innledger.operators.keys import highest_key
 from innledger.operators.star import with_hotel, with_room
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import code_list, is_small
+from innledger.sources.sizing import code_list, is_small, may_be_few
 from innledger.sources.tables import Table, Tables
 
 OUTSIDE_CALENDAR = "calendar"
@@ -88,11 +88,13 @@ def with_method_keys(payments: DataFrame, dim_payment_method: DataFrame) -> Data
     return payments.join(code_list(methods), "payment_method", "left")
 
 
-def payment_facts(payments: DataFrame, stays: DataFrame, calendar: DateRange) -> DataFrame:
+def payment_facts(
+    payments: DataFrame, stays: DataFrame, calendar: DateRange, profile: DataFrame | None = None
+) -> DataFrame:
     """Each payment, which comes :func:`with_method_keys`, with the other columns of its fact.
 
     Hotel and guest are those of its booking among the :func:`keyed_stays`. That booking's status
-    and dates do not matter, so it need not be a fact itself.
+    and dates do not matter, so it need not be a fact itself. ``profile`` is for :func:`lookup`.
     """
     stays = stays.select(
         "booking_code", "hotel_key", "guest_key", names_where(_NO_HOTEL_OR_GUEST).alias("inherited")
@@ -102,9 +104,9 @@ def payment_facts(payments: DataFrame, stays: DataFrame, calendar: DateRange) ->
         "method": "payment_method_key IS NULL",
         OUTSIDE_CALENDAR: _outside(calendar),
     }
-    day = F.to_date("payment_date")
+    day, are_few = F.to_date("payment_date"), may_be_few(payments, stays)
     return (
-        lookup(payments, stays, "booking_code", "payment_code")
+        lookup(payments, stays, "booking_code", "payment_code", profile=profile, prefilter=are_few)
         .withColumns({"payment_date_key": date_key(day), "net_amount": net_amount()})
         .withColumns({"first_day": day, "last_day": day})
         .withColumn("own", names_where(own_reasons))

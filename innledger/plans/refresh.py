@@ -41,7 +41,7 @@ from innledger.schema.warehouse import (
 )
 from innledger.sources.layers import open_source, warehouse_layer
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import is_small, spread
+from innledger.sources.sizing import is_small, may_be_few, spread
 from innledger.sources.tables import REJECTS, ROWS, Layer, Table, Tables, WriteConflict
 
 # The years that the calendar dimension covers unless a run asks for more.
@@ -151,18 +151,22 @@ class Refresh:
         return facts.booking_facts(stays, self.warehouse, self._all_days)
 
     def payment_facts(self, payments: DataFrame, scratch: Scratch) -> DataFrame:
-        """The same for payments. If they are few, only their own bookings are looked up."""
+        """The same for payments. If they are few, only their own bookings are looked up.
+
+        That is judged by rows, as the payments of all bookings can take far fewer bytes than those.
+        """
         bookings = self.source["bookings"].select(*facts.STAY_CODES)
-        paid_for = probing(bookings, payments, "booking_code")
-        paid_for = bookings if paid_for is bookings else scratch.save(paid_for)
-        return self._paid_stays(payments, self._keyed_stays(paid_for, scratch))
+        if may_be_few(payments, bookings):
+            paid_for = probing(bookings, payments, "booking_code")
+            bookings = bookings if paid_for is bookings else scratch.save(paid_for)
+        return self._paid_stays(payments, self._keyed_stays(bookings, scratch))
 
     def _keyed_stays(self, bookings: DataFrame, scratch: Scratch | None) -> DataFrame:
         return facts.keyed_stays(bookings, self.source["rooms"], self.warehouse, scratch)
 
     def _paid_stays(self, payments: DataFrame, stays: DataFrame) -> DataFrame:
-        payments = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
-        return facts.payment_facts(payments, stays, self._all_days)
+        keyed = facts.with_method_keys(payments, self.warehouse["dim_payment_method"])
+        return facts.payment_facts(keyed, stays, self._all_days, profile=payments)
 
     def _shared_stays(self, wanted: list[TableSpec], scratch: Scratch) -> AllStays:
         """Lookups in tables that can be broadcast cost less to repeat than to save."""

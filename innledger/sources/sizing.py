@@ -1,11 +1,14 @@
 """How large a table is, judged by its files and without running a job."""
 
+from contextlib import closing
 from string import ascii_lowercase
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _BYTES_WORTH_A_TASK = 400_000
 _MAX_CODE_LIST_BYTES = 2_000_000
+_FOOTERS_PER_INPUT = 8
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -14,8 +17,30 @@ def input_bytes(rows: DataFrame) -> int:
     That bounds any table that has no more rows than its inputs. Spark's own estimate does not
     serve for this, as it puts the size of a join at the product of its sides.
     """
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(inputs.apply(i).stats().sizeInBytes() for i in range(inputs.size()))
+    return sum(source.stats().sizeInBytes() for source in _inputs(rows))
+
+
+def input_rows(rows: DataFrame) -> int | None:
+    """About how many rows the files behind ``rows`` hold; None unless all are Parquet.
+
+    A few footers tell each input's rows per byte, so this serves only to choose between plans.
+    """
+    total = 0
+    for source in _inputs(rows):
+        if source.nodeName() != "LogicalRelation" or source.relation().toString() != "parquet":
+            return None
+        files = source.relation().inputFiles()
+        places = range(0, len(files), len(files) // _FOOTERS_PER_INPUT + 1)
+        footers = [_rows_and_bytes(rows.sparkSession, files[place]) for place in places]
+        if size := sum(length for _, length in footers):
+            total += source.stats().sizeInBytes() * sum(count for count, _ in footers) // size
+    return total
+
+
+def may_be_few(rows: DataFrame, table: DataFrame) -> bool:
+    """True unless the files of ``rows`` are known to hold over half as many rows as the table's."""
+    own, theirs = input_rows(rows), input_rows(table)
+    return own is None or theirs is None or own <= theirs / 2
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -61,6 +86,22 @@ def spread(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(tasks, row_id) if tasks > 1 and is_small(rows) else rows
 
 
+def _inputs(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
+def _rows_and_bytes(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """A file of no bytes has no footer, and Spark passes over it too."""
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    if not file.getLength():
+        return 0, 0
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return reader.getRecordCount(), file.getLength()
+
+
 def _size_setting(spark: SparkSession, name: str) -> int:
     """A setting such as ``10MB``, ``64m`` or ``-1``, in bytes."""
     size = spark.conf.get(name).strip().lower()

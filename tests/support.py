@@ -107,6 +107,11 @@ def plans_in(events: Sequence[dict]) -> str:
     return "\n".join(event.get("physicalPlanDescription", "") for event in events)
 
 
+def rows_read_in(events: Sequence[dict]) -> int:
+    tasks = (event["Task Metrics"] for event in events if "Task Metrics" in event)
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
 def duck(data_dir: str, **results: DataFrame) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with views of an extract's tables and of the given results."""
     connection = duckdb.connect()

@@ -11,14 +11,24 @@ from pyspark.sql import functions as F
 
 from innledger.operators import constraints, merge, star
 from innledger.plans import facts, load
-from innledger.plans.refresh import Refresh
+from innledger.plans.refresh import Refresh, set_aside
 from innledger.quality.warehouse import facts_side_by_side
-from innledger.schema.warehouse import FACT_BOOKINGS, WAREHOUSE_TABLES
+from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
 from innledger.session import session_settings
 from innledger.sources.layers import clone_extract, operational_layer, warehouse_layer
 from innledger.sources.scratch import Scratch
+from innledger.sources.sizing import input_rows
 from tests.inn import booking, inn, payment, records, room
-from tests.support import frame, logged_events, plan_of, plans_in, rows_of, shuffled_columns, values
+from tests.support import (
+    frame,
+    logged_events,
+    plan_of,
+    plans_in,
+    rows_of,
+    rows_read_in,
+    shuffled_columns,
+    values,
+)
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -225,3 +235,30 @@ def test_bookings_are_not_shuffled_by_room_if_the_rooms_keys_are_small(spark, tm
         rows = run.booking_facts(extract["bookings"], Scratch(spark, "test"))
         assert "hashpartitioning(room_id" not in plan_of(rows)
         assert rows_of(rows.groupBy("reasons").count()) == [("", 2999), ("room", 1)]
+
+
+def test_bookings_are_not_filtered_by_payments_that_name_most_of_them(spark, tmp_path):
+    stays = [(*booking(f"B{n}")[:-1], sha512(b"%d" % n).hexdigest()) for n in range(1000)]
+    paid = [payment(f"P{n}", f"B{n}") for n in range(996)]
+    paid += [payment("P1", "B1"), payment(None), payment("lost", "B-1"), payment("bare", None)]
+    warehouse = warehouse_layer(spark, str(tmp_path / "warehouse"))
+    run = Refresh(inn(spark, tmp_path, bookings=stays, payments=paid), warehouse, JANUARY)
+    run.load(FACT_PAYMENTS.parents)
+    with logged_events(spark, tmp_path) as events:
+        run.load([FACT_PAYMENTS], with_parents=False)
+    # One pass each finds the hot rooms, guests and bookings, and two more feed the join.
+    assert (rows_read_in(events) - run.calendar.days) // 1000 == 5
+    fact = warehouse.tables["fact_payments"]
+    assert fact.read().count() == 998
+    assert rows_of(set_aside(fact)) == [("bare", "booking"), ("lost", "booking")]
+
+
+def test_rows_are_estimated_from_footers_without_a_job(spark, tmp_path):
+    folder = tmp_path / "my 100% table"
+    spark.range(0, 500, numPartitions=3).write.parquet(str(folder))
+    (folder / "empty.parquet").touch()
+    stored = spark.read.schema("id bigint").parquet(str(folder))
+    with logged_events(spark, tmp_path) as events:
+        assert input_rows(stored) == 500
+        assert input_rows(stored.union(spark.range(1))) is None
+    assert not plans_in(events)
