@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from innledger.functions.text import names_where
-from innledger.operators.joins import common_range, probing
+from innledger.operators.joins import common_ranges, probing
 from innledger.operators.merge import union_all
 from innledger.schema.spec import TableSpec
 from innledger.sources.sizing import is_code_list, is_small
@@ -59,13 +59,15 @@ def violations(tables: Tables, specs: Sequence[TableSpec]) -> DataFrame:
 
 def taken_keys(rows: DataFrame, stored: DataFrame, spec: TableSpec) -> str:
     """Says how many of the rows' primary and alternate keys are stored already; empty if none."""
-    causes = []
-    for key in map(list, filter(None, (spec.primary_key, spec.alternate_key))):
+    keys = [list(key) for key in (spec.primary_key, spec.alternate_key) if key]
+    causes, ranges = [], {}
+    if not (is_small(rows) or is_small(stored)):
+        # Fresh surrogate keys are above all stored ones, so that none is left to shuffle.
+        ranges = common_ranges(stored, rows, [key[0] for key in keys])
+    for key in keys:
         offered, known = rows.select(*key), stored.select(*key)
-        if not (is_small(offered) or is_small(known)):
-            # Fresh surrogate keys are above all stored ones, so that none is left to shuffle.
-            in_range = common_range(offered, known, key[0])
-            offered, known = offered.where(in_range), known.where(in_range)
+        if ranges:
+            offered, known = offered.where(ranges[key[0]]), known.where(ranges[key[0]])
             if offered.isEmpty():
                 continue
         if count := offered.join(probing(known, offered, key), key, "left_semi").count():
@@ -82,7 +84,10 @@ def require_valid(tables: Tables, specs: Sequence[TableSpec]) -> None:
 
 
 def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Required values, length limits and checks. These need no shuffle."""
+    """Required values, length limits and checks. These need no shuffle.
+
+    The filter names the columns plainly, so that Parquet's counts of nulls rule out whole files.
+    """
     breaks = {f"check {check.name}": check.broken_sql() for check in spec.checks}
     for field in spec.fields:
         if field.required:
@@ -90,8 +95,8 @@ def _row_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
         if field.max_length:
             breaks[f"length {field.name}"] = f"length({field.name}) > {field.max_length}"
     return (
-        rows.withColumn("_broken", names_where(breaks))
-        .where("_broken != ''")
+        rows.where(" OR ".join(f"({broken})" for broken in breaks.values()) or "false")
+        .withColumn("_broken", names_where(breaks))
         .selectExpr(
             f"'{spec.name}' AS table_name",
             "explode(split(_broken, ',')) AS rule",

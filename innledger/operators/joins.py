@@ -7,6 +7,8 @@ the partition is already very large, so :func:`balanced_join` spreads hot keys i
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from innledger.operators.frequent import frequent_values
 from innledger.operators.sieve import is_worth_sieving, sieve
 from innledger.sources.scratch import Scratch
-from innledger.sources.sizing import is_small, task_count
+from innledger.sources.sizing import input_bytes, is_small, task_count
 
 MIN_HOT_ROWS = 10_000
 """A key with fewer rows is not worth spreading, whatever its share."""
@@ -65,14 +67,29 @@ def probing(table: DataFrame, wanted: DataFrame, on: Keys) -> DataFrame:
 
 
 def common_range(one: DataFrame, other: DataFrame, column: str) -> Column:
-    """Whether a value is between the least and the greatest of both tables, as shared ones are."""
-    value, inside = F.col(column), F.col(column).isNotNull()
-    for table in (one, other):
-        least, greatest = table.agg(F.min(value), F.max(value)).first()
-        if least is None:
-            return F.lit(False)
-        inside &= value.between(least, greatest)
-    return inside
+    """Whether a value is in a range that holds all the values which both tables have."""
+    return common_ranges(one, other, [column])[column]
+
+
+def common_ranges(one: DataFrame, other: DataFrame, columns: Sequence[str]) -> dict[str, Column]:
+    """The :func:`common_range` of each column, from at most one scan of either table.
+
+    The larger table is searched only within the ranges of the smaller. Parquet's statistics then
+    skip the older files, if values rise over time.
+    """
+    inside = {name: F.col(name).isNotNull() for name in columns}
+    for table in sorted((one, other), key=input_bytes):
+        if not inside:
+            break
+        values = [F.when(within, F.col(name)) for name, within in inside.items()]
+        searched = table.where(reduce(or_, inside.values()))
+        ends = searched.agg(*(F.array(F.min(value), F.max(value)) for value in values)).first()
+        inside = {
+            name: within & F.col(name).between(least, greatest)
+            for (name, within), (least, greatest) in zip(inside.items(), ends)
+            if least is not None
+        }
+    return {name: inside.get(name, F.lit(False)) for name in columns}
 
 
 def lookup(

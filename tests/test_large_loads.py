@@ -13,6 +13,7 @@ from innledger.operators import constraints, merge, star
 from innledger.plans import facts, load
 from innledger.plans.refresh import Refresh, set_aside
 from innledger.quality.warehouse import facts_side_by_side
+from innledger.schema.spec import Field, TableSpec, text
 from innledger.schema.warehouse import FACT_BOOKINGS, FACT_PAYMENTS, WAREHOUSE_TABLES
 from innledger.session import session_settings
 from innledger.sources.layers import clone_extract, operational_layer, warehouse_layer
@@ -33,6 +34,7 @@ from tests.support import (
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
 JANUARY = date(2025, 1, 1)
+CODES = TableSpec("codes", (Field("id", "bigint"), text("code")), alternate_key=("code",))
 
 
 def guest_files(folder, *guests):
@@ -262,3 +264,51 @@ def test_rows_are_estimated_from_footers_without_a_job(spark, tmp_path):
         assert input_rows(stored) == 500
         assert input_rows(stored.union(spark.range(1))) is None
     assert not plans_in(events)
+
+
+def rising_codes(spark, start, end):
+    return spark.range(start, end).selectExpr("id", "'C' || id AS code")
+
+
+def test_a_batch_above_the_stored_keys_is_checked_in_one_scan_of_itself(spark, tmp_path):
+    with Scratch(spark, "test") as scratch:
+        stored = scratch.save(rising_codes(spark, 1000, 5000))
+        batch = scratch.save(rising_codes(spark, 5000, 5100))
+        with logged_events(spark, tmp_path) as events:
+            assert constraints.taken_keys(batch, stored, CODES) == ""
+    assert rows_read_in(events) == 100
+
+
+@pytest.mark.parametrize(
+    ("offered", "taken"),
+    [
+        ([], {}),
+        ([(None, None)], {}),
+        ([(0, ""), (4, "C"), (6, "Z")], {}),
+        ([(None, "B"), (None, "B"), (9, None)], {"code": 2}),
+        ([(1, "Z"), (5, None), (9, "D")], {"id": 2, "code": 1}),
+    ],
+)
+def test_taken_keys_count_repeats_and_never_nulls(spark, offered, taken):
+    known = [(1, "B"), (1, "B"), (None, "D"), (5, None)]
+    with Scratch(spark, "test") as scratch:
+        batch, stored = (scratch.save(frame(spark, CODES, *rows)) for rows in (offered, known))
+        cause = constraints.taken_keys(batch, stored, CODES)
+    expected = (f"codes {key} is stored already ({rows} rows)" for key, rows in taken.items())
+    assert cause == "; ".join(expected)
+
+
+def test_required_values_are_looked_for_only_in_files_with_nulls(spark, tmp_path):
+    folder = str(tmp_path / "codes")
+    rising_codes(spark, 0, 1000).write.parquet(folder)
+    faulty = frame(spark, CODES, (None, None), (-1, None), (-1, None))
+    faulty.write.parquet(folder, mode="append")
+    with logged_events(spark, tmp_path) as events:
+        found = rows_of(constraints.violations({"codes": spark.read.parquet(folder)}, [CODES]))
+    assert [row[1:] for row in found] == [
+        ("not_null code", "", 1),
+        *[("not_null code", "-1", 1)] * 2,
+        ("not_null id", "", 1),
+        ("primary_key id", "-1", 2),
+    ]
+    assert rows_read_in(events) == 1003 + 3
